@@ -1,0 +1,51 @@
+"""A versioned table that takes in each row once, for deduplication across loads with no time limit."""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stewardry.functions.times import week_start
+from stewardry.operators.joins import lookup
+from stewardry.sources.lake import Lake
+from stewardry.sources.versioned import Load
+
+WEEK = "stored_week"
+
+
+class DistinctTable:
+    """The table itself is the record of what has been seen, so no state store has to hold a copy of it.
+
+    Rows are the same if they agree in the ``identity`` columns. They are stored in one folder per week of ``time``,
+    on which copies must agree too, so a load is compared only with the weeks that it touches.
+    """
+
+    def __init__(self, lake: Lake, name: str, identity: Sequence[str], time: str):
+        self._table = lake.table(name, partition_by=[WEEK])
+        self._identity = list(identity)
+        self._time = time
+
+    def read(self, weeks: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or those of the weeks that start on the given Mondays."""
+        rows = self._table.read()
+        return (rows if weeks is None else rows.where(F.col(WEEK).isin(list(weeks)))).drop(WEEK)
+
+    def add(self, rows: DataFrame, load: Load, weeks: Sequence[date] | None = None) -> DataFrame:
+        """Append those of ``rows`` (distinct, with a time) that are new, and return what this load added.
+
+        A repeated load writes nothing and returns the same rows, so the steps that follow it can be repeated too.
+        A caller that already knows ``weeks`` that cover the rows saves a pass over them.
+        """
+        if not self._table.has(load):
+            if self._table.latest():
+                stored = self.read(weeks_of(rows, self._time) if weeks is None else weeks).select(*self._identity)
+                rows = lookup(rows, stored, self._identity, "left_anti")
+            self._table.append(rows.withColumn(WEEK, week_start(F.col(self._time))), load=load)
+        return self._table.read_load(load).drop(WEEK)
+
+
+def weeks_of(rows: DataFrame, time: str, margin: timedelta = timedelta()) -> list[date]:
+    """The Mondays of the weeks within ``margin`` (a week at most) of a row. The calendar bounds their number."""
+    near = F.array(*(week_start(F.col(time) + F.lit(shift)) for shift in {-margin, timedelta(), margin}))
+    return [week for (week,) in rows.select(F.explode(near)).dropna().distinct().collect()]
