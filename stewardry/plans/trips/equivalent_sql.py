@@ -32,12 +32,14 @@ VENDOR_SCORECARD = f"""
     days AS (
         SELECT vendorid, loaded_at::DATE AS load_date, count(*) AS trip_count, count(*) FILTER (NOT valid) AS invalid_count
         FROM checked GROUP BY ALL
+    ),
+    rates AS (
+        SELECT *, invalid_count / trip_count AS invalid_rate,
+            (SELECT sum(p.invalid_count) / sum(p.trip_count) FROM days p
+             WHERE p.vendorid IS NOT DISTINCT FROM d.vendorid AND d.load_date - p.load_date BETWEEN 1 AND 7) AS prior_rate
+        FROM days d
     )
-    SELECT *, invalid_count / trip_count AS invalid_rate,
-        (SELECT sum(p.invalid_count) / sum(p.trip_count) FROM days p
-         WHERE p.vendorid IS NOT DISTINCT FROM d.vendorid AND d.load_date - p.load_date BETWEEN 1 AND 7) AS prior_rate,
-        coalesce(invalid_count >= 5 AND invalid_rate > 2 * prior_rate, false) AS alert
-    FROM days d
+    SELECT *, coalesce(invalid_count >= 5 AND invalid_rate > 2 * prior_rate, false) AS alert FROM rates
 """
 
 CODES_IN_USE = """
