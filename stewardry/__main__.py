@@ -1,58 +1,6 @@
-"""Command line: ``python -m stewardry JOB --data FOLDER [--lake FOLDER] [--set NAME=VALUE ...]``."""
-
-import argparse
-import inspect
-import json
-import logging
-from collections.abc import Sequence
-from typing import Any
-
-from stewardry.jobs import all_jobs
-from stewardry.session import build_session
-
-
-def _setting(text: str) -> tuple[str, Any]:
-    """NAME=VALUE, where the value is JSON if it parses as such and plain text otherwise."""
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="stewardry", description="Run a master-data, data-quality or lake job.")
-    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB", help="the job to run; leave out to list them all")
-    parser.add_argument("--data", help="folder that holds the input tables")
-    parser.add_argument("--lake", help="folder for the tables, exports and reports that the job stores")
-    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    parser.add_argument("--output", help="new folder for the job's result as Parquet; without it the first rows are shown")
-    options = parser.parse_args(arguments)
-
-    if not options.job:
-        for name, job in jobs.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    job = jobs[options.job]
-    accepted, settings = list(inspect.signature(job).parameters)[2:], dict(options.set)
-    if not options.data:
-        parser.error("--data is required to run a job")
-    if unknown := settings.keys() - accepted:
-        parser.error(f"{options.job} has no parameter {', '.join(sorted(unknown))}; it takes: {', '.join(accepted) or 'none'}")
-    if options.lake and "lake_root" in accepted:
-        settings["lake_root"] = options.lake
-
-    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
-    logging.getLogger("stewardry").setLevel(logging.INFO)
-    result = job(build_session(options.job), options.data, **settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+"""Lets the command line be started as ``python -m stewardry``, or be handed to ``spark-submit``."""
 
+from stewardry.cli import main
 
 if __name__ == "__main__":
     main()

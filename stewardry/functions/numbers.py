@@ -27,3 +27,13 @@ def rounded_mean(total: Column, count: Column) -> Column:
 def is_finite(number: Column) -> Column:
     """Whether a floating-point value is neither NaN nor infinite; null for null."""
     return F.abs(number) < float("inf")
+
+
+def log_step(number: Column, steps_per_doubling: int) -> Column:
+    """The step of a signed logarithmic scale on which a finite number lies, rising with the number.
+
+    The scale turns linear around zero, where it tells hundredths apart. It has few steps whatever the data, so
+    grouping by it gives a histogram of bounded size.
+    """
+    number = number.cast("double")
+    return F.floor(F.signum(number) * (F.log2(F.abs(number) + 1 / 8) + 3) * steps_per_doubling)

@@ -1,7 +1,5 @@
 """How alike two strings are. Lengths and positions count code points."""
 
-from difflib import SequenceMatcher
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -16,14 +14,28 @@ def edit_similarity(a: Column, b: Column) -> Column:
 def matched_characters(a: Column, b: Column) -> Column:
     """The Ratcliff/Obershelp count: the longest common substring, plus the same left and right of it.
 
-    The count depends on the order of the arguments. Spark has no such function, so this runs in Python and
-    should only see pairs that cheaper tests have let through.
+    Of equally long substrings the earliest in ``a`` is taken, and then the earliest in ``b``, so the count depends
+    on the order of the arguments. Spark has no such function, so this runs in Python and should only see pairs
+    that cheaper tests have let through. Neither string may be null.
     """
 
+    def count(first: str, second: str) -> int:
+        total, open_parts = 0, [(first, second)]
+        while open_parts:
+            x, y = open_parts.pop()
+            start = size = 0
+            for i in range(len(x)):
+                while i + size < len(x) and x[i : i + size + 1] in y:
+                    start, size = i, size + 1
+            if size:
+                before, _, after = y.partition(x[start : start + size])
+                open_parts += [(x[:start], before), (x[start + size :], after)]
+                total += size
+        return total
+
     @F.pandas_udf("int")
     def count_matched(left: pd.Series, right: pd.Series) -> pd.Series:
-        matchers = (SequenceMatcher(None, x, y, autojunk=False) for x, y in zip(left, right))
-        return pd.Series([sum(block.size for block in m.get_matching_blocks()) for m in matchers], dtype="int32")
+        return pd.Series(map(count, left, right), dtype="int32")
 
     # The flag keeps the optimiser from copying the call into a later filter and paying for it twice.
     return count_matched.asNondeterministic()(a, b)

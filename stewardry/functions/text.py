@@ -39,3 +39,10 @@ def match_key(*fields: Column | str) -> Column:
 def names_where(conditions: dict[str, Column]) -> Column:
     """Join with ',' the names whose condition is true, in the order given; '' if there is none."""
     return F.concat_ws(",", *(F.when(condition, F.lit(name)) for name, condition in conditions.items()))
+
+
+def sql_literal(value: int | str) -> str:
+    """A whole number or a text as it is written in Spark SQL."""
+    if isinstance(value, int):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -4,18 +4,21 @@
 moves it around daylight-saving changes. The expressions here give the same result in every session.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = datetime(1970, 1, 1)
+# A midnight before every real date. Clock slots are counted from it, and it stands for "since always".
+BEGINNING = "0000-01-01 00:00:00"
+
+MICROSECOND = timedelta(microseconds=1)
 
 # yyyy-MM-dd HH:mm:ss, with nothing before or after it. The calendar has no year 0.
 STRICT_TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def local_time(moment: datetime | str) -> Column:
+def local_time(moment: date | str) -> Column:
     """A literal timestamp without a time zone."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 
@@ -25,20 +28,23 @@ def parse_strict(text: Column) -> Column:
     return F.when(text.rlike(STRICT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds, exact to the microsecond."""
-    return (end - start).cast("decimal(18,6)")
+def _whole_units(start: Column, end: Column, unit: timedelta) -> Column:
+    return F.call_function("div", end - start, F.lit(unit))
+
+
+def minutes_between(start: Column, end: Column) -> Column:
+    """``end - start`` in fractional minutes."""
+    return _whole_units(start, end, MICROSECOND) / (timedelta(minutes=1) / MICROSECOND)
 
 
 def slot_number(time: Column, width: timedelta) -> Column:
-    """Number of the clock slot of the given width (whole seconds) that holds ``time``, counted from 1970."""
-    whole_seconds = F.floor(seconds_between(local_time(EPOCH), time))
-    return F.floor(whole_seconds.cast("double") / width.total_seconds())
+    """Number of the clock slot of the given width that holds ``time``."""
+    return _whole_units(local_time(BEGINNING), time, width)
 
 
 def slot_start(number: Column, width: timedelta) -> Column:
     """The instant at which the slot with the given number begins."""
-    return local_time(EPOCH) + F.lit(width) * number
+    return local_time(BEGINNING) + F.lit(width) * number
 
 
 def week_start(time: Column) -> Column:

@@ -9,16 +9,14 @@ from stewardry.functions.text import names_where
 from stewardry.operators.joins import lookup
 
 
-def classify_changes(target: DataFrame, changes: DataFrame, key: str, is_delete: str) -> DataFrame:
+def classify_changes(target_keys: DataFrame, changes: DataFrame, key: str, is_delete: str) -> DataFrame:
     """The changes that have an effect, each with its ``action``: 'insert', 'update' or 'delete'.
 
-    Both tables are unique on ``key``. Only the key column of the target is read.
+    Both tables are unique on ``key``. Any other column of ``target_keys`` comes along, and is null for inserts.
     """
-    present = target.select(key, F.lit(True).alias("_present"))
-    action = F.when(F.col("_present"), F.when(F.col(is_delete), "delete").otherwise("update")).when(
-        ~F.col(is_delete), "insert"
-    )
-    classified = changes.join(present, key, "left").withColumn("action", action)
+    deletes, present = F.col(is_delete), F.col("_present")
+    action = F.when(present & deletes, "delete").when(present, "update").when(~deletes, "insert")
+    classified = changes.join(target_keys.withColumn("_present", F.lit(True)), key, "left").withColumn("action", action)
     return classified.dropna(subset="action").drop("_present", is_delete)
 
 
@@ -30,10 +28,8 @@ def apply_changes(target: DataFrame, classified: DataFrame, key: str) -> DataFra
     """
     action, fields = F.col("action"), [name for name in classified.columns if name not in (key, "action")]
     edits = classified.where(action != "insert").select(key, "action", F.struct(*fields).alias("_new"))
-    edited = {
-        name: F.when(action == "update", F.col("_new")[name]).otherwise(F.col(name) if name in target.columns else None)
-        for name in fields
-    }
+    old = {name: F.col(name) for name in target.columns}
+    edited = {name: F.when(action == "update", F.col("_new")[name]).otherwise(old.get(name)) for name in fields}
     kept = target.join(edits, key, "left").where(~action.eqNullSafe("delete")).withColumns(edited)
     inserted = classified.where(action == "insert").drop("action")
     return kept.select(*dict.fromkeys([*target.columns, *fields])).unionByName(inserted, allowMissingColumns=True)

@@ -5,10 +5,10 @@ Winners are picked by aggregation, not by a window, so each task thins out a hot
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import PIECE, lookup, split_hot_keys
+from stewardry.operators.joins import lookup, spread
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
@@ -25,21 +25,42 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def keep_unseen(rows: DataFrame, seen: DataFrame | None, keys: Sequence[str], order: str | None = None) -> DataFrame:
+    """One row per key that ``seen`` lacks, from a single shuffle.
+
+    If the rows have columns beside the keys, they come from the row with the smallest ``order``.
+    """
+    both = rows.withColumn("_seen", F.lit(False))
+    if seen is not None:
+        both = both.unionByName(seen.select(*keys, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    others = [F.min_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    merged = both.groupBy(*keys).agg(F.bool_or("_seen").alias("_seen"), *others)
+    return merged.where(~F.col("_seen")).select(*rows.columns)
+
+
 def with_group(rows: DataFrame, keys: Sequence[str], order: str, at_least: int = 1) -> DataFrame:
     """The rows whose key occurs ``at_least`` times, with group_size and first_id, the group's smallest ``order``."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), F.min(order).alias("first_id"))
     return lookup(rows, groups.where(F.col("group_size") >= at_least), keys, "inner")
 
 
-def duplicate_pairs(rows: DataFrame, key: str, order: str, rows_per_piece: int = 1000) -> DataFrame:
-    """Each two rows with the same ``key``, once, as structs ``a`` and ``b`` with ``a`` first by ``order``.
+def duplicate_pairs(rows: DataFrame, key: str, unique_id: str, rows_per_block: int = 500) -> DataFrame:
+    """Each two rows with the same non-null ``key``, once, in either order, with their columns ending in _a and _b.
 
     The output is quadratic in the size of a group, so prefer ``with_group`` unless the pairs themselves are
-    wanted. A large group is cut into pieces, so that its pairs come from many tasks.
+    wanted. A group is cut into blocks and each two blocks meet on a tile of their own, so no task holds a group.
     """
-    whole_row = F.struct(*rows.columns)
-    first, second = split_hot_keys(
-        rows.select(key, order, whole_row.alias("a")), rows.select(key, whole_row.alias("b")), [key], order, rows_per_piece
+    blocks = F.ceil(F.col("group_size") / rows_per_block)
+    members = with_group(rows, [key], unique_id, at_least=2).withColumns(
+        {"_block": F.pmod(F.xxhash64(unique_id), blocks), "_last_block": blocks - 1}
     )
-    pairs = first.join(second.hint("merge"), [key, PIECE])
-    return pairs.where(F.col("a")[order] < F.col("b")[order]).select(key, "a", "b")
+    tile, others = [key, "_row", "_column"], rows.drop(key).columns
+
+    def on_tiles(suffix: str, row: Column, column: Column) -> DataFrame:
+        renamed = (F.col(name).alias(name + suffix) for name in others)
+        return spread(members.select(key, row.alias("_row"), column.alias("_column"), *renamed), tile)
+
+    first = on_tiles("_a", F.col("_block"), F.explode(F.sequence("_block", "_last_block")))
+    second = on_tiles("_b", F.explode(F.sequence(F.lit(0), "_block")), F.col("_block"))
+    once = (F.col("_row") < F.col("_column")) | (F.col(f"{unique_id}_a") < F.col(f"{unique_id}_b"))
+    return first.join(second.hint("merge"), tile).where(once).drop("_row", "_column")

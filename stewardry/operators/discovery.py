@@ -1,6 +1,6 @@
 """Guessing the rules that a table obeys from its own rows, and weighing the evidence for them."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 from itertools import combinations, permutations
@@ -8,17 +8,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, TimestampNTZType
 
-# A column with at most this many values is taken for a code.
+from stewardry.functions.numbers import is_finite, log_step
+from stewardry.functions.text import sql_literal
+from stewardry.operators.ranking import histogram_quantiles
+
+# A column with at most about this many values is taken for a code.
 MAX_CODES = 24
 
-# A value rarer than this is taken for a mistake, and a range leaves out this share at either end.
+# A value rarer than this is taken for a mistake, and a range leaves out about this share at either end.
 RARE = 0.005
 
 # A code gets a range of its own if it has this many rows and the range is this much narrower than the column's.
 MIN_ROWS_PER_CODE, NARROWER = 50, 0.1
 
+# Ranges are read off histograms whose steps are 2% wide.
+_STEPS_PER_DOUBLING = 32
+
 
 class Candidate(NamedTuple):
     """A rule as SQL. It is true where it holds, false where it is broken, and null where it does not apply."""
@@ -29,53 +36,87 @@ class Candidate(NamedTuple):
 
 
 def candidate_rules(rows: DataFrame, columns: Sequence[str]) -> list[Candidate]:
-    """Guess rules from two passes of bounded summaries: a profile of each column, then one per value of each code."""
+    """Guess rules from summaries of bounded size: a profile of each column, its codes, and the usual ranges."""
     kinds = {name: rows.schema[name].dataType for name in columns}
-    measures = [name for name, kind in kinds.items() if isinstance(kind, (DecimalType, DoubleType, FloatType))]
     discrete = [name for name, kind in kinds.items() if isinstance(kind, (IntegralType, StringType))]
-    ranges = [F.expr(f"percentile_approx({_finite(name)}, array({RARE}, {1 - RARE}), 2000) AS `range {name}`") for name in measures]
-    profile = rows.agg(
-        F.count("*").alias("rows"),
-        *(F.count(name).alias(f"filled {name}") for name in columns),
-        *(F.approx_count_distinct(name).alias(f"distinct {name}") for name in discrete),
-        *ranges,
+    total, filled, distinct = rows.agg(
+        F.count("*"),
+        F.struct(*(F.count(name).alias(name) for name in columns)),
+        F.struct(*(F.approx_count_distinct(name, 0.1).alias(name) for name in discrete)),
     ).first()
-    if not profile["rows"]:
+    if not total:
         return []
 
-    found = [Candidate("not_null", name, f"{name} IS NOT NULL") for name in columns]
-    found += [Candidate("range", name, _between(name, *bounds)) for name in measures if (bounds := profile[f"range {name}"])]
-    for a, b in combinations(columns, 2):
-        nulls = [profile["rows"] - profile[f"filled {name}"] for name in (a, b)]
-        if min(nulls) > max(RARE * profile["rows"], 0.9 * max(nulls)):
-            found.append(Candidate("null_together", a, f"CASE WHEN {a} IS NULL OR {b} IS NULL THEN {a} IS NULL AND {b} IS NULL END"))
+    codes = [name for name in discrete if 0 < distinct[name] <= MAX_CODES]
+    measures = [name for name, kind in kinds.items() if isinstance(kind, FractionalType)]
+    usual = _usual_codes(rows, codes)
+    return [
+        *_null_rules({name: total - filled[name] for name in columns}, total),
+        *_order_rules(kinds),
+        *(Candidate("code_set", code, _is_among(code, sorted(values))) for code, values in usual.items()),
+        *(_range_rules(_usual_ranges(rows, codes, measures), usual) if measures else ()),
+    ]
+
+
+def _null_rules(nulls: dict[str, int], total: int) -> Iterator[Candidate]:
+    for name in nulls:
+        yield Candidate("not_null", name, f"{name} IS NOT NULL")
+    for a, b in combinations(nulls, 2):
+        fewer, more = sorted((nulls[a], nulls[b]))
+        if fewer > max(RARE * total, 0.9 * more):
+            yield Candidate("null_together", a, _only_if(f"{a} IS NULL OR {b} IS NULL", f"{a} IS NULL AND {b} IS NULL"))
+
+
+def _order_rules(kinds: dict[str, DataType]) -> Iterator[Candidate]:
     comparable = [name for name, kind in kinds.items() if isinstance(kind, (DecimalType, TimestampNTZType))]
-    found += [Candidate("order", a, f"{a} <= {b}") for a, b in permutations(comparable, 2) if kinds[a] == kinds[b]]
+    return (Candidate("order", a, f"{a} <= {b}") for a, b in permutations(comparable, 2) if kinds[a] == kinds[b])
 
-    codes = [name for name in discrete if 0 < profile[f"distinct {name}"] <= MAX_CODES]
+
+def _usual_codes(rows: DataFrame, codes: Sequence[str]) -> dict[str, dict[int | str, int]]:
+    """Per coded column, the number of rows of each value that is not rare."""
+    counts = defaultdict(Counter)
     if codes:
-        per_code = rows.groupingSets([[name] for name in codes], *codes).agg(F.count("*").alias("rows"), *ranges)
-        found += _code_rules(per_code.collect(), codes, measures, profile)
-    return found
-
-
-def _code_rules(per_code: list[Row], codes: Sequence[str], measures: Sequence[str], profile: Row) -> Iterator[Candidate]:
-    usual = defaultdict(list)
-    for row in per_code:
-        for code in codes:
-            if row[code] is not None and row["rows"] >= RARE * profile[f"filled {code}"]:
-                usual[code].append(row)
-    for code, rows in usual.items():
-        rows.sort(key=lambda row: row[code])
-        yield Candidate("code_set", code, f"{code} IN ({', '.join(_literal(row[code]) for row in rows)})")
-        for row, name in ((row, name) for row in rows if row["rows"] >= MIN_ROWS_PER_CODE for name in measures):
-            own, overall = row[f"range {name}"], profile[f"range {name}"]
-            if own and own[1] - own[0] < NARROWER * (overall[1] - overall[0]):
-                yield Candidate("dependency", name, f"CASE WHEN {code} = {_literal(row[code])} THEN {_between(name, *own)} END")
+        per_combination = rows.groupBy(*codes).agg(F.count("*").alias("_rows"))
+        per_value = per_combination.groupingSets([[name] for name in codes], *codes).agg(F.sum("_rows"))
+        for *values, size in per_value.collect():
+            for code, value in zip(codes, values):
+                if value is not None:
+                    counts[code][value] = size
+    return {code: {v: n for v, n in counts[code].items() if n >= RARE * counts[code].total()} for code in codes}
+
+
+def _usual_ranges(rows: DataFrame, codes: Sequence[str], measures: Sequence[str]) -> list[Row]:
+    """measure, low and high, over all rows (code is null) and per value of each code, from a single pass."""
+    as_doubles = [F.col(name).cast("double").alias(name) for name in measures]
+    numbers = rows.unpivot(list(codes), as_doubles, "_measure", "_number").where(is_finite(F.col("_number")))
+    steps = numbers.groupBy(*codes, "_measure", log_step(F.col("_number"), _STEPS_PER_DOUBLING).alias("_step")).agg(
+        F.count("*").alias("_rows"), F.min("_number").alias("_low"), F.max("_number").alias("_high")
+    )
+    scopes = ["string(NULL), string(NULL)", *(f"'{name}', string({name})" for name in codes)]
+    scoped = steps.selectExpr(
+        f"stack({len(scopes)}, {', '.join(scopes)}) AS (code, value)", *steps.drop(*codes).columns
+    )
+    histograms = scoped.groupBy("code", "value", F.col("_measure").alias("measure"), "_step").agg(
+        F.sum("_rows").alias("count"), F.struct(F.min("_low").alias("low"), F.max("_high").alias("high")).alias("span")
+    )
+    ends = histogram_quantiles(histograms, ["code", "value", "measure"], "span", {"first": RARE, "last": 1 - RARE})
+    return ends.select("code", "value", "measure", "first.low", "last.high").collect()
+
+
+def _range_rules(ranges: list[Row], usual: dict[str, dict[int | str, int]]) -> Iterator[Candidate]:
+    overall = {row.measure: row for row in ranges if row.code is None}
+    common = {(code, str(v)): v for code, sizes in usual.items() for v, n in sizes.items() if n >= MIN_ROWS_PER_CODE}
+    for row in ranges:
+        within, whole = _between(row.measure, row.low, row.high), overall[row.measure]
+        if row is whole:
+            yield Candidate("range", row.measure, within)
+        elif (row.code, row.value) in common and row.high - row.low < NARROWER * (whole.high - whole.low):
+            has_code = f"{row.code} = {sql_literal(common[row.code, row.value])}"
+            yield Candidate("dependency", row.measure, _only_if(has_code, within))
 
 
 def weigh_rules(rows: DataFrame, candidates: Sequence[Candidate], recent: str) -> DataFrame:
-    """One row per candidate, with the rows it applies to and those that break it, in the past and among ``recent`` rows."""
+    """One row per candidate: the rows it applies to and those that break it, in the past and among ``recent`` rows."""
     outcomes = F.array(*(F.expr(candidate.rule) for candidate in candidates)).cast("array<boolean>")
     # Rows with the same outcomes are counted together first, and most rows have the same: they break nothing.
     patterns = rows.groupBy(F.expr(recent).alias("recent"), outcomes.alias("outcomes")).count()
@@ -85,24 +126,41 @@ def weigh_rules(rows: DataFrame, candidates: Sequence[Candidate], recent: str) -
         for label, period in (("past", "NOT recent"), ("recent", "recent"))
         for figure, outcome in (("checked", "holds IS NOT NULL"), ("violations", "NOT holds"))
     )
-    described = (
-        F.get(F.lit([getattr(candidate, field) for candidate in candidates]).cast("array<string>"), "number").alias(field)
-        for field in Candidate._fields
-    )
+    texts = {field: [getattr(candidate, field) for candidate in candidates] for field in Candidate._fields}
+    described = (F.get(F.lit(values).cast("array<string>"), "number").alias(field) for field, values in texts.items())
     return evidence.agg(*described, *counts).drop("number")
 
 
-def _finite(name: str) -> str:
-    return f"IF(abs(double({name})) < double('inf'), double({name}), NULL)"
+def reference_overlap(rows: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """How well each integer column fits each set of ``keys`` (key_set, key; no row twice) that it has a value of.
+
+    row_coverage is the share of the column's filled rows that the set contains, and key_usage the share of the
+    set's keys that the column uses. A true reference scores high on both: small codes also occur among large ids,
+    but use few of them.
+    """
+    cells = rows.unpivot([], list(columns), "column_name", "key").dropna()
+    # Every value also meets the null set, whose rows therefore hold the column's totals.
+    values = cells.groupBy("column_name", "key").count().withColumn("key_set", F.lit(None).cast("string"))
+    matches = values.unionByName(values.drop("key_set").join(keys, "key"))
+    counts = matches.groupBy("column_name", "key_set").agg(
+        F.count("*").alias("matched_values"), F.sum("count").alias("matched_rows")
+    )
+    covered = counts.selectExpr("*", "matched_rows / max(matched_rows) OVER (PARTITION BY column_name) AS row_coverage")
+    return covered.join(keys.groupBy("key_set").count(), "key_set").selectExpr(
+        *covered.columns, "matched_values / count AS key_usage"
+    )
+
+
+def _only_if(condition: str, rule: str) -> str:
+    return f"CASE WHEN {condition} THEN {rule} END"
+
+
+def _is_among(name: str, values: Sequence[int | str]) -> str:
+    return f"{name} IN ({', '.join(map(sql_literal, values))})"
 
 
 def _between(name: str, low: float, high: float) -> str:
     """The range widened to two significant digits, which reads well and is stable from load to load."""
-    low, high = (Context(2, way).create_decimal(repr(bound)) for bound, way in ((low, ROUND_FLOOR), (high, ROUND_CEILING)))
+    low = Context(2, ROUND_FLOOR).create_decimal(repr(low))
+    high = Context(2, ROUND_CEILING).create_decimal(repr(high))
     return f"{name} BETWEEN {float(low):g} AND {float(high):g}"
-
-
-def _literal(value: int | str) -> str:
-    if isinstance(value, int):
-        return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import ceil, floor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.similarity import character_bits, matched_characters, order_sketches
-from stewardry.operators.joins import PIECE, lookup, split_hot_keys
+from stewardry.operators.joins import BROADCAST_ROWS, PIECE, lookup, split_hot_keys, spread
 from stewardry.sources.scratch import materialize, materialize_measuring
 from stewardry.sources.tables import small_table
 
@@ -28,12 +28,11 @@ SHORT_NAME = 12
 # Each name becomes about a hundred signatures, so a task gets far fewer names than a scan would give it.
 NAMES_PER_TASK = 50_000
 
-# A signature row has a fixed width of under 100 bytes, so this many can safely be broadcast.
-BROADCAST_ROWS = 1_000_000
-
-# Beyond that, a signature shared by more names than this is split over several tasks.
+# Where the signatures are too many to broadcast, one shared by more names than this is split over several tasks.
 NAMES_PER_PIECE = 1000
 
+_GAP = "(longer.length - shorter.length)"
+
 
 @dataclass(frozen=True)
 class _Tolerance:
@@ -113,7 +112,7 @@ class _Names:
     def tasks(self) -> int:
         return max(self.table.sparkSession.sparkContext.defaultParallelism, ceil(self.count / NAMES_PER_TASK))
 
-    def spread(self) -> DataFrame:
+    def in_tasks(self) -> DataFrame:
         return self.table.repartition(self.tasks, "id")
 
     def attach(self, candidates: DataFrame) -> DataFrame:
@@ -133,8 +132,8 @@ def edit_distance_pairs(names: DataFrame, threshold: float, block: str | None =
     pairs = stored.attach(_segment_candidates(stored, tolerance))
     longer = "greatest(length(name_a), length(name_b))"
     return (
-        pairs.withColumn("distance", F.levenshtein("name_a", "name_b"))
-        .where(f"distance <= {tolerance.edits_sql(longer, longer)}")
+        pairs.withColumn("distance", _distance_within(tolerance.edits_sql(longer, longer)))
+        .where("distance >= 0")
         .selectExpr(
             "id_a",
             "id_b",
@@ -165,8 +164,8 @@ def likely_ratio_pairs(names: DataFrame, threshold: float, sketches: int = 32, s
     sketch describes badly, go through the complete search.
     """
     tolerance, stored = _Tolerance.of(threshold, substitutes=False), _Names.store(names)
-    ordinary = stored.spread().where(f"length BETWEEN {floor(SHORT_NAME * tolerance.shortest_share)} AND {LONG_NAME}")
-    sketched = ordinary.select("id", "length", "bits", order_sketches(F.col("name"), sketches, sketch_size).alias("sketches"))
+    ordinary = stored.in_tasks().where(F.col("length").between(floor(SHORT_NAME * tolerance.shortest_share), LONG_NAME))
+    sketched = ordinary.withColumn("sketches", order_sketches(F.col("name"), sketches, sketch_size)).drop("name")
     signatures = materialize(sketched, "sketches").selectExpr("explode(sketches) AS signature", "id", "length", "bits")
     candidates = _meet(signatures, signatures, stored.count * sketches, tolerance).union(
         _segment_candidates(stored, tolerance, placed_up_to=SHORT_NAME)
@@ -174,10 +173,15 @@ def likely_ratio_pairs(names: DataFrame, threshold: float, sketches: int = 32, s
     return _with_ratio(stored.attach(candidates), tolerance)
 
 
+def _distance_within(edits: str) -> Column:
+    """The Levenshtein distance of the two names, or -1 as soon as it is known to exceed ``edits``."""
+    return F.expr(f"levenshtein(name_a, name_b, int({edits}))")
+
+
 def _with_ratio(pairs: DataFrame, tolerance: _Tolerance) -> DataFrame:
     both, edits = "(length(name_a) + length(name_b))", tolerance.edits_sql("length(name_a)", "length(name_b)")
     return (
-        pairs.where(f"levenshtein(name_a, name_b) <= {edits}")
+        pairs.where(_distance_within(edits) >= 0)
         .withColumn("matched", matched_characters(F.col("name_a"), F.col("name_b")))
         .where(f"{both} - 2 * matched <= {edits}")
         .selectExpr("id_a", "id_b", "name_a", "name_b", "matched", f"2 * matched / {both} AS ratio")
@@ -191,7 +195,7 @@ def _segment_candidates(names: _Names, tolerance: _Tolerance, placed_up_to: int
     may have edits. Then some segment i (from 0) is untouched, with exactly i edits before it and the rest after
     it, so it occurs in the shorter name at one of a few known places.
     """
-    lengths, spread = range(1, placed_up_to + 1), names.spread()
+    lengths, every_name = range(1, placed_up_to + 1), names.in_tasks()
 
     def placed(rows: DataFrame, cuts: list[tuple[int, ...]]) -> DataFrame:
         # The cuts depend on the threshold alone and are a few thousand rows.
@@ -206,35 +210,41 @@ def _segment_candidates(names: _Names, tolerance: _Tolerance, placed_up_to: int
 
     # Long names are cut into equal segments of this size, and their partners offer every substring of it.
     gram = floor(1 / (tolerance.edits_per_character + Fraction(1, LONG_NAME)))
-    index = placed(spread, [(n, n, i, *cut) for n in lengths for i, cut in enumerate(tolerance.segments(n))]).union(
-        unplaced(spread.where(f"length > {LONG_NAME}"), _floor_times("length", tolerance.edits_per_character), gram)
-    )
-    probes = placed(spread, [(m, n, *at) for n in lengths for m in lengths[:n] for at in tolerance.places(n, m)]).union(
-        unplaced(spread.where(f"length > {floor(LONG_NAME * tolerance.shortest_share)}"), f"length - {gram}", 1)
-    )
+    long_names = every_name.where(F.col("length") > LONG_NAME)
+    their_partners = every_name.where(F.col("length") > floor(LONG_NAME * tolerance.shortest_share))
+
+    own_cuts = [(n, n, i, *cut) for n in lengths for i, cut in enumerate(tolerance.segments(n))]
+    partner_cuts = [(m, n, *place) for n in lengths for m in lengths[:n] for place in tolerance.places(n, m)]
+    most_edits = _floor_times("length", tolerance.edits_per_character)
+    index = placed(every_name, own_cuts).union(unplaced(long_names, most_edits, gram))
+    probes = placed(every_name, partner_cuts).union(unplaced(their_partners, f"length - {gram}", 1))
 
     shift, edits = "(shorter.start - longer.start)", tolerance.edits_sql("longer.length", "shorter.length")
-    in_place = f"abs{shift} <= longer.segment AND abs(longer.length - shorter.length + {shift}) <= {edits} - longer.segment"
-    return _meet(index, probes, names.count + ceil(tolerance.edits_per_character * names.characters), tolerance, in_place)
+    in_place = f"abs({shift}) <= longer.segment AND abs({_GAP} + {shift}) <= {edits} - longer.segment"
+    most_index_rows = names.count + ceil(tolerance.edits_per_character * names.characters)
+    return _meet(index, probes, most_index_rows, tolerance, in_place)
 
 
-def _meet(index: DataFrame, probes: DataFrame, most_index_rows: int, tolerance: _Tolerance, also: str = "true") -> DataFrame:
+def _meet(
+    index: DataFrame, probes: DataFrame, most_index_rows: int, tolerance: _Tolerance, also: str = "true"
+) -> DataFrame:
     """Join the longer names' signatures with the shorter names' and return the plausible (id_a, id_b).
 
     The strategy is chosen here because Spark's size estimates do not see how many signatures a name becomes.
     """
     keys, strategy = ["signature"], "broadcast"
     if most_index_rows > BROADCAST_ROWS:
-        index, probes = split_hot_keys(index, probes, keys, "id", NAMES_PER_PIECE)
+        salted = split_hot_keys(index, probes, keys, "id", NAMES_PER_PIECE)
         keys, strategy = [*keys, PIECE], "merge"
+        index, probes = (spread(side, keys) for side in salted)
 
-    gap, edits = "(longer.length - shorter.length)", tolerance.edits_sql("longer.length", "shorter.length")
-    flips = f"2 * {edits} - {gap}" if tolerance.substitutes else edits
+    edits = tolerance.edits_sql("longer.length", "shorter.length")
+    flips = f"2 * {edits} - {_GAP}" if tolerance.substitutes else edits
     return (
         probes.alias("shorter")
         .join(index.hint(strategy).alias("longer"), keys)
         .where(f"bit_count(longer.bits ^ shorter.bits) <= {flips}")
-        .where(f"{gap} <= {edits} AND ({gap} > 0 OR {gap} = 0 AND longer.id > shorter.id) AND {also}")
+        .where(f"{_GAP} <= {edits} AND ({_GAP} > 0 OR {_GAP} = 0 AND longer.id > shorter.id) AND {also}")
         .selectExpr("least(longer.id, shorter.id) AS id_a", "greatest(longer.id, shorter.id) AS id_b")
     )
 

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import BROADCAST_ROWS, lookup
 from stewardry.sources.scratch import materialize, materialize_measuring
 
 
@@ -107,7 +107,7 @@ def follow_to_end(successors: DataFrame, jumps_per_step: int = 3) -> DataFrame:
         ended_before = seen["ended"]
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, sweeps_per_step: int = 6) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, sweeps_per_step: int = 4) -> DataFrame:
     """Weighted PageRank for (source, target, weight), one row per pair: (node, outgoing, incoming, score).
 
     A node without outgoing edges spreads its score over all nodes. Every score is within the relative
@@ -115,43 +115,36 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
     teleport vector, namely what they exceed their own inflow by, and the scores can be off by no larger a factor
     than that vector is uneven.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges, "edges")
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
-    nodes, size = materialize_measuring(
-        ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming")),
-        "nodes",
-        nodes=F.count("*"),
-        weight=F.sum("incoming"),
-    )
+    nodes = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
+    nodes, size = materialize_measuring(nodes, "nodes", nodes=F.count("*"), weight=F.sum("incoming"))
     if not size["nodes"]:
         return nodes.withColumn("score", F.lit(0.0))
 
-    # An edge of share 0 to itself keeps a node without incoming edges in every sweep and carries its old score.
-    shares = lookup(edges, nodes.select("node", "outgoing"), {"source": "node"}, "inner").select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))), "shares")
-
-    # Scores are scaled to a mean of 1 and start from the incoming weight.
+    # A score is a node's inflow plus the teleport. Scores start from the incoming weight, scaled to a mean of 1.
     teleport = 1 - damping
-    scores = nodes.select("node", (teleport + F.col("incoming") * (damping * size["nodes"] / size["weight"])).alias("score"))
+    state = nodes.withColumn("inflow", F.col("incoming") * (damping * size["nodes"] / size["weight"]))
     while True:
+        score = F.col("inflow") + teleport
         for _ in range(sweeps_per_step):
-            swept = (
-                lookup(shares, scores, {"source": "node"}, "inner")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    F.sum(F.col("share") * F.col("score")).alias("inflow"),
-                    F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("before"),
-                )
-            )
-            scores = swept.select("node", (F.col("inflow") + teleport).alias("score"))
-        excess = F.col("before") - F.col("inflow")
-        swept, seen = materialize_measuring(
-            swept, "scores", low=F.min(excess), high=F.max(excess), mean=F.avg(excess), inflow=F.sum("inflow")
-        )
+            scores = state.select("node", "outgoing", score.alias("score"))
+            state = _sweep(edges, nodes, scores, damping, broadcast=size["nodes"] <= BROADCAST_ROWS)
+        excess = F.col("score") - F.col("inflow")
+        measures = {"low": F.min(excess), "high": F.max(excess), "mean": F.avg(excess), "inflow": F.sum("inflow")}
+        state, seen = materialize_measuring(state.join(scores.drop("outgoing"), "node"), "scores", **measures)
         teleport = seen["mean"]
-        scores = swept.select("node", (F.col("inflow") + teleport).alias("score"))
         if seen["high"] <= seen["low"] * (1 + tolerance):
             total = seen["inflow"] + teleport * size["nodes"]
-            return nodes.join(scores, "node").withColumn("score", F.col("score") / total)
+            return state.select(*nodes.columns, ((F.col("inflow") + teleport) / total).alias("score"))
+
+
+def _sweep(edges: DataFrame, nodes: DataFrame, scores: DataFrame, damping: float, broadcast: bool) -> DataFrame:
+    """The nodes with the inflow that the scores send them. With ``broadcast``, the edges are not shuffled."""
+    rates = scores.where("outgoing > 0").select("node", (damping * F.col("score") / F.col("outgoing")).alias("rate"))
+    flows = lookup(edges, F.broadcast(rates) if broadcast else rates, {"source": "node"}, "inner")
+    arriving = flows.selectExpr("target AS node", "0L AS outgoing", "0L AS incoming", "weight * rate AS inflow")
+    totals = (F.sum(name).alias(name) for name in ("outgoing", "incoming", "inflow"))
+    return arriving.unionByName(nodes.withColumn("inflow", F.lit(0.0))).groupBy("node").agg(*totals)

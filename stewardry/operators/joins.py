@@ -5,10 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.sources.scratch import materialize
+from stewardry.sources.scratch import materialize_measuring
 
 PIECE = "_piece"
 
+# A side of narrow, fixed-width rows is given a broadcast hint only if it is known to have at most this many.
+BROADCAST_ROWS = 1_000_000
+
 # A key that fills one piece is expected this often in the sample that looks for hot keys.
 _SAMPLED_PER_PIECE = 50
 
@@ -36,6 +39,18 @@ def with_presence(rows: DataFrame, column: str, unique_ids: DataFrame, flag: str
     return lookup(rows, present, {column: id_column}).withColumn(flag, F.col(flag).isNotNull())
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into partitions that Spark may not merge, for a step whose work far exceeds its input."""
+    spark = rows.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys)
+
+
+def sample_fraction(rows_per_piece: int) -> float:
+    """The share of rows to sample in order to notice the keys that have more than ``rows_per_piece``."""
+    return min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
+
+
 def split_hot_keys(
     heavy: DataFrame, light: DataFrame, keys: Sequence[str], spread_by: str, rows_per_piece: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +61,7 @@ def split_hot_keys(
     Spark cannot split by itself: windows, and joins whose output is far larger than their input. A sample only
     sets the number of pieces and has no effect on the result.
     """
-    fraction = min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
+    fraction = sample_fraction(rows_per_piece)
     hot = (
         heavy.select(*keys)
         .sample(fraction, seed=0)
@@ -54,10 +69,10 @@ def split_hot_keys(
         .agg(F.ceil(F.count("*") / (fraction * rows_per_piece)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
     )
-    if hot.isEmpty():
+    hot, found = materialize_measuring(hot, "hot-keys", keys=F.count("*"))
+    if not found["keys"]:
         return heavy.withColumn(PIECE, F.lit(0)), light.withColumn(PIECE, F.lit(0))
 
-    hot = materialize(hot, "hot-keys")
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, piece: Column) -> DataFrame:

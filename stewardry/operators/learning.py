@@ -1,7 +1,11 @@
 """What the learned jobs share: the held-out split and training that gives the same model every time."""
 
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
 from math import ceil
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,16 +16,48 @@ SEED = 20250601
 
 _ROWS_PER_PARTITION = 500_000
 
+# Keeps the equations solvable when a feature is constant or repeats another.
+_RIDGE = 1e-6
+
 
 def is_held_out(id_column: str) -> Column:
     """Whether a row belongs to the part that is scored but not trained on."""
     return F.col(id_column) % HOLD_OUT_EVERY == 0
 
 
-def in_fixed_layout(rows: DataFrame, unique_id: str, row_count: int, rows_per_partition: int = _ROWS_PER_PARTITION) -> DataFrame:
+def in_fixed_layout(rows: DataFrame, unique_key: Sequence[str], row_count: int) -> DataFrame:
     """Arrange training rows in a way that depends on nothing but the rows themselves.
 
     MLlib seeds its sampling per partition, so the same rows read from other files would give another model.
     """
-    partitions = max(4, ceil(row_count / rows_per_partition))
-    return rows.repartition(partitions, unique_id).sortWithinPartitions(unique_id)
+    partitions = max(4, ceil(row_count / _ROWS_PER_PARTITION))
+    return rows.repartition(partitions, *unique_key).sortWithinPartitions(*unique_key)
+
+
+class LinearModel(NamedTuple):
+    """A least-squares fit from one aggregate, so that a ``groupBy`` can fit a model per group in a single pass."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    @staticmethod
+    def moments(features: Sequence[str], target: str) -> Column:
+        """Aggregate: the sums of products that ``solve`` needs. The columns must be finite and not null."""
+        terms = ["1D", *(f"double({name})" for name in (*features, target))]
+        return F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in combinations_with_replacement(terms, 2))})")
+
+    @classmethod
+    def solve(cls, features: Sequence[str], moments: Sequence[float]) -> "LinearModel":
+        """The model for the moments of at least one row."""
+        products = np.zeros((len(features) + 2,) * 2)
+        products[np.triu_indices_from(products)] = np.divide(moments, moments[0])
+        products += np.triu(products, 1).T
+        means = products[0, 1:]
+        covariances = products[1:, 1:] - np.outer(means, means)
+        weights, *_ = np.linalg.lstsq(covariances[:-1, :-1] + _RIDGE * np.eye(len(features)), covariances[:-1, -1])
+        # Rounding hides the last digits, which depend on the order in which the sums were taken.
+        intercept, *weights = np.round([means[-1] - weights @ means[:-1], *weights], 5).tolist()
+        return cls(intercept, dict(zip(features, weights)))
+
+    def prediction(self) -> Column:
+        return sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))

@@ -53,7 +53,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def null_counts(rows: DataFrame) -> DataFrame:
     """A cheap profile that needs no shuffle. One row per column: column_name, data_type, row_count, null_count."""
     names, kinds = zip(*rows.dtypes)
-    counts = rows.agg(F.count("*").alias("row_count"), F.array(*(F.count(rows[name]) for name in names)).alias("filled"))
+    filled = F.array(*(F.count(rows[name]) for name in names))
+    counts = rows.agg(F.count("*").alias("row_count"), filled.alias("filled"))
     return counts.select("row_count", F.posexplode("filled")).select(
         F.get(F.lit(list(names)), "pos").alias("column_name"),
         F.get(F.lit(list(kinds)), "pos").alias("data_type"),
@@ -65,8 +66,8 @@ def null_counts(rows: DataFrame) -> DataFrame:
 def row_counts(tables: Mapping[str, DataFrame], name: str = "name", count: str = "row_count") -> DataFrame:
     """One row per table, empty ones included, with its name and its number of rows, counted in one job."""
     tagged = reduce(DataFrame.union, (rows.select(F.lit(i).alias("source")) for i, rows in enumerate(tables.values())))
-    counts = (F.struct(F.lit(key).alias(name), F.expr(f"count_if(source = {i}) AS {count}")) for i, key in enumerate(tables))
-    return tagged.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    counts = tagged.agg(F.array(*(F.count_if(F.col("source") == i) for i in range(len(tables)))).alias("counts"))
+    return counts.select(F.explode(F.map_from_arrays(F.lit(list(tables)), "counts")).alias(name, count))
 
 
 def value_counts(rows: DataFrame, column: str, name: str) -> DataFrame:

@@ -43,7 +43,8 @@ def _with_flags(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
             (column,) = rule.columns
             rows = with_presence(rows, column, rule.allowed, rule.flag)
         else:
-            plain[rule.flag] = ~rule.lacks_value & (F.lit(True) if rule.condition is None else rule.condition.eqNullSafe(True))
+            holds = F.lit(True) if rule.condition is None else rule.condition.eqNullSafe(True)
+            plain[rule.flag] = ~rule.lacks_value & holds
     return rows.withColumns(plain)
 
 

@@ -1,6 +1,6 @@
-"""Ranks and row numbers within groups that may be too large for one task."""
+"""Ranks, row numbers, quantiles and samples within groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,18 @@ def with_row_number(
     return counted.withColumn(name, F.col("_before") + within_slice).drop("_slice", "_before")
 
 
+def histogram_quantiles(counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles from one row per group and value with its ``count``; also returns the group's count.
+
+    A quantile is the smallest value with at least its share of the group at or below it.
+    """
+    group = Window.partitionBy(*keys)
+    so_far = F.sum("count").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = counts.withColumn("_reached", so_far / F.sum("count").over(group))
+    quantiles = (F.min(F.when(F.col("_reached") >= share, F.col(value))).alias(name) for name, share in shares.items())
+    return reached.groupBy(*keys).agg(F.sum("count").alias("count"), *quantiles)
+
+
 def stratified_sample(rows: DataFrame, strata: Sequence[str], unique_id: str, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows per stratum, or all of a smaller one, and add stratum_size and weight.
 

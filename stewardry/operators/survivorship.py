@@ -10,6 +10,8 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.operators.joins import lookup
+
 
 class Rule(StrEnum):
     """A way to choose among non-null values. Ties go to the value that was seen first."""
@@ -81,7 +83,7 @@ def value_lineage(tallies: DataFrame, golden: DataFrame, keys: Sequence[str], ru
     merged = golden.where(F.col("source_count") > 1).select(*keys, F.struct(*rules).alias("_golden"))
     rule_names = F.create_map(*(F.lit(str(text)) for entry in rules.items() for text in entry))
     return (
-        tallies.join(merged, list(keys))
+        lookup(tallies, merged, keys, "inner")
         .select(
             *keys,
             "field_name",

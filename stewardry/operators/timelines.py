@@ -7,11 +7,12 @@ key and one slice of time; what spans a whole key is a summary of a row or two p
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stewardry.functions.times import slot_number
-from stewardry.operators.joins import PIECE, split_hot_keys
+from stewardry.functions.times import MICROSECOND, slot_number
+from stewardry.operators.joins import PIECE, lookup, sample_fraction, split_hot_keys
+from stewardry.sources.scratch import materialize_measuring
 
 # Per column, an aggregate that can be applied again to its own results, such as sum, min or max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -45,9 +46,8 @@ def collapse_runs(
         continues = F.col("_may_continue") & F.lag(F.struct(*state)).over(in_order).eqNullSafe(F.struct(*state))
         if max_gap is not None:
             continues &= F.col("started_at") <= F.lag("ended_at").over(in_order) + F.lit(max_gap)
-        marked = spans.withColumns(
-            {"_starts": (~continues).cast("int"), "next_at": F.coalesce("next_at", F.lead("started_at").over(in_order))}
-        )
+        next_at = F.coalesce("next_at", F.lead("started_at").over(in_order))
+        marked = spans.withColumns({"_starts": (~continues).cast("int"), "next_at": next_at})
         return (
             marked.withColumn("_run", F.sum("_starts").over(in_order))
             .groupBy(key, "_slice", "_run", *state)
@@ -89,50 +89,73 @@ def merge_spans(spans: DataFrame, key: str, max_gap: timedelta, totals: Totals)
     in_order = Window.partitionBy(key).orderBy("started_at")
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(max_gap)
     marked = slots.withColumn("_starts", F.coalesce(F.col("started_at") > reach, F.lit(True)))
-    return marked.withColumn("_run", F.count_if("_starts").over(in_order)).groupBy(key, "_run").agg(*bounds).drop("_run")
+    numbered = marked.withColumn("_run", F.count_if("_starts").over(in_order))
+    return numbered.groupBy(key, "_run").agg(*bounds).drop("_run")
 
 
 def as_of_join(
-    probes: DataFrame,
-    events: DataFrame,
-    key: str,
-    time: str,
-    value: str,
-    unique_id: str,
-    slice_width: timedelta = timedelta(days=1),
-    rows_per_piece: int = 1_000_000,
+    probes: DataFrame, events: DataFrame, key: str, time: str, value: str, unique_id: str, rows_per_slice: int = 50_000
 ) -> DataFrame:
     """Add to each probe the ``value`` of its key's latest event at or before its time; null if there is none.
 
     Both sides name ``key`` and ``time`` alike. Events must be unique per key and time and hold no null (wrap a
     value that may be null in a struct). A probe without a key or a time finds nothing.
 
-    Each slice that has probes is opened with the last value from before it, after which the slices are
-    independent. A slice with more than ``rows_per_piece`` probes is split further by ``unique_id``.
+    The two sides are sorted together, so the work is linear in both. A key with more than ``rows_per_slice`` rows
+    is cut into slices of time that hold about that many. Each slice is opened with the last value from before it,
+    after which the slices are independent. A burst of probes that overfills a slice is split by ``unique_id``.
     """
-    cell = [key, "_slice"]
-    slice_of = slot_number(F.col(time), slice_width)
-    probes = probes.withColumn("_slice", slice_of)
-    events = events.select(key, time, value, slice_of.alias("_slice"))
+    columns, events, cell = probes.columns, events.select(key, time, value), [key]
+    widths = _slice_widths(probes.select(key, time).union(events.select(key, time)), key, time, rows_per_slice)
+    if widths is not None:
+        slice_of = F.call_function("div", slot_number(F.col(time), MICROSECOND), F.col("_width"))
+        probes, events = (
+            lookup(side, widths, [key]).withColumn("_slice", slice_of).drop("_width") for side in (probes, events)
+        )
+        events = events.unionByName(_opening_values(probes, events, key, time, value), allowMissingColumns=True)
+        probes, events = split_hot_keys(probes, events, [key, "_slice"], unique_id, 2 * rows_per_slice)
+        cell += ["_slice", PIECE]
+
+    # An opening value has no time and so comes first. At one instant the event comes before the probes.
+    by_time = Window.partitionBy(*cell).orderBy(F.asc_nulls_first(time), F.asc_nulls_first("_probe"))
+    return (
+        probes.withColumn("_probe", F.lit(True))
+        .unionByName(events, allowMissingColumns=True)
+        .withColumn(value, _carried(value, by_time))
+        .where("_probe")
+        .select(*columns, value)
+    )
+
 
-    closing = events.groupBy(*cell).agg(F.max_by(value, time).alias(value))
-    probed = probes.select(*cell).dropna().distinct().withColumn("_probed", F.lit(True))
+def _carried(value: str, in_order: WindowSpec) -> Column:
+    """The last non-null value up to each row."""
+    return F.last(value, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _slice_widths(rows: DataFrame, key: str, time: str, rows_per_slice: int) -> DataFrame | None:
+    """For the keys with too many rows for one slice, the _width of a slice in microseconds; None if there is none.
+
+    Half of a key's rows lie between its quartiles, which gives their density undisturbed by stray dates. The
+    sample only sets the widths and has no effect on the result of the join.
+    """
+    fraction = sample_fraction(rows_per_slice)
+    quartiles = F.percentile_approx(slot_number(F.col(time), MICROSECOND), [0.25, 0.75], 100).alias("quartiles")
+    slices = (F.count("*") / (fraction * rows_per_slice)).alias("slices")
+    hot = rows.sample(fraction, seed=0).groupBy(key).agg(quartiles, slices).where("slices > 1")
+    widths = hot.selectExpr(key, "greatest(floor(2 * (quartiles[1] - quartiles[0]) / slices), 1) AS _width")
+    widths, found = materialize_measuring(widths, "slice-widths", keys=F.count("*"))
+    return widths if found["keys"] else None
+
+
+def _opening_values(probes: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """For each slice that has probes, the last value of the key's earlier slices, if there is one."""
+    closing = events.dropna(subset="_slice").groupBy(key, "_slice").agg(F.max_by(value, time).alias(value))
+    probed = probes.select(key, "_slice").dropna().distinct().withColumn("_probed", F.lit(True))
     # Within a slice the probed marker sorts first, so it sees only the closing values of earlier slices.
     by_slice = Window.partitionBy(key).orderBy("_slice", F.desc_nulls_last("_probed"))
-    opening = (
+    return (
         probed.unionByName(closing, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(by_slice))
+        .withColumn(value, _carried(value, by_slice))
         .where(F.col("_probed") & F.col(value).isNotNull())
         .drop("_probed")
     )
-
-    timeline = events.unionByName(opening, allowMissingColumns=True)
-    salted_probes, timeline = split_hot_keys(probes, timeline, cell, unique_id, rows_per_piece)
-    by_time = Window.partitionBy(*cell, PIECE).orderBy(F.asc_nulls_first(time), F.asc_nulls_first("_probe"))
-    return (
-        salted_probes.withColumn("_probe", F.lit(True))
-        .unionByName(timeline, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(by_time))
-        .where("_probe")
-        .select(*(name for name in probes.columns if name != "_slice"), value)
-    )

@@ -26,7 +26,7 @@ ZONES = f"""
 
 UPDATES = f"""
     updates AS (
-        SELECT DISTINCT update_id, locationid, op, {MISSING_AS_NULL}, updated_at
+        SELECT DISTINCT update_id, locationid, op, {MISSING_AS_NULL}, source_system, updated_at
         FROM zone_updates WHERE locationid IS NOT NULL AND op IN ('upsert', 'delete', 'merge')
     )
 """
@@ -66,7 +66,8 @@ def _strict_time(column: str) -> str:
 
 CORRECTIONS = f"""
     judged AS (
-        SELECT *, {_strict_time("tpep_pickup_datetime")} AS pickup_at, {_strict_time("tpep_dropoff_datetime")} AS dropoff_at,
+        SELECT *, {_strict_time("tpep_pickup_datetime")} AS pickup_at,
+            {_strict_time("tpep_dropoff_datetime")} AS dropoff_at,
             CASE WHEN NOT coalesce(op IN ('upsert', 'delete'), false) THEN 'bad_op'
                  WHEN row_no IS NULL THEN 'no_row'
                  WHEN op = 'delete' THEN 'ok'

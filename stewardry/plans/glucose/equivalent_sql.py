@@ -1,5 +1,7 @@
 """What the glucose jobs return, in DuckDB SQL."""
 
+from stewardry.plans.equivalent_sql import normalized
+
 READINGS = """
     readings AS (
         SELECT DISTINCT patientid, timeof, glucosevaluemgdl AS value FROM glucose_readings WHERE COLUMNS(*) IS NOT NULL
@@ -10,7 +12,8 @@ _FOODS = "foods AS (SELECT DISTINCT * FROM foodlog WHERE patientid IS NOT NULL A
 
 # Hundredths in whole numbers, with halves away from zero.
 _MEAN = """
-    (sign(sum(glucosevaluemgdl)) * ((200 * abs(sum(glucosevaluemgdl)) + count(glucosevaluemgdl)) // (2 * count(glucosevaluemgdl)))
+    (sign(sum(glucosevaluemgdl))
+     * ((200 * abs(sum(glucosevaluemgdl)) + count(glucosevaluemgdl)) // (2 * count(glucosevaluemgdl)))
      * 0.01)::DECIMAL(12, 2)
 """
 
@@ -40,18 +43,25 @@ DAILY_PEAK_RANKS = f"""
 FOOD_LOG = "SELECT * FROM foodlog WHERE patientid = 1"
 
 PATIENT_INTEGRITY = """
-    WITH ids AS (SELECT patientid FROM demography UNION SELECT patientid FROM glucose_readings UNION SELECT patientid FROM foodlog),
+    WITH ids AS (
+        SELECT patientid FROM demography
+        UNION SELECT patientid FROM glucose_readings
+        UNION SELECT patientid FROM foodlog
+    ),
     counted AS (
         SELECT patientid,
             (SELECT count(*) FROM demography t WHERE t.patientid IS NOT DISTINCT FROM ids.patientid) AS demography_rows,
-            (SELECT count(*) FROM glucose_readings t WHERE t.patientid IS NOT DISTINCT FROM ids.patientid) AS reading_rows,
+            (SELECT count(*) FROM glucose_readings t
+                WHERE t.patientid IS NOT DISTINCT FROM ids.patientid) AS reading_rows,
             (SELECT count(*) FROM foodlog t WHERE t.patientid IS NOT DISTINCT FROM ids.patientid) AS food_rows
         FROM ids
     )
     SELECT *,
         CASE WHEN patientid IS NULL THEN 'no_id' WHEN demography_rows = 0 THEN 'orphan'
-             WHEN patientid IN (SELECT patientid FROM demography GROUP BY 1 HAVING count(DISTINCT gender) > 1) THEN 'conflict'
-             WHEN demography_rows > 1 THEN 'duplicate' WHEN reading_rows = 0 AND food_rows = 0 THEN 'unused' ELSE 'ok' END AS status
+             WHEN patientid IN (SELECT patientid FROM demography GROUP BY 1 HAVING count(DISTINCT gender) > 1)
+                 THEN 'conflict'
+             WHEN demography_rows > 1 THEN 'duplicate' WHEN reading_rows = 0 AND food_rows = 0 THEN 'unused'
+             ELSE 'ok' END AS status
     FROM counted
 """
 
@@ -66,7 +76,8 @@ DAILY_SUMMARIES = f"""
 """
 
 MEAL_RESPONSES = f"""
-    WITH {READINGS}, {_FOODS}, meals AS (SELECT patientid, timeof AS meal_at, sum(total_carb) AS carbs FROM foods GROUP BY ALL)
+    WITH {READINGS}, {_FOODS},
+        meals AS (SELECT patientid, timeof AS meal_at, sum(total_carb) AS carbs FROM foods GROUP BY ALL)
     SELECT m.patientid, meal_at, carbs,
         first(value ORDER BY timeof DESC, value DESC) FILTER (timeof <= meal_at) AS baseline,
         count(*) FILTER (timeof > meal_at) AS readings, max(value) FILTER (timeof > meal_at) AS peak,
@@ -79,11 +90,13 @@ MEAL_RESPONSES = f"""
 EXCURSION_EPISODES = f"""
     WITH {READINGS},
     instants AS (
-        SELECT patientid, timeof, max(value) AS value, CASE WHEN max(value) < 70 THEN 'low' WHEN max(value) > 180 THEN 'high' END AS kind
+        SELECT patientid, timeof, max(value) AS value,
+            CASE WHEN max(value) < 70 THEN 'low' WHEN max(value) > 180 THEN 'high' END AS kind
         FROM readings GROUP BY 1, 2
     ),
     marked AS (
-        SELECT *, NOT coalesce(kind = lag(kind) OVER w AND timeof <= lag(timeof) OVER w + INTERVAL 15 MINUTE, false) AS starts
+        SELECT *,
+            NOT coalesce(kind = lag(kind) OVER w AND timeof <= lag(timeof) OVER w + INTERVAL 15 MINUTE, false) AS starts
         FROM instants WINDOW w AS (PARTITION BY patientid ORDER BY timeof)
     )
     SELECT patientid, min(timeof) AS started_at, max(timeof) AS ended_at, kind, count(*) AS readings,
@@ -91,3 +104,18 @@ EXCURSION_EPISODES = f"""
     FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY patientid ORDER BY timeof) AS run FROM marked)
     WHERE kind IS NOT NULL GROUP BY patientid, kind, run HAVING ended_at >= started_at + INTERVAL 15 MINUTE
 """
+
+GOLDEN_PATIENTS = f"""
+    SELECT patientid, if(count(DISTINCT plain) = 1, any_value(plain), NULL) AS gender,
+        count(DISTINCT plain) > 1 AS in_conflict, count(*) AS source_count
+    FROM (SELECT patientid, nullif({normalized("gender")}, '') AS plain FROM demography)
+    WHERE patientid IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_PERCENTILES = f"""
+    WITH {READINGS}
+    SELECT gender, hour(timeof)::INT AS hour, count(*) AS readings,
+        quantile_disc(value, 0.05) AS p05, quantile_disc(value, 0.25) AS p25, quantile_disc(value, 0.5) AS p50,
+        quantile_disc(value, 0.75) AS p75, quantile_disc(value, 0.95) AS p95
+    FROM readings JOIN ({GOLDEN_PATIENTS}) USING (patientid) GROUP BY 1, 2
+"""

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import rounded_mean
+from stewardry.functions.text import blank_to_null, normalize
 from stewardry.functions.times import local_time
 from stewardry.operators.joins import lookup
-from stewardry.operators.ranking import with_rank
+from stewardry.operators.ranking import histogram_quantiles, with_rank
 from stewardry.sources.tables import read_table
 
 GLUCOSE = "glucosevaluemgdl"
 
+DAY_PROFILE_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+
 
 def _totals_per_patient(readings: DataFrame) -> DataFrame:
     return readings.groupBy("patientid").agg(
@@ -28,7 +31,8 @@ def patient_glucose_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's mean, lowest and highest glucose, highest first; patients without a value come before all."""
     totals = _totals_per_patient(read_table(spark, data_dir, "glucose_readings"))
     mean = rounded_mean(F.col("total"), F.col("measured")).alias("avg_glucose")
-    return totals.select("patientid", mean, "min_glucose", "max_glucose").orderBy(F.desc_nulls_first("max_glucose"), "patientid")
+    stats = totals.select("patientid", mean, "min_glucose", "max_glucose")
+    return stats.orderBy(F.desc_nulls_first("max_glucose"), "patientid")
 
 
 def gender_glucose_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +41,10 @@ def gender_glucose_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     reading_count counts readings that have a gender, so the group without one shows 0 beside its mean.
     """
     totals = _totals_per_patient(read_table(spark, data_dir, "glucose_readings"))
-    listed = lookup(read_table(spark, data_dir, "demography").dropna(subset="patientid"), totals, ["patientid"], "inner")
+    patients = read_table(spark, data_dir, "demography").dropna(subset="patientid")
     return (
-        listed.groupBy("gender")
+        lookup(patients, totals, ["patientid"], "inner")
+        .groupBy("gender")
         .agg(
             F.expr("sum(IF(gender IS NULL, 0, readings)) AS reading_count"),
             rounded_mean(F.sum("total"), F.sum("measured")).alias("avg_glucose"),
@@ -69,8 +74,8 @@ def glucose_rank_by_gender(
 
 def patient_daily_peak_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank patients by their highest value of the day within each gender, for every day."""
-    readings = read_table(spark, data_dir, "glucose_readings").dropna()
-    peaks = readings.groupBy("patientid", F.to_date("timeof").alias("reading_date")).agg(F.max(GLUCOSE).alias("peak_glucose"))
+    readings = read_table(spark, data_dir, "glucose_readings").dropna().withColumn("reading_date", F.to_date("timeof"))
+    peaks = readings.groupBy("patientid", "reading_date").agg(F.max(GLUCOSE).alias("peak_glucose"))
     listed = lookup(peaks, read_table(spark, data_dir, "demography").distinct(), ["patientid"], "inner")
     ranked = with_rank(listed, ["reading_date", "gender"], "peak_glucose", "patient_rank")
     return ranked.select("reading_date", "gender", "patientid", "peak_glucose", "patient_rank")
@@ -78,7 +83,8 @@ def patient_daily_peak_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_food_log(spark: SparkSession, data_dir: str, patient: int = 1) -> DataFrame:
     """One patient's food log as written, in time order, with entries that lack a time last."""
-    return read_table(spark, data_dir, "foodlog").where(F.col("patientid") == patient).orderBy(F.asc_nulls_last("timeof"))
+    entries = read_table(spark, data_dir, "foodlog").where(F.col("patientid") == patient)
+    return entries.orderBy(F.asc_nulls_last("timeof"), "logged_food", "calorie")
 
 
 def patient_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +113,28 @@ def patient_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
         END
     """
     return patients.withColumn("status", F.expr(status)).drop("genders")
+
+
+def patient_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per listed patient, so that a patient who was registered twice is counted once.
+
+    gender is the normalised value on which all entries that give one agree. If they disagree it is null and
+    in_conflict is true, because the list has neither a time nor an order to settle it by.
+    """
+    gender = blank_to_null(normalize("gender"))
+    in_conflict = F.coalesce(F.min(gender) != F.max(gender), F.lit(False))
+    patients = read_table(spark, data_dir, "demography").dropna(subset="patientid")
+    return patients.groupBy("patientid").agg(
+        F.when(~in_conflict, F.min(gender)).alias("gender"),
+        in_conflict.alias("in_conflict"),
+        F.count("*").alias("source_count"),
+    )
+
+
+def gender_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course of a typical day: exact percentiles of glucose per hour of the day and gender of the golden record."""
+    readings = read_table(spark, data_dir, "glucose_readings").dropna().distinct()
+    listed = lookup(readings, patient_golden_records(spark, data_dir), ["patientid"], "inner")
+    histograms = listed.groupBy("gender", F.hour("timeof").alias("hour"), GLUCOSE).count()
+    profile = histogram_quantiles(histograms, ["gender", "hour"], GLUCOSE, DAY_PROFILE_QUANTILES)
+    return profile.withColumnRenamed("count", "readings")

@@ -20,6 +20,9 @@ MIN_EPISODE = timedelta(minutes=15)
 BASELINE_WINDOW = timedelta(minutes=30)
 RESPONSE_WINDOW = timedelta(hours=2)
 
+# The negated time, which makes the earliest of equal values compare as the greatest.
+_EARLINESS = "TIMESTAMP_NTZ '1970-01-01' - timeof"
+
 
 def level_of(glucose: str) -> str:
     """SQL for 'low' or 'high' outside the target range, and null within it."""
@@ -51,28 +54,27 @@ def patient_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meal_glucose_response(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per meal: the last reading in the half hour before it, and the number, peak and rise of those in the two hours after.
+    """Per meal: the baseline in the half hour before it, and the readings, peak and rise in the two hours after.
 
     Joining meals to readings would be quadratic for a patient with many of both. Time is instead cut into blocks as
     long as the response window, so that each window is the end of the meal's block plus the start of the next. A
     meal puts a marker into both, and one into the block before for its baseline. Running aggregates over each
     block then answer all markers in one pass from either side.
     """
-    block = slot_number(F.col("timeof"), RESPONSE_WINDOW).alias("block")
+    block, offset = slot_number(F.col("timeof"), RESPONSE_WINDOW).alias("block"), F.col("offset")
     readings = read_distinct_readings(spark, data_dir).select(
         "patientid",
         block,
         "timeof",
         F.expr(f"struct(timeof AS taken_at, {GLUCOSE} AS value) AS by_time"),
-        # The negated time makes the earliest of equal values compare as the greatest.
-        F.expr(f"struct({GLUCOSE} AS value, TIMESTAMP_NTZ '1970-01-01' - timeof AS earliness, timeof AS taken_at) AS by_value"),
+        F.expr(f"struct({GLUCOSE} AS value, {_EARLINESS} AS earliness, timeof AS taken_at) AS by_value"),
     )
 
     meals = read_distinct_foods(spark, data_dir).groupBy("patientid", "timeof").agg(F.sum("total_carb").alias("carbs"))
     markers = meals.select("*", block, F.explode(F.lit([-1, 0, 1])).alias("offset")).select(
         "patientid",
         F.expr("block + offset AS block"),
-        F.when(F.col("offset") == 1, F.col("timeof") + F.lit(RESPONSE_WINDOW)).otherwise(F.col("timeof")).alias("timeof"),
+        F.when(offset == 1, F.col("timeof") + F.lit(RESPONSE_WINDOW)).otherwise(F.col("timeof")).alias("timeof"),
         F.col("timeof").alias("meal_at"),
         "carbs",
         "offset",
@@ -84,11 +86,11 @@ def meal_glucose_response(spark: SparkSession, data_dir: str) -> DataFrame:
     backward = in_block.orderBy(F.desc("timeof"), F.desc_nulls_last("offset")).rowsBetween(*so_far)
 
     def in_response(aggregate: Column) -> Column:
-        return F.when(F.col("offset") == 0, aggregate.over(backward)).when(F.col("offset") == 1, aggregate.over(forward))
+        return F.when(offset == 0, aggregate.over(backward)).when(offset == 1, aggregate.over(forward))
 
     answered = readings.unionByName(markers, allowMissingColumns=True).withColumns(
         {
-            "before": F.when(F.col("offset") <= 0, F.max("by_time").over(forward)),
+            "before": F.when(offset <= 0, F.max("by_time").over(forward)),
             "highest": in_response(F.max("by_value")),
             "readings": in_response(F.count("by_value")),
         }

@@ -1,9 +1,10 @@
 """Describing the inputs, and holding the data dictionary against the trips."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import has_text
+from stewardry.operators.discovery import reference_overlap
 from stewardry.operators.profiling import column_profile, null_counts
 from stewardry.session import run_together
 from stewardry.sources.lake import Lake
@@ -33,9 +34,10 @@ def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which trip columns are documented or undocumented, which entries are stale, and how filled each column is."""
     columns = null_counts(read_as_stored(spark, data_dir, "trips")).withColumn("column_name", F.lower("column_name"))
-    return columns.join(dictionary_entries(read_table(spark, data_dir, "data_dictionary")), "column_name", "full").selectExpr(
+    entries = dictionary_entries(read_table(spark, data_dir, "data_dictionary"))
+    return columns.join(entries, "column_name", "full").selectExpr(
         "column_name",
-        "CASE WHEN entries IS NULL THEN 'undocumented' WHEN null_count IS NULL THEN 'stale' ELSE 'documented' END AS status",
+        "IF(entries IS NULL, 'undocumented', IF(null_count IS NULL, 'stale', 'documented')) AS status",
         "coalesce(entries, 0) AS entries",
         "has_owner <=> true AS has_owner",
         "has_steward <=> true AS has_steward",
@@ -43,6 +45,22 @@ def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_reference_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find from the values alone which master or code list each integer column of the trips draws on.
+
+    One row per column and key set (the zone ids, or a set of the code lists) that share a value. best_fit marks the
+    column's set with the largest product of row_coverage and key_usage. It is a hint for the dictionary and no
+    proof: a head count can look like a code.
+    """
+    trips = read_table(spark, data_dir, "trips").drop("row_no")
+    zone_ids = read_table(spark, data_dir, "zone_lookup").selectExpr("'zone_lookup' AS key_set", "locationid AS key")
+    codes = read_table(spark, data_dir, "code_lists").selectExpr("'code_lists/' || code_set", "code")
+    integers = [name for name, kind in trips.dtypes if kind in ("int", "bigint")]
+    fit = F.col("row_coverage") * F.col("key_usage")
+    overlap = reference_overlap(trips, integers, zone_ids.union(codes))
+    return overlap.withColumn("best_fit", fit == F.max(fit).over(Window.partitionBy("column_name")))
+
+
 def trips_restricted_export(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Export the trips for wide sharing, with every column nulled unless all its dictionary entries rate it low.
 
@@ -54,8 +72,9 @@ def trips_restricted_export(spark: SparkSession, data_dir: str, lake_root: str |
     low = entries.where(F.col("is_low") & F.col("column_name").isin(trips.columns)).select("column_name")
     released = {"row_no", *(name for (name,) in low.collect())}
 
-    export = trips.selectExpr(*(name if name in released else f"CAST(NULL AS {kind}) AS {name}" for name, kind in trips.dtypes))
-    decisions = small_table(spark, [(name, name in released) for name in trips.columns], "column_name string, released boolean")
+    export = trips.withColumns({name: F.lit(None).cast(kind) for name, kind in trips.dtypes if name not in released})
+    decided = [(name, name in released) for name in trips.columns]
+    decisions = small_table(spark, decided, "column_name string, released boolean")
     path = lake.path("exports/trips_restricted")
     run_together(
         spark,

@@ -1,10 +1,13 @@
 """What the governance jobs return, in DuckDB SQL."""
 
 from stewardry.plans.equivalent_sql import ZONES
+from stewardry.plans.lake.layers import LAKE_TABLES
 from stewardry.sources.tables import COLUMNS
 
 _ENTRIES = "entries AS (SELECT * REPLACE (lower(trim(column_name, ' ')) AS column_name) FROM data_dictionary)"
 
+_GUARDED = [name for name in COLUMNS["trips"] if name != "row_no"]
+
 COLUMN_PROFILES = f"WITH {ZONES} " + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, {ordinal} AS ordinal, '{kind}' AS data_type,
@@ -17,9 +20,12 @@ COLUMN_PROFILES = f"WITH {ZONES} " + " UNION ALL ".join(
 
 DICTIONARY_COVERAGE = f"""
     WITH {_ENTRIES},
-    nulls AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM trips) ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+    nulls AS (
+        UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM trips) ON COLUMNS(*) INTO NAME column_name VALUE null_count
+    )
     SELECT column_name,
-        CASE WHEN null_count IS NULL THEN 'stale' WHEN count(e.column_name) = 0 THEN 'undocumented' ELSE 'documented' END AS status,
+        CASE WHEN null_count IS NULL THEN 'stale' WHEN count(e.column_name) = 0 THEN 'undocumented'
+             ELSE 'documented' END AS status,
         count(e.column_name) AS entries, count(*) FILTER (regexp_matches(business_owner, '[^ ]')) > 0 AS has_owner,
         count(*) FILTER (regexp_matches(data_steward, '[^ ]')) > 0 AS has_steward, null_count
     FROM nulls FULL JOIN entries e USING (column_name) GROUP BY 1, null_count
@@ -28,21 +34,24 @@ DICTIONARY_COVERAGE = f"""
 RESTRICTED_TRIPS = f"""
     WITH {_ENTRIES},
     released AS (
-        SELECT column_name FROM entries GROUP BY 1 HAVING count(*) = count(*) FILTER (lower(trim(sensitivity_level, ' ')) = 'low')
+        SELECT column_name
+        FROM entries GROUP BY 1 HAVING count(*) = count(*) FILTER (lower(trim(sensitivity_level, ' ')) = 'low')
     )
-    SELECT row_no, {", ".join(f"if('{name}' IN (FROM released), {name}, NULL) AS {name}" for name in list(COLUMNS["trips"])[1:])}
+    SELECT row_no, {", ".join(f"if('{name}' IN (FROM released), {name}, NULL) AS {name}" for name in _GUARDED)}
     FROM trips
 """
 
 PURGED_TRIPS = """
-    SELECT row_no, expired, if(expired, NULL, vendorid) AS vendorid, if(expired, NULL, tpep_pickup_datetime) AS tpep_pickup_datetime,
+    SELECT row_no, expired, if(expired, NULL, vendorid) AS vendorid,
+        if(expired, NULL, tpep_pickup_datetime) AS tpep_pickup_datetime,
         if(expired, NULL, tpep_dropoff_datetime) AS tpep_dropoff_datetime, pulocationid, dolocationid,
         if(expired, NULL, fare_amount) AS fare_amount
     FROM (SELECT *, coalesce(tpep_pickup_datetime, loaded_at) < TIMESTAMP '2025-07-15' AS expired FROM trips)
 """
 
 OBJECT_EXPIRY = """
-    SELECT object_key, size_bytes, last_modified + INTERVAL 30 DAY AS expires_at, expires_at <= TIMESTAMP '2025-09-01' AS expired
+    SELECT object_key, size_bytes, last_modified + INTERVAL 30 DAY AS expires_at,
+        expires_at <= TIMESTAMP '2025-09-01' AS expired
     FROM lake_objects WHERE starts_with(object_key, 'day-2/')
 """
 
@@ -59,3 +68,37 @@ TAG_AUDIT = """
         count(*) FILTER (list_has_all(keys, ['Owner', 'Classification', 'Domain'])) AS compliant
     FROM objects GROUP BY 1
 """
+
+FOLDER_INVENTORY = f"""
+    WITH objects AS (
+        SELECT *, NOT ends_with(object_key, '/') AS is_data,
+            coalesce(array_to_string(string_split(object_key, '/')[:-2][:2], '/'), '') AS folder
+        FROM lake_objects
+    )
+    SELECT folder,
+        CASE WHEN expected IS NULL THEN 'unexpected' WHEN count(object_key) = 0 THEN 'missing'
+             WHEN count(*) FILTER (is_data) = 0 THEN 'empty' ELSE 'ok' END AS status,
+        count(*) FILTER (is_data) AS object_count, coalesce(sum(size_bytes) FILTER (is_data), 0)::BIGINT AS total_bytes,
+        count(*) FILTER (is_data AND size_bytes < 1024 * 1024) AS small_objects,
+        max(last_modified) FILTER (is_data) AS last_modified
+    FROM objects FULL JOIN (SELECT unnest({list(LAKE_TABLES)}) AS folder, true AS expected) USING (folder)
+    GROUP BY folder, expected
+"""
+
+REFERENCE_FITS = """
+    WITH cells AS (
+        UNPIVOT (SELECT vendorid, passenger_count, ratecodeid, pulocationid, dolocationid, payment_type FROM trips)
+        ON COLUMNS(*) INTO NAME column_name VALUE code
+    ),
+    sets AS (
+        SELECT 'zone_lookup' AS key_set, locationid AS code FROM zone_lookup
+        UNION ALL SELECT 'code_lists/' || code_set, code FROM code_lists
+    ),
+    fits AS (
+        SELECT column_name, key_set, count(DISTINCT code) AS matched_values, count(*) AS matched_rows,
+            count(*) / (SELECT count(*) FROM cells c WHERE c.column_name = cells.column_name) AS row_coverage,
+            count(DISTINCT code) / (SELECT count(*) FROM sets s WHERE s.key_set = sets.key_set) AS key_usage
+        FROM cells JOIN sets USING (code) GROUP BY column_name, key_set
+    )
+    SELECT *, rank() OVER (PARTITION BY column_name ORDER BY row_coverage * key_usage DESC) = 1 AS best_fit FROM fits
+"""

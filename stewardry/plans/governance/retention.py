@@ -10,7 +10,6 @@ from stewardry.functions.times import local_time
 from stewardry.plans.trips.quality import RULED_COLUMNS
 from stewardry.sources.files import join
 from stewardry.sources.lake import Lake
-from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import DROPOFF, PICKUP, read_table, schema_of
 
 # The columns that the policy keeps for a limited time. The location ids are kept permanently.
@@ -27,18 +26,19 @@ _AGE = f"coalesce({PICKUP}, loaded_at)"
 def store_retained_copy(trips: DataFrame, path: str) -> None:
     """Write the copy that purges work on: plain Parquet, which keeps no old versions, in one folder per month."""
     rows = trips.selectExpr("*", "false AS expired", f"trunc(to_date({_AGE}), 'month') AS month")
-    rows.hint("rebalance", "month").write.parquet(path, mode="overwrite", partitionBy="month")
+    rows.write.parquet(path, mode="overwrite", partitionBy="month")
 
 
 def read_retained_copy(spark: SparkSession, path: str) -> DataFrame:
+    """The stored trips, with whether each has expired and its month."""
     return spark.read.schema(f"{schema_of('trips')}, expired boolean, month date").parquet(path)
 
 
 def purge(spark: SparkSession, path: str, as_of: datetime | str, years: int = RETENTION_YEARS) -> None:
     """Erase the limited columns of the stored trips that are older than ``years`` at ``as_of``.
 
-    Only the months that hold a trip which is newly due are rewritten, and their old files are replaced. The purged
-    rows are staged first, so the table is not read while it is written and no copy of an erased value is made.
+    Only the months that hold a trip which is newly due are rewritten. Spark puts the new files in place of their
+    old ones once all tasks have succeeded, so no file with an erased value remains.
     """
     cutoff = local_time(as_of) - F.make_interval(years=F.lit(years))
     old_enough = read_retained_copy(spark, path).where(F.col("month") <= cutoff.cast("date"))
@@ -48,14 +48,13 @@ def purge(spark: SparkSession, path: str, as_of: datetime | str, years: int = RE
         return
     erased = {name: F.when(~due, F.col(name)) for name in LIMITED_COLUMNS}
     purged = old_enough.where(F.col("month").isin(months)).withColumns({**erased, "expired": F.col("expired") | due})
-    staged = materialize(purged, "purged")
-    staged.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="month")
+    purged.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="month")
 
 
 def trip_retention_purge(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, as_of: datetime | str = "2032-07-15 00:00:00"
 ) -> DataFrame:
-    """Erase the seven-year columns of old trips in the lake's copy, never in the source; returns the governed columns.
+    """Erase the seven-year columns of old trips in the lake's copy, never in the source; returns the ruled columns.
 
     A trip's age counts from its pickup, or from its landing if it has none. The copy is made on the first run.
     """
@@ -92,10 +91,11 @@ def lake_tag_audit(spark: SparkSession, data_dir: str, lake_root: str | None = N
     """Per top folder, how many objects lack each required tag; the offending keys are stored with what they lack."""
     objects = read_table(spark, data_dir, "lake_objects").where("NOT endswith(object_key, '/')")
     present = F.filter("tags", lambda tag: has_text(tag["tag_value"]))["tag_key"]
-    objects = objects.withColumn("present", present).withColumn("folder", F.regexp_extract("object_key", r"\A([^/]*)/", 1))
+    objects = objects.withColumns({"present": present, "folder": F.regexp_extract("object_key", r"\A([^/]*)/", 1)})
     lacks = {tag: ~F.array_contains("present", tag).eqNullSafe(True) for tag in REQUIRED_TAGS}
     objects = objects.withColumn("missing_tags", names_where(lacks))
-    Lake(spark, lake_root).replace("review/untagged_objects", objects.where("missing_tags != ''").select("object_key", "missing_tags"))
+    untagged = objects.where("missing_tags != ''").select("object_key", "missing_tags")
+    Lake(spark, lake_root).replace("review/untagged_objects", untagged)
     return objects.groupBy("folder").agg(
         F.count("*").alias("object_count"),
         F.sum("size_bytes").alias("total_bytes"),

@@ -1,12 +1,12 @@
 """What the lake jobs return, in DuckDB SQL."""
 
 from stewardry.plans.equivalent_sql import CORRECTIONS, TRIPS, ZONES, normalized
-
-_CORRECTED_COLUMNS = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid", "fare_amount")
+from stewardry.plans.trips.quality import RULED_COLUMNS
 
 _MERGED = f"""
     winners AS (
-        SELECT row_no, op, correction_id, vendorid, pickup_at AS tpep_pickup_datetime, dropoff_at AS tpep_dropoff_datetime,
+        SELECT row_no, op, correction_id, vendorid, pickup_at AS tpep_pickup_datetime,
+            dropoff_at AS tpep_dropoff_datetime,
             pulocationid, dolocationid, fare_amount
         FROM judged WHERE verdict = 'ok'
         QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY issued_at DESC NULLS LAST, correction_id DESC) = 1
@@ -14,7 +14,7 @@ _MERGED = f"""
     merged AS (
         SELECT t.* REPLACE (
             coalesce(t.row_no, w.row_no) AS row_no,
-            {", ".join(f"if(op IS NULL, t.{name}, w.{name}) AS {name}" for name in _CORRECTED_COLUMNS)}
+            {", ".join(f"if(op IS NULL, t.{name}, w.{name}) AS {name}" for name in RULED_COLUMNS)}
         ), correction_id
         FROM trips t FULL JOIN winners w ON t.row_no = w.row_no WHERE op IS DISTINCT FROM 'delete'
     )
@@ -25,7 +25,8 @@ CLEANED_TRIPS = f"WITH {TRIPS} SELECT * FROM cleaned"
 STANDARDIZED_ZONES = f"""
     WITH {ZONES},
     plain AS (
-        SELECT match_key, locationid, nullif(plain_borough, '') AS borough, nullif({normalized("zone_name")}, '') AS zone_name,
+        SELECT match_key, locationid, nullif(plain_borough, '') AS borough,
+            nullif({normalized("zone_name")}, '') AS zone_name,
             nullif({normalized("service_zone")}, '') AS service_zone
         FROM keyed
     )
@@ -80,10 +81,13 @@ LAYER_BALANCES = f"""
 BRONZE_COPY = "SELECT *, 0::BIGINT AS version FROM trips"
 
 VERSIONS_BY_LANDING = """
-    SELECT read_by, version::BIGINT AS version, count(row_no) AS trip_count, coalesce(sum(fare_amount), 0) AS fare_total,
+    SELECT read_by, version::BIGINT AS version, count(row_no) AS trip_count,
+        coalesce(sum(fare_amount), 0) AS fare_total,
         max(loaded_at) AS last_loaded_at
-    FROM (SELECT unnest(['version', 'timestamp']) AS read_by, * FROM
-          (VALUES (0, TIMESTAMP '2025-07-01'), (1, TIMESTAMP '2025-08-01'), (2, TIMESTAMP 'infinity')) v(version, until))
+    FROM (
+        SELECT unnest(['version', 'timestamp']) AS read_by, *
+        FROM (VALUES (0, DATE '2025-07-01'), (1, DATE '2025-08-01'), (2, DATE 'infinity')) v(version, until)
+    )
     LEFT JOIN trips ON loaded_at < until GROUP BY ALL
 """
 
@@ -91,9 +95,10 @@ CORRECTED_TRIPS = f"WITH {CORRECTIONS}, {_MERGED} SELECT * FROM merged"
 
 CORRECTION_EFFECTS = f"""
     WITH {CORRECTIONS}, {_MERGED}
-    SELECT row_no, CASE WHEN t.row_no IS NULL THEN 'insert' WHEN m.row_no IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+    SELECT row_no,
+        CASE WHEN t.row_no IS NULL THEN 'insert' WHEN m.row_no IS NULL THEN 'delete' ELSE 'update' END AS change_type,
         if(change_type = 'update', concat_ws(',',
-            {", ".join(f"if(t.{name} IS DISTINCT FROM m.{name}, '{name}', NULL)" for name in _CORRECTED_COLUMNS)}
+            {", ".join(f"if(t.{name} IS DISTINCT FROM m.{name}, '{name}', NULL)" for name in RULED_COLUMNS)}
         ), NULL) AS changed_columns,
         t.fare_amount AS fare_before, m.fare_amount AS fare_after
     FROM trips t FULL JOIN merged m USING (row_no) WHERE changed_columns IS DISTINCT FROM ''
@@ -102,10 +107,12 @@ CORRECTION_EFFECTS = f"""
 RESTATED_DAYS = f"""
     WITH {TRIPS},
     distinct_trips AS (
-        SELECT * EXCLUDE (row_no, loaded_at), bool_or(loaded_at < DATE '2025-08-01') AS early FROM checked WHERE valid GROUP BY ALL
+        SELECT * EXCLUDE (row_no, loaded_at), bool_or(loaded_at < DATE '2025-08-01') AS early
+        FROM checked WHERE valid GROUP BY ALL
     )
     SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS trip_count, sum(fare_amount) AS fare_total,
         count(*) FILTER (early) AS previous_count, coalesce(sum(fare_amount) FILTER (early), 0) AS previous_fare_total,
-        CASE WHEN previous_count = 0 THEN 'new' WHEN trip_count > previous_count THEN 'restated' ELSE 'unchanged' END AS status
+        CASE WHEN previous_count = 0 THEN 'new' WHEN trip_count > previous_count THEN 'restated'
+             ELSE 'unchanged' END AS status
     FROM distinct_trips GROUP BY 1
 """

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import money_total
-from stewardry.operators.quality import QualityRule
+from stewardry.operators.quality import QualityRule, passing
 from stewardry.plans.lake.versions import loads_by_arrival
-from stewardry.plans.trips.quality import TRIP_CONTENT, cleaned_trips, read_trip_rules
-from stewardry.sources.distinct import DistinctTable
+from stewardry.plans.trips.quality import TRIP_CONTENT, read_trip_rules
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import PICKUP, read_table
 from stewardry.sources.versioned import Load
+from stewardry.sources.weekly import Extent, WeeklyTable
 
 DAILY_TOTALS = "gold/daily_totals"
 
 
-def growing_silver(lake: Lake, name: str) -> DistinctTable:
-    """A silver table that takes in each trip once, however far apart its copies arrive."""
-    return DistinctTable(lake, name, TRIP_CONTENT, PICKUP)
+def append_new_trips(silver: WeeklyTable, trips: DataFrame, rules: list[QualityRule], load: Load) -> DataFrame:
+    """Store and return the valid trips of a load that are no copy of another, however long ago that one arrived."""
+    return silver.append_new(passing(trips, rules), TRIP_CONTENT, Extent.of(trips, PICKUP), load, order="row_no")
 
 
 def load_daily_totals(lake: Lake, trips: DataFrame, rules: list[QualityRule], load: Load) -> int:
@@ -29,7 +29,7 @@ def load_daily_totals(lake: Lake, trips: DataFrame, rules: list[QualityRule], lo
     stop between the two commits, doubles nothing.
     """
     totals = lake.keyed_table(DAILY_TOTALS, ["pickup_date"])
-    new_trips = growing_silver(lake, "silver/trips_counted").add(cleaned_trips(trips, rules), load)
+    new_trips = append_new_trips(WeeklyTable(lake, "silver/trips_counted", PICKUP), trips, rules, load)
     gains = new_trips.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
         F.count("*").alias("trip_count"), money_total("fare_amount").alias("fare_total")
     )
@@ -58,6 +58,6 @@ def daily_metrics_restatement(
             "fare_total",
             "coalesce(previous_count, 0) AS previous_count",
             "coalesce(previous_fare_total, 0) AS previous_fare_total",
-            "CASE WHEN previous_count IS NULL THEN 'new' WHEN trip_count > previous_count THEN 'restated' ELSE 'unchanged' END AS status",
+            "IF(previous_count IS NULL, 'new', IF(trip_count > previous_count, 'restated', 'unchanged')) AS status",
         )
     )

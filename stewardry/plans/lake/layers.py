@@ -2,11 +2,11 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import count_total, money_total
-from stewardry.functions.times import seconds_between
+from stewardry.functions.times import minutes_between
 from stewardry.operators.profiling import row_counts
 from stewardry.operators.quality import QualityRule, failing, passing
 from stewardry.plans.trips.codes import CODE_MASTERS, publish_code_masters
@@ -15,7 +15,7 @@ from stewardry.plans.zones.deliveries import BRONZE_ZONES
 from stewardry.plans.zones.golden import standardized_zones, with_match_key
 from stewardry.plans.zones.integrity import trip_ends
 from stewardry.session import run_together
-from stewardry.sources.files import Files
+from stewardry.sources.files import fingerprint
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import (
     DROPOFF,
@@ -58,13 +58,13 @@ def write_silver_trips(trips: DataFrame, rules: list[QualityRule], lake: Lake, l
 
 def daily_metrics(cleaned: DataFrame) -> DataFrame:
     """Trips, fares, tips and mean duration per calendar date of pickup."""
-    trips, seconds = F.count("*"), seconds_between(F.col(PICKUP), F.col(DROPOFF))
+    trips = F.count("*")
     return cleaned.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
         trips.alias("trip_count"),
         money_total("fare_amount").alias("fare_total"),
         (F.sum("fare_amount").cast("double") / trips).alias("fare_avg"),
         money_total("tip_amount").alias("tip_total"),
-        (F.sum(seconds).cast("double") / 60 / trips).alias("minutes_avg"),
+        F.avg(minutes_between(F.col(PICKUP), F.col(DROPOFF))).alias("minutes_avg"),
     )
 
 
@@ -90,9 +90,8 @@ def zone_analytics(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
             money_total("fares").alias("fare_total"),
         )
     )
-    return per_zone.selectExpr(
-        "locationid", "match_key", "pickups", "dropoffs", "fare_total", "try_divide(double(fare_total), pickups) AS fare_avg"
-    )
+    fare_avg = F.try_divide(F.col("fare_total").cast("double"), "pickups").alias("fare_avg")
+    return per_zone.select("locationid", "match_key", "pickups", "dropoffs", "fare_total", fare_avg)
 
 
 def reconcile_layers(lake: Lake) -> DataFrame:
@@ -102,26 +101,26 @@ def reconcile_layers(lake: Lake) -> DataFrame:
         lake.read(table).selectExpr("to_date(loaded_at) AS load_date", "fare_amount", f"'{layer}' AS layer")
         for layer, table in tables.items()
     )
-    days = (
-        reduce(DataFrame.union, tagged)
-        .groupBy("load_date")
-        .agg(
-            *(F.expr(f"count_if(layer = '{layer}') AS {layer}_rows") for layer in tables),
-            *(money_total(F.expr(f"IF(layer = '{layer}', fare_amount, NULL)")).alias(f"{layer}_fare") for layer in tables),
-        )
-    )
+    within = {layer: F.col("layer") == layer for layer in tables}
+    counts = (F.count_if(within[layer]).alias(f"{layer}_rows") for layer in tables)
+    fares = (money_total(F.when(within[layer], F.col("fare_amount"))).alias(f"{layer}_fare") for layer in tables)
+    days = reduce(DataFrame.union, tagged).groupBy("load_date").agg(*counts, *fares)
     days = lake.replace("reports/layer_reconciliation", days)
-    balanced = " AND ".join(f"bronze_{unit} = " + " + ".join(f"{fate}_{unit}" for fate in _FATES) for unit in ("rows", "fare"))
-    unbalanced = days.where(f"NOT ({balanced})").head()
+
+    def is_off(unit: str) -> Column:
+        return F.col(f"bronze_{unit}") != sum(F.col(f"{fate}_{unit}") for fate in _FATES)
+
+    unbalanced = days.where(is_off("rows") | is_off("fare")).head()
     if unbalanced:
         raise UnbalancedLayers(f"a load day does not balance: {unbalanced.asDict()}")
     return days
 
 
 def silver_trips_cleaned(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Replace the silver trip table with the trips that pass every rule, less resent copies; quarantine the invalid."""
+    """Replace the silver trips with those that pass every rule, less resent copies, and quarantine the invalid."""
     lake, trips = Lake(spark, lake_root), check_schema(read_as_stored(spark, data_dir, "trips"), "trips")
-    cleaned, total = run_together(spark, lambda: write_silver_trips(trips, read_trip_rules(spark, data_dir), lake), trips.count)
+    rules = read_trip_rules(spark, data_dir)
+    cleaned, total = run_together(spark, lambda: write_silver_trips(trips, rules, lake), trips.count)
     kept, invalid = lake.rows_written(SILVER_TRIPS), lake.rows_written(QUARANTINE)
     lake.report("silver_trips", kept=kept, invalid=invalid, duplicates=total - kept - invalid)
     return cleaned
@@ -138,29 +137,30 @@ def gold_daily_metrics(spark: SparkSession, data_dir: str, lake_root: str | None
 
 
 def gold_zone_analytics(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Replace the gold table of pickups, dropoffs and fares per zone, crediting duplicate ids to their golden zone."""
+    """Replace the gold table of pickups, dropoffs and fares per zone; duplicate ids count for their golden zone."""
     analytics = zone_analytics(read_cleaned_trips(spark, data_dir), read_zones(spark, data_dir))
     return Lake(spark, lake_root).replace(GOLD_ZONES, analytics)
 
 
 def lake_full_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Build all eight tables of the lake, each from the stored ones before it; returns their row counts as read back.
+    """Build all eight tables of the lake, each from the stored ones before it; returns their stored row counts.
 
     Every table's history names the state of the sources that it was built from. A second run therefore skips the
     tables that are done, which completes a stopped build, and rebuilds all of them once a source has changed.
     """
     lake = Lake(spark, lake_root)
     sources = [table_path(data_dir, name) for name in ("trips", "zone_lookup", "code_lists")]
-    build = Load(f"build {Files(spark, data_dir).fingerprint(*sources)}")
+    build = Load(f"build {fingerprint(spark, *sources)}")
     replace, code_lists = partial(lake.replace, load=build), read_table(spark, data_dir, "code_lists")
 
+    def land_trips() -> DataFrame:
+        return replace(BRONZE_TRIPS, check_schema(read_as_stored(spark, data_dir, "trips"), "trips"))
+
     def land_zones() -> DataFrame:
         origin = ["CAST(NULL AS bigint) AS line_id", "_metadata.file_name"]
         return replace(BRONZE_ZONES, read_table(spark, data_dir, "zone_lookup").selectExpr("*", *origin))
 
-    trips, raw_zones = run_together(
-        spark, lambda: replace(BRONZE_TRIPS, check_schema(read_as_stored(spark, data_dir, "trips"), "trips")), land_zones
-    )
+    trips, raw_zones = run_together(spark, land_trips, land_zones)
     zones = with_missing_as_null(raw_zones)
     cleaned, *_ = run_together(
         spark,
@@ -169,13 +169,15 @@ def lake_full_build(spark: SparkSession, data_dir: str, lake_root: str | None =
         lambda: publish_code_masters(trips, code_lists, lake, build),
     )
     run_together(
-        spark, lambda: replace(GOLD_DAYS, daily_metrics(cleaned)), lambda: replace(GOLD_ZONES, zone_analytics(cleaned, zones))
+        spark,
+        lambda: replace(GOLD_DAYS, daily_metrics(cleaned)),
+        lambda: replace(GOLD_ZONES, zone_analytics(cleaned, zones)),
     )
     return row_counts({name: lake.read(name) for name in LAKE_TABLES}, "table_path")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Build the trip layers, then prove per load day that each bronze trip and fare is cleaned, quarantined or a copy.
+    """Build the trip layers and prove per load day that each bronze trip and fare is cleaned, quarantined or a copy.
 
     To check an existing lake without rebuilding it, call ``reconcile_layers``.
     """

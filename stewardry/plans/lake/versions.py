@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from stewardry.session import run_together
 from stewardry.sources.lake import Lake
 from stewardry.sources.scratch import materialize_measuring
 from stewardry.sources.tables import read_table, table_path
-from stewardry.sources.versioned import Commit, Load, VersionedTable
+from stewardry.sources.versioned import WRITE_COLUMN, Commit, Load, VersionedTable
 
 
 def convert_to_bronze(spark: SparkSession, source_path: str, lake_root: str | None, table_name: str) -> DataFrame:
@@ -60,23 +60,32 @@ def loads_by_arrival(trips: DataFrame, cutoffs: Sequence[str]) -> Iterator[tuple
 
 
 def merge_corrections(table: VersionedTable, corrections: DataFrame) -> Commit:
-    """Apply one winning correction per trip as a single new version, whose entry holds the counts per action."""
-    trips = table.read()
-    changes, counts = materialize_measuring(
-        classify_changes(trips, corrections, "row_no", "is_delete"),
+    """Apply one winning correction per trip as a single new version, whose entry holds the counts per action.
+
+    Only the folders that hold a corrected trip are rewritten, and only row_no is read to find them.
+    """
+    base = table.commit()
+    changes, found = materialize_measuring(
+        classify_changes(table.read_folders(base).select("row_no", WRITE_COLUMN), corrections, "row_no", "is_delete"),
         "changes",
+        folders=F.collect_set(WRITE_COLUMN),
         inserted=F.expr("count_if(action = 'insert')"),
         updated=F.expr("count_if(action = 'update')"),
         deleted=F.expr("count_if(action = 'delete')"),
     )
-    return table.overwrite(apply_changes(trips, changes, "row_no"), merge_schema=True, operation="MERGE", **counts)
+    folders = found.pop("folders")
+    affected = table.read_folders(base, folders).drop(WRITE_COLUMN)
+    return table.rewrite(base, folders, apply_changes(affected, changes.drop(WRITE_COLUMN), "row_no"), "MERGE", **found)
 
 
 def compare_versions(table: VersionedTable, before: int, after: int) -> DataFrame:
-    """The trips that differ between two stored versions, in the columns that both have, with both fares."""
-    return difference(table.read(before), table.read(after), ["row_no"]).selectExpr(
-        "row_no", "change_type", "changed_columns", "before.fare_amount AS fare_before", "after.fare_amount AS fare_after"
-    )
+    """The trips that differ between two stored versions, in the columns that both have, with both fares.
+
+    Folders that the two versions share are not read.
+    """
+    changes = difference(table.read_unshared(before, after), table.read_unshared(after, before), ["row_no"])
+    fares = ["before.fare_amount AS fare_before", "after.fare_amount AS fare_after"]
+    return changes.selectExpr("row_no", "change_type", "changed_columns", *fares)
 
 
 def append_delivery(table: VersionedTable, delivery: DataFrame, merge_schema: bool = False) -> DataFrame:
@@ -93,15 +102,12 @@ def restore_and_audit(table: VersionedTable, version: int) -> DataFrame:
 
     missing_rows counts the rows of the restored version that a version lacks or holds with other values.
     """
-    good, current = table.commit(version), table.restore(version)
+    current = table.restore(version)
 
     def audit(commit: Commit) -> DataFrame:
-        rows = table.read(commit.version).selectExpr("fare_amount", "true AS stored")
-        # A version that lists the very same files cannot differ, so only the others are compared row by row.
-        if commit.folders != good.folders:
-            lost = difference(table.read(version), table.read(commit.version), ["row_no"]).where("change_type != 'insert'")
-            rows = rows.union(lost.selectExpr("NULL", "false"))
-        return rows.agg(
+        lost = compare_versions(table, version, commit.version).where("change_type != 'insert'")
+        stored = table.read(commit.version).selectExpr("fare_amount", "true AS stored")
+        return stored.union(lost.selectExpr("NULL", "false")).agg(
             _version(commit),
             F.expr("count_if(stored) AS row_count"),
             money_total("fare_amount").alias("fare_total"),
@@ -121,18 +127,20 @@ def trips_bronze_convert(spark: SparkSession, data_dir: str, lake_root: str | No
     return convert_to_bronze(spark, table_path(data_dir, "trips"), lake_root, BRONZE_TRIPS.removeprefix("bronze/"))
 
 
-def trips_version_evolution(spark: SparkSession, data_dir: str, lake_root: str | None = None, flagged: int = 10) -> DataFrame:
+def trips_version_evolution(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, flagged: int = 10
+) -> DataFrame:
     """Overwrite the bronze trips twice, adding a processed flag and then setting it for the first ``flagged`` rows.
 
     Returns one row per version, newest first, each read back with its own columns.
     """
     lake = Lake(spark, lake_root)
     table = open_bronze_trips(lake, data_dir)
-    trips = table.read()
+    unflagged = table.read().withColumn("processed", F.lit(False))
     _, (last_flagged,) = run_together(
         spark,
-        lambda: table.overwrite(trips.withColumn("processed", F.lit(False)), merge_schema=True, load=Load("add processed")),
-        trips.select("row_no").orderBy("row_no").limit(flagged).agg(F.max("row_no")).first,
+        lambda: table.overwrite(unflagged, merge_schema=True, load=Load("add processed")),
+        unflagged.select("row_no").orderBy("row_no").limit(flagged).agg(F.max("row_no")).first,
     )
     processed = F.coalesce(F.col("row_no") <= F.lit(last_flagged), F.lit(False))
     table.overwrite(table.read().withColumn("processed", processed), load=Load(f"process first {flagged}"))
@@ -157,25 +165,35 @@ def trips_version_evolution(spark: SparkSession, data_dir: str, lake_root: str |
 
 
 def trips_time_travel(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, cutoffs: Sequence[str] = ("2025-07-01", "2025-08-01")
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    cutoffs: Sequence[str] = ("2025-07-01", "2025-08-01"),
 ) -> DataFrame:
     """Append the trips in one commit per landing period, then describe each version, read by number and by time."""
     table = Lake(spark, lake_root).table("bronze/trip_loads")
     for load, trips in loads_by_arrival(read_table(spark, data_dir, "trips"), cutoffs):
         table.append(trips, load=load)
-    figures = [F.count("*").alias("trip_count"), money_total("fare_amount").alias("fare_total"), F.max("loaded_at").alias("last_loaded_at")]
-    reads = (
-        rows.agg(F.lit(read_by).alias("read_by"), _version(commit), *figures)
-        for commit in table.commits()
-        for read_by, rows in (("version", table.read(commit.version)), ("timestamp", table.read(as_of=commit.committed_at)))
-    )
-    return reduce(DataFrame.union, reads)
+
+    def summary(commit: Commit, read_by: str) -> DataFrame:
+        rows = table.read(commit.version) if read_by == "version" else table.read(as_of=commit.committed_at)
+        return rows.agg(
+            F.lit(read_by).alias("read_by"),
+            _version(commit),
+            F.count("*").alias("trip_count"),
+            money_total("fare_amount").alias("fare_total"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+
+    return reduce(DataFrame.union, starmap(summary, product(table.commits(), ("version", "timestamp"))))
 
 
 def trips_corrections_merge(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Update, insert and delete bronze trips by their latest usable corrections in one commit; quarantine the rest."""
+    """Update, insert and delete bronze trips by their latest usable correction in one commit; quarantine the rest."""
     lake, judged = Lake(spark, lake_root), with_verdict(read_table(spark, data_dir, "trip_corrections"))
-    table, _ = run_together(spark, lambda: open_bronze_trips(lake, data_dir), lambda: quarantine_corrections(judged, lake))
+    table, _ = run_together(
+        spark, lambda: open_bronze_trips(lake, data_dir), lambda: quarantine_corrections(judged, lake)
+    )
     commit = merge_corrections(table, winning_corrections(judged))
     lake.report("trip_corrections_merge", version=commit.version, **commit.details)
     return table.read(commit.version)

@@ -15,8 +15,8 @@ def hourly_profiles(trips: DataFrame, min_pickups: int) -> DataFrame:
     """Per pickup zone with enough trips: pickups, peak_hour, and profile, the 24 shares of its trips by hour."""
     hours = trips.selectExpr("pulocationid AS locationid", f"hour({PICKUP}) AS hour").dropna()
     by_hour = F.expr("array(" + ", ".join(f"count_if(hour = {hour})" for hour in range(24)) + ") AS by_hour")
-    zones = hours.groupBy("locationid").agg(F.count("*").alias("pickups"), by_hour).where(F.col("pickups") >= min_pickups)
-    return zones.selectExpr(
+    zones = hours.groupBy("locationid").agg(F.count("*").alias("pickups"), by_hour)
+    return zones.where(F.col("pickups") >= min_pickups).selectExpr(
         "locationid",
         "pickups",
         "int(array_position(by_hour, array_max(by_hour)) - 1) AS peak_hour",
@@ -33,7 +33,7 @@ def zone_demand_segments(spark: SparkSession, data_dir: str, segments: int = 4,
     if size["zones"]:
         # The iterations stop only once no centre moves, so every zone lies nearest to the mean of its own segment.
         kmeans = KMeans(k=segments, initSteps=3, maxIter=100, tol=1e-9, seed=SEED)
-        model = kmeans.fit(in_fixed_layout(zones, "locationid", size["zones"]))
+        model = kmeans.fit(in_fixed_layout(zones, ["locationid"], size["zones"]))
         centres = model.clusterCenters()
         in_order = sorted(range(len(centres)), key=lambda i: (np.argmax(centres[i]), -centres[i].max()))
         zones, segment = model.transform(zones), F.array_position(F.lit(in_order), F.col("prediction")) - 1

@@ -1,24 +1,22 @@
-"""Models of how trips are priced: the fare to expect, and the rate code that a trip without one must have had."""
+"""The fare to expect for a trip, and the fares that pass the rules but are implausible."""
 
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import is_finite
-from stewardry.functions.times import seconds_between
-from stewardry.operators.joins import with_presence
-from stewardry.operators.learning import SEED, in_fixed_layout, is_held_out
-from stewardry.plans.trips.quality import listed_codes
+from stewardry.functions.times import minutes_between
+from stewardry.operators.learning import LinearModel, is_held_out
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import DROPOFF, PICKUP, read_table
 
 # A fare is suspicious if it is off by more than both this amount and this share of the expected fare.
 SUSPICIOUS_AMOUNT, SUSPICIOUS_SHARE = 10, 0.5
 
+# A meter charges a base fare plus a rate for each of these.
+_METERED = ("trip_distance", "minutes")
+
 # Trips beyond these limits are meter faults. They are scored like any other, but one of them would bend a fit.
 _CREDIBLE = "trip_distance <= 200 AND minutes <= 240 AND fare_amount > 0 AND fare_amount <= 1000"
 
@@ -27,123 +25,70 @@ _OWN_TARIFFS, _TRIPS_PER_TARIFF = 32, 20
 
 _LARGEST_FARE = 1e8
 
-# What the rate-code model looks at. A tariff shows in the fare, in its ratio to the ride, and in the fees on top.
-_RATE_FEATURES = (
-    "fare_amount",
-    "trip_distance",
-    "minutes",
-    "try_divide(fare_amount, trip_distance)",
-    "try_divide(fare_amount, minutes)",
-    "total_amount - fare_amount - tip_amount",
-    "passenger_count",
-    "payment_type",
-)
-_FEATURE_LIMIT = 1e9
-
-
-class Tariff(NamedTuple):
-    base: float
-    per_mile: float
-    per_minute: float
-
-    def fare(self) -> Column:
-        return F.expr(f"{self.base}D + {self.per_mile}D * least(trip_distance, {_LARGEST_FARE}D) + {self.per_minute}D * minutes")
-
 
 class FareModel(NamedTuple):
     """A linear tariff per rate code (null is a code too), and one for all other codes."""
 
-    by_code: dict[int | None, Tariff]
-    overall: Tariff
+    by_code: dict[int | None, LinearModel]
+    overall: LinearModel
 
     def expected_fare(self) -> Column:
-        own = (F.when(F.col("ratecodeid").eqNullSafe(F.lit(code)), tariff.fare()) for code, tariff in self.by_code.items())
-        return F.greatest(F.coalesce(*own, self.overall.fare()), F.lit(0.0))
+        code = F.col("ratecodeid")
+        own = (F.when(code.eqNullSafe(F.lit(known)), tariff.prediction()) for known, tariff in self.by_code.items())
+        fare = F.coalesce(*own, self.overall.prediction())
+        return F.least(F.greatest(fare, F.lit(0.0)), F.lit(_LARGEST_FARE))
 
 
 def with_minutes(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("minutes", seconds_between(F.col(PICKUP), F.col(DROPOFF)).cast("double") / 60)
+    """Add the duration of the ride as minutes."""
+    return trips.withColumn("minutes", minutes_between(F.col(PICKUP), F.col(DROPOFF)))
 
 
 def is_suspicious(expected: Column) -> Column:
-    return F.abs(F.col("fare_amount").cast("double") - expected) > F.greatest(F.lit(SUSPICIOUS_AMOUNT), SUSPICIOUS_SHARE * expected)
+    """Whether fare_amount is too far from the expected fare."""
+    allowed = F.greatest(F.lit(SUSPICIOUS_AMOUNT), SUSPICIOUS_SHARE * expected)
+    return F.abs(F.col("fare_amount").cast("double") - expected) > allowed
 
 
-def _least_squares(trips: DataFrame) -> FareModel:
-    """Fit all tariffs in one pass: Spark sums the moments per code, and each leaves a 2-by-2 system to solve."""
-    miles, minutes, fare = "trip_distance", "minutes", "double(fare_amount)"
-    moments = trips.rollup("ratecodeid").agg(
-        F.expr("grouping(ratecodeid) = 1 AS overall"),
+def _fit_tariffs(trips: DataFrame) -> FareModel | None:
+    """Fit all tariffs in one pass; None if there is no trip."""
+    groups = trips.rollup("ratecodeid").agg(
+        (F.grouping("ratecodeid") == 1).alias("overall"),
         F.count("*").alias("trips"),
-        F.expr(f"array(avg({miles}), avg({minutes}), avg({fare})) AS means"),
-        F.array(*(F.expr(f"covar_pop({a}, {b})") for a in (miles, minutes) for b in (miles, minutes, fare))).alias("covariances"),
+        LinearModel.moments(_METERED, "fare_amount").alias("moments"),
     )
-    commonest = moments.where(f"overall OR trips >= {_TRIPS_PER_TARIFF}").orderBy(F.desc("overall"), F.desc("trips"), "ratecodeid")
-    by_code, overall = {}, Tariff(0.0, 0.0, 0.0)
-    for row in commonest.take(_OWN_TARIFFS + 1):
-        covariances = np.reshape(row.covariances, (2, 3))
-        rates = np.linalg.solve(covariances[:, :2] + 1e-6 * np.eye(2), covariances[:, 2])
-        # Rounding hides the last digits, which depend on the order in which the sums were taken.
-        tariff = Tariff(*np.round([row.means[2] - rates @ row.means[:2], *rates], 5).tolist())
-        if row.overall:
-            overall = tariff
-        else:
-            by_code[row.ratecodeid] = tariff
-    return FareModel(by_code, overall)
+    fitted = groups.where(F.col("overall") | (F.col("trips") >= _TRIPS_PER_TARIFF))
+    commonest = fitted.orderBy(F.desc("overall"), F.desc("trips"), "ratecodeid").take(_OWN_TARIFFS + 1)
+    if not commonest:
+        return None
+    overall, *own = commonest
+    by_code = {row.ratecodeid: LinearModel.solve(_METERED, row.moments) for row in own}
+    return FareModel(by_code, LinearModel.solve(_METERED, overall.moments))
 
 
 def fit_fares(trips: DataFrame) -> FareModel:
     """Fit the tariffs, then fit again without the trips that the first fit finds suspicious."""
     credible = trips.where(_CREDIBLE)
-    rough = _least_squares(credible)
-    refined = _least_squares(credible.where(~is_suspicious(rough.expected_fare())))
-    return refined if any(refined.overall) else rough
+    rough = _fit_tariffs(credible)
+    if rough is None:
+        return FareModel({}, LinearModel(0.0, {}))
+    return _fit_tariffs(credible.where(~is_suspicious(rough.expected_fare()))) or rough
 
 
 def fare_anomaly_model(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Learn the fare to expect from distance, duration and rate code, and put implausible fares up for review."""
-    lake, trips = Lake(spark, lake_root), read_table(spark, data_dir, "trips")
-    eligible = trips.where(f"fare_amount >= 0 AND trip_distance > 0 AND {DROPOFF} > {PICKUP}").where(is_finite(F.col("trip_distance")))
-    eligible = with_minutes(eligible).withColumn("held_out", is_held_out("row_no"))
-    model = fit_fares(eligible.where("NOT held_out"))
-    lake.report("fare_tariffs", overall=model.overall._asdict(), by_code={c: t._asdict() for c, t in model.by_code.items()})
+    """Learn the fare to expect from distance, duration and rate code, and put implausible fares up for review.
 
-    scored = eligible.withColumn("expected_fare", model.expected_fare()).withColumn("suspicious", is_suspicious(F.col("expected_fare")))
+    Every trip with a fare of 0 or more, a positive distance and a positive duration is scored. Held-out trips
+    take no part in the fit.
+    """
+    lake, trips = Lake(spark, lake_root), read_table(spark, data_dir, "trips")
+    eligible = trips.where(f"fare_amount >= 0 AND trip_distance > 0 AND {DROPOFF} > {PICKUP}")
+    eligible = with_minutes(eligible.where(is_finite(F.col("trip_distance"))))
+    model = fit_fares(eligible.where(~is_held_out("row_no")))
+    tariffs = {code: tariff._asdict() for code, tariff in model.by_code.items()}
+    lake.report("fare_tariffs", overall=model.overall._asdict(), by_code=tariffs)
+
+    scored = eligible.withColumns({"held_out": is_held_out("row_no"), "expected_fare": model.expected_fare()})
+    scored = scored.withColumn("suspicious", is_suspicious(F.col("expected_fare")))
     lake.replace("review/suspicious_fares", scored.where("suspicious").select(*trips.columns, "expected_fare"))
     return scored.select("row_no", "held_out", "fare_amount", "expected_fare", "suspicious")
-
-
-def _rate_features() -> Column:
-    """The feature vector. A missing value sorts below all real ones, so a tree can split it off."""
-    limit = f"{_FEATURE_LIMIT}D"
-    clamped = (f"least(greatest(nanvl(double({feature}), NULL), -{limit}), {limit})" for feature in _RATE_FEATURES)
-    return array_to_vector(F.array(*map(F.expr, clamped)))
-
-
-def ratecode_imputation(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Predict the rate code of trips whose code is missing or unlisted, and of the held-out ones as a check.
-
-    The predictions are stored beside the original codes, which stay as they are.
-    """
-    codes = listed_codes(read_table(spark, data_dir, "code_lists"), "rate_code")
-    trips = with_presence(with_minutes(read_table(spark, data_dir, "trips")), "ratecodeid", codes, "labelled")
-    trips = trips.withColumn("held_out", F.col("labelled") & is_held_out("row_no"))
-    training, scored = trips.where("labelled AND NOT held_out"), trips.where("held_out OR NOT labelled")
-
-    # Labelled trips have listed codes, so the code list bounds these counts.
-    counts = dict(training.groupBy("ratecodeid").count().collect())
-    seen = sorted(counts)
-    if len(seen) < 2:
-        predicted = F.lit(seen[0] if seen else None)
-    else:
-        classes = F.lit(seen).cast("array<bigint>")
-        label = (F.array_position(classes, F.col("ratecodeid")) - 1).cast("double")
-        examples = in_fixed_layout(training, "row_no", sum(counts.values())).select(
-            _rate_features().alias("features"), label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(seen)}})
-        )
-        tree = DecisionTreeClassifier(maxDepth=6, maxBins=64, minInstancesPerNode=3, seed=SEED).fit(examples)
-        scored = tree.transform(scored.withColumn("features", _rate_features()))
-        predicted = F.get(classes, F.col("prediction").cast("int"))
-
-    imputed = scored.select("row_no", "ratecodeid", "held_out", predicted.cast("bigint").alias("predicted_code"))
-    return Lake(spark, lake_root).replace("silver/imputed_rate_codes", imputed).drop("ratecodeid")

@@ -1,67 +1,89 @@
-"""A forecast of glucose half an hour ahead."""
+"""A forecast of glucose half an hour ahead, from the level, its trend and the carbohydrates that still act."""
 
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions.times import slot_number, slot_start
-from stewardry.operators.learning import is_held_out
+from stewardry.operators.learning import LinearModel, is_held_out
 from stewardry.plans.glucose.patients import GLUCOSE
 from stewardry.plans.glucose.series import read_distinct_foods, read_distinct_readings
-from stewardry.sources.scratch import materialize_measuring
 
 SLOT = timedelta(minutes=5)
 SLOTS_AHEAD = 6
 
-# Spans of earlier slots, as (from, to) slots ago, whose mean glucose shows the trend and whose carbs still act.
-_TREND_SPANS = ((1, 1), (2, 2), (4, 3), (8, 5), (24, 9))
-_MEAL_SPANS = ((1, 0), (4, 2), (7, 5), (11, 8), (17, 12), (24, 18))
+# The trend is the change since each of these numbers of slots ago.
+_TREND_LAGS = (1, 2, 4, 8)
+
+# Carbohydrates are summed between each two of these numbers of slots ago.
+_MEAL_AGES = (0, 2, 5, 8, 12, 18, 25)
+
+# A window sees one block of a patient's slots, with the margins that the features reach into.
+_SLOTS_PER_BLOCK = 2048
 
 # A model needs many more examples than weights; with fewer, the last value is the better forecast.
 _MIN_EXAMPLES = 100
 
+FEATURES = ["glucose", *(f"trend_{lag}" for lag in _TREND_LAGS), *(f"carbs_{age}" for age in _MEAL_AGES[:-1])]
+
 
 def slot_features(readings: DataFrame, foods: DataFrame) -> DataFrame:
-    """Per patient and slot with a reading: glucose, the features known by the slot's end, and the later actual.
+    """Per patient and slot with a reading: the ``FEATURES``, all known by the slot's end, and the later actual."""
+    # Tenths of a gram are whole numbers, so differences of their running sums are exact.
+    meals = foods.selectExpr("patientid", "timeof", "bigint(10 * total_carb) AS decigrams")
+    slots = (
+        readings.unionByName(meals, allowMissingColumns=True)
+        .groupBy("patientid", slot_number(F.col("timeof"), SLOT).alias("slot"))
+        .agg(F.avg(GLUCOSE).alias("glucose"), F.sum("decigrams").alias("decigrams"))
+    )
+    slot, glucose = F.col("slot"), F.col("glucose")
+    in_order = Window.partitionBy("patientid", "block").orderBy("slot")
 
-    Rows are reduced to slots first, so the calendar bounds what one patient brings to the window.
-    """
-    entries = readings.unionByName(foods.select("patientid", "timeof", "total_carb"), allowMissingColumns=True)
-    slots = entries.groupBy("patientid", slot_number(F.col("timeof"), SLOT).alias("slot")).agg(
-        F.avg(GLUCOSE).alias("glucose"), F.sum("total_carb").cast("double").alias("carbs")
+    def block_of(number: Column) -> Column:
+        return F.floor(number / _SLOTS_PER_BLOCK)
+
+    def until(aggregate: Column, slots_ahead: int) -> Column:
+        return aggregate.over(in_order.rangeBetween(Window.unboundedPreceding, slots_ahead))
+
+    def trend(lag: int) -> Column:
+        is_recent = slot - F.lag(slot, lag).over(in_order) <= 2 * lag
+        return F.zeroifnull(F.when(is_recent, glucose - F.lag(glucose, lag).over(in_order)))
+
+    eaten = {age: F.zeroifnull(until(F.sum("decigrams"), -age)) for age in _MEAL_AGES}
+    features = {
+        **{f"trend_{lag}": trend(lag) for lag in _TREND_LAGS},
+        **{f"carbs_{newest}": (eaten[newest] - eaten[oldest]) / 10 for newest, oldest in pairwise(_MEAL_AGES)},
+        "actual": F.max(glucose).over(in_order.rangeBetween(SLOTS_AHEAD, SLOTS_AHEAD)),
+    }
+    blocks = F.sequence(block_of(slot - SLOTS_AHEAD), block_of(slot + _MEAL_AGES[-1]))
+    return (
+        slots.withColumn("block", F.explode(blocks))
+        .withColumns(features)
+        .where(glucose.isNotNull() & (F.col("block") == block_of(slot)))
+        .select("patientid", "slot", *FEATURES, "actual")
     )
 
-    def over(aggregate: str, earliest: int, latest: int) -> str:
-        return f"{aggregate} OVER (PARTITION BY patientid ORDER BY slot RANGE BETWEEN {earliest} PRECEDING AND {latest} PRECEDING)"
 
-    trends = (f"coalesce(glucose - {over('avg(glucose)', *span)}, 0)" for span in _TREND_SPANS)
-    meals = (f"coalesce({over('sum(carbs)', *span)}, 0)" for span in _MEAL_SPANS)
-    return slots.selectExpr(
-        "patientid",
-        "slot",
-        "glucose",
-        f"{over('max(glucose)', -SLOTS_AHEAD, -SLOTS_AHEAD)} AS actual",
-        f"array(glucose, {', '.join([*trends, *meals])}) AS inputs",
-    ).dropna(subset="glucose")
+def fit_forecast(slots: DataFrame) -> LinearModel:
+    """Regress the actual on the features of ``slot_features``."""
+    examples, moments = slots.dropna(subset="actual").agg(F.count("*"), LinearModel.moments(FEATURES, "actual")).first()
+    return LinearModel.solve(FEATURES, moments) if examples >= _MIN_EXAMPLES else LinearModel(0.0, {"glucose": 1.0})
 
 
 def glucose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the held-out patients' glucose from their recent trend and meals, by a regression on the other patients."""
+    """Forecast the held-out patients' glucose half an hour ahead, by a regression on the other patients.
+
+    Returns one row per held-out patient and five-minute slot with a reading.
+    """
+    readings, foods = read_distinct_readings(spark, data_dir), read_distinct_foods(spark, data_dir)
     held_out = is_held_out("patientid")
-    is_example = ~held_out & F.col("actual").isNotNull()
-    slots, size = materialize_measuring(
-        slot_features(read_distinct_readings(spark, data_dir), read_distinct_foods(spark, data_dir)), "slots", examples=F.count_if(is_example)
-    )
-    forecast = "glucose"
-    if size["examples"] >= _MIN_EXAMPLES:
-        examples = slots.where(is_example).select(array_to_vector(F.col("inputs")).alias("features"), F.expr("actual - glucose AS label"))
-        model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
-        # Six decimals hide the last digits, which depend on the order in which the sums were taken.
-        terms = (f"{weight:.6f}D * inputs[{i}]" for i, weight in enumerate(model.coefficients))
-        forecast = " + ".join(["glucose", f"{model.intercept:.6f}D", *terms])
-    return slots.where(held_out).select(
-        "patientid", slot_start(F.col("slot"), SLOT).alias("slot_start"), "glucose", "actual", F.expr(forecast).alias("forecast")
+    model = fit_forecast(slot_features(readings.where(~held_out), foods.where(~held_out)))
+    return slot_features(readings.where(held_out), foods.where(held_out)).select(
+        "patientid",
+        slot_start(F.col("slot"), SLOT).alias("slot_start"),
+        "glucose",
+        "actual",
+        model.prediction().alias("forecast"),
     )

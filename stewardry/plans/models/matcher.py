@@ -9,6 +9,7 @@ from stewardry.functions.similarity import edit_similarity
 from stewardry.functions.text import normalize
 from stewardry.operators.joins import lookup
 from stewardry.operators.learning import SEED, in_fixed_layout, is_held_out
+from stewardry.plans.zones.calibration import decided_reviews
 from stewardry.plans.zones.similar import SIMILARITY_THRESHOLD
 from stewardry.session import run_together
 from stewardry.sources.lake import Lake
@@ -24,7 +25,8 @@ QUALIFIER = r" (north|south|east|west|upper|lower|[ivx]+|[0-9]+)$"
 def described(zones: DataFrame) -> DataFrame:
     """locationid and ``record``, the normalised fields that are all the matcher may see."""
     fields = {"name": "zone_name", "borough": "borough", "service": "service_zone"}
-    return zones.select("locationid", F.struct(*(normalize(source).alias(name) for name, source in fields.items())).alias("record"))
+    record = F.struct(*(normalize(source).alias(name) for name, source in fields.items()))
+    return zones.select("locationid", record.alias("record"))
 
 
 def with_features(pairs: DataFrame, records: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ class ZoneMatcher:
         """Learn from ``count`` rows of review_id, is_match and inputs."""
         if not count:
             return cls(None)
-        examples = in_fixed_layout(reviews, "review_id", count).select(
+        examples = in_fixed_layout(reviews, ["review_id"], count).select(
             array_to_vector(F.col("inputs")).alias("features"), F.col("is_match").cast("double").alias("label")
         )
         return cls(RandomForestRegressor(numTrees=20, maxDepth=5, featureSubsetStrategy="0.6", seed=SEED).fit(examples))
@@ -84,22 +86,17 @@ class ZoneMatcher:
     def score(self, pairs: DataFrame) -> DataFrame:
         """Replace ``inputs`` by ``probability``."""
         if self._forest is None:
-            return pairs.withColumn("probability", F.expr(f"double(inputs[0] >= {SIMILARITY_THRESHOLD})")).drop("inputs")
+            names_alike = F.col("inputs")[0] >= SIMILARITY_THRESHOLD
+            return pairs.withColumn("probability", names_alike.cast("double")).drop("inputs")
         scored = self._forest.transform(pairs.withColumn("features", array_to_vector(F.col("inputs"))))
         return scored.withColumnRenamed("prediction", "probability").drop("inputs", "features")
 
 
-def decided_reviews(reviews: DataFrame) -> DataFrame:
-    """The reviews with a verdict and two ids, as id_a <= id_b."""
-    return reviews.dropna(subset=["is_match", "locationid_a", "locationid_b"]).selectExpr(
-        "review_id", "least(locationid_a, locationid_b) AS id_a", "greatest(locationid_a, locationid_b) AS id_b", "is_match", "reviewed_at"
-    )
-
-
 def zone_match_model(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Train and save the matcher, score the held-out reviews, and report its precision and recall on them."""
     lake, held_out = Lake(spark, lake_root), is_held_out("review_id")
-    usable = with_features(decided_reviews(read_table(spark, data_dir, "match_reviews")), described(read_zones(spark, data_dir)))
+    reviews = decided_reviews(read_table(spark, data_dir, "match_reviews"))
+    usable = with_features(reviews, described(read_zones(spark, data_dir)))
     usable, size = materialize_measuring(usable, "reviews", examples=F.count_if(~held_out))
     matcher = ZoneMatcher.train(usable.where(~held_out), size["examples"])
 

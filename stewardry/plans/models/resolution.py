@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.operators.dedup import keep_last
 from stewardry.operators.fuzzy import edit_distance_pairs
 from stewardry.operators.graphs import connected_components
 from stewardry.operators.joins import lookup, with_presence
 from stewardry.operators.survivorship import golden_records, tally
-from stewardry.plans.models.matcher import ZoneMatcher, decided_reviews, described, with_features
+from stewardry.plans.models.matcher import ZoneMatcher, described, with_features
+from stewardry.plans.zones.calibration import PAIR, decided_reviews, latest_verdicts
 from stewardry.plans.zones.golden import ZONE_RULES
 from stewardry.plans.zones.similar import SPELLING, normalized_records, spellings
 from stewardry.session import run_together
@@ -22,8 +22,6 @@ CANDIDATE_SIMILARITY = 0.75
 # From the first probability on a pair goes to the stewards; from the second on it is linked without them.
 DOUBTFUL_FROM, LINKED_FROM = 0.3, 0.7
 
-PAIR = ["id_a", "id_b"]
-
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
     """Pairs of spellings worth scoring: close names of one borough, and equal names of which one lacks the borough.
@@ -32,7 +30,9 @@ def candidate_pairs(names: DataFrame) -> DataFrame:
     """
     close = edit_distance_pairs(names, CANDIDATE_SIMILARITY, block="borough").select(*PAIR)
     by_name = names.groupBy("name").agg(
-        F.min("id").alias("id_a"), F.max("id").alias("id_b"), F.expr("count(*) = 2 AND count_if(borough = '') = 1 AS completes")
+        F.min("id").alias("id_a"),
+        F.max("id").alias("id_b"),
+        F.expr("count(*) = 2 AND count_if(borough = '') = 1 AS completes"),
     )
     return close.union(by_name.where("completes").select(*PAIR))
 
@@ -53,7 +53,8 @@ def _with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) ->
 def _split_refused(members: DataFrame, refusals: DataFrame, part: str, whole: str) -> DataFrame:
     """Where a refused pair shares a ``whole``, make the later of its two ``part`` groups a whole of its own."""
     refused = _with_group_of_both(refusals, members.withColumn("both", F.struct(part, whole)), "both")
-    parts = refused.where(f"both_a.{whole} = both_b.{whole}").selectExpr(f"greatest(both_a.{part}, both_b.{part}) AS {part}")
+    broken = refused.where(f"both_a.{whole} = both_b.{whole}")
+    parts = broken.selectExpr(f"greatest(both_a.{part}, both_b.{part}) AS {part}")
     marked = lookup(members, parts.distinct().withColumn("split", F.lit(True)), [part])
     return marked.withColumn(whole, F.expr(f"IF(split, {part}, {whole})")).drop("split")
 
@@ -68,7 +69,8 @@ def resolve_places(ids: DataFrame, links: DataFrame, verdicts: DataFrame) -> Dat
     refusals = verdicts.where("NOT is_match AND id_a != id_b").select(*PAIR)
     cores = _with_component(ids, "locationid", verdicts.where("is_match").select(*PAIR), "core")
     cores = materialize(_split_refused(cores, refusals, "locationid", "core"), "cores")
-    between_cores = _with_group_of_both(links.join(refusals, PAIR, "left_anti"), cores, "core").select("core_a", "core_b")
+    allowed = links.join(refusals, PAIR, "left_anti")
+    between_cores = _with_group_of_both(allowed, cores, "core").select("core_a", "core_b")
     places = _with_component(cores, "core", between_cores, "place_id")
     return _split_refused(places, refusals, "core", "place_id").select("locationid", "place_id")
 
@@ -105,7 +107,7 @@ def learned_zone_resolution(spark: SparkSession, data_dir: str, lake_root: str |
         spark,
         lambda: ZoneMatcher.train(reviews, size["examples"]),
         lambda: materialize(with_features(candidate_pairs(names), records), "candidates"),
-        lambda: materialize(keep_last(reviews.drop("inputs"), PAIR, ["reviewed_at", "review_id"]), "verdicts"),
+        lambda: materialize(latest_verdicts(reviews.drop("inputs")), "verdicts"),
     )
     copies = lookup(normalized, names, SPELLING, "inner").where("id != locationid")
     scored = matcher.score(candidates).union(copies.selectExpr("id", "locationid", "1D"))

@@ -13,23 +13,29 @@ from stewardry.sources.tables import DROPOFF, PICKUP, read_table
 # What the dictionary's six rules already demand.
 _IN_FORCE = [*(f"{name} IS NOT NULL" for name in RULED_COLUMNS), f"{PICKUP} <= {DROPOFF}"]
 
+_LOAD_DAY = "unix_date(to_date(loaded_at))"
+
 
 def quality_rule_discovery(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, min_support: float = 0.98, past_share: float = 0.75
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    min_support: float = 0.98,
+    past_share: float = 0.75,
 ) -> DataFrame:
-    """Learn from the earlier trip loads which rules normally hold, test them on the later loads, and store the outcome.
+    """Learn from the earlier trip loads which rules normally hold, test them on the later loads, and store them.
 
     Returns each rule that at least ``min_support`` of the earlier trips obey, as SQL, with its evidence. status is
     'in_force' (the dictionary has it), 'proposed' (it held in the later loads too), 'drifted' (it did not) or
     'untested' (no later trip falls under it). documented and has_steward tell whether anyone can be asked.
     """
-    trips = read_table(spark, data_dir, "trips")
-    (cutoff,) = trips.selectExpr(f"percentile_disc({past_share}) WITHIN GROUP (ORDER BY unix_date(to_date(loaded_at)))").first()
-    recent = f"unix_date(to_date(loaded_at)) > {cutoff or 0}"
-    candidates = candidate_rules(trips.where(f"NOT {recent}"), [name for name in trips.columns if name != "row_no"])
+    trips = read_table(spark, data_dir, "trips").drop("row_no")
+    (last_past_day,) = trips.selectExpr(f"percentile_disc({past_share}) WITHIN GROUP (ORDER BY {_LOAD_DAY})").first()
+    recent = f"{_LOAD_DAY} > {last_past_day or 0}"
+    candidates = candidate_rules(trips.where(f"NOT {recent}"), trips.columns)
 
-    weighed = weigh_rules(trips, candidates, recent).selectExpr(
-        "*", *(f"1 - try_divide({period}_violations, {period}_checked) AS {period}_support" for period in ("past", "recent"))
+    weighed = weigh_rules(trips, candidates, recent).withColumns(
+        {f"{part}_support": 1 - F.try_divide(f"{part}_violations", f"{part}_checked") for part in ("past", "recent")}
     )
     status = (
         F.when(F.col("rule").isin(_IN_FORCE), "in_force")
@@ -38,6 +44,8 @@ def quality_rule_discovery(
         .otherwise("untested")
     )
     entries = dictionary_entries(read_table(spark, data_dir, "data_dictionary")).select("column_name", "has_steward")
-    rules = lookup(weighed.where(F.col("past_support") >= min_support).withColumn("status", status), entries, ["column_name"])
-    rules = rules.withColumns({"documented": F.expr("has_steward IS NOT NULL"), "has_steward": F.expr("has_steward <=> true")})
+    rules = weighed.where(F.col("past_support") >= min_support).withColumn("status", status)
+    rules = lookup(rules, entries, ["column_name"]).withColumns(
+        {"documented": F.col("has_steward").isNotNull(), "has_steward": F.col("has_steward").eqNullSafe(True)}
+    )
     return Lake(spark, lake_root).replace("review/discovered_rules", rules)

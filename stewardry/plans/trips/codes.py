@@ -50,9 +50,8 @@ def trip_code_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = codes.groupBy("week_start", "column_name", "code").count()
 
     weeks = counts.groupBy("week_start", "column_name").agg(F.sum("count").alias("trip_count"))
-    weeks = weeks.selectExpr(
-        "*", "lag(week_start) OVER (PARTITION BY column_name ORDER BY week_start) <=> date_sub(week_start, 7) AS follows"
-    )
+    last_week_with_trips = F.lag("week_start").over(Window.partitionBy("column_name").orderBy("week_start"))
+    weeks = weeks.withColumn("follows", last_week_with_trips.eqNullSafe(F.date_sub("week_start", 7)))
     by_week = Window.partitionBy("column_name", "code").orderBy("week_start")
     last_seen, share = F.lag("week_start").over(by_week), F.expr("count / trip_count")
     share_before = F.when(last_seen == F.date_sub("week_start", 7), F.lag(share).over(by_week)).otherwise(0)

@@ -28,8 +28,8 @@ _VERDICT = """
 
 def with_verdict(corrections: DataFrame) -> DataFrame:
     """Add the parsed times, pickup_at and dropoff_at, and the verdict: 'ok' or the first thing that is wrong."""
-    parsed = corrections.withColumns({"pickup_at": parse_strict(F.col(PICKUP)), "dropoff_at": parse_strict(F.col(DROPOFF))})
-    return parsed.withColumn("verdict", F.expr(_VERDICT))
+    parsed = {"pickup_at": parse_strict(F.col(PICKUP)), "dropoff_at": parse_strict(F.col(DROPOFF))}
+    return corrections.withColumns(parsed).withColumn("verdict", F.expr(_VERDICT))
 
 
 def quarantine_corrections(judged: DataFrame, lake: Lake) -> None:
@@ -64,6 +64,9 @@ def fare_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = (
         with_row_number(involved, [*ride, "is_reversal"], "row_no", "turn")
         .groupBy(*ride, "turn")
-        .agg(F.expr("max(IF(is_reversal, row_no, NULL)) AS row_no"), F.expr("max(IF(is_reversal, NULL, row_no)) AS original_row_no"))
+        .agg(
+            F.expr("max(row_no) FILTER (WHERE is_reversal) AS row_no"),
+            F.expr("max(row_no) FILTER (WHERE NOT is_reversal) AS original_row_no"),
+        )
     )
     return pairs.dropna(subset="row_no").selectExpr("row_no", "-amount AS fare_amount", "original_row_no")

@@ -30,13 +30,15 @@ FAILING_TRIPS = f"""
 VENDOR_SCORECARD = f"""
     WITH {TRIPS},
     days AS (
-        SELECT vendorid, loaded_at::DATE AS load_date, count(*) AS trip_count, count(*) FILTER (NOT valid) AS invalid_count
+        SELECT vendorid, loaded_at::DATE AS load_date, count(*) AS trip_count,
+            count(*) FILTER (NOT valid) AS invalid_count
         FROM checked GROUP BY ALL
     ),
     rates AS (
         SELECT *, invalid_count / trip_count AS invalid_rate,
             (SELECT sum(p.invalid_count) / sum(p.trip_count) FROM days p
-             WHERE p.vendorid IS NOT DISTINCT FROM d.vendorid AND d.load_date - p.load_date BETWEEN 1 AND 7) AS prior_rate
+             WHERE p.vendorid IS NOT DISTINCT FROM d.vendorid
+                 AND d.load_date - p.load_date BETWEEN 1 AND 7) AS prior_rate
         FROM days d
     )
     SELECT *, coalesce(invalid_count >= 5 AND invalid_rate > 2 * prior_rate, false) AS alert FROM rates
@@ -44,7 +46,8 @@ VENDOR_SCORECARD = f"""
 
 CODES_IN_USE = """
     WITH used AS (
-        SELECT unnest(['vendor', 'rate_code', 'payment_type']) AS code_set, unnest([vendorid, ratecodeid, payment_type]) AS code
+        SELECT unnest(['vendor', 'rate_code', 'payment_type']) AS code_set,
+            unnest([vendorid, ratecodeid, payment_type]) AS code
         FROM trips
     )
     SELECT code_set, code, l.code IS NOT NULL AS listed, label, count(*) AS trip_count
@@ -53,7 +56,8 @@ CODES_IN_USE = """
 
 CODE_DRIFT = """
     WITH codes AS (
-        SELECT date_trunc('week', loaded_at)::DATE AS week_start, unnest(['vendorid', 'ratecodeid', 'payment_type']) AS column_name,
+        SELECT date_trunc('week', loaded_at)::DATE AS week_start,
+            unnest(['vendorid', 'ratecodeid', 'payment_type']) AS column_name,
             unnest([vendorid, ratecodeid, payment_type]) AS code
         FROM trips
     ),
@@ -70,7 +74,8 @@ CODE_DRIFT = """
     )
     SELECT week_start, column_name, sum(trips)::BIGINT AS trip_count,
         if(week_start - 7 IN (SELECT week_start FROM shares),
-           (SELECT sum(abs(moved)) / 2 FROM moves m WHERE m.week_start = s.week_start AND m.column_name = s.column_name),
+           (SELECT sum(abs(moved)) / 2 FROM moves m
+            WHERE m.week_start = s.week_start AND m.column_name = s.column_name),
            NULL) AS distance,
         count(code) FILTER (first_week = week_start) AS new_codes
     FROM shares s GROUP BY week_start, column_name

@@ -39,13 +39,15 @@ def cardinalities(sketches: DataFrame) -> DataFrame:
         F.expr("hll_sketch_estimate(hll_union_agg(zones)) AS zone_estimate"),
         F.expr("hll_sketch_estimate(hll_union_agg(routes)) AS route_estimate"),
     ]
-    periods = sketches.selectExpr("*", "stack(2, 'day', pickup_date, 'month', trunc(pickup_date, 'month')) AS (grain, period_start)")
+    periods = sketches.selectExpr(
+        "*", "stack(2, 'day', pickup_date, 'month', trunc(pickup_date, 'month')) AS (grain, period_start)"
+    )
     overall = sketches.agg(*figures).withColumn("grain", F.lit("all"))
     return periods.groupBy("grain", "period_start").agg(*figures).unionByName(overall, allowMissingColumns=True)
 
 
 def approx_trip_cardinalities(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Estimate distinct zones and routes per day, month and overall, by storing one sketch per day and combining them."""
+    """Estimate distinct zones and routes per day, month and overall, from one stored sketch per day."""
     sketches = daily_sketches(read_table(spark, data_dir, "trips"))
     return cardinalities(Lake(spark, lake_root).replace("gold/daily_sketches", sketches))
 
@@ -56,7 +58,8 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     located = lookup(fares, zone_boroughs(read_zones(spark, data_dir)), {"pulocationid": "locationid"}, "inner")
     quantiles = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
     summary = located.groupBy("borough").agg(F.count("*").alias("trip_count"), quantiles.alias("quantiles"))
-    return summary.selectExpr("borough", "trip_count", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(FARE_QUANTILES)))
+    named = (F.col("quantiles")[i].alias(name) for i, name in enumerate(FARE_QUANTILES))
+    return summary.select("borough", "trip_count", *named)
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:

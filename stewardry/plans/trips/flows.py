@@ -1,6 +1,6 @@
 """Where trips start and end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import count_total, money_total
@@ -40,16 +40,20 @@ def top_zones_per_borough(spark: SparkSession, data_dir: str, top: int = 3) -> D
     per_id = read_table(spark, data_dir, "trips").groupBy(F.col("pulocationid").alias("locationid")).count()
     records = with_match_key(read_zones(spark, data_dir)).withColumn("borough", normalize("borough"))
     records = records.join(per_id, "locationid", "left")
-    zones = records.groupBy("borough", "match_key").agg(F.min("locationid").alias("locationid"), F.sum("count").alias("pickups"))
+    zones = records.groupBy("borough", "match_key").agg(
+        F.min("locationid").alias("locationid"), F.sum("count").alias("pickups")
+    )
     # Spark has each task keep only its own leaders before the shuffle, so a large borough is no burden.
-    ranked = zones.dropna(subset="pickups").selectExpr("*", "rank() OVER (PARTITION BY borough ORDER BY pickups DESC) AS zone_rank")
-    totals = records.groupBy("borough").agg(F.sum("count").alias("borough_pickups"))
+    zone_rank = F.rank().over(Window.partitionBy("borough").orderBy(F.desc("pickups")))
+    ranked = zones.dropna(subset="pickups").withColumn("zone_rank", zone_rank)
+    totals = records.groupBy("borough").agg(F.sum("count").alias("all_pickups"))
     return lookup(ranked.where(F.col("zone_rank") <= top), totals, ["borough"], "inner").selectExpr(
-        "locationid", "borough", "pickups", "bigint(zone_rank) AS zone_rank", "pickups / borough_pickups AS borough_share"
+        "locationid", "borough", "pickups", "bigint(zone_rank) AS zone_rank", "pickups / all_pickups AS borough_share"
     )
 
 
 def zone_flow_centrality(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """Each zone id's PageRank in the graph of trips, to within 0.1%, which shows the master records that matter most."""
+    """Each zone id's PageRank in the graph of trips, to within 0.1%, to show which master records matter most."""
     routes = read_table(spark, data_dir, "trips").dropna(subset=ROUTE).groupBy(*ROUTE).count()
-    return page_rank(routes.toDF("source", "target", "weight"), damping).toDF("locationid", "departures", "arrivals", "score")
+    ranks = page_rank(routes.toDF("source", "target", "weight"), damping)
+    return ranks.toDF("locationid", "departures", "arrivals", "score")

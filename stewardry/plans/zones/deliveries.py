@@ -1,15 +1,14 @@
 """Loading delivered zone CSV files, which may hold any kind of broken line."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.functions.text import null_if_missing
+from stewardry.functions.text import match_key, null_if_missing
+from stewardry.operators.joins import lookup
 from stewardry.session import run_together
 from stewardry.sources.csv_files import read_lines
 from stewardry.sources.lake import Lake
-from stewardry.sources.tables import ZONE_TEXT, read_table
+from stewardry.sources.tables import ZONE_TEXT, read_table, read_zones
 
 BRONZE_ZONES = "bronze/taxi_zones"
 REJECTED_LINES = "quarantine/zone_lines"
@@ -37,7 +36,7 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
 def _append_new_files(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     table = lake.table(name)
     if table.latest():
-        rows = rows.join(table.read().select("file_name").distinct(), "file_name", "left_anti").select(*rows.columns)
+        rows = lookup(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
     return table.read(table.append(rows).version)
 
 
@@ -50,12 +49,37 @@ def zones_bronze_ingest(
     skips the files that it already holds, so neither a second delivery nor a rerun after a stop doubles a row.
     """
     lake = Lake(spark, lake_root)
-    parsed = parse_zone_lines(read_lines(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "zone_csv_lines"))
+    lines = read_lines(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "zone_csv_lines")
+    parsed = parse_zone_lines(lines)
     good = parsed.where("locationid IS NOT NULL").select("locationid", *ZONE_TEXT, "line_id", "file_name")
     bad = parsed.where("locationid IS NULL").select("line_id", "file_name", "line_no", "line_text")
     accepted, rejected = run_together(
-        spark, partial(_append_new_files, lake, BRONZE_ZONES, good), partial(_append_new_files, lake, REJECTED_LINES, bad)
+        spark,
+        lambda: _append_new_files(lake, BRONZE_ZONES, good),
+        lambda: _append_new_files(lake, REJECTED_LINES, bad),
     )
     return accepted.unionByName(rejected, allowMissingColumns=True).selectExpr(
         "line_id", "file_name", "locationid IS NOT NULL AS accepted", "locationid", *ZONE_TEXT
     )
+
+
+def zone_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file would do to the zone list, so that a steward can hold back a bad delivery.
+
+    Each line counts once: as rejected, as new_id, or, against the record with its id, as unchanged, respelled
+    (equal once normalised) or changed.
+    """
+    text = F.struct(F.struct(*ZONE_TEXT).alias("written"), match_key(*ZONE_TEXT).alias("normalized"))
+    delivered = parse_zone_lines(read_table(spark, data_dir, "zone_csv_lines")).withColumn("sent", text)
+    known = read_zones(spark, data_dir).select("locationid", text.alias("known"))
+    effects = {
+        "rejected": F.col("locationid").isNull(),
+        "new_id": F.col("known").isNull(),
+        "unchanged": F.col("sent.written") == F.col("known.written"),
+        "respelled": F.col("sent.normalized") == F.col("known.normalized"),
+        "changed": F.lit(True),
+    }
+    effect = F.coalesce(*(F.when(applies, name) for name, applies in effects.items()))
+    lines = lookup(delivered, known, ["locationid"]).withColumn("effect", effect)
+    counts = (F.count_if(F.col("effect") == name).alias(name) for name in effects)
+    return lines.groupBy("file_name").agg(F.count("*").alias("lines"), *counts)

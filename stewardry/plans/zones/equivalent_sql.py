@@ -1,6 +1,7 @@
 """What the zone jobs return, in DuckDB SQL."""
 
 from stewardry.plans.equivalent_sql import MATCH_KEY, UPDATES, ZONES, normalized
+from stewardry.sources.tables import ZONE_TEXT
 
 
 def _golden(records: str) -> str:
@@ -36,6 +37,32 @@ _DATED = """
     )
 """
 
+_SCORED_VALUES = """
+    cells AS (
+        SELECT match_key, locationid, count(*) OVER (PARTITION BY match_key) AS source_count,
+            unnest(['locationid', 'borough', 'zone_name', 'service_zone']) AS field_name,
+            unnest(['MINIMUM', 'MOST_COMPLETE', 'MOST_COMPLETE', 'MOST_FREQUENT']) AS rule_name,
+            unnest([locationid::VARCHAR, borough, zone_name, service_zone]) AS value
+        FROM keyed
+    ),
+    scored AS (
+        SELECT match_key, field_name, rule_name, source_count, value, min(locationid) AS first_id,
+            count(*) AS occurrences,
+            CASE rule_name WHEN 'MOST_COMPLETE' THEN length(value) WHEN 'MOST_FREQUENT' THEN count(*) END AS score
+        FROM cells WHERE source_count > 1 GROUP BY match_key, field_name, rule_name, source_count, value
+    )
+"""
+
+_STATEMENTS = """
+    cells AS (
+        SELECT update_id, updated_at, source_system, locationid,
+            unnest(['borough', 'zone_name', 'service_zone']) AS field_name,
+            unnest([borough, zone_name, service_zone]) AS value
+        FROM updates WHERE op = 'upsert'
+    ),
+    statements AS (SELECT *, count(value) OVER (PARTITION BY locationid, field_name, value) AS votes FROM cells)
+"""
+
 EXACT_MASTER = f"WITH {ZONES} SELECT * FROM master"
 
 EXACT_DUPLICATES = f"""
@@ -65,19 +92,7 @@ COMPLETENESS_SCORES = f"""
 GOLDEN_RECORDS = f"WITH {ZONES} {_golden('keyed')}"
 
 GOLDEN_LINEAGE = f"""
-    WITH {ZONES},
-    cells AS (
-        SELECT match_key, locationid, count(*) OVER (PARTITION BY match_key) AS source_count,
-            unnest(['locationid', 'borough', 'zone_name', 'service_zone']) AS field_name,
-            unnest(['MINIMUM', 'MOST_COMPLETE', 'MOST_COMPLETE', 'MOST_FREQUENT']) AS rule_name,
-            unnest([locationid::VARCHAR, borough, zone_name, service_zone]) AS value
-        FROM keyed
-    ),
-    scored AS (
-        SELECT match_key, field_name, rule_name, source_count, value, min(locationid) AS first_id,
-            CASE rule_name WHEN 'MOST_COMPLETE' THEN length(value) WHEN 'MOST_FREQUENT' THEN count(*) ELSE 0 END AS score
-        FROM cells WHERE source_count > 1 GROUP BY match_key, field_name, rule_name, source_count, value
-    )
+    WITH {ZONES}, {_SCORED_VALUES}
     SELECT match_key, field_name, rule_name, source_count,
         first(value ORDER BY score DESC, first_id) FILTER (value IS NOT NULL) AS chosen_value,
         first(first_id ORDER BY score DESC, first_id) FILTER (value IS NOT NULL) AS source_id,
@@ -110,7 +125,8 @@ REMAPPED_TRIPS = f"""
     SELECT row_no, pu.golden_id AS golden_pu, dr.golden_id AS golden_do,
         coalesce(golden_pu != pulocationid, false) OR coalesce(golden_do != dolocationid, false) AS remapped,
         golden_pu IS NULL OR golden_do IS NULL AS unresolved
-    FROM trips LEFT JOIN crosswalk pu ON pu.locationid = pulocationid LEFT JOIN crosswalk dr ON dr.locationid = dolocationid
+    FROM trips
+    LEFT JOIN crosswalk pu ON pu.locationid = pulocationid LEFT JOIN crosswalk dr ON dr.locationid = dolocationid
 """
 
 DUPLICATE_PAIRS = f"""
@@ -122,20 +138,14 @@ DUPLICATE_PAIRS = f"""
 """
 
 SURVIVORS_BY_RULE = f"""
-    WITH {UPDATES},
-    cells AS (
-        SELECT update_id, updated_at, locationid, unnest(['borough', 'zone_name', 'service_zone']) AS field_name,
-            unnest([borough, zone_name, service_zone]) AS value
-        FROM updates WHERE op = 'upsert'
-    )
+    WITH {UPDATES}, {_STATEMENTS}
     SELECT locationid, field_name, min(value) AS minimum_value, max(value) AS maximum_value,
         any_value(value ORDER BY length(value) DESC, update_id) AS most_complete,
         any_value(value ORDER BY votes DESC, update_id) AS most_frequent,
         any_value(value ORDER BY updated_at DESC NULLS LAST, update_id DESC) AS most_recent,
         any_value(value ORDER BY update_id) AS first_seen, any_value(value ORDER BY update_id DESC) AS last_seen,
         count(DISTINCT value) AS distinct_values
-    FROM (SELECT *, count(*) OVER (PARTITION BY locationid, field_name, value) AS votes FROM cells)
-    GROUP BY ALL
+    FROM statements GROUP BY ALL
 """
 
 INTEGRITY_COUNTS = f"""
@@ -150,9 +160,12 @@ INTEGRITY_COUNTS = f"""
 
 ORPHAN_IDS = f"""
     WITH {ZONES},
-    ends AS (SELECT row_no, unnest([pulocationid, dolocationid]) AS locationid, unnest([true, false]) AS is_pickup FROM trips)
+    ends AS (
+        SELECT row_no, unnest([pulocationid, dolocationid]) AS locationid, unnest([true, false]) AS is_pickup FROM trips
+    )
     SELECT locationid,
-        CASE WHEN locationid IS NULL THEN 'missing' WHEN kept_id IS NOT NULL THEN 'dropped_duplicate' ELSE 'unknown' END AS cause,
+        CASE WHEN locationid IS NULL THEN 'missing' WHEN kept_id IS NOT NULL THEN 'dropped_duplicate'
+             ELSE 'unknown' END AS cause,
         kept_id, count(*) FILTER (is_pickup) AS pickups, count(*) FILTER (NOT is_pickup) AS dropoffs,
         count(DISTINCT row_no) AS trip_count
     FROM ends ANTI JOIN master USING (locationid) LEFT JOIN exact USING (locationid)
@@ -194,7 +207,8 @@ ZONES_AT_PICKUP = f"""
     found AS (
         SELECT row_no, d, z,
             CASE WHEN tpep_pickup_datetime IS NULL THEN 'unknown' WHEN d.op = 'upsert' THEN 'updated'
-                 WHEN d.op IS NOT NULL THEN 'retired' WHEN z.locationid IS NOT NULL THEN 'original' ELSE 'unknown' END AS status
+                 WHEN d.op IS NOT NULL THEN 'retired' WHEN z.locationid IS NOT NULL THEN 'original'
+                 ELSE 'unknown' END AS status
         FROM trips ASOF LEFT JOIN dated d ON d.locationid = pulocationid AND tpep_pickup_datetime >= d.updated_at
         LEFT JOIN zones z ON z.locationid = pulocationid
     )
@@ -228,7 +242,8 @@ PARSED_ZONE_LINES = """
         FROM zone_csv_lines WHERE line_no != 1
     ),
     unquoted AS (
-        SELECT *, [nullif(nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ''), 'N/A') FOR f IN [raw.a, raw.b, raw.c, raw.d]] AS fields,
+        SELECT *, [nullif(nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ''), 'N/A')
+            FOR f IN [raw.a, raw.b, raw.c, raw.d]] AS fields,
             if(regexp_full_match(fields[1], '[0-9]+'), try_cast(fields[1] AS BIGINT), NULL) AS locationid
         FROM split
     )
@@ -236,3 +251,36 @@ PARSED_ZONE_LINES = """
         if(accepted, fields[3], NULL) AS zone_name, if(accepted, fields[4], NULL) AS service_zone
     FROM unquoted
 """
+
+DELIVERY_EFFECTS = f"""
+    WITH {ZONES},
+    compared AS (
+        SELECT file_name, accepted, z.locationid IS NOT NULL AS known,
+            {" AND ".join(f"d.{field} IS NOT DISTINCT FROM z.{field}" for field in ZONE_TEXT)} AS same,
+            {" AND ".join(f"{normalized(f'd.{field}')} = {normalized(f'z.{field}')}" for field in ZONE_TEXT)} AS alike
+        FROM ({PARSED_ZONE_LINES}) d LEFT JOIN zones z ON z.locationid = d.locationid
+    )
+    SELECT file_name, count(*) AS lines, count(*) FILTER (NOT accepted) AS rejected,
+        count(*) FILTER (accepted AND NOT known) AS new_id, count(*) FILTER (known AND same) AS unchanged,
+        count(*) FILTER (known AND alike AND NOT same) AS respelled, count(*) FILTER (known AND NOT alike) AS changed
+    FROM compared GROUP BY 1
+"""
+
+COMPETING_VALUES = f"""
+    WITH {ZONES}, {_SCORED_VALUES}
+    SELECT match_key, field_name, rule_name, value, first_id AS source_id, occurrences,
+        row_number() OVER (PARTITION BY match_key, field_name ORDER BY score DESC, first_id) = 1 AS chosen
+    FROM scored WHERE value IS NOT NULL
+"""
+
+SOURCE_AGREEMENT = f"""
+    WITH {UPDATES}, {_STATEMENTS},
+    judged AS (
+        SELECT *, value IS NOT NULL AND min(value) OVER cell != max(value) OVER cell AS is_contested,
+            value = first(value) OVER (cell ORDER BY votes DESC, update_id) AS agrees
+        FROM statements WINDOW cell AS (PARTITION BY locationid, field_name)
+    )
+    SELECT source_system, field_name, count(*) AS statements, count(value) AS filled,
+        count(*) FILTER (is_contested) AS contested, avg(agrees::INT) FILTER (is_contested) AS agreement
+    FROM judged GROUP BY ALL
+"""

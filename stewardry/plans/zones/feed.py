@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.functions.times import local_time
+from stewardry.functions.times import BEGINNING, local_time
 from stewardry.operators.changes import newer_than
 from stewardry.operators.dedup import keep_last
 from stewardry.operators.graphs import follow_to_end
@@ -23,9 +23,6 @@ RECENCY = ("updated_at", "update_id")
 
 FIRST_LOAD = Load("zone list")
 
-# Stands for "since always" while periods are built. It lies before every real date.
-_BEGINNING = "0000-01-01 00:00:00"
-
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates with an id and a known op, as the zone's state: ``active`` and, only if so, the three fields."""
@@ -36,7 +33,8 @@ def usable_updates(updates: DataFrame) -> DataFrame:
 
 def _as_first_state(zones: DataFrame) -> DataFrame:
     """The zone list in the shape of ``usable_updates``, older than any update."""
-    return zones.selectExpr("*", "true AS active", "CAST(NULL AS timestamp_ntz) AS updated_at", "CAST(NULL AS bigint) AS update_id")
+    never_updated = ["CAST(NULL AS timestamp_ntz) AS updated_at", "CAST(NULL AS bigint) AS update_id"]
+    return zones.selectExpr("*", "true AS active", *never_updated)
 
 
 def _dated_states(updates: DataFrame) -> DataFrame:
@@ -56,12 +54,12 @@ def feed_batches(updates: DataFrame, batches: int) -> Iterator[tuple[Load, DataF
 
 
 def apply_updates(zones: KeyedTable, updates: DataFrame, load: Load) -> None:
-    """Commit the updates that are later than what the table holds, each with the match key it takes its zone out of.
+    """Commit the updates that are later than what the table holds, each with the match key its zone had before.
 
     A removed zone stays in the table as an inactive row, so an older upsert that arrives late cannot revive it.
     """
     latest = keep_last(usable_updates(updates), ["locationid"], RECENCY)
-    changes = newer_than(latest, zones.read(matching=updates.select("locationid")), "locationid", RECENCY)
+    changes = newer_than(latest, zones.read(matching=latest.select("locationid")), "locationid", RECENCY)
     zones.upsert(_with_keys(changes, previous_key="replaced.match_key").drop("replaced"), load)
 
 
@@ -81,8 +79,10 @@ def refresh_golden(golden: KeyedTable, zones: KeyedTable) -> None:
     """For each load of the zones that the golden table lacks, rebuild only the groups that a zone joined or left."""
     for name in sorted(zones.table.latest().loads.keys() - golden.table.latest().loads.keys()):
         moves = zones.table.read_load(Load(name))
-        affected = moves.selectExpr("explode(array(match_key, previous_key)) AS match_key").dropna()
-        golden.rewrite(affected, golden_zones(lookup(zones.read(), affected, KEY, "left_semi")), Load(name))
+        affected = moves.selectExpr("explode(array(match_key, previous_key)) AS match_key").dropna().distinct()
+        ever_members = lookup(zones.table.read(), affected, KEY, "left_semi").select("locationid")
+        members = lookup(zones.read(matching=ever_members), affected, KEY, "left_semi")
+        golden.replace_matching(affected, golden_zones(members), Load(name))
 
 
 def zone_master_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2) -> DataFrame:
@@ -96,7 +96,9 @@ def zone_master_upsert(spark: SparkSession, data_dir: str, lake_root: str | None
     return zones.read().where("active").select("locationid", *ZONE_TEXT, "update_id")
 
 
-def golden_records_incremental(spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2) -> DataFrame:
+def golden_records_incremental(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2
+) -> DataFrame:
     """Keep stored golden records equal to a full rebuild as the feed moves records between groups.
 
     previous_id is the key's golden id before any update. The zone table and the golden table each remember their
@@ -121,13 +123,12 @@ def zone_history(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 
     An update that changes nothing starts no period, and a delete or merge leaves a gap until the next upsert.
     """
-    beginning = local_time(_BEGINNING)
+    beginning = local_time(BEGINNING)
     states = _as_first_state(read_zones(spark, data_dir)).withColumn("updated_at", beginning)
     states = states.unionByName(_dated_states(read_table(spark, data_dir, "zone_updates")))
     periods = collapse_runs(states, "locationid", "updated_at", ["active", *ZONE_TEXT]).where("active")
-    history = periods.select(
-        "locationid", *ZONE_TEXT, F.nullif("started_at", beginning).alias("valid_from"), F.col("next_at").alias("valid_to")
-    )
+    validity = [F.nullif("started_at", beginning).alias("valid_from"), F.col("next_at").alias("valid_to")]
+    history = periods.select("locationid", *ZONE_TEXT, *validity)
     return Lake(spark, lake_root).replace("master/zone_history", history)
 
 
@@ -137,20 +138,26 @@ def trips_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     status tells where they come from: 'original' (the zone list), 'updated', 'retired' or 'unknown'.
     """
     originals = read_zones(spark, data_dir).select(
-        "locationid", local_time(_BEGINNING).alias("moment"), F.expr("struct('original' AS status, borough, zone_name) AS zone")
+        "locationid",
+        local_time(BEGINNING).alias("moment"),
+        F.expr("struct('original' AS status, borough, zone_name) AS zone"),
     )
     changes = _dated_states(read_table(spark, data_dir, "zone_updates")).selectExpr(
         "locationid", "updated_at", "struct(IF(active, 'updated', 'retired') AS status, borough, zone_name)"
     )
-    pickups = read_table(spark, data_dir, "trips").selectExpr("row_no", "pulocationid AS locationid", f"{PICKUP} AS moment")
+    trips = read_table(spark, data_dir, "trips")
+    pickups = trips.selectExpr("row_no", "pulocationid AS locationid", f"{PICKUP} AS moment")
     found = as_of_join(pickups, originals.union(changes), "locationid", "moment", "zone", unique_id="row_no")
     return found.selectExpr("row_no", "coalesce(zone.status, 'unknown') AS status", "zone.borough", "zone.zone_name")
 
 
 def zone_successor_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each merged zone, the id that finally survives its chain of merges, or that the chain runs in a loop."""
-    merges = read_table(spark, data_dir, "zone_updates").where("op = 'merge'").dropna(subset=["locationid", "merged_into"])
-    latest = keep_last(merges.select("locationid", "merged_into", *RECENCY), ["locationid"], RECENCY)
+    merges = read_table(spark, data_dir, "zone_updates").where("op = 'merge'")
+    merges = merges.select("locationid", "merged_into", *RECENCY).dropna(subset=["locationid", "merged_into"])
+    latest = keep_last(merges, ["locationid"], RECENCY)
     ends = follow_to_end(latest.selectExpr("locationid AS node", "merged_into AS successor"))
     known = with_presence(ends, "final", read_table(spark, data_dir, "zone_lookup").select("locationid"), "final_known")
-    return known.selectExpr("node AS locationid", "final AS final_id", "int(hops) AS hops", "final IS NULL AS looping", "final_known")
+    return known.selectExpr(
+        "node AS locationid", "final AS final_id", "int(hops) AS hops", "final IS NULL AS looping", "final_known"
+    )

@@ -54,7 +54,7 @@ def zone_master_run(
         lambda: lake.replace("profile/codes", code_usage(trips)),
     )
 
-    figures |= {"used_ids": integrity.used_ids, "orphan_ids": integrity.orphan_ids, "unused_zones": integrity.unused_ids}
+    figures.update(used_ids=integrity.used_ids, orphan_ids=integrity.orphan_ids, unused_zones=integrity.unused_ids)
     counted = {
         "source_trips": trips,
         "fuzzy_pairs": pairs,
@@ -62,5 +62,5 @@ def zone_master_run(
         "boroughs": published["boroughs"],
         "service_zones": published["service_zones"],
     }
-    metrics = row_counts(counted, "metric", "value").union(small_table(spark, figures.items(), "metric string, value bigint"))
+    metrics = small_table(spark, figures.items(), "metric string, value bigint").coalesce(1).union(row_counts(counted))
     return lake.replace("reports/zone_master_run", metrics)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import count_total
@@ -60,7 +60,16 @@ def standardized_zones(zones: DataFrame) -> DataFrame:
 def crosswalk(zones: DataFrame, at_least: int = 1) -> DataFrame:
     """source_id, match_key, golden_id and retired for the records in groups of ``at_least`` records."""
     grouped = with_group(with_match_key(zones).select("locationid", *KEY), KEY, "locationid", at_least)
-    return grouped.selectExpr("locationid AS source_id", *KEY, "first_id AS golden_id", "locationid != first_id AS retired")
+    return grouped.selectExpr(
+        "locationid AS source_id", *KEY, "first_id AS golden_id", "locationid != first_id AS retired"
+    )
+
+
+def field_statements(updates: DataFrame, *carried: str) -> DataFrame:
+    """What each upsert of the feed says, once: update_id, locationid and the carried columns, with field and value."""
+    about = ["update_id", "locationid", *carried]
+    upserts = updates.where("op = 'upsert' AND locationid IS NOT NULL").select(*about, *ZONE_TEXT).distinct()
+    return with_missing_as_null(upserts).unpivot(about, list(ZONE_TEXT), "field", "value")
 
 
 def merge_summary(tallies: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -91,7 +100,7 @@ def zone_golden_records(
     match_fields: Sequence[str] = MATCH_FIELDS,
     rules: Rules = ZONE_RULES,
 ) -> DataFrame:
-    """Merge duplicate zones into one golden record each, and write a CSV export, a lineage log and a merge report.
+    """Merge duplicate zones into one golden record each, with a CSV export, a lineage log and a merge report.
 
     ``rules`` maps each field to keep to its survivorship rule. The fields of one golden record may come from
     different source records.
@@ -109,28 +118,41 @@ def zone_golden_records(
 
 
 def zone_golden_lineage(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """The audit trail of merged zones: per field the winning value, its rule, its source record and all alternatives.
+    """The audit trail of merged zones: per field the winning value, its rule, its source and all alternatives.
 
-    The log is written as JSON, one nested record per merged key, and returned with one row per key and field.
+    The log is written as JSON, one nested record per merged key, and returned with one row per key and field. A
+    record lists every id of its group; ``zone_value_lineage`` holds the same facts in rows of bounded size.
     """
     records = nested_lineage(tally_zones(with_match_key(read_zones(spark, data_dir))), KEY, ZONE_RULES)
     path = Lake(spark, lake_root).path("audit/golden_zone_lineage")
     records.write.json(path, mode="overwrite", ignoreNullFields=False)
-    fields = ", ".join(
-        f"'{field}', lineage.{field}.rule, string(lineage.{field}.value), lineage.{field}.source_id,"
-        f" CAST(lineage.{field}.alternatives AS array<string>)"
-        for field in ZONE_RULES
-    )
+
+    def as_row(field: str) -> Column:
+        trail = F.col("lineage")[field]
+        return F.struct(
+            F.lit(field).alias("field_name"),
+            trail["rule"].alias("rule_name"),
+            "source_count",
+            trail["value"].cast("string").alias("chosen_value"),
+            trail["source_id"].alias("source_id"),
+            trail["alternatives"].cast("array<string>").alias("alternatives"),
+        )
+
     log = spark.read.json(path, schema=records.schema, mode="FAILFAST")
-    return log.selectExpr(
-        *KEY, "source_count", f"stack({len(ZONE_RULES)}, {fields}) AS (field_name, rule_name, chosen_value, source_id, alternatives)"
-    ).select(*KEY, "field_name", "rule_name", "source_count", "chosen_value", "source_id", "alternatives")
+    return log.select(*KEY, F.inline(F.array(*map(as_row, ZONE_RULES))))
+
+
+def zone_value_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per value that competed in a merge: its field, rule, first source, occurrences and whether it won."""
+    tallies = tally_zones(with_match_key(read_zones(spark, data_dir)))
+    return value_lineage(tallies, golden_records(tallies, KEY, ZONE_RULES), KEY, ZONE_RULES)
 
 
 def zone_merge_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Summarise the merge: records in and out, groups, conflicts and completeness; store the ids merged per golden id."""
+    """Summarise the merge (records in and out, conflicts, completeness) and store the ids merged per golden id."""
     zones = read_zones(spark, data_dir)
-    Lake(spark, lake_root).replace("audit/merged_zone_ids", crosswalk(zones, at_least=2).select("golden_id", "source_id"))
+    merged_ids = crosswalk(zones, at_least=2).select("golden_id", "source_id")
+    Lake(spark, lake_root).replace("audit/merged_zone_ids", merged_ids)
     return merge_summary(tally_zones(with_match_key(zones)), list(ZONE_RULES))
 
 
@@ -151,7 +173,8 @@ def trips_golden_remap(spark: SparkSession, data_dir: str, lake_root: str | None
         "coalesce(golden_pu != pulocationid OR golden_do != dolocationid, false) AS remapped",
         "golden_pu IS NULL OR golden_do IS NULL AS unresolved",
     )
-    return lake.replace("silver/trips_golden", flagged).select("row_no", "golden_pu", "golden_do", "remapped", "unresolved")
+    stored = lake.replace("silver/trips_golden", flagged)
+    return stored.select("row_no", "golden_pu", "golden_do", "remapped", "unresolved")
 
 
 def zone_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,18 +185,16 @@ def zone_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     named = with_match_key(read_zones(spark, data_dir)).where("NOT startswith(match_key, '|')")
     pairs = duplicate_pairs(named.select("match_key", "locationid", *MATCH_FIELDS), "match_key", "locationid")
     return pairs.selectExpr(
-        "a.locationid AS id_a",
-        "b.locationid AS id_b",
+        "least(locationid_a, locationid_b) AS id_a",
+        "greatest(locationid_a, locationid_b) AS id_b",
         "match_key",
-        "a.zone_name <=> b.zone_name AND a.borough <=> b.borough AS identical",
+        "zone_name_a <=> zone_name_b AND borough_a <=> borough_b AS identical",
     )
 
 
 def zone_survivorship_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the seven rules would pick from the upserts of a zone, side by side, to help choose a policy."""
-    upserts = read_table(spark, data_dir, "zone_updates").where("op = 'upsert' AND locationid IS NOT NULL")
-    statements = with_missing_as_null(upserts.select("update_id", "updated_at", "locationid", *ZONE_TEXT)).distinct()
-    values = statements.unpivot(["update_id", "updated_at", "locationid"], list(ZONE_TEXT), "field", "value")
+    values = field_statements(read_table(spark, data_dir, "zone_updates"), "updated_at")
     columns = {
         "minimum_value": Rule.MINIMUM,
         "maximum_value": Rule.MAXIMUM,
@@ -183,9 +204,10 @@ def zone_survivorship_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_seen": Rule.FIRST,
         "last_seen": Rule.LAST,
     }
+    winners = (rule.winner("value")["value"].alias(name) for name, rule in columns.items())
     return (
         tally(values, ["locationid", "field"], ["value"], "update_id", recency="updated_at")
         .groupBy("locationid", "field")
-        .agg(*(rule.winner("value")["value"].alias(name) for name, rule in columns.items()), F.count("value").alias("distinct_values"))
+        .agg(*winners, F.count("value").alias("distinct_values"))
         .withColumnRenamed("field", "field_name")
     )

@@ -32,10 +32,9 @@ def id_usage(trips: DataFrame) -> DataFrame:
 
 def check_integrity(trips: DataFrame, master: DataFrame, lake: Lake) -> DataFrame:
     """Store the orphan ids and return one row of counts with a verdict. The trips are scanned once."""
-    sightings = trip_ends(trips).selectExpr("locationid", "true AS used").union(master.selectExpr("locationid", "false"))
-    ids = materialize(
-        sightings.groupBy("locationid").agg(F.bool_or("used").alias("used"), F.expr("bool_or(NOT used) AS in_master")), "ids"
-    )
+    in_trips = trip_ends(trips).selectExpr("locationid", "true AS used")
+    sightings = in_trips.union(master.selectExpr("locationid", "false AS used")).groupBy("locationid")
+    ids = materialize(sightings.agg(F.bool_or("used").alias("used"), F.expr("bool_or(NOT used) AS in_master")), "ids")
     lake.replace("review/orphan_ids", ids.where("NOT in_master").select("locationid"))
     return ids.selectExpr(
         "count_if(used) AS used_ids",
@@ -53,12 +52,13 @@ def zone_integrity_report(spark: SparkSession, data_dir: str, lake_root: str | N
 
 
 def orphan_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that trips use and the master lacks, with the cause, the id kept in their place, and the trips affected."""
-    kept = with_group(read_zones(spark, data_dir), EXACT_KEY, "locationid").selectExpr("locationid", "first_id AS kept_id")
+    """The ids that trips use and the master lacks, with the cause, the id kept instead, and the trips affected."""
+    zones = with_group(read_zones(spark, data_dir), EXACT_KEY, "locationid")
+    kept = zones.selectExpr("locationid", "first_id AS kept_id")
     usage = lookup(id_usage(read_table(spark, data_dir, "trips")), kept, ["locationid"])
     return usage.where("kept_id IS NULL OR kept_id != locationid").selectExpr(
         "locationid",
-        "CASE WHEN locationid IS NULL THEN 'missing' WHEN kept_id IS NULL THEN 'unknown' ELSE 'dropped_duplicate' END AS cause",
+        "IF(locationid IS NULL, 'missing', IF(kept_id IS NULL, 'unknown', 'dropped_duplicate')) AS cause",
         "kept_id",
         "pickups",
         "dropoffs",
@@ -69,9 +69,10 @@ def orphan_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_master_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master zones that no trip refers to, and whether trips reach them under the id of a dropped duplicate."""
     used = trip_ends(read_table(spark, data_dir, "trips")).select("locationid").distinct()
-    groups = (
-        with_presence(read_zones(spark, data_dir), "locationid", used, "used")
-        .groupBy(*EXACT_KEY)
-        .agg(F.min(F.struct("locationid", "service_zone", "used")).alias("kept"), F.bool_or("used").alias("used_via_duplicate"))
+    records = with_presence(read_zones(spark, data_dir), "locationid", used, "used")
+    groups = records.groupBy(*EXACT_KEY).agg(
+        F.min(F.struct("locationid", "service_zone", "used")).alias("kept"),
+        F.bool_or("used").alias("used_via_duplicate"),
     )
-    return groups.where("NOT kept.used").select("kept.locationid", "borough", "zone_name", "kept.service_zone", "used_via_duplicate")
+    unused = groups.where("NOT kept.used")
+    return unused.select("kept.locationid", "borough", "zone_name", "kept.service_zone", "used_via_duplicate")

@@ -53,15 +53,15 @@ def publish_master(master: DataFrame, database: Database, lake: Lake) -> dict[st
     run_together(lake.spark, *(partial(database.replace, name, rows) for name, rows in sent.items()))
     stored = {name: database.read(name) for name in sent}
 
-    both_sides = {f"{side} {name}": rows for side, tables in (("sent", sent), ("stored", stored)) for name, rows in tables.items()}
-    counts, preview = run_together(
+    sent_counts, stored_counts, preview = run_together(
         lake.spark,
-        lambda: dict(row_counts(both_sides).collect()),
+        lambda: dict(row_counts(sent).collect()),
+        lambda: dict(row_counts(stored).collect()),
         lambda: stored["zones"].orderBy("location_id").take(PREVIEW_ROWS),
     )
-    if any(counts[f"sent {name}"] != counts[f"stored {name}"] for name in sent):
-        raise LoadMismatch(f"the published tables do not hold the rows that were sent: {counts}")
-    lake.report("master_tables", **{name: counts[f"stored {name}"] for name in sent}, preview=[r.asDict() for r in preview])
+    if stored_counts != sent_counts:
+        raise LoadMismatch(f"the published tables hold {stored_counts} rows, but {sent_counts} were sent")
+    lake.report("master_tables", **stored_counts, preview=[row.asDict() for row in preview])
     return stored
 
 
@@ -104,4 +104,5 @@ def borough_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_completeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each zone record by the percentage of its four fields that are filled, and name the missing ones."""
     zones = read_zones(spark, data_dir)
-    return with_completeness(zones, zones.columns).select("locationid", "filled_fields", "completeness", "missing_fields")
+    scored = with_completeness(zones, zones.columns)
+    return scored.select("locationid", "filled_fields", "completeness", "missing_fields")

@@ -27,7 +27,8 @@ def normalized_records(zones: DataFrame) -> DataFrame:
 
 def spellings(records: DataFrame) -> DataFrame:
     """The distinct non-empty names of each borough, with their smallest id and number of records."""
-    return records.where("name != ''").groupBy(*SPELLING).agg(F.min("locationid").alias("id"), F.count("*").alias("records"))
+    named = records.where("name != ''")
+    return named.groupBy(*SPELLING).agg(F.min("locationid").alias("id"), F.count("*").alias("records"))
 
 
 def similar_names(zones: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:

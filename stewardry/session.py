@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's own case mappings serve the match keys, and the ICU tables take seconds to load in every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Batches and iterations repeat their plans, so generated code is worth keeping and sharing between streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -19,23 +19,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_FORMAT).csv(path, mode="overwrite", lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, line_end: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str | bool) -> DataFrame:
     """Read CSV under a declared schema; a wrong header or a malformed record is an error."""
-    reader = spark.read.schema(schema).options(**_FORMAT)
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", lineSep=line_end)
+    reader = spark.read.schema(schema).options(**_FORMAT, **options)
+    return reader.csv(path, enforceSchema=False, mode="FAILFAST")
 
 
 def export_csv(rows: DataFrame, path: str, header: dict[str, str] | None = None) -> DataFrame:
     """Write ``rows``, with columns renamed by ``header``, and return them as read back from the files."""
     renamed = rows.withColumnsRenamed(header or {})
     write_csv(renamed, path)
-    return read_csv(rows.sparkSession, path, renamed.schema, line_end="\n").toDF(*rows.columns)
+    return read_csv(rows.sparkSession, path, renamed.schema, multiLine=True, lineSep="\n").toDF(*rows.columns)
 
 
-def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a zone list from a CSV file or folder, with missing text as null."""
+def read_zone_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+    """Read a zone list from a CSV file or folder, with missing text as null.
+
+    Set ``line_breaks`` if quoted fields may hold any. Each file is then read by a single task.
+    """
     schema = ", ".join(f"{ZONE_HEADER[column]} {kind}" for column, kind in COLUMNS["zone_lookup"].items())
-    return with_missing_as_null(read_csv(spark, path, schema).toDF(*ZONE_HEADER))
+    return with_missing_as_null(read_csv(spark, path, schema, multiLine=line_breaks).toDF(*ZONE_HEADER))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

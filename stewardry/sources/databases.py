@@ -1,6 +1,5 @@
 """Databases that master tables are published to: Spark's own catalog, or any database with a JDBC connector."""
 
-import re
 from collections.abc import Mapping
 from contextlib import closing
 from typing import Protocol
@@ -8,8 +7,12 @@ from typing import Protocol
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from stewardry.sources.files import join
+from stewardry.functions.text import sql_literal
+from stewardry.sources.catalog import checked_name
+from stewardry.sources.files import Files, join
 
 
 class TargetUnreachable(ConnectionError):
@@ -28,11 +31,8 @@ class Database(Protocol):
     def read(self, name: str) -> DataFrame:
         """A table of the schema."""
 
-
-def _checked_name(schema: str) -> str:
-    if not re.fullmatch(r"[A-Za-z_]\w*", schema):
-        raise ValueError(f"not a plain schema name: {schema!r}")
-    return schema
+    def query(self, sql: str) -> DataFrame:
+        """The result of a SELECT in the database's own dialect."""
 
 
 class CatalogDatabase:
@@ -41,12 +41,13 @@ class CatalogDatabase:
     def __init__(self, spark: SparkSession, location: str, schema: str = "mdm"):
         self._spark = spark
         self._location = location
-        self._schema = _checked_name(schema)
+        self._schema = checked_name(schema)
 
     def prepare(self) -> None:
-        location = self._location.replace("\\", "\\\\").replace("'", "\\'")
         try:
-            self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION '{location}'")
+            # The catalog would take a relative path to lie under its warehouse folder.
+            self._location = Files(self._spark, self._location).qualified(self._location)
+            self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {sql_literal(self._location)}")
         except (PySparkException, Py4JError) as error:
             raise TargetUnreachable(f"cannot create schema {self._schema} at {self._location}") from error
 
@@ -56,15 +57,31 @@ class CatalogDatabase:
     def read(self, name: str) -> DataFrame:
         return self._spark.table(f"{self._schema}.{name}")
 
+    def query(self, sql: str) -> DataFrame:
+        return self._spark.sql(sql)
 
-class JdbcDatabase:
-    """A schema of an external database. ``options`` are Spark's JDBC options, credentials included."""
 
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None, schema: str = "mdm"):
+class JdbcDatabase:
+    """A schema of an external database. ``options`` are Spark's JDBC options, credentials included.
+
+    A table is written over at most ``connections`` connections. One whose first column is an integer is also read
+    back over that many, each taking a range of the column.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        schema: str = "mdm",
+        connections: int = 16,
+    ):
         self._spark = spark
         self._url = url
         self._options = dict(options or {})
-        self._schema = _checked_name(schema)
+        self._schema = checked_name(schema)
+        self._connections = connections
+        self._ranges: dict[str, tuple[str, int, int, int]] = {}
 
     def prepare(self) -> None:
         java = self._spark._jvm.java
@@ -83,7 +100,17 @@ class JdbcDatabase:
             raise TargetUnreachable(f"cannot reach the database to prepare schema {self._schema}") from error
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        rows.write.jdbc(self._url, f"{self._schema}.{name}", "overwrite", self._options)
+        writer = rows.write.option("numPartitions", self._connections)
+        writer.jdbc(self._url, f"{self._schema}.{name}", "overwrite", self._options)
+        self._ranges.pop(name, None)
+        first = rows.schema[0]
+        if isinstance(first.dataType, IntegralType):
+            low, high = rows.agg(F.min(first.name), F.max(first.name)).first()
+            self._ranges[name] = (first.name, low or 0, high or 0, self._connections)
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.read.jdbc(self._url, f"{self._schema}.{name}", properties=self._options)
+        ranges = self._ranges.get(name, ())
+        return self._spark.read.jdbc(self._url, f"{self._schema}.{name}", *ranges, properties=self._options)
+
+    def query(self, sql: str) -> DataFrame:
+        return self._spark.read.format("jdbc").options(**self._options).load(url=self._url, query=sql)

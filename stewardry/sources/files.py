@@ -1,9 +1,10 @@
 """Small files and listings on whatever file system Spark is configured for (local, HDFS, object stores)."""
 
-import hashlib
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -11,45 +12,45 @@ def join(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest that changes when a file at or under one of the paths is added or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return digest or "empty"
+
+
 class Files:
     """Hadoop's file system calls for the locations under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = root
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._name_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """The path as an absolute URI."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
+    def count(self, folder: str) -> int:
+        """How many entries a folder has, hidden ones aside; 0 if it does not exist."""
         if not self.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
-
-    def fingerprint(self, *paths: str) -> str:
-        """A digest that changes when a file at or directly under one of the paths is added or rewritten."""
-        statuses = (status for path in paths for status in self._system.listStatus(self._path(path)))
-        facts = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in statuses)
-        return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
+            return 0
+        return len(self._system.listStatus(self._path(folder), self._name_filter("[!._]*")))
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path), True)
-        try:
+        with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if it is already there."""
@@ -57,3 +58,10 @@ class Files:
         self.write_text(draft, text)
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise FileExistsError(path)
+
+    def make_temporary_folder(self) -> str:
+        """Create a folder of a fresh name under the root, which is removed when the application ends."""
+        folder = join(self._root, f"scratch-{uuid4().hex}")
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder

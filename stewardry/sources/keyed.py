@@ -27,8 +27,8 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
         """The current rows. ``matching`` holds some of the key columns and narrows the read to their values."""
-        commit = self.table.latest() if version is None else self.table.commit(version)
-        rows = self.table.read(commit and commit.version, show_write=True)
+        commit = self.table.commit(version)
+        rows = self.table.read_folders(commit)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if len(commit.folders) > 1:
@@ -39,10 +39,10 @@ class KeyedTable:
         """Commit one row per changed key. A row whose optional ``REMOVED`` column is true deletes its key."""
         current = self.table.latest()
         if current and len(current.folders) >= self._compact_after:
-            self.table.overwrite(self.read().withColumn(REMOVED, F.lit(False)), operation="COMPACT")
-        return self.table.append(rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False)), load=load)
+            self.table.rewrite(current, current.folders, _with_removed_flag(self.read()), "COMPACT")
+        return self.table.append(_with_removed_flag(rows), load=load)
 
-    def rewrite(self, matching: DataFrame, rows: DataFrame, load: Load) -> Commit:
+    def replace_matching(self, matching: DataFrame, rows: DataFrame, load: Load) -> Commit:
         """Make ``rows`` the whole content of the part that ``matching`` selects, writing only what differs."""
         if not self.table.latest():
             return self.upsert(rows, load)
@@ -55,3 +55,7 @@ class KeyedTable:
             both = partial.unionByName(self.read(matching=partial.select(*self.keys)))
             partial = both.groupBy(*self.keys).agg(*(combine(name).alias(name) for name, combine in totals.items()))
         return self.upsert(partial, load)
+
+
+def _with_removed_flag(rows: DataFrame) -> DataFrame:
+    return rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.sources.files import Files, join
 from stewardry.sources.keyed import KeyedTable
-from stewardry.sources.scratch import new_folder
+from stewardry.sources.scratch import shared_folder, unused_path
 from stewardry.sources.versioned import Load, VersionedTable
 
 log = logging.getLogger("stewardry")
@@ -23,7 +23,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else new_folder(spark, "lake")
+        self.root = str(root) if root else unused_path(shared_folder(spark), "lake")
         self.files = Files(spark, self.root)
 
     def path(self, name: str) -> str:

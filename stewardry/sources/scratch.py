@@ -5,12 +5,14 @@ so that a later join is broadcast only if it really is small.
 """
 
 import tempfile
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from stewardry.sources.files import join
+from stewardry.sources.files import Files, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,25 +20,32 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or _local_folder(context)
+
+
+def _local_folder(context: SparkContext) -> str:
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stewardry-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return join(shared_folder(spark), f"{label}-{uuid4().hex}")
+def unused_path(folder: str, label: str) -> str:
+    """A path in a folder that nothing has used."""
+    return join(folder, f"{label}-{uuid4().hex}")
+
+
+@cache
+def _scratch_folder(spark: SparkSession, shared: str) -> str:
+    return Files(spark, shared).make_temporary_folder()
 
 
 def materialize(rows: DataFrame, label: str = "scratch") -> DataFrame:
-    """Compute ``rows`` once and return them as a stored table."""
-    path = new_folder(rows.sparkSession, label)
+    """Compute ``rows`` once and return them as a stored table, which lasts as long as the application."""
+    spark = rows.sparkSession
+    path = unused_path(_scratch_folder(spark, shared_folder(spark)), label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

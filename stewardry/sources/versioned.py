@@ -8,7 +8,7 @@ writer at a time; a second one is refused when it tries to publish the same vers
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
@@ -25,6 +25,7 @@ from stewardry.sources.tables import SchemaMismatch, small_table
 WRITE_COLUMN = "written_by"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_HISTORY_COLUMNS = "version bigint, committed_at timestamp, operation string, details string"
 
 
 class TableExists(RuntimeError):
@@ -78,11 +79,12 @@ class VersionedTable:
 
     def commits(self) -> Iterator[Commit]:
         """The history, newest first."""
-        names = self._files.names(join(self.path, "_history"))
-        return (self.commit(version) for version in reversed(range(len(names))))
+        return map(self.commit, reversed(range(self._version_count())))
 
-    def commit(self, version: int) -> Commit:
-        """The entry of one version."""
+    def commit(self, version: int | None = None) -> Commit:
+        """The entry of one version, by default the current one."""
+        if version is None:
+            version = max(self._version_count() - 1, 0)
         path = self._entry_path(version)
         if not self._files.exists(path):
             raise UnknownVersion(f"{self.path} has no version {version}")
@@ -98,31 +100,41 @@ class VersionedTable:
     def history(self) -> DataFrame:
         """The history as a table, newest first: version, committed_at, operation and details (JSON)."""
         rows = [(c.version, c.committed_at, c.operation, json.dumps(c.details)) for c in self.commits()]
-        return small_table(self.spark, rows, "version bigint, committed_at timestamp, operation string, details string")
+        return small_table(self.spark, rows, _HISTORY_COLUMNS)
 
     def has(self, load: Load) -> bool:
         """Whether this load has been committed."""
         return _holds(self.latest(), load)
 
-    def read(self, version: int | None = None, as_of: datetime | None = None, show_write: bool = False) -> DataFrame:
-        """The rows of the latest version, of a given one, or of the one that was current at ``as_of``.
+    def commit_at(self, moment: datetime) -> Commit:
+        """The entry of the version that was current at a time."""
+        commit = next((c for c in self.commits() if c.committed_at <= moment.astimezone(UTC)), None)
+        if commit is None:
+            raise UnknownVersion(f"{self.path} had no version at {moment}")
+        return commit
 
-        ``show_write`` adds ``WRITE_COLUMN``, which sorts in the order in which the rows were written.
-        """
+    def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
+        """The rows of the latest version, of a given one, or of the one that was current at ``as_of``."""
         if version is not None and as_of is not None:
             raise ValueError("give a version or a time, not both")
-        if version is not None:
-            commit = self.commit(version)
-        else:
-            commit = next((c for c in self.commits() if as_of is None or c.committed_at <= as_of.astimezone(UTC)), None)
-        if commit is None:
-            raise UnknownVersion(f"{self.path} has no version" + (f" as of {as_of}" if as_of else ""))
-        return self._scan(commit.folders, commit.schema, show_write)
+        return self.read_folders(self.commit_at(as_of) if as_of else self.commit(version)).drop(WRITE_COLUMN)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one committed load wrote."""
         commit = self.commit_of(load)
-        return self._scan(commit.folders[-1:], commit.schema)
+        return self.read_folders(commit, commit.folders[-1:]).drop(WRITE_COLUMN)
+
+    def read_unshared(self, version: int, other: int) -> DataFrame:
+        """The rows of a version outside the folders that another version lists too, where the two cannot differ."""
+        commit = self.commit(version)
+        return self.read_folders(commit, set(commit.folders) - set(self.commit(other).folders)).drop(WRITE_COLUMN)
+
+    def read_folders(self, commit: Commit, folders: Collection[str] | None = None) -> DataFrame:
+        """All or some folders of a version, with each row's folder as ``WRITE_COLUMN``, which sorts by age."""
+        schema = StructType([*commit.schema, StructField(WRITE_COLUMN, StringType())])
+        paths = [self._folder_path(folder) for folder in (commit.folders if folders is None else folders)]
+        reader = self.spark.read.schema(schema).option("basePath", join(self.path, "data"))
+        return reader.parquet(*paths).select(*(f"`{name}`" for name in schema.names))
 
     def create(self, rows: DataFrame) -> Commit:
         """Write version 0. Raises ``TableExists`` if the table has a version."""
@@ -138,19 +150,22 @@ class VersionedTable:
         schema = _fit(current, rows, merge_schema)
         return self._write(rows, "APPEND", current, schema, current.folders if current else [], load)
 
-    def overwrite(
-        self,
-        rows: DataFrame,
-        merge_schema: bool = False,
-        load: Load | None = None,
-        operation: str = "OVERWRITE",
-        **details: Any,
-    ) -> Commit:
-        """Replace all rows. ``details`` are kept in the history entry."""
+    def overwrite(self, rows: DataFrame, merge_schema: bool = False, load: Load | None = None) -> Commit:
+        """Replace all rows."""
         current = self.latest()
         if _holds(current, load):
             return current
-        return self._write(rows, operation, current, _fit(current, rows, merge_schema), [], load, **details)
+        return self._write(rows, "OVERWRITE", current, _fit(current, rows, merge_schema), [], load)
+
+    def rewrite(
+        self, base: Commit, folders: Collection[str], rows: DataFrame, operation: str, **details: Any
+    ) -> Commit:
+        """Put ``rows``, which may add columns, in place of some folders of ``base`` and keep the others as they are.
+
+        Raises ``FileExistsError`` if ``base`` is no longer current. ``details`` are kept in the history entry.
+        """
+        kept = [folder for folder in base.folders if folder not in folders]
+        return self._write(rows, operation, base, _fit(base, rows, merge_schema=True), kept, **details)
 
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new commit that copies no data.
@@ -160,17 +175,15 @@ class VersionedTable:
         earlier, details = self.commit(version), {"restored_version": version}
         return self._publish(self.latest(), "RESTORE", earlier.schema, earlier.folders, earlier.loads, details)
 
+    def _version_count(self) -> int:
+        return self._files.count(join(self.path, "_history"))
+
     def _entry_path(self, version: int) -> str:
         return join(self.path, "_history", f"{version:012d}.json")
 
     def _folder_path(self, folder: str) -> str:
         return join(self.path, "data", f"{WRITE_COLUMN}={folder}")
 
-    def _scan(self, folders: list[str], schema: StructType, show_write: bool = False) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema, StructField(WRITE_COLUMN, StringType())]))
-        rows = reader.option("basePath", join(self.path, "data")).parquet(*map(self._folder_path, folders))
-        return rows.select(*schema.names, *([WRITE_COLUMN] if show_write else []))
-
     def _write(
         self,
         rows: DataFrame,
@@ -182,9 +195,6 @@ class VersionedTable:
         **details: Any,
     ) -> Commit:
         folder = f"v{current.version + 1 if current else 0:012d}-{uuid4().hex[:12]}"
-        if self._partition_by:
-            # Few files per partition; Spark splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *self._partition_by)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows_written")).write
         writer.parquet(self._folder_path(folder), partitionBy=self._partition_by or None)

@@ -1,0 +1,85 @@
+"""A growing table in one folder per week, for jobs that must remember all the rows they have seen.
+
+The table itself is that memory, so no state store has to hold a copy of it, and a load is compared only with the
+weeks that it touches.
+"""
+
+from collections.abc import Sequence
+from datetime import date, timedelta
+from math import ceil
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stewardry.functions.times import week_start
+from stewardry.operators.dedup import keep_unseen
+from stewardry.operators.joins import BROADCAST_ROWS
+from stewardry.sources.lake import Lake
+from stewardry.sources.versioned import Load
+
+WEEK = "stored_week"
+
+# A busy week is written by up to this many tasks, even before it is so large that Spark splits it by itself.
+_MAX_WRITERS_PER_WEEK, _ROWS_PER_WRITER = 8, 100_000
+
+
+class Extent(NamedTuple):
+    """What a load covers: the Mondays of its weeks, its rows, and the rows of its busiest week."""
+
+    weeks: list[date]
+    rows: int
+    busiest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, time: str, margin: timedelta = timedelta()) -> "Extent":
+        """Measure a load, taking in the weeks within ``margin`` (a week at most) of any row.
+
+        The calendar bounds the number of counts that are collected.
+        """
+        near = F.array(*(week_start(F.col(time) + F.lit(shift)) for shift in (-margin, timedelta(), margin)))
+        counts = rows.dropna(subset=time).groupBy(near).count().collect()
+        sizes = [size for _, size in counts]
+        return cls(sorted({week for weeks, _ in counts for week in weeks}), sum(sizes), max(sizes, default=0))
+
+
+class WeeklyTable:
+    """A versioned table laid out by the week of its ``time`` column, which is never null.
+
+    Both ways to append return what the load stored. A repeated load writes nothing and returns the same rows, so
+    the steps that follow it can be repeated too. Their ``extent`` may be that of any superset of the rows.
+    """
+
+    def __init__(self, lake: Lake, name: str, time: str):
+        self._table = lake.table(name, partition_by=[WEEK])
+        self._time = time
+
+    def read(self, extent: Extent | None = None) -> DataFrame:
+        """All rows, or those in the weeks of an extent."""
+        rows = self._table.read()
+        return (rows if extent is None else rows.where(F.col(WEEK).isin(extent.weeks))).drop(WEEK)
+
+    def append(self, rows: DataFrame, extent: Extent, load: Load) -> DataFrame:
+        """Store all the rows."""
+        if not self._table.has(load):
+            writers = min(max(ceil(extent.busiest / _ROWS_PER_WRITER), 1), _MAX_WRITERS_PER_WEEK)
+            writer = F.pmod(F.xxhash64(*rows.columns), F.lit(writers))
+            placed = rows.withColumns({WEEK: week_start(F.col(self._time)), "_writer": writer})
+            self._table.append(placed.hint("rebalance", WEEK, "_writer").drop("_writer"), load=load)
+        return self._table.read_load(load).drop(WEEK)
+
+    def append_new(
+        self, rows: DataFrame, identity: Sequence[str], extent: Extent, load: Load, order: str | None = None
+    ) -> DataFrame:
+        """Store one row for each value of the ``identity`` columns that the table lacks.
+
+        Copies must agree in their time. If they can differ in other columns, ``order`` says which comes first.
+        """
+        seen = None
+        if self._table.latest():
+            seen = self.read(extent)
+            if extent.rows <= BROADCAST_ROWS:
+                # A small load shuffles only the stored rows that hash like one of its own.
+                digest = F.xxhash64(*identity).alias("_digest")
+                seen = seen.select("*", digest).join(F.broadcast(rows.select(digest)), "_digest", "left_semi")
+        return self.append(keep_unseen(rows, seen, identity, order), extent, load)

@@ -53,10 +53,12 @@ GLUCOSE_ALERTS = f"""
 SENSOR_SESSIONS = """
     WITH instants AS (
         SELECT patientid, timeof, max(glucosevaluemgdl) AS value,
-            coalesce(timeof > lag(timeof) OVER (PARTITION BY patientid ORDER BY timeof) + INTERVAL 15 MINUTE, true) AS starts
+            coalesce(timeof > lag(timeof) OVER by_time + INTERVAL 15 MINUTE, true) AS starts
         FROM glucose_readings WHERE patientid IS NOT NULL AND timeof IS NOT NULL GROUP BY 1, 2
+        WINDOW by_time AS (PARTITION BY patientid ORDER BY timeof)
     )
-    SELECT patientid, min(timeof) AS started_at, max(timeof) AS ended_at, count(*) AS instants, max(value) AS max_glucose
+    SELECT patientid, min(timeof) AS started_at, max(timeof) AS ended_at, count(*) AS instants,
+        max(value) AS max_glucose
     FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY patientid ORDER BY timeof) AS run FROM instants)
     GROUP BY patientid, run
 """

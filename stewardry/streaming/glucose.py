@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.functions.times import slot_number, slot_start
 from stewardry.operators.joins import lookup
 from stewardry.operators.timelines import merge_spans
 from stewardry.plans.glucose.patients import GLUCOSE
 from stewardry.plans.glucose.series import SENSOR_GAP, level_of
-from stewardry.sources.distinct import DistinctTable, weeks_of
 from stewardry.sources.versioned import Load
+from stewardry.sources.weekly import Extent, WeeklyTable
 from stewardry.streaming.runner import StreamJob
 
 ALERT_PERIOD = timedelta(minutes=30)
@@ -20,15 +21,20 @@ MIN_READINGS = 3
 _PERIOD = ["patientid", "period_start"]
 
 
-def in_periods(readings: DataFrame) -> DataFrame:
-    """Each reading once for every sliding period that holds it, with period_start."""
-    period = F.window("timeof", f"{ALERT_PERIOD.seconds} seconds", f"{ALERT_STEP.seconds} seconds")
-    return readings.select("patientid", period["start"].alias("period_start"), GLUCOSE)
+def period_shares(readings: DataFrame) -> DataFrame:
+    """The count and total of a patient's readings in each step, once for every sliding period that holds the step."""
+    steps = readings.groupBy("patientid", slot_number(F.col("timeof"), ALERT_STEP).alias("step")).agg(
+        F.count("*").alias("readings"), F.sum(GLUCOSE).alias("total")
+    )
+    starts = (slot_start(F.col("step") - back, ALERT_STEP) for back in range(ALERT_PERIOD // ALERT_STEP))
+    return steps.select("patientid", F.explode(F.array(*starts)).alias("period_start"), "readings", "total")
 
 
-def period_alerts(periods: DataFrame) -> DataFrame:
+def period_alerts(shares: DataFrame) -> DataFrame:
     """The periods with enough readings whose mean is out of range."""
-    means = periods.groupBy(*_PERIOD).agg(F.count("*").alias("readings"), F.avg(GLUCOSE).alias("mean_glucose"))
+    means = shares.groupBy(*_PERIOD).agg(
+        F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("mean_glucose")
+    )
     alerts = means.selectExpr(*_PERIOD, f"{level_of('mean_glucose')} AS kind", "readings", "mean_glucose")
     return alerts.where(f"kind IS NOT NULL AND readings >= {MIN_READINGS}")
 
@@ -36,15 +42,19 @@ def period_alerts(periods: DataFrame) -> DataFrame:
 def stream_glucose_alerts(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2, interval: str | None = None
 ) -> DataFrame:
-    """Keep the table of sliding half-hours with too low or too high a mean current; a batch rejudges those it touches."""
+    """Keep the table of sliding half-hours with too low or too high a mean glucose current.
+
+    A batch judges again the periods that it adds a reading to, and raises, changes or withdraws their alerts.
+    """
     job = StreamJob(spark, "glucose_alerts", data_dir, lake_root, batches, interval)
-    readings = DistinctTable(job.lake, "silver/glucose_readings", ["patientid", "timeof", GLUCOSE], "timeof")
+    readings = WeeklyTable(job.lake, "silver/glucose_readings", "timeof")
     alerts = job.lake.keyed_table("alerts/glucose_periods", _PERIOD)
 
     def store(batch: DataFrame, load: Load) -> None:
-        weeks = weeks_of(batch, "timeof", ALERT_PERIOD)
-        touched = in_periods(readings.add(batch.distinct(), load, weeks)).select(*_PERIOD).distinct()
-        alerts.rewrite(touched, lookup(period_alerts(in_periods(readings.read(weeks))), touched, _PERIOD, "left_semi"), load)
+        extent = Extent.of(batch, "timeof", ALERT_PERIOD)
+        touched = period_shares(readings.append_new(batch, batch.columns, extent, load)).select(*_PERIOD)
+        current = period_alerts(period_shares(readings.read(extent)))
+        alerts.replace_matching(touched, lookup(current, touched, _PERIOD, "left_semi"), load)
 
     job.run(job.read("glucose_readings").dropna(), store)
     return alerts.read()
@@ -55,19 +65,20 @@ def stream_sensor_sessions(
 ) -> DataFrame:
     """Keep each patient's unbroken sensor sessions current, by merging a batch's readings into the stored sessions."""
     job = StreamJob(spark, "sensor_sessions", data_dir, lake_root, batches, interval)
-    instants = DistinctTable(job.lake, "state/sensor_instants", ["patientid", "timeof"], "timeof")
+    instants = WeeklyTable(job.lake, "state/sensor_instants", "timeof")
     sessions = job.lake.keyed_table("gold/sensor_sessions", ["patientid", "started_at"])
-    as_span = ["patientid", "timeof AS started_at", "timeof AS ended_at"]
+    instant, as_span = ["patientid", "timeof"], ["patientid", "timeof AS started_at", "timeof AS ended_at"]
 
     def store(batch: DataFrame, load: Load) -> None:
         # Every reading can raise a session's maximum, but only an instant not seen before adds to its count.
-        new_instants = instants.add(batch.select("patientid", "timeof").distinct(), load)
+        new_instants = instants.append_new(batch.select(*instant), instant, Extent.of(batch, "timeof"), load)
         spans = batch.selectExpr(*as_span, "0L AS instants", f"{GLUCOSE} AS max_glucose")
         spans = spans.union(new_instants.selectExpr(*as_span, "1L", "NULL"))
         patients = batch.select("patientid").distinct()
         if sessions.table.latest():
             spans = spans.unionByName(sessions.read(patients))
-        sessions.rewrite(patients, merge_spans(spans, "patientid", SENSOR_GAP, {"instants": F.sum, "max_glucose": F.max}), load)
+        merged = merge_spans(spans, "patientid", SENSOR_GAP, {"instants": F.sum, "max_glucose": F.max})
+        sessions.replace_matching(patients, merged, load)
 
-    job.run(job.read("glucose_readings").dropna(subset=["patientid", "timeof"]), store)
+    job.run(job.read("glucose_readings").dropna(subset=instant), store)
     return sessions.read()

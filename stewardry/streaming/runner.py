@@ -13,6 +13,9 @@ from stewardry.sources.versioned import Load
 # A table that comes as one file is cut into this many files per batch, so that a batch has several tasks.
 _FILES_PER_BATCH = 4
 
+# However large the backlog, progress is committed after this many files.
+_MAX_FILES_PER_BATCH = 10_000
+
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
@@ -20,8 +23,8 @@ _MAX_FILE_AGE = "36500d"
 class StreamJob:
     """One named job, with its checkpoint in the lake beside its tables.
 
-    The files that are waiting are read in about ``batches`` batches. Without an ``interval`` the job then stops,
-    and its next run takes up whatever has landed since. With one, such as '1 minute', it keeps running.
+    Without an ``interval`` the job reads a folder in about ``batches`` batches and stops, and its next run takes
+    up whatever has landed since. With one, such as '1 minute', it keeps running.
     """
 
     def __init__(
@@ -32,7 +35,7 @@ class StreamJob:
         self._name = name
         self._data_dir = data_dir
         self._batches = batches
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._interval = interval
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """An input table, or some of its columns, as a stream of files under the declared schema."""
@@ -40,24 +43,30 @@ class StreamJob:
         folder = table_path(self._data_dir, table)
         if not Files(self._spark, folder).is_folder(folder):
             folder = self._land(table, columns or declared)
-        waiting = len(Files(self._spark, folder).names(folder))
         reader = self._spark.readStream.schema(", ".join(f"{name} {declared[name]}" for name in columns or declared))
-        limits = {"maxFilesPerTrigger": max(1, ceil(waiting / self._batches)), "maxFileAge": _MAX_FILE_AGE}
+        limits = {"maxFilesPerTrigger": self._files_per_batch(folder), "maxFileAge": _MAX_FILE_AGE}
         return reader.options(**limits).parquet(folder)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, Load], object], output_mode: str = "append") -> None:
         """Pass each batch to ``store`` with the load that names it, which is the same if the batch is repeated."""
         checkpoint = self.lake.path(f"checkpoints/{self._name}")
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-        query = writer.foreachBatch(lambda batch, number: store(batch, Load(self._name, number))).trigger(**self._trigger).start()
+        trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
+        writer = writer.trigger(**trigger).foreachBatch(lambda batch, number: store(batch, Load(self._name, number)))
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if not self.lake.files.names(join(checkpoint, "commits")):
+        if not self.lake.files.count(join(checkpoint, "commits")):
             # Nothing has landed yet. An empty load creates the tables, so that they can be read.
             store(small_table(self._spark, [], stream.schema.toDDL()), Load(f"{self._name} start"))
 
+    def _files_per_batch(self, folder: str) -> int:
+        if self._interval:
+            return _MAX_FILES_PER_BATCH
+        return min(max(ceil(Files(self._spark, folder).count(folder) / self._batches), 1), _MAX_FILES_PER_BATCH)
+
     def _land(self, table: str, columns: Iterable[str]) -> str:
         """A file source watches a folder, so a table that is a single file is cut into one, once."""
         folder = self.lake.path(f"landing/{self._name}/{table}")

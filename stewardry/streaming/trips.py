@@ -9,14 +9,14 @@ from stewardry.functions.numbers import money_total
 from stewardry.functions.times import slot_number, slot_start
 from stewardry.operators.joins import lookup
 from stewardry.operators.quality import failing
-from stewardry.plans.lake.incremental import growing_silver
+from stewardry.plans.lake.incremental import append_new_trips
 from stewardry.plans.lake.layers import BRONZE_TRIPS
-from stewardry.plans.trips.quality import TRIP_CONTENT, cleaned_trips, read_trip_rules
+from stewardry.plans.trips.quality import TRIP_CONTENT, read_trip_rules
 from stewardry.plans.zones.integrity import trip_ends
 from stewardry.session import run_together
-from stewardry.sources.distinct import DistinctTable, weeks_of
 from stewardry.sources.tables import PICKUP, read_table, read_zones
 from stewardry.sources.versioned import Load
+from stewardry.sources.weekly import Extent, WeeklyTable
 from stewardry.streaming.runner import StreamJob
 
 LATE_AFTER = timedelta(hours=24)
@@ -52,13 +52,14 @@ def stream_trips_cleaned(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2, interval: str | None = None
 ) -> DataFrame:
     """Append each distinct valid trip to a silver table as it arrives, and invalid ones to a quarantine."""
-    job, rules = StreamJob(spark, "trips_cleaned", data_dir, lake_root, batches, interval), read_trip_rules(spark, data_dir)
-    silver, quarantine = growing_silver(job.lake, "silver/trips_live"), job.lake.table("quarantine/trips_live")
+    job = StreamJob(spark, "trips_cleaned", data_dir, lake_root, batches, interval)
+    silver, quarantine = WeeklyTable(job.lake, "silver/trips_live", PICKUP), job.lake.table("quarantine/trips_live")
+    rules = read_trip_rules(spark, data_dir)
 
     def store(batch: DataFrame, load: Load) -> None:
         run_together(
             spark,
-            lambda: silver.add(cleaned_trips(batch, rules), load),
+            lambda: append_new_trips(silver, batch, rules, load),
             lambda: quarantine.append(failing(batch, rules), load=load),
         )
 
@@ -69,10 +70,12 @@ def stream_trips_cleaned(
 def stream_hourly_metrics(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2, interval: str | None = None
 ) -> DataFrame:
-    """Keep trips and fares per pickup hour and borough current. Late trips are only counted, and go to a side table."""
+    """Keep trips and fares per pickup hour and borough current; late trips are only counted, and stored apart."""
     job = StreamJob(spark, "hourly_metrics", data_dir, lake_root, batches, interval)
-    metrics, late_trips = job.lake.keyed_table("gold/hourly_metrics", ["hour_start", "borough"]), job.lake.table("review/late_trips")
+    metrics = job.lake.keyed_table("gold/hourly_metrics", ["hour_start", "borough"])
+    late_trips = job.lake.table("review/late_trips")
     boroughs, late = read_zones(spark, data_dir).select("locationid", "borough"), is_late()
+    totals = {"trip_count": F.sum, "fare_total": money_total, "late_count": F.sum}
 
     def store(batch: DataFrame, load: Load) -> None:
         gains = (
@@ -86,7 +89,7 @@ def stream_hourly_metrics(
         )
         run_together(
             spark,
-            lambda: metrics.accumulate(gains, {"trip_count": F.sum, "fare_total": money_total, "late_count": F.sum}, load),
+            lambda: metrics.accumulate(gains, totals, load),
             lambda: late_trips.append(batch.where(late), load=load),
         )
 
@@ -97,15 +100,20 @@ def stream_hourly_metrics(
 def stream_orphan_alerts(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2, interval: str | None = None
 ) -> DataFrame:
-    """Raise one alert for each zone id that the zone list lacks, in the batch that first shows it, and count its trips."""
+    """Raise one alert per zone id that the zone list lacks, in the batch that first shows it, and count its trips."""
     job = StreamJob(spark, "orphan_alerts", data_dir, lake_root, batches, interval)
-    orphans, alerts = job.lake.keyed_table("review/orphan_usage", ["locationid"]), job.lake.table("alerts/orphan_ids")
+    orphans = job.lake.keyed_table("review/orphan_usage", ["locationid"])
+    alerts = job.lake.table("alerts/orphan_ids")
     known = read_table(spark, data_dir, "zone_lookup").select("locationid")
     usage = (
         trip_ends(job.read("trips", "pulocationid", "dolocationid", "loaded_at"), "loaded_at")
         .where("counts_trip AND locationid IS NOT NULL")
         .groupBy("locationid")
-        .agg(F.count("*").alias("trip_count"), F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
     )
 
     def store(changed: DataFrame, load: Load) -> None:
@@ -127,8 +135,8 @@ def stream_correction_matching(
     stored by week instead, and each batch's new rows are joined to the nearby weeks of the other side.
     """
     job = StreamJob(spark, "correction_matching", data_dir, lake_root, batches, interval)
-    seen_trips = DistinctTable(job.lake, "state/matching_trips", ["row_no"], "moment")
-    seen_corrections = DistinctTable(job.lake, "state/matching_corrections", ["correction_id"], "moment")
+    seen_trips = WeeklyTable(job.lake, "state/matching_trips", "moment")
+    seen_corrections = WeeklyTable(job.lake, "state/matching_corrections", "moment")
     matches = job.lake.table("review/fare_restatements")
 
     def matched(trips: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -138,14 +146,16 @@ def stream_correction_matching(
         return pairs.selectExpr("correction_id", "row_no", "op", "fare_before", "fare_amount AS fare_after")
 
     def store(batch: DataFrame, load: Load) -> None:
-        weeks = weeks_of(batch, "moment", CORRECTION_WINDOW)
+        extent = Extent.of(batch, "moment", CORRECTION_WINDOW)
+        is_trip = F.col("correction_id").isNull()
         new_trips, new_corrections = run_together(
             spark,
-            lambda: seen_trips.add(batch.where("correction_id IS NULL").drop("correction_id", "op"), load, weeks),
-            lambda: seen_corrections.add(batch.where("correction_id IS NOT NULL").distinct(), load, weeks),
+            lambda: seen_trips.append(batch.where(is_trip).drop("correction_id", "op"), extent, load),
+            lambda: seen_corrections.append_new(batch.where(~is_trip), batch.columns, extent, load),
         )
-        found = matched(seen_trips.read(weeks), new_corrections).union(matched(new_trips, seen_corrections.read(weeks)))
-        matches.append(found.distinct(), load=load)
+        for_new_corrections = matched(seen_trips.read(extent), new_corrections)
+        for_new_trips = matched(new_trips, seen_corrections.read(extent))
+        matches.append(for_new_corrections.union(for_new_trips).distinct(), load=load)
 
     trips, corrections = run_together(
         spark,

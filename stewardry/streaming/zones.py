@@ -13,13 +13,10 @@ def latest_known_fields(updates: DataFrame) -> DataFrame:
 
     Every figure is a maximum, so neither order nor repeats matter. This works on a stream and on a table alike.
     """
-    recency = f"struct({', '.join(RECENCY)})"
-    fields = (F.expr(f"max_by({field}, IF({field} IS NULL, NULL, {recency})) AS {field}") for field in ZONE_TEXT)
-    return (
-        usable_updates(updates)
-        .groupBy("locationid")
-        .agg(*fields, F.expr(f"max_by(update_id, {recency}) AS last_update_id"), F.expr(f"max_by(active, {recency}) AS active"))
-    )
+    recency = F.struct(*RECENCY)
+    fields = (F.max_by(field, F.when(F.col(field).isNotNull(), recency)).alias(field) for field in ZONE_TEXT)
+    last_update = [F.max_by("update_id", recency).alias("last_update_id"), F.max_by("active", recency).alias("active")]
+    return usable_updates(updates).groupBy("locationid").agg(*fields, *last_update)
 
 
 def stream_golden_zones(
