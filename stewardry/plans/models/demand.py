@@ -32,7 +32,8 @@ def zone_demand_segments(spark: SparkSession, data_dir: str, segments: int = 4,
     zones, segment = profiles.withColumn("features", array_to_vector(F.col("profile"))), F.lit(0)
     if size["zones"]:
         # The iterations stop only once no centre moves, so every zone lies nearest to the mean of its own segment.
-        kmeans = KMeans(k=segments, initSteps=3, maxIter=100, tol=1e-9, seed=SEED)
+        # The default block solver fails when there are fewer different profiles than segments.
+        kmeans = KMeans(k=segments, initSteps=3, maxIter=100, tol=1e-9, seed=SEED, solver="row")
         model = kmeans.fit(in_fixed_layout(zones, ["locationid"], size["zones"]))
         centres = model.clusterCenters()
         in_order = sorted(range(len(centres)), key=lambda i: (np.argmax(centres[i]), -centres[i].max()))

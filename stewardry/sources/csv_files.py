@@ -1,5 +1,7 @@
 """CSV exports that read back unchanged, and delivered text files as numbered lines."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +31,9 @@ def export_csv(rows: DataFrame, path: str, header: dict[str, str] | None = None)
     """Write ``rows``, with columns renamed by ``header``, and return them as read back from the files."""
     renamed = rows.withColumnsRenamed(header or {})
     write_csv(renamed, path)
-    return read_csv(rows.sparkSession, path, renamed.schema, multiLine=True, lineSep="\n").toDF(*rows.columns)
+    # With a null marker that no field holds, only a bare empty field is null and a quoted one stays ''.
+    stored = read_csv(rows.sparkSession, path, renamed.schema, multiLine=True, lineSep="\n", nullValue=uuid4().hex)
+    return stored.toDF(*rows.columns)
 
 
 def read_zone_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:

@@ -1,8 +1,10 @@
 """Comparing a job's rows with expected ones, in any order, with floats equal to nine digits."""
 
 import math
-from collections import Counter
+from collections import Counter, namedtuple
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,31 +26,42 @@ def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as plain tuples. Arrow leaves timestamps without a time zone untouched."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    """The rows as named tuples. Arrow leaves timestamps without a time zone untouched."""
+    row = namedtuple("Row", frame.columns, rename=True)
+    return list(map(row, *(column.to_pylist() for column in frame.toArrow().columns)))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def _exact_part(row: Sequence) -> tuple:
     return tuple(float if isinstance(v, float) else tuple(v) if isinstance(v, list) else v for v in row)
 
 
-def _float_part(row: Sequence) -> list[float]:
-    return [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+def _float_part(row: Sequence) -> list[tuple[bool, float]]:
+    return [(math.isnan(v), 0.0 if math.isnan(v) else v) for v in row if isinstance(v, float)]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    actual, expected = rows_of(actual) if isinstance(actual, DataFrame) else list(actual), list(expected)
+def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+    actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))
     found, wanted = Counter(map(_exact_part, actual)), Counter(map(_exact_part, expected))
     assert found == wanted, f"unexpected {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
 
     position = {part: i for i, part in enumerate(found)}
-    in_order = (sorted(rows, key=lambda row: (position[_exact_part(row)], _float_part(row))) for rows in (actual, expected))
-    for ours, theirs in zip(*in_order):
-        close = (math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for a, b in zip(_float_part(ours), _float_part(theirs)))
-        assert all(close), f"{ours} is not {theirs}"
+
+    def in_order(rows: list[Sequence]) -> list[Sequence]:
+        return sorted(rows, key=lambda row: (position[_exact_part(row)], _float_part(row)))
+
+    for ours, theirs in zip(in_order(actual), in_order(expected)):
+        for (is_nan, a), (should_be_nan, b) in zip(_float_part(ours), _float_part(theirs)):
+            assert is_nan == should_be_nan and math.isclose(a, b, abs_tol=1e-12), f"{ours} is not {theirs}"
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns
+    assert frame.columns == columns, f"{frame.columns} is not {columns}"
     assert_same_rows(frame, expected)

@@ -1,0 +1,40 @@
+from datetime import date, datetime, timedelta
+
+import pytest
+
+from stewardry.sources import weekly
+from stewardry.sources.versioned import Load
+from stewardry.sources.weekly import Extent, WeeklyTable
+from tests.comparing import assert_same_rows, plan_of
+
+SCHEMA = "id int, time timestamp_ntz, size double"
+SUNDAY, MONDAY = datetime(2025, 6, 29, 23, 59), datetime(2025, 6, 30)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_row_is_stored_once_across_loads(lake, frame, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(weekly, "BROADCAST_ROWS", broadcast_rows)
+    table, nan = WeeklyTable(lake, "things", "time"), float("nan")
+
+    def load(sequence, *rows):
+        rows = frame(SCHEMA, rows)
+        stored = table.append_new(rows, ["time", "size"], Extent.of(rows, "time"), Load("test", sequence), "id")
+        return sorted(row.id for row in stored.collect())
+
+    assert load(0, (2, SUNDAY, None), (1, SUNDAY, None), (3, MONDAY, 0.0), (4, MONDAY, nan)) == [1, 3, 4]
+    for _ in range(2):
+        assert load(1, (5, SUNDAY, None), (6, MONDAY, -0.0), (7, MONDAY, nan), (8, MONDAY, None)) == [8]
+    assert_same_rows(table.read().select("id"), [(1,), (3,), (4,), (8,)])
+
+
+def test_only_the_weeks_of_an_extent_are_read(lake, frame):
+    table, rows = WeeklyTable(lake, "things", "time"), frame(SCHEMA, [(1, SUNDAY, 0.0), (2, MONDAY, 0.0)])
+    table.append(rows, Extent.of(rows, "time"), Load("test"))
+    one_week = table.read(Extent.of(rows.where("id = 2"), "time"))
+    assert_same_rows(one_week.select("id"), [(2,)])
+    assert "PartitionFilters" in plan_of(one_week)
+
+
+def test_a_margin_reaches_into_the_next_week(frame):
+    extent = Extent.of(frame(SCHEMA, [(1, SUNDAY, 0.0), (2, None, 0.0)]), "time", timedelta(minutes=1))
+    assert extent == ([date(2025, 6, 23), date(2025, 6, 30)], 1, 1)
