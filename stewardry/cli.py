@@ -1,4 +1,4 @@
-"""The command line: list and run jobs, import raw files, query the inputs in SQL, and look at stored versions."""
+"""The command line: list and run jobs, import raw files, query the inputs in SQL, and look after stored tables."""
 
 import argparse
 import inspect
@@ -84,6 +84,20 @@ def _read(options: argparse.Namespace) -> DataFrame:
     return VersionedTable(build_session(), options.table).read(options.version, options.as_of)
 
 
+def _restore(options: argparse.Namespace) -> DataFrame:
+    """Make an earlier version of a stored table current again, as a new commit."""
+    table = VersionedTable(build_session(), options.table)
+    table.restore(options.version)
+    return table.history()
+
+
+def _compact(options: argparse.Namespace) -> DataFrame:
+    """Rewrite a stored table as one folder, as a new commit."""
+    table = VersionedTable(build_session(), options.table)
+    table.compact()
+    return table.history()
+
+
 def _parser() -> argparse.ArgumentParser:
     data, table, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     data.add_argument("--data", required=True, help="folder that holds the input tables")
@@ -116,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--alias", type=_setting, action="append", default=[], metavar="NAME=TABLE", help="another name")
 
     command("history", _history, table, output)
+    command("restore", _restore, table, output).add_argument("version", type=int)
+    command("compact", _compact, table, output)
 
     moment = command("read", _read, table, output).add_mutually_exclusive_group()
     moment.add_argument("--version", type=int)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import names_where
-from stewardry.operators.joins import lookup
 
 
 def classify_changes(target_keys: DataFrame, changes: DataFrame, key: str, is_delete: str) -> DataFrame:
@@ -56,11 +55,16 @@ def difference(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
-def newer_than(changes: DataFrame, current: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """The changes that sort after their key's current row by ``order``, or whose key has none.
+def newer_than(changes: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the change that sorts last by ``order``, unless a stored row of that key sorts as late or later.
 
-    The current row comes along as the struct ``replaced``. Both tables are unique on ``key``.
+    The key's last stored row comes along as the struct ``replaced``. Both sides meet in a single aggregation.
     """
-    stored = current.select(key, F.struct(*current.drop(key).columns).alias("replaced"))
-    is_newer = F.struct(*order) > F.struct(*(F.col("replaced")[name].alias(name) for name in order))
-    return lookup(changes, stored, [key]).where(F.col("replaced").isNull() | is_newer)
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(F.struct(*order).alias("_rank"), *rows.drop(key).columns).alias(name))
+
+    both = packed(changes, "_change").unionByName(packed(stored, "replaced"), allowMissingColumns=True)
+    last = both.groupBy(key).agg(F.max("_change").alias("_change"), F.max("replaced").alias("replaced"))
+    newer = last.where(F.col("replaced").isNull() | (F.col("_change._rank") > F.col("replaced._rank")))
+    return newer.select(key, "_change.*", "replaced").select(*changes.columns, "replaced")

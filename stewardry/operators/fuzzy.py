@@ -28,7 +28,10 @@ SHORT_NAME = 12
 # Each name becomes about a hundred signatures, so a task gets far fewer names than a scan would give it.
 NAMES_PER_TASK = 50_000
 
-# Where the signatures are too many to broadcast, one shared by more names than this is split over several tasks.
+# Where the signatures are too many to broadcast, each task gets about this many of the longer names'.
+SIGNATURES_PER_TASK = 500_000
+
+# A signature that is shared by more names than this is then split over several tasks.
 NAMES_PER_PIECE = 1000
 
 _GAP = "(longer.length - shorter.length)"
@@ -236,7 +239,7 @@ def _meet(
     if most_index_rows > BROADCAST_ROWS:
         salted = split_hot_keys(index, probes, keys, "id", NAMES_PER_PIECE)
         keys, strategy = [*keys, PIECE], "merge"
-        index, probes = (spread(side, keys) for side in salted)
+        index, probes = (spread(side, keys, at_least=ceil(most_index_rows / SIGNATURES_PER_TASK)) for side in salted)
 
     edits = tolerance.edits_sql("longer.length", "shorter.length")
     flips = f"2 * {edits} - {_GAP}" if tolerance.substitutes else edits

@@ -6,9 +6,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import BROADCAST_ROWS, lookup
+from stewardry.operators.joins import lookup
 from stewardry.sources.scratch import materialize, materialize_measuring
 
+# A node with more outgoing edges than this is a hub, whose edges must be spread over several tasks.
+EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame, nodes_per_task: int = 1_000_000) -> DataFrame:
     """For an edge table of two id columns, return (node, component) for every node but the smallest of a component.
@@ -107,7 +110,7 @@ def follow_to_end(successors: DataFrame, jumps_per_step: int = 3) -> DataFrame:
         ended_before = seen["ended"]
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, sweeps_per_step: int = 4) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, sweeps_per_step: int = 5) -> DataFrame:
     """Weighted PageRank for (source, target, weight), one row per pair: (node, outgoing, incoming, score).
 
     A node without outgoing edges spreads its score over all nodes. Every score is within the relative
@@ -118,33 +121,48 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges, "edges")
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)")
-    nodes = ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
-    nodes, size = materialize_measuring(nodes, "nodes", nodes=F.count("*"), weight=F.sum("incoming"))
+    ends = edges.selectExpr("stack(2, source, 1, weight, 0L, target, 0, 0L, weight) AS (node, fan, outgoing, incoming)")
+    nodes, size = materialize_measuring(
+        ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("fan", "outgoing", "incoming"))),
+        "nodes",
+        nodes=F.count("*"),
+        weight=F.sum("incoming"),
+        widest_fan=F.max("fan"),
+    )
+    nodes = nodes.drop("fan")
     if not size["nodes"]:
         return nodes.withColumn("score", F.lit(0.0))
 
+    # An edge of share 0 to itself keeps a node without incoming edges in every sweep and carries its old score.
+    shares = lookup(edges, nodes, {"source": "node"}, "inner").select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))), "shares")
+
     # A score is a node's inflow plus the teleport. Scores start from the incoming weight, scaled to a mean of 1.
     teleport = 1 - damping
     state = nodes.withColumn("inflow", F.col("incoming") * (damping * size["nodes"] / size["weight"]))
     while True:
-        score = F.col("inflow") + teleport
         for _ in range(sweeps_per_step):
-            scores = state.select("node", "outgoing", score.alias("score"))
-            state = _sweep(edges, nodes, scores, damping, broadcast=size["nodes"] <= BROADCAST_ROWS)
-        excess = F.col("score") - F.col("inflow")
-        measures = {"low": F.min(excess), "high": F.max(excess), "mean": F.avg(excess), "inflow": F.sum("inflow")}
-        state, seen = materialize_measuring(state.join(scores.drop("outgoing"), "node"), "scores", **measures)
+            state = _sweep(shares, state, teleport, has_hub=size["widest_fan"] > EDGES_PER_TASK)
+        excess = F.col("before") - F.col("inflow")
+        state, seen = materialize_measuring(
+            state, "scores", low=F.min(excess), high=F.max(excess), mean=F.avg(excess), inflow=F.sum("inflow")
+        )
         teleport = seen["mean"]
         if seen["high"] <= seen["low"] * (1 + tolerance):
-            total = seen["inflow"] + teleport * size["nodes"]
-            return state.select(*nodes.columns, ((F.col("inflow") + teleport) / total).alias("score"))
-
-
-def _sweep(edges: DataFrame, nodes: DataFrame, scores: DataFrame, damping: float, broadcast: bool) -> DataFrame:
-    """The nodes with the inflow that the scores send them. With ``broadcast``, the edges are not shuffled."""
-    rates = scores.where("outgoing > 0").select("node", (damping * F.col("score") / F.col("outgoing")).alias("rate"))
-    flows = lookup(edges, F.broadcast(rates) if broadcast else rates, {"source": "node"}, "inner")
-    arriving = flows.selectExpr("target AS node", "0L AS outgoing", "0L AS incoming", "weight * rate AS inflow")
-    totals = (F.sum(name).alias(name) for name in ("outgoing", "incoming", "inflow"))
-    return arriving.unionByName(nodes.withColumn("inflow", F.lit(0.0))).groupBy("node").agg(*totals)
+            score = (F.col("inflow") + teleport) / (seen["inflow"] + teleport * size["nodes"])
+            return nodes.join(state.select("node", score.alias("score")), "node")
+
+
+def _sweep(shares: DataFrame, state: DataFrame, teleport: float, has_hub: bool) -> DataFrame:
+    """Pass the scores along the edges once: each node's new inflow, and its score ``before``."""
+    scores = state.select(F.col("node").alias("source"), (F.col("inflow") + teleport).alias("score"))
+    if has_hub:
+        flows = lookup(shares, scores, ["source"], "inner")
+    else:
+        # The scores stay where they were summed, and all sweeps of a step share one shuffle of the edges.
+        flows = shares.join(scores.hint("shuffle_hash"), "source")
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        F.expr("sum(share * score) AS inflow"), F.expr("max(IF(source = target, score, NULL)) AS before")
+    )

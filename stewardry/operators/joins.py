@@ -32,6 +32,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's limit for a broadcast. No job is run."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def with_presence(rows: DataFrame, column: str, unique_ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` is among ``unique_ids`` (one column, no value twice). Null never is."""
     (id_column,) = unique_ids.columns
@@ -39,11 +45,11 @@ def with_presence(rows: DataFrame, column: str, unique_ids: DataFrame, flag: str
     return lookup(rows, present, {column: id_column}).withColumn(flag, F.col(flag).isNotNull())
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str], at_least: int = 1) -> DataFrame:
     """Shuffle by ``keys`` into partitions that Spark may not merge, for a step whose work far exceeds its input."""
     spark = rows.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(usual, spark.sparkContext.defaultParallelism, at_least), *keys)
 
 
 def sample_fraction(rows_per_piece: int) -> float:

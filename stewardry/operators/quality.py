@@ -1,7 +1,7 @@
 """Row-level quality rules: flag, report and quarantine, all from one pass over the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_, or_
 
@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import names_where
-from stewardry.operators.joins import with_presence
+from stewardry.operators.joins import BROADCAST_ROWS, is_broadcastable, with_presence
+from stewardry.sources.scratch import materialize_measuring
 
 FAILED_RULES = "failed_rules"
 
@@ -18,14 +19,15 @@ FAILED_RULES = "failed_rules"
 class QualityRule:
     """A named condition on some columns. A null in any of them violates the rule.
 
-    The rule holds where ``condition`` is true, or, if ``allowed`` is given, where its one column is among those
-    values (a one-column table with no value twice). With neither, the columns only have to be filled.
+    A rule on one column may also demand that the value is among the ``allowed`` ones, or not among the
+    ``forbidden`` ones. Either is a one-column table with no value twice.
     """
 
     name: str
     columns: Sequence[str]
     condition: Column | None = None
     allowed: DataFrame | None = None
+    forbidden: DataFrame | None = None
 
     @property
     def flag(self) -> str:
@@ -36,16 +38,39 @@ class QualityRule:
         return reduce(or_, (F.col(name).isNull() for name in self.columns))
 
 
+def fitted_to(rows: DataFrame, rules: Sequence[QualityRule]) -> list[QualityRule]:
+    """Rules that judge ``rows``, or any part of them, like the given ones, but without shuffling them if possible.
+
+    Where the allowed values are too many to broadcast, a pass over the checked columns alone finds the distinct
+    values that are not among them. Those are normally few, and are then broadcast as the forbidden ones.
+    """
+    fitted = {rule: rule for rule in rules}
+    for allowed in {id(rule.allowed): rule.allowed for rule in rules if rule.allowed is not None}.values():
+        if is_broadcastable(allowed):
+            continue
+        sharing = [rule for rule in rules if rule.allowed is allowed and rule.forbidden is None]
+        used = rows.select(F.explode(F.array(*(rule.columns[0] for rule in sharing))).alias("value")).distinct()
+        unknown = used.dropna().join(allowed.toDF("value"), "value", "left_anti")
+        unknown, found = materialize_measuring(unknown, "unknown-values", values=F.count("*"))
+        if found["values"] <= BROADCAST_ROWS:
+            fitted |= {rule: replace(rule, allowed=None, forbidden=F.broadcast(unknown)) for rule in sharing}
+    return list(fitted.values())
+
+
 def _with_flags(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
-    plain = {}
+    flags = {}
     for rule in rules:
+        holds = ~rule.lacks_value
+        if rule.condition is not None:
+            holds &= rule.condition & rule.condition.isNotNull()
         if rule.allowed is not None:
-            (column,) = rule.columns
-            rows = with_presence(rows, column, rule.allowed, rule.flag)
-        else:
-            holds = F.lit(True) if rule.condition is None else rule.condition.eqNullSafe(True)
-            plain[rule.flag] = ~rule.lacks_value & holds
-    return rows.withColumns(plain)
+            rows = with_presence(rows, rule.columns[0], rule.allowed, f"_allowed_{rule.name}")
+            holds &= F.col(f"_allowed_{rule.name}")
+        if rule.forbidden is not None:
+            rows = with_presence(rows, rule.columns[0], rule.forbidden, f"_forbidden_{rule.name}")
+            holds &= ~F.col(f"_forbidden_{rule.name}")
+        flags[rule.flag] = holds
+    return rows.withColumns(flags)
 
 
 def with_failed_rules(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
@@ -55,7 +80,7 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFram
 
 
 def passing(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
-    """The rows that break no rule. The plain conditions reach the scan, and the lookups become inner joins."""
+    """The rows that break no rule. The plain conditions reach the scan."""
     return _with_flags(rows, rules).where(reduce(and_, (F.col(rule.flag) for rule in rules))).select(*rows.columns)
 
 

@@ -27,7 +27,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], unique_id: str, name: str, ids_per_slice: int = 1_000_000
+    rows: DataFrame, keys: Sequence[str], unique_id: str, name: str, ids_per_slice: int = 100_000
 ) -> DataFrame:
     """Number each group's rows from 1 in the order of a unique integer id.
 

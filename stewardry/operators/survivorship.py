@@ -1,7 +1,8 @@
 """Golden records: which of a group's competing values survives, field by field.
 
-Everything starts from ``tally``, which reduces the records to one row per group, field and value. The rules
-then choose among those rows, so a group with millions of copies costs no more than its distinct values.
+Records are first reduced to one row per group and value, so a group with millions of copies costs no more than its
+distinct values. ``merge_records`` does that only for the fields that are put to a vote. A ``tally`` does it for all
+fields, which is what an audit trail needs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -24,33 +25,65 @@ class Rule(StrEnum):
     FIRST = "FIRST"
     LAST = "LAST"
 
+    def ballot(self, field: str) -> Column:
+        """For a row of a tally, its ``value`` and ``source`` behind what the rule ranks by; null without a value."""
+        value = F.col(field)
+        rank = {
+            Rule.MINIMUM: value,
+            Rule.MAXIMUM: value,
+            Rule.MOST_COMPLETE: -F.length(value.cast("string")),
+            Rule.MOST_FREQUENT: -F.col("occurrences"),
+            Rule.MOST_RECENT: F.col("latest"),
+            Rule.FIRST: F.col("first_seen"),
+            Rule.LAST: F.col("last_seen"),
+        }[self]
+        ballot = F.struct(rank.alias("rank"), F.col("first_seen").alias("source"), value.alias("value"))
+        return F.when(value.isNotNull(), ballot)
+
+    def best(self, ballots: Column | str) -> Column:
+        """Aggregate: the winning ballot. It can be applied again to its own results."""
+        return F.max(ballots) if self in (Rule.MAXIMUM, Rule.MOST_RECENT, Rule.LAST) else F.min(ballots)
+
     def winner(self, field: str) -> Column:
         """Aggregate over a tally: the surviving ``value`` and its ``source``, or null if there is no value."""
-        value = f"`{field}`"
-        best, preference = {
-            Rule.MINIMUM: ("min_by", value),
-            Rule.MAXIMUM: ("max_by", value),
-            Rule.MOST_COMPLETE: ("min_by", f"struct(-length(string({value})), first_seen)"),
-            Rule.MOST_FREQUENT: ("min_by", "struct(-occurrences, first_seen)"),
-            Rule.MOST_RECENT: ("max_by", "latest"),
-            Rule.FIRST: ("min_by", "first_seen"),
-            Rule.LAST: ("max_by", "last_seen"),
-        }[self]
-        candidate = f"struct({value} AS value, first_seen AS source)"
-        return F.expr(f"{best}({candidate}, {preference}) FILTER (WHERE {value} IS NOT NULL)")
+        return self.best(self.ballot(field))
 
 
 Rules = Mapping[str, Rule | str]
 
 
+def merge_records(
+    records: DataFrame, keys: Sequence[str], rules: Rules, order: str, recency: str | None = None
+) -> DataFrame:
+    """One golden record per group: the keys, each field's surviving value, and source_count.
+
+    ``order`` is the unique id that says which record came first. ``recency`` is the timestamp for
+    ``MOST_RECENT``, with null as oldest; without one, the order stands in for it.
+    """
+    rules = {field: Rule(rule) for field, rule in rules.items()}
+    voted = [field for field, rule in rules.items() if rule is Rule.MOST_FREQUENT]
+    latest = F.struct(F.col(recency or order).alias("recency"), F.col(order).alias("order"))
+    stamped = records.withColumns({"first_seen": F.col(order), "last_seen": F.col(order), "latest": latest})
+    votes = stamped.groupingSets([[*keys, field] for field in voted] or [keys], *keys, *voted).agg(
+        F.count("*").alias("occurrences"),
+        F.min("first_seen").alias("first_seen"),
+        (F.grouping(voted[0]) == 0 if voted else F.lit(True)).alias("_counts"),
+        *(rule.winner(field).alias(field) for field, rule in rules.items() if field not in voted),
+    )
+    winners = {field: rule.winner(field) if field in voted else rule.best(field) for field, rule in rules.items()}
+    return votes.groupBy(*keys).agg(
+        *(winner["value"].alias(field) for field, winner in winners.items()),
+        F.sum(F.when(F.col("_counts"), F.col("occurrences"))).alias("source_count"),
+    )
+
+
 def tally(
     records: DataFrame, keys: Sequence[str], fields: Sequence[str], order: str, recency: str | None = None
 ) -> DataFrame:
     """One row per group, field and value, with its occurrences and when it was first, last and latest seen.
 
-    Each field keeps its own column and type, and is null in the rows of the other fields. ``order`` is the
-    unique id that says which record came first. ``recency`` is the timestamp for ``MOST_RECENT``, with null
-    as oldest; without one, the order stands in for it.
+    Each field keeps its own column and type, and is null in the rows of the other fields. ``order`` and
+    ``recency`` are as for ``merge_records``.
     """
     stamped = records.select(*keys, *fields, F.col(order).alias("_order"), F.col(recency or order).alias("_recency"))
     field_name = F.coalesce(*(F.when(F.grouping(field) == 0, F.lit(field)) for field in fields))
@@ -70,7 +103,7 @@ def _source_count(rules: Rules) -> Column:
 
 
 def golden_records(tallies: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    """One record per group: the keys, each field's surviving value, and source_count."""
+    """What ``merge_records`` returns, from a tally that is at hand anyway."""
     survivors = (Rule(rule).winner(field)["value"].alias(field) for field, rule in rules.items())
     return tallies.groupBy(*keys).agg(*survivors, _source_count(rules))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stewardry.functions.text import has_text, names_where
 from stewardry.functions.times import local_time
 from stewardry.plans.trips.quality import RULED_COLUMNS
-from stewardry.sources.files import join
+from stewardry.sources.files import Files
 from stewardry.sources.lake import Lake
+from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import DROPOFF, PICKUP, read_table, schema_of
 
 # The columns that the policy keeps for a limited time. The location ids are kept permanently.
@@ -23,10 +24,14 @@ _RETAINED = "governed/trips"
 _AGE = f"coalesce({PICKUP}, loaded_at)"
 
 
-def store_retained_copy(trips: DataFrame, path: str) -> None:
-    """Write the copy that purges work on: plain Parquet, which keeps no old versions, in one folder per month."""
+def complete_retained_copy(trips: DataFrame, path: str) -> None:
+    """Add the trips that the copy lacks. It is plain Parquet, which keeps no old versions, in one folder per month."""
+    spark = trips.sparkSession
+    if Files(spark, path).exists(path):
+        lacking = trips.select("row_no").join(read_retained_copy(spark, path), "row_no", "left_anti")
+        trips = trips.join(materialize(lacking, "new-trips"), "row_no", "left_semi")
     rows = trips.selectExpr("*", "false AS expired", f"trunc(to_date({_AGE}), 'month') AS month")
-    rows.write.parquet(path, mode="overwrite", partitionBy="month")
+    rows.write.parquet(path, mode="append", partitionBy="month")
 
 
 def read_retained_copy(spark: SparkSession, path: str) -> DataFrame:
@@ -56,12 +61,11 @@ def trip_retention_purge(
 ) -> DataFrame:
     """Erase the seven-year columns of old trips in the lake's copy, never in the source; returns the ruled columns.
 
-    A trip's age counts from its pickup, or from its landing if it has none. The copy is made on the first run.
+    A trip's age counts from its pickup, or from its landing if it has none. New trips are first added to the copy.
     """
     lake = Lake(spark, lake_root)
     path = lake.path(_RETAINED)
-    if not lake.files.exists(join(path, "_SUCCESS")):
-        store_retained_copy(read_table(spark, data_dir, "trips"), path)
+    complete_retained_copy(read_table(spark, data_dir, "trips"), path)
     purge(spark, path, as_of)
     trips = read_retained_copy(spark, path)
     counts = trips.selectExpr("count_if(NOT expired) AS kept", "count_if(expired) AS expired").first()

@@ -44,9 +44,9 @@ def daily_metrics_restatement(
 
     status is 'new', 'restated' (late trips raised a day that was already there) or 'unchanged'.
     """
-    lake, rules = Lake(spark, lake_root), read_trip_rules(spark, data_dir)
-    loads = loads_by_arrival(read_table(spark, data_dir, "trips"), cutoffs)
-    *_, before, after = (load_daily_totals(lake, trips, rules, load) for load, trips in loads)
+    lake, trips = Lake(spark, lake_root), read_table(spark, data_dir, "trips")
+    rules = read_trip_rules(trips, data_dir)
+    *_, before, after = (load_daily_totals(lake, rows, rules, load) for load, rows in loads_by_arrival(trips, cutoffs))
     totals = lake.keyed_table(DAILY_TOTALS, ["pickup_date"])
     previous = totals.read(version=before).toDF("pickup_date", "previous_count", "previous_fare_total")
     return (

@@ -119,7 +119,7 @@ def reconcile_layers(lake: Lake) -> DataFrame:
 def silver_trips_cleaned(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace the silver trips with those that pass every rule, less resent copies, and quarantine the invalid."""
     lake, trips = Lake(spark, lake_root), check_schema(read_as_stored(spark, data_dir, "trips"), "trips")
-    rules = read_trip_rules(spark, data_dir)
+    rules = read_trip_rules(trips, data_dir)
     cleaned, total = run_together(spark, lambda: write_silver_trips(trips, rules, lake), trips.count)
     kept, invalid = lake.rows_written(SILVER_TRIPS), lake.rows_written(QUARANTINE)
     lake.report("silver_trips", kept=kept, invalid=invalid, duplicates=total - kept - invalid)
@@ -164,7 +164,7 @@ def lake_full_build(spark: SparkSession, data_dir: str, lake_root: str | None =
     zones = with_missing_as_null(raw_zones)
     cleaned, *_ = run_together(
         spark,
-        lambda: write_silver_trips(trips, trip_rules(zones, code_lists), lake, build),
+        lambda: write_silver_trips(trips, trip_rules(trips, zones, code_lists), lake, build),
         lambda: replace(SILVER_ZONES, standardized_zones(zones)),
         lambda: publish_code_masters(trips, code_lists, lake, build),
     )
@@ -181,8 +181,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, lake_root: str | No
 
     To check an existing lake without rebuilding it, call ``reconcile_layers``.
     """
-    lake, rules = Lake(spark, lake_root), read_trip_rules(spark, data_dir)
+    lake = Lake(spark, lake_root)
     bronze = lake.replace(BRONZE_TRIPS, read_table(spark, data_dir, "trips"))
+    rules = read_trip_rules(bronze, data_dir)
     cleaned = write_silver_trips(bronze, rules, lake)
     valid = passing(bronze, rules).select("row_no", "loaded_at", "fare_amount")
     lake.replace(DROPPED_COPIES, valid.join(cleaned.select("row_no"), "row_no", "left_anti"))

@@ -122,9 +122,18 @@ def _version(commit: Commit) -> Column:
     return F.lit(commit.version).cast("bigint").alias("version")
 
 
-def trips_bronze_convert(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Convert the trip data, uncleaned, into a new versioned bronze table and prove that it reads back intact."""
-    return convert_to_bronze(spark, table_path(data_dir, "trips"), lake_root, BRONZE_TRIPS.removeprefix("bronze/"))
+def trips_bronze_convert(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    source_path: str | None = None,
+    table_name: str = BRONZE_TRIPS.removeprefix("bronze/"),
+) -> DataFrame:
+    """Convert the trip data, uncleaned, into a new versioned bronze table and prove that it reads back intact.
+
+    ``source_path`` names Parquet data with any columns, to convert in place of the data folder's trips.
+    """
+    return convert_to_bronze(spark, source_path or table_path(data_dir, "trips"), lake_root, table_name)
 
 
 def trips_version_evolution(

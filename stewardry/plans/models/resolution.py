@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.operators.fuzzy import edit_distance_pairs
 from stewardry.operators.graphs import connected_components
 from stewardry.operators.joins import lookup, with_presence
-from stewardry.operators.survivorship import golden_records, tally
+from stewardry.operators.survivorship import merge_records
 from stewardry.plans.models.matcher import ZoneMatcher, described, with_features
 from stewardry.plans.zones.calibration import PAIR, decided_reviews, latest_verdicts
 from stewardry.plans.zones.golden import ZONE_RULES
@@ -114,11 +114,11 @@ def learned_zone_resolution(spark: SparkSession, data_dir: str, lake_root: str |
 
     links = scored.where(F.col("probability") >= LINKED_FROM).select(*PAIR)
     places = lake.replace("master/place_crosswalk", resolve_places(zones.select("locationid"), links, verdicts))
-    tallies = tally(zones.join(places, "locationid"), ["place_id"], ZONE_TEXT, "locationid")
     rules = {field: ZONE_RULES[field] for field in ZONE_TEXT}
+    merged = merge_records(zones.join(places, "locationid"), ["place_id"], rules, "locationid")
     golden, queue = run_together(
         spark,
-        lambda: lake.replace("master/places", golden_records(tallies, ["place_id"], rules)),
+        lambda: lake.replace("master/places", merged),
         lambda: lake.replace("review/place_pairs", review_queue(scored, verdicts, places)),
     )
     queued = queue.selectExpr("explode(array(id_a, id_b)) AS locationid").distinct()

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.operators.dedup import keep_first
-from stewardry.operators.quality import FAILED_RULES, QualityRule, failing, passing, rule_report, with_failed_rules
+from stewardry.operators.quality import (
+    FAILED_RULES,
+    QualityRule,
+    failing,
+    fitted_to,
+    passing,
+    rule_report,
+    with_failed_rules,
+)
 from stewardry.session import run_together
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import COLUMNS, DROPOFF, PICKUP, read_table
@@ -23,22 +31,24 @@ def listed_codes(code_lists: DataFrame, code_set: str) -> DataFrame:
     return code_lists.where(F.col("code_set") == code_set).select("code")
 
 
-def trip_rules(zones: DataFrame, code_lists: DataFrame) -> list[QualityRule]:
-    """The six rules of the data dictionary. The id of a duplicate zone counts as existing."""
+def trip_rules(trips: DataFrame, zones: DataFrame, code_lists: DataFrame) -> list[QualityRule]:
+    """The six rules of the data dictionary, to judge these trips by. The id of a duplicate zone counts as existing."""
     zone_ids = zones.select("locationid")
-    return [
+    rules = [
         QualityRule("vendor_valid", ["vendorid"], allowed=listed_codes(code_lists, "vendor")),
         QualityRule("pickup_zone_exists", ["pulocationid"], allowed=zone_ids),
         QualityRule("dropoff_zone_exists", ["dolocationid"], allowed=zone_ids),
         QualityRule("pickup_time_valid", [PICKUP]),
-        QualityRule("dropoff_after_pickup", [PICKUP, DROPOFF], F.expr(f"{DROPOFF} > {PICKUP}")),
-        QualityRule("fare_non_negative", ["fare_amount"], F.expr("fare_amount >= 0")),
+        QualityRule("dropoff_after_pickup", [PICKUP, DROPOFF], F.col(DROPOFF) > F.col(PICKUP)),
+        QualityRule("fare_non_negative", ["fare_amount"], F.col("fare_amount") >= 0),
     ]
+    return fitted_to(trips, rules)
 
 
-def read_trip_rules(spark: SparkSession, data_dir: str) -> list[QualityRule]:
-    """``trip_rules`` against the zone list and code lists of a data folder."""
-    return trip_rules(read_table(spark, data_dir, "zone_lookup"), read_table(spark, data_dir, "code_lists"))
+def read_trip_rules(trips: DataFrame, data_dir: str) -> list[QualityRule]:
+    """``trip_rules`` against the zone list and code lists of a data folder as they are now."""
+    zones, code_lists = (read_table(trips.sparkSession, data_dir, name) for name in ("zone_lookup", "code_lists"))
+    return trip_rules(trips, zones, code_lists)
 
 
 def cleaned_trips(trips: DataFrame, rules: list[QualityRule]) -> DataFrame:
@@ -48,18 +58,21 @@ def cleaned_trips(trips: DataFrame, rules: list[QualityRule]) -> DataFrame:
 
 def read_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``cleaned_trips`` of a data folder."""
-    return cleaned_trips(read_table(spark, data_dir, "trips"), read_trip_rules(spark, data_dir))
+    trips = read_table(spark, data_dir, "trips")
+    return cleaned_trips(trips, read_trip_rules(trips, data_dir))
 
 
 def trip_quality_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Check all trips against the six rules in one pass and store the violations per rule."""
-    report = rule_report(read_table(spark, data_dir, "trips"), read_trip_rules(spark, data_dir))
+    trips = read_table(spark, data_dir, "trips")
+    report = rule_report(trips, read_trip_rules(trips, data_dir))
     return Lake(spark, lake_root).replace("reports/trip_quality", report)
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Store passing and failing trips apart; returns the failing ones with the checked columns and the rules broken."""
-    lake, trips, rules = Lake(spark, lake_root), read_table(spark, data_dir, "trips"), read_trip_rules(spark, data_dir)
+    lake, trips = Lake(spark, lake_root), read_table(spark, data_dir, "trips")
+    rules = read_trip_rules(trips, data_dir)
     quarantined, _ = run_together(
         spark,
         lambda: lake.replace(QUARANTINE, failing(trips, rules)),
@@ -75,7 +88,8 @@ def vendor_quality_scorecard(
 
     A day raises an alert if it has ``min_invalid`` invalid trips and more than ``factor`` times the earlier share.
     """
-    checked = with_failed_rules(read_table(spark, data_dir, "trips"), read_trip_rules(spark, data_dir))
+    trips = read_table(spark, data_dir, "trips")
+    checked = with_failed_rules(trips, read_trip_rules(trips, data_dir))
     days = checked.groupBy("vendorid", F.to_date("loaded_at").alias("load_date")).agg(
         F.count("*").alias("trip_count"), F.count_if(F.col(FAILED_RULES) != "").alias("invalid_count")
     )

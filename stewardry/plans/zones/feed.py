@@ -58,8 +58,9 @@ def apply_updates(zones: KeyedTable, updates: DataFrame, load: Load) -> None:
 
     A removed zone stays in the table as an inactive row, so an older upsert that arrives late cannot revive it.
     """
-    latest = keep_last(usable_updates(updates), ["locationid"], RECENCY)
-    changes = newer_than(latest, zones.read(matching=latest.select("locationid")), "locationid", RECENCY)
+    states = usable_updates(updates)
+    stored = zones.table.read().join(states.select("locationid").distinct(), "locationid", "left_semi")
+    changes = newer_than(states, stored, "locationid", RECENCY)
     zones.upsert(_with_keys(changes, previous_key="replaced.match_key").drop("replaced"), load)
 
 

@@ -10,7 +10,15 @@ from stewardry.functions.text import blank_to_null, match_key, normalize
 from stewardry.operators.dedup import duplicate_pairs, with_group
 from stewardry.operators.joins import lookup
 from stewardry.operators.profiling import count_true
-from stewardry.operators.survivorship import Rule, Rules, golden_records, nested_lineage, tally, value_lineage
+from stewardry.operators.survivorship import (
+    Rule,
+    Rules,
+    golden_records,
+    merge_records,
+    nested_lineage,
+    tally,
+    value_lineage,
+)
 from stewardry.session import run_together
 from stewardry.sources.csv_files import write_csv
 from stewardry.sources.lake import Lake
@@ -43,7 +51,7 @@ def tally_zones(keyed: DataFrame, rules: Rules = ZONE_RULES) -> DataFrame:
 
 def golden_zones(keyed: DataFrame) -> DataFrame:
     """One record per match key under the standard policy, with source_count."""
-    return golden_records(tally_zones(keyed), KEY, ZONE_RULES)
+    return merge_records(keyed, KEY, ZONE_RULES, "locationid")
 
 
 def standardized_zones(zones: DataFrame) -> DataFrame:
@@ -53,7 +61,7 @@ def standardized_zones(zones: DataFrame) -> DataFrame:
         {"match_key": F.concat_ws("|", *MATCH_FIELDS), **{field: blank_to_null(F.col(field)) for field in ZONE_TEXT}}
     )
     keys, rules = [*KEY, *MATCH_FIELDS], {"locationid": Rule.MINIMUM, "service_zone": Rule.MOST_FREQUENT}
-    golden = golden_records(tally(keyed, keys, list(rules), "locationid"), keys, rules)
+    golden = merge_records(keyed, keys, rules, "locationid")
     return golden.select("match_key", "locationid", *ZONE_TEXT, "source_count")
 
 

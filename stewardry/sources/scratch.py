@@ -5,7 +5,6 @@ so that a later join is broadcast only if it really is small.
 """
 
 import tempfile
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +15,9 @@ from stewardry.sources.files import Files, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# This application's own temporary folder in each shared folder that it has used.
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -35,15 +37,17 @@ def unused_path(folder: str, label: str) -> str:
     return join(folder, f"{label}-{uuid4().hex}")
 
 
-@cache
-def _scratch_folder(spark: SparkSession, shared: str) -> str:
-    return Files(spark, shared).make_temporary_folder()
+def _scratch_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _scratch_folders:
+        _scratch_folders[shared] = Files(spark, shared).make_temporary_folder()
+    return _scratch_folders[shared]
 
 
 def materialize(rows: DataFrame, label: str = "scratch") -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, which lasts as long as the application."""
     spark = rows.sparkSession
-    path = unused_path(_scratch_folder(spark, shared_folder(spark)), label)
+    path = unused_path(_scratch_folder(spark), label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -51,6 +51,7 @@ class Commit:
     committed_micros: int
     operation: str
     columns: dict[str, Any]
+    partition_by: list[str]
     folders: list[str]
     loads: dict[str, int]
     details: dict[str, Any]
@@ -65,7 +66,7 @@ class Commit:
 
 
 class VersionedTable:
-    """A table at ``path``. With ``partition_by``, filters on those columns skip whole folders."""
+    """A table at ``path``. If it is created with ``partition_by``, filters on those columns skip whole folders."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -175,6 +176,14 @@ class VersionedTable:
         earlier, details = self.commit(version), {"restored_version": version}
         return self._publish(self.latest(), "RESTORE", earlier.schema, earlier.folders, earlier.loads, details)
 
+    def compact(self) -> Commit:
+        """Rewrite the current rows as one folder, for a table that many small appends have made slow to read."""
+        current = self.commit()
+        return self.rewrite(current, current.folders, self.read(current.version), "COMPACT")
+
+    def _layout(self, current: Commit | None) -> list[str]:
+        return current.partition_by if current else self._partition_by
+
     def _version_count(self) -> int:
         return self._files.count(join(self.path, "_history"))
 
@@ -197,7 +206,7 @@ class VersionedTable:
         folder = f"v{current.version + 1 if current else 0:012d}-{uuid4().hex[:12]}"
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows_written")).write
-        writer.parquet(self._folder_path(folder), partitionBy=self._partition_by or None)
+        writer.parquet(self._folder_path(folder), partitionBy=self._layout(current) or None)
         loads = dict(current.loads) if current else {}
         if load:
             loads[load.name], details["load"] = load.sequence, list(load)
@@ -215,7 +224,8 @@ class VersionedTable:
         # Commit times rise strictly even if the clock steps back, so a time always names one version.
         micros = max(time.time_ns() // 1000, current.committed_micros + 1 if current else 0)
         version = current.version + 1 if current else 0
-        commit = Commit(version, micros, operation, schema.toNullable().jsonValue(), folders, loads, details)
+        columns = schema.toNullable().jsonValue()
+        commit = Commit(version, micros, operation, columns, self._layout(current), folders, loads, details)
         self._files.publish_text(self._entry_path(version), json.dumps(asdict(commit)))
         return commit
 

@@ -20,27 +20,27 @@ from stewardry.sources.versioned import Load
 
 WEEK = "stored_week"
 
-# A busy week is written by up to this many tasks, even before it is so large that Spark splits it by itself.
-_MAX_WRITERS_PER_WEEK, _ROWS_PER_WRITER = 8, 100_000
+# Each task writes a file for each of its weeks. Only a load with more weeks than this is worth a shuffle by week.
+_FEW_WEEKS = 32
 
 
 class Extent(NamedTuple):
-    """What a load covers: the Mondays of its weeks, its rows, and the rows of its busiest week."""
+    """What a load covers: the Mondays of its weeks, and its number of rows."""
 
     weeks: list[date]
     rows: int
-    busiest: int
 
     @classmethod
     def of(cls, rows: DataFrame, time: str, margin: timedelta = timedelta()) -> "Extent":
-        """Measure a load, taking in the weeks within ``margin`` (a week at most) of any row.
+        """Measure a load, taking in at least the weeks within ``margin`` (a week at most) of any row.
 
         The calendar bounds the number of counts that are collected.
         """
-        near = F.array(*(week_start(F.col(time) + F.lit(shift)) for shift in (-margin, timedelta(), margin)))
-        counts = rows.dropna(subset=time).groupBy(near).count().collect()
-        sizes = [size for _, size in counts]
-        return cls(sorted({week for weeks, _ in counts for week in weeks}), sum(sizes), max(sizes, default=0))
+        days = ceil(margin / timedelta(days=1))
+        per_day = rows.groupBy(F.to_date(time).alias("day")).count().dropna()
+        near = F.array(*(week_start(F.date_add("day", shift)) for shift in (-days, 0, days)))
+        counts = per_day.select(near, "count").collect()
+        return cls(sorted({week for weeks, _ in counts for week in weeks}), sum(size for _, size in counts))
 
 
 class WeeklyTable:
@@ -62,10 +62,8 @@ class WeeklyTable:
     def append(self, rows: DataFrame, extent: Extent, load: Load) -> DataFrame:
         """Store all the rows."""
         if not self._table.has(load):
-            writers = min(max(ceil(extent.busiest / _ROWS_PER_WRITER), 1), _MAX_WRITERS_PER_WEEK)
-            writer = F.pmod(F.xxhash64(*rows.columns), F.lit(writers))
-            placed = rows.withColumns({WEEK: week_start(F.col(self._time)), "_writer": writer})
-            self._table.append(placed.hint("rebalance", WEEK, "_writer").drop("_writer"), load=load)
+            rows = rows.withColumn(WEEK, week_start(F.col(self._time)))
+            self._table.append(rows.hint("rebalance", WEEK) if len(extent.weeks) > _FEW_WEEKS else rows, load=load)
         return self._table.read_load(load).drop(WEEK)
 
     def append_new(

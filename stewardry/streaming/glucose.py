@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.times import slot_number, slot_start
@@ -18,25 +18,33 @@ ALERT_PERIOD = timedelta(minutes=30)
 ALERT_STEP = timedelta(minutes=10)
 MIN_READINGS = 3
 
-_PERIOD = ["patientid", "period_start"]
+# Periods are judged by the block in which they start. That makes far fewer groups than there are periods.
+_STEPS_PER_BLOCK, _STEPS_PER_PERIOD = 12, ALERT_PERIOD // ALERT_STEP
+_BLOCK = ["patientid", "block"]
 
 
-def period_shares(readings: DataFrame) -> DataFrame:
-    """The count and total of a patient's readings in each step, once for every sliding period that holds the step."""
-    steps = readings.groupBy("patientid", slot_number(F.col("timeof"), ALERT_STEP).alias("step")).agg(
-        F.count("*").alias("readings"), F.sum(GLUCOSE).alias("total")
-    )
-    starts = (slot_start(F.col("step") - back, ALERT_STEP) for back in range(ALERT_PERIOD // ALERT_STEP))
-    return steps.select("patientid", F.explode(F.array(*starts)).alias("period_start"), "readings", "total")
+def in_blocks(readings: DataFrame) -> DataFrame:
+    """Each reading with its step, once for every block in which a period starts that holds it."""
+    steps = readings.select("patientid", GLUCOSE, slot_number(F.col("timeof"), ALERT_STEP).alias("step"))
+    first, last = (F.floor((F.col("step") - back) / _STEPS_PER_BLOCK) for back in (_STEPS_PER_PERIOD - 1, 0))
+    return steps.withColumn("block", F.explode(F.sequence(first, last)))
+
+
+def period_alerts(blocks: DataFrame) -> DataFrame:
+    """For the rows of ``in_blocks``, the periods with enough readings whose mean is out of range."""
 
+    def period(number: int) -> Column:
+        first_step = F.col("block") * _STEPS_PER_BLOCK + number
+        value = F.when(F.col("step").between(first_step, first_step + (_STEPS_PER_PERIOD - 1)), F.col(GLUCOSE))
+        return F.struct(first_step.alias("step"), F.count(value).alias("readings"), F.sum(value).alias("total"))
 
-def period_alerts(shares: DataFrame) -> DataFrame:
-    """The periods with enough readings whose mean is out of range."""
-    means = shares.groupBy(*_PERIOD).agg(
-        F.sum("readings").alias("readings"), (F.sum("total") / F.sum("readings")).alias("mean_glucose")
+    periods = blocks.groupBy(*_BLOCK).agg(F.array(*map(period, range(_STEPS_PER_BLOCK))).alias("periods"))
+    enough = periods.select(*_BLOCK, F.inline("periods")).where(F.col("readings") >= MIN_READINGS)
+    means = enough.withColumns(
+        {"period_start": slot_start(F.col("step"), ALERT_STEP), "mean_glucose": F.try_divide("total", "readings")}
     )
-    alerts = means.selectExpr(*_PERIOD, f"{level_of('mean_glucose')} AS kind", "readings", "mean_glucose")
-    return alerts.where(f"kind IS NOT NULL AND readings >= {MIN_READINGS}")
+    kind = f"{level_of('mean_glucose')} AS kind"
+    return means.selectExpr(*_BLOCK, "period_start", kind, "readings", "mean_glucose").dropna(subset="kind")
 
 
 def stream_glucose_alerts(
@@ -44,20 +52,20 @@ def stream_glucose_alerts(
 ) -> DataFrame:
     """Keep the table of sliding half-hours with too low or too high a mean glucose current.
 
-    A batch judges again the periods that it adds a reading to, and raises, changes or withdraws their alerts.
+    A batch judges again the periods around its new readings, and raises, changes or withdraws their alerts.
     """
     job = StreamJob(spark, "glucose_alerts", data_dir, lake_root, batches, interval)
     readings = WeeklyTable(job.lake, "silver/glucose_readings", "timeof")
-    alerts = job.lake.keyed_table("alerts/glucose_periods", _PERIOD)
+    alerts = job.lake.keyed_table("alerts/glucose_periods", [*_BLOCK, "period_start"])
 
     def store(batch: DataFrame, load: Load) -> None:
-        extent = Extent.of(batch, "timeof", ALERT_PERIOD)
-        touched = period_shares(readings.append_new(batch, batch.columns, extent, load)).select(*_PERIOD)
-        current = period_alerts(period_shares(readings.read(extent)))
-        alerts.replace_matching(touched, lookup(current, touched, _PERIOD, "left_semi"), load)
+        extent = Extent.of(batch, "timeof", ALERT_PERIOD + _STEPS_PER_BLOCK * ALERT_STEP)
+        touched = in_blocks(readings.append_new(batch, batch.columns, extent, load)).select(*_BLOCK).distinct()
+        their_readings = lookup(in_blocks(readings.read(extent)), touched, _BLOCK, "left_semi")
+        alerts.replace_matching(touched, period_alerts(their_readings), load)
 
     job.run(job.read("glucose_readings").dropna(), store)
-    return alerts.read()
+    return alerts.read().drop("block")
 
 
 def stream_sensor_sessions(

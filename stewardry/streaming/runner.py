@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.sources.files import Files, join
 from stewardry.sources.lake import Lake
+from stewardry.sources.scratch import unused_path
 from stewardry.sources.tables import COLUMNS, read_table, small_table, table_path
 from stewardry.sources.versioned import Load
 
@@ -69,9 +70,11 @@ class StreamJob:
 
     def _land(self, table: str, columns: Iterable[str]) -> str:
         """A file source watches a folder, so a table that is a single file is cut into one, once."""
-        folder = self.lake.path(f"landing/{self._name}/{table}")
-        if not self.lake.files.exists(join(folder, "_SUCCESS")):
+        pointer = self.lake.path(f"landing/{self._name}/{table}.txt")
+        if not self.lake.files.exists(pointer):
+            folder = unused_path(self.lake.path(f"landing/{self._name}"), table)
             rows = read_table(self._spark, self._data_dir, table).select(*columns)
             rows_per_file = ceil(rows.count() / (self._batches * _FILES_PER_BATCH))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-        return folder
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+            self.lake.files.publish_text(pointer, folder)
+        return self.lake.files.read_text(pointer)

@@ -54,9 +54,9 @@ def stream_trips_cleaned(
     """Append each distinct valid trip to a silver table as it arrives, and invalid ones to a quarantine."""
     job = StreamJob(spark, "trips_cleaned", data_dir, lake_root, batches, interval)
     silver, quarantine = WeeklyTable(job.lake, "silver/trips_live", PICKUP), job.lake.table("quarantine/trips_live")
-    rules = read_trip_rules(spark, data_dir)
 
     def store(batch: DataFrame, load: Load) -> None:
+        rules = read_trip_rules(batch, data_dir)
         run_together(
             spark,
             lambda: append_new_trips(silver, batch, rules, load),

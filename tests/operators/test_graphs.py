@@ -29,9 +29,9 @@ def test_chains_are_followed_to_their_end_and_loops_are_exposed(frame):
     assert_same_rows(ends, [(node, 70, 70 - node) for node, _ in chain] + [(node, None, None) for node, _ in looping])
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_page_rank_is_within_its_tolerance(frame, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(graphs, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("edges_per_task", [1, 1000])
+def test_page_rank_is_within_its_tolerance(frame, monkeypatch, edges_per_task):
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", edges_per_task)
     random = Random(2)
     edges = Counter((random.randrange(30), random.choice([0, random.randrange(5, 40)])) for _ in range(200))
     edges.update({(50, 51): 1, (51, 50): 90, (60, 60): 3})

@@ -1,8 +1,10 @@
+import pytest
 from pyspark.sql import functions as F
 
+from stewardry.operators import quality
 from stewardry.operators.profiling import column_profile, content_digest, row_counts
-from stewardry.operators.quality import QualityRule, failing, passing, rule_report
-from tests.comparing import assert_same_rows
+from stewardry.operators.quality import QualityRule, failing, fitted_to, passing, rule_report
+from tests.comparing import assert_same_rows, plan_of
 
 
 def test_a_null_breaks_every_rule_that_needs_it(frame):
@@ -33,3 +35,15 @@ def test_the_digest_ignores_row_order_but_notices_a_value_that_moved(frame):
         return content_digest(frame("a int, b int", rows)).first()
 
     assert digest((1, None), (2, 3)) == digest((2, 3), (1, None)) != digest((None, 1), (2, 3))
+
+
+@pytest.mark.parametrize(("broadcast_rows", "is_shuffled"), [(2, False), (1, True)])
+def test_a_long_list_of_allowed_values_gives_way_to_the_few_unknown_ones(
+    spark, frame, setting, monkeypatch, broadcast_rows, is_shuffled
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", 100)
+    monkeypatch.setattr(quality, "BROADCAST_ROWS", broadcast_rows)
+    rows, ids = frame("a bigint, b bigint", [(1, 2), (-1, 2), (-2, -1), (3, None)]), spark.range(1000)
+    failed = failing(rows, fitted_to(rows, [QualityRule(name, [name], allowed=ids) for name in "ab"]))
+    assert ("SortMergeJoin" in plan_of(failed)) == is_shuffled
+    assert_same_rows(failed, [(-1, 2, "a"), (-2, -1, "a,b"), (3, None, "b")])

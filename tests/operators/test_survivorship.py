@@ -1,6 +1,6 @@
 import pytest
 
-from stewardry.operators.survivorship import Rule, golden_records, nested_lineage, tally, value_lineage
+from stewardry.operators.survivorship import Rule, golden_records, merge_records, nested_lineage, tally, value_lineage
 from tests.comparing import assert_same_rows
 
 SCHEMA = "entity string, id bigint, seen int, name string"
@@ -33,8 +33,16 @@ RECORDS = [
     ],
 )
 def test_each_rule_picks_among_the_non_null_values(frame, rule, survivor):
-    tallies = tally(frame(SCHEMA, RECORDS), ["entity"], ["name"], "id", recency="seen")
-    assert_same_rows(golden_records(tallies, ["entity"], {"name": rule}), [("x", survivor, 10), ("blank", None, 2)])
+    records, expected = frame(SCHEMA, RECORDS), [("x", survivor, 10), ("blank", None, 2)]
+    tallies = tally(records, ["entity"], ["name"], "id", recency="seen")
+    assert_same_rows(golden_records(tallies, ["entity"], {"name": rule}), expected)
+    assert_same_rows(merge_records(records, ["entity"], {"name": rule}, "id", recency="seen"), expected)
+
+
+def test_several_fields_are_put_to_separate_votes(frame):
+    records = frame(SCHEMA, [("x", 1, 5, "a"), ("x", 2, 7, "b"), ("x", 3, 7, "c"), ("x", 4, 9, "c")])
+    rules = {"id": Rule.MAXIMUM, "seen": Rule.MOST_FREQUENT, "name": Rule.MOST_FREQUENT}
+    assert_same_rows(merge_records(records, ["entity"], rules, "id"), [("x", 4, 7, "c", 4)])
 
 
 @pytest.mark.parametrize("rule", [Rule.MOST_COMPLETE, Rule.MOST_FREQUENT])
@@ -42,6 +50,7 @@ def test_a_tie_goes_to_the_value_seen_first(frame, rule):
     records = frame(SCHEMA, [("x", 3, 0, "aa"), ("x", 1, 0, "mm"), ("x", 2, 0, "zz")])
     golden = golden_records(tally(records, ["entity"], ["name"], "id"), ["entity"], {"name": rule})
     assert_same_rows(golden, [("x", "mm", 3)])
+    assert_same_rows(merge_records(records, ["entity"], {"name": rule}, "id"), golden)
 
 
 def test_both_forms_of_lineage_name_the_winner_its_source_and_the_alternatives(frame):

@@ -34,6 +34,13 @@ def test_a_purge_leaves_no_erased_value_in_any_file_and_spares_the_source(spark,
     assert read_rows(data_dir, "trips") == trips
 
 
+def test_a_later_purge_takes_in_new_trips_and_restores_no_erased_value(spark, data_folder, lake):
+    old, new = trip(1), trip(2, tpep_pickup_datetime=datetime(2025, 8, 1))
+    retention.trip_retention_purge(spark, data_folder(trips=[old]), lake.root)
+    stored = retention.trip_retention_purge(spark, data_folder(trips=[old, new]), lake.root, as_of="2026-01-01")
+    assert_same_rows(stored.select("row_no", "expired", "fare_amount"), [(1, True, None), (2, False, 10)])
+
+
 def test_a_column_that_is_withdrawn_disappears_from_the_export(spark, data_folder, lake):
     for level, fares in (("Low", {10}), ("High", {None})):
         data_dir = data_folder(trips=[trip(1)], data_dictionary=[("Fare_amount", None, None, None, level, None)])

@@ -87,3 +87,12 @@ def test_a_rewrite_keeps_the_other_folders_and_loses_to_a_faster_writer(table, f
     assert_same_rows(table.read(), [(1, "a"), (2, "B")])
     assert_same_rows(table.read_unshared(2, 1), [(2, "B")])
     assert table.read_unshared(0, 2).isEmpty()
+
+
+def test_compaction_keeps_the_rows_the_partitions_and_the_memory_of_loads(lake, frame):
+    for i in range(3):
+        lake.table("things", partition_by=["name"]).append(frame(SCHEMA, [(i, "a")]), load=Load("stream", i))
+    table = lake.table("things")
+    assert len(table.compact().folders) == 1 and table.has(Load("stream", 2))
+    assert all("/name=a/" in path for path in table.read().inputFiles())
+    assert_same_rows(table.read(), [(0, "a"), (1, "a"), (2, "a")])

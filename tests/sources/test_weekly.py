@@ -37,4 +37,11 @@ def test_only_the_weeks_of_an_extent_are_read(lake, frame):
 
 def test_a_margin_reaches_into_the_next_week(frame):
     extent = Extent.of(frame(SCHEMA, [(1, SUNDAY, 0.0), (2, None, 0.0)]), "time", timedelta(minutes=1))
-    assert extent == ([date(2025, 6, 23), date(2025, 6, 30)], 1, 1)
+    assert extent == ([date(2025, 6, 23), date(2025, 6, 30)], 1)
+
+
+def test_a_load_with_many_weeks_writes_one_file_for_each(lake, frame):
+    rows = frame(SCHEMA, [(i, MONDAY + timedelta(weeks=i % 40), 0.0) for i in range(200)]).repartition(4)
+    stored = WeeklyTable(lake, "things", "time").append(rows, Extent.of(rows, "time"), Load("test"))
+    assert_same_rows(stored, rows)
+    assert len(stored.inputFiles()) == 40

@@ -46,12 +46,15 @@ def test_an_unknown_job_or_parameter_is_refused(run, odd_dir, arguments):
         run("run", *arguments, "--data", odd_dir)
 
 
-def test_stored_versions_can_be_listed_and_read(run, odd_dir, lake):
+def test_stored_versions_can_be_listed_read_and_restored(run, odd_dir, lake):
     run("run", "trips_version_evolution", "--data", odd_dir, "--lake", lake.root)
     table = lake.path("bronze/yellow_tripdata")
     assert_same_rows(run("history", table).select("version"), [(0,), (1,), (2,)])
     assert_same_rows(run("read", table, "--version", "0"), TRIPS)
     assert run("read", table, "--as-of", "2999-01-01T00:00Z").where("processed").count() == 10
+    run("restore", table, "0")
+    assert_same_rows(run("compact", table).where("version > 2").select("operation"), [("RESTORE",), ("COMPACT",)])
+    assert_same_rows(run("read", table), TRIPS)
 
 
 def test_sql_runs_on_the_inputs_under_other_names(run, odd_dir):
