@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.sources.scratch import materialize_measuring
+from stewardry.sources.scratch import materialize, materialize_measuring
 
 PIECE = "_piece"
 
@@ -38,6 +38,14 @@ def is_broadcastable(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Store a summary of a large table before it is joined back, so that Spark knows whether it can broadcast it.
+
+    Spark takes an aggregate to be as large as its input, and would shuffle the other side before learning better.
+    """
+    return summary if is_broadcastable(summary) else materialize(summary, "summary")
+
+
 def with_presence(rows: DataFrame, column: str, unique_ids: DataFrame, flag: str) -> DataFrame:
     """Add ``flag``: whether ``column`` is among ``unique_ids`` (one column, no value twice). Null never is."""
     (id_column,) = unique_ids.columns

@@ -5,15 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import lookup, with_known_size
 
 
-def _with_rows_before(rows: DataFrame, keys: Sequence[str], step: str, order: Column) -> DataFrame:
-    """Add _before: how many rows of the group have a ``step`` value that comes earlier in ``order``."""
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _offsets(rows: DataFrame, keys: Sequence[str], step: str, order: Column) -> DataFrame:
+    """Per group and ``step`` value: _before, the group's rows whose step comes earlier in ``order``, and _total."""
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy(*keys, step).agg(F.count("*").alias("_rows"))
-    offsets = counts.select(*keys, step, (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"))
-    return lookup(rows, offsets, [*keys, step], "inner")
+    sums = {"_before": F.zeroifnull(F.sum("_rows").over(earlier)), "_total": F.sum("_rows").over(group)}
+    return with_known_size(counts.withColumns(sums).drop("_rows"))
+
+
+def _with_rows_before(rows: DataFrame, keys: Sequence[str], step: str, order: Column) -> DataFrame:
+    return lookup(rows, _offsets(rows, keys, step, order), [*keys, step], "inner")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -23,7 +28,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     in groups of any size.
     """
     counted = _with_rows_before(rows, keys, value, F.desc_nulls_first(value))
-    return counted.withColumn(name, F.col("_before") + 1).drop("_before")
+    return counted.withColumn(name, F.col("_before") + 1).drop("_before", "_total")
 
 
 def with_row_number(
@@ -36,7 +41,7 @@ def with_row_number(
     sliced = rows.withColumn("_slice", F.floor(F.col(unique_id) / ids_per_slice))
     within_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(unique_id))
     counted = _with_rows_before(sliced, keys, "_slice", F.asc("_slice"))
-    return counted.withColumn(name, F.col("_before") + within_slice).drop("_slice", "_before")
+    return counted.withColumn(name, F.col("_before") + within_slice).drop("_slice", "_before", "_total")
 
 
 def histogram_quantiles(counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
@@ -55,10 +60,13 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], unique_id: str, si
     """Draw ``size`` rows per stratum, or all of a smaller one, and add stratum_size and weight.
 
     The rows with the smallest seeded hash of their id are drawn, so the sample does not depend on how the input is
-    ordered or split. For sizes up to 1000, Spark has each task drop all but its own best before the shuffle.
+    ordered or split. Counting the hashes by magnitude shows which few rows can be among those, and only they are
+    shuffled and sorted.
     """
-    lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(F.lit(seed), unique_id), unique_id)
-    drawn = rows.withColumn("_draw", F.row_number().over(lottery)).where(F.col("_draw") <= size).drop("_draw")
-    sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return lookup(drawn, sizes, strata, "inner").withColumn("weight", weight)
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), unique_id), 2) + 1
+    graded = rows.withColumn("_magnitude", F.floor(F.log2(ticket)))
+    hopeful = _with_rows_before(graded, strata, "_magnitude", F.asc("_magnitude")).where(F.col("_before") < size)
+    draw = F.row_number().over(Window.partitionBy(*strata).orderBy(ticket, unique_id))
+    drawn = hopeful.withColumn("_draw", draw).where(F.col("_draw") <= size)
+    weight = F.col("_total") / F.least("_total", F.lit(size))
+    return drawn.select(*rows.columns, F.col("_total").alias("stratum_size"), weight.alias("weight"))

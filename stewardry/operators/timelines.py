@@ -78,19 +78,25 @@ def collapse_runs(
     return collapse(regrouped).drop("_slice", "_run")
 
 
-def merge_spans(spans: DataFrame, key: str, max_gap: timedelta, totals: Totals) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, key: str, max_gap: timedelta, totals: Totals, slice_width: timedelta = timedelta(days=7)
+) -> DataFrame:
     """Join a key's spans (started_at to ended_at) that overlap or lie at most ``max_gap`` apart.
 
-    Spans that start in the same clock slot of that width always belong together and are aggregated first. A key
-    therefore brings at most one row per slot to the window, however many rows it has.
+    Spans that start in the same clock slot of that width always belong together and are aggregated first. What
+    remains is joined within each slice, and only then across the whole key.
     """
     bounds = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *_totals(totals)]
+
+    def merge_within(parts: DataFrame, *cell: str) -> DataFrame:
+        in_order = Window.partitionBy(*cell).orderBy("started_at")
+        reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(max_gap)
+        marked = parts.withColumn("_starts", F.col("started_at") > reach)
+        return marked.withColumn("_run", F.count_if("_starts").over(in_order)).groupBy(*cell, "_run").agg(*bounds)
+
     slots = spans.groupBy(key, slot_number(F.col("started_at"), max_gap).alias("_slot")).agg(*bounds)
-    in_order = Window.partitionBy(key).orderBy("started_at")
-    reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(max_gap)
-    marked = slots.withColumn("_starts", F.coalesce(F.col("started_at") > reach, F.lit(True)))
-    numbered = marked.withColumn("_run", F.count_if("_starts").over(in_order))
-    return numbered.groupBy(key, "_run").agg(*bounds).drop("_run")
+    sliced = slots.withColumn("_slice", slot_number(F.col("started_at"), slice_width))
+    return merge_within(merge_within(sliced, key, "_slice"), key).drop("_run")
 
 
 def as_of_join(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.times import parse_strict
 from stewardry.operators.dedup import keep_last
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import lookup, with_known_size
 from stewardry.operators.ranking import with_row_number
 from stewardry.plans.trips.quality import RULED_COLUMNS
 from stewardry.sources.lake import Lake
@@ -59,7 +59,7 @@ def fare_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     ride = ["vendorid", PICKUP, DROPOFF, "pulocationid", "dolocationid", "amount"]
     trips = read_table(spark, data_dir, "trips").where("fare_amount != 0")
     fares = trips.selectExpr("row_no", *ride[:-1], "abs(fare_amount) AS amount", "fare_amount < 0 AS is_reversal")
-    reversed_rides = fares.where("is_reversal").select(*ride).distinct()
+    reversed_rides = with_known_size(fares.where("is_reversal").select(*ride).distinct())
     involved = materialize(lookup(fares, reversed_rides, ride, "left_semi"), "reversals")
     pairs = (
         with_row_number(involved, [*ride, "is_reversal"], "row_no", "turn")

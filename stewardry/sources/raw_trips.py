@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stewardry.operators.joins import lookup, with_known_size
 from stewardry.sources.tables import COLUMNS, SchemaMismatch
 
 _ADDED_ON_LANDING = ("row_no", "loaded_at")
@@ -28,5 +29,5 @@ def read_raw_trips(spark: SparkSession, path: str, first_row_no: int = 1) -> Dat
     # The window sees one row per file.
     rows_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
     offsets = rows.groupBy("file_path").count().select("file_path", (first_row_no + rows_before).alias("first_row_no"))
-    numbered = rows.join(offsets, "file_path").withColumn("row_no", F.col("first_row_no") + F.col("row_index"))
-    return numbered.select(*COLUMNS["trips"])
+    placed = lookup(rows, with_known_size(offsets), ["file_path"], "inner")
+    return placed.withColumn("row_no", F.col("first_row_no") + F.col("row_index")).select(*COLUMNS["trips"])

@@ -23,8 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        # Spark would otherwise keep the plans of a thousand queries in a small heap.
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "4g",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

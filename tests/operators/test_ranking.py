@@ -1,3 +1,5 @@
+import pytest
+
 from stewardry.operators.ranking import histogram_quantiles, stratified_sample, with_rank, with_row_number
 from tests.comparing import assert_same_rows, rows_of
 
@@ -6,7 +8,9 @@ def scattered(spark):
     return spark.range(-300, 300).selectExpr("id", "nullif(pmod(id, 3), 0) AS key", "nullif(hash(id) % 7, 0) AS value")
 
 
-def test_rank_equals_the_window_function(spark):
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_rank_equals_the_window_function(spark, setting, broadcast_limit):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     expected = scattered(spark).selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY value DESC NULLS FIRST)")
     assert_same_rows(with_rank(scattered(spark), ["key"], "value", "rank"), expected)
 

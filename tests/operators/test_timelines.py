@@ -57,8 +57,9 @@ def test_runs_do_not_depend_on_the_slices(frame, slice_minutes):
     )
 
 
-def test_a_long_span_carries_a_session_past_the_short_ones_inside_it(frame):
+@pytest.mark.parametrize("slice_minutes", [1, 50, 10_000])
+def test_a_long_span_carries_a_session_past_the_short_ones_inside_it(frame, slice_minutes):
     spans = [(1, at(start), at(end), 1) for start, end in [(0, 100), (20, 20), (60, 61), (115, 115), (131, 140)]]
     table = frame("key int, started_at timestamp_ntz, ended_at timestamp_ntz, n bigint", spans)
-    merged = merge_spans(table, "key", timedelta(minutes=15), {"n": F.sum})
+    merged = merge_spans(table, "key", timedelta(minutes=15), {"n": F.sum}, timedelta(minutes=slice_minutes))
     assert_same_rows(merged, [(1, at(0), at(115), 4), (1, at(131), at(140), 1)])

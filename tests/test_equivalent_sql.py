@@ -1,6 +1,10 @@
 """Every job whose result SQL can state, against that SQL, on sample, odd and empty tables."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from stewardry.plans.glucose import equivalent_sql as glucose_sql
 from stewardry.plans.glucose import patients, series
@@ -16,7 +20,7 @@ from stewardry.streaming import equivalent_sql as streaming_sql
 from stewardry.streaming import glucose as glucose_streams
 from stewardry.streaming import trips as trips_streams
 from stewardry.streaming import zones as zones_streams
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql
 
 EQUIVALENTS = {
     deliveries.zones_bronze_ingest: zones_sql.PARSED_ZONE_LINES,
@@ -94,11 +98,22 @@ EQUIVALENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("job", EQUIVALENTS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_does(spark, request, job, folder):
-    data_dir = request.getfixturevalue(folder)
+def check(spark: SparkSession, job: Callable, data_dir: str) -> None:
     result = job(spark, data_dir)
     assert_matches_sql(result, data_dir, EQUIVALENTS[job])
-    plan = plan_of(result)
+    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
+def checks(spark, request) -> Iterator[dict[Callable, Future]]:
+    """The selected checks on one folder. On small tables a job is mostly planning, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if item.path == request.path)
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(check, spark, job, data_dir) for job in selected}
+
+
+@pytest.mark.parametrize("job", EQUIVALENTS, ids=lambda job: job.__name__)
+def test_job_returns_what_its_sql_does_without_a_slow_step(checks, job):
+    checks[job].result()
