@@ -4,28 +4,38 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stewardry.jobs import all_jobs
 from stewardry.session import build_session
 from stewardry.sources.catalog import register_inputs
-from stewardry.sources.csv_files import read_zone_csv
-from stewardry.sources.databases import JdbcDatabase
+from stewardry.sources.csv_files import read_csv, read_zone_csv
+from stewardry.sources.databases import JdbcDatabase, TargetUnreachable
 from stewardry.sources.raw_trips import read_raw_trips
-from stewardry.sources.tables import table_path
-from stewardry.sources.versioned import VersionedTable
+from stewardry.sources.tables import COLUMNS, SchemaMismatch, schema_of, table_path
+from stewardry.sources.versioned import TableExists, UnknownVersion, VersionedTable
 
 
-def _setting(text: str) -> tuple[str, Any]:
-    """NAME=VALUE, where the value is JSON if it parses as such and plain text otherwise."""
+# Mistakes in what was asked for, which need a message and no traceback.
+_REFUSALS = (AnalysisException, SchemaMismatch, TableExists, TargetUnreachable, UnknownVersion)
+
+
+def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
+def _setting(text: str) -> tuple[str, Any]:
+    """NAME=VALUE, where the value is JSON if it parses as such and plain text otherwise."""
+    name, value = _pair(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -56,14 +66,21 @@ def _run(options: argparse.Namespace) -> DataFrame:
 
 
 def _import(options: argparse.Namespace) -> None:
-    """Turn raw trip files and a zone CSV file into the input tables of a new data folder."""
-    if not (options.trips or options.zones):
-        raise SystemExit("give --trips, --zones or both")
+    """Turn raw trip files and CSV files into input tables that the data folder does not have yet."""
+    csv_files = dict(options.csv)
+    if unknown := csv_files.keys() - COLUMNS.keys():
+        raise SystemExit(f"there is no input table {sorted(unknown)}; the tables are {list(COLUMNS)}")
+    if not (options.trips or options.zones or csv_files):
+        raise SystemExit("give at least one of --trips, --zones and --csv")
+
     spark = build_session()
+    tables = {name: read_csv(spark, path, schema_of(name)) for name, path in csv_files.items()}
     if options.trips:
-        read_raw_trips(spark, options.trips).write.parquet(table_path(options.data, "trips"))
+        tables["trips"] = read_raw_trips(spark, options.trips)
     if options.zones:
-        read_zone_csv(spark, options.zones).write.parquet(table_path(options.data, "zone_lookup"))
+        tables["zone_lookup"] = read_zone_csv(spark, options.zones)
+    for name, rows in tables.items():
+        rows.write.parquet(table_path(options.data, name))
 
 
 def _sql(options: argparse.Namespace) -> DataFrame:
@@ -107,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stewardry", description="Master-data, data-quality and lake jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Any, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
         return subparser
@@ -123,11 +140,14 @@ def _parser() -> argparse.ArgumentParser:
     import_files = command("import", _import, data)
     import_files.add_argument("--trips", help="Parquet file or folder of trips")
     import_files.add_argument("--zones", help="CSV file or folder of zones")
+    import_files.add_argument(
+        "--csv", type=_pair, action="append", default=[], metavar="TABLE=PATH", help="CSV with the table's own columns"
+    )
 
     sql = command("sql", _sql, data, output)
     sql.add_argument("statement")
     sql.add_argument("--schema", default="public", help="schema in which the input tables are entered")
-    sql.add_argument("--alias", type=_setting, action="append", default=[], metavar="NAME=TABLE", help="another name")
+    sql.add_argument("--alias", type=_pair, action="append", default=[], metavar="NAME=TABLE", help="another name")
 
     command("history", _history, table, output)
     command("restore", _restore, table, output).add_argument("version", type=int)
@@ -143,7 +163,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("stewardry").setLevel(logging.INFO)
-    result = options.action(options)
+    try:
+        result = options.action(options)
+    except _REFUSALS as refusal:
+        raise SystemExit(str(refusal)) from refusal
     if result is None:
         return
     if options.output:

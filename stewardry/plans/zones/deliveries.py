@@ -16,21 +16,21 @@ REJECTED_LINES = "quarantine/zone_lines"
 # A field is bare, or wholly quoted with inner quotes doubled. Spark's CSV reader would repair such faults as a
 # stray quote instead of reporting them. The quantifiers are possessive, so a junk line is refused in one scan.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf'\A([0-9]++|"[0-9]++"),{_FIELD},{_FIELD},{_FIELD}\z'
+_RECORD = rf'\A("?)([0-9]++)\1,{_FIELD},{_FIELD},{_FIELD}\z'
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """Add the four zone fields to each line after the header. A line is accepted if its locationid is not null."""
+    locationid = F.regexp_extract("line_text", _RECORD, 2).try_cast("bigint")
+    written = F.when(F.col("locationid").isNotNull(), F.regexp_extract_all("line_text", F.lit(f",{_FIELD}"), 1))
+    records = lines.where("line_no != 1").withColumn("locationid", locationid).withColumn("_written", written)
+    fields = {name: null_if_missing(_unquoted(F.get("_written", i))) for i, name in enumerate(ZONE_TEXT)}
+    return records.withColumns(fields).drop("_written")
 
-    def field(number: int) -> Column:
-        written = F.regexp_extract("line_text", _RECORD, number)
-        return F.replace(F.regexp_replace(written, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
-    records = lines.where("line_no != 1").withColumns(
-        {"locationid": field(1).try_cast("bigint"), **{name: field(i) for i, name in enumerate(ZONE_TEXT, start=2)}}
-    )
-    accepted = F.col("locationid").isNotNull()
-    return records.withColumns({name: F.when(accepted, null_if_missing(F.col(name))) for name in ZONE_TEXT})
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _append_new_files(lake: Lake, name: str, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The input tables under names in Spark's catalog, for work in SQL."""
 
+import json
 import re
 from collections.abc import Mapping
 
@@ -23,13 +24,22 @@ def register_inputs(
     """Enter the input tables that a folder holds into a schema, copying nothing, and return their full names.
 
     ``aliases`` maps further names to input tables, so that existing SQL can keep its own. A name that the schema
-    already has is an error, since it may stand for other data.
+    already has for other data is an error.
     """
     files, names = Files(spark, data_dir), []
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {checked_name(schema)}")
-    for name, table in {**{table: table for table in COLUMNS}, **(aliases or {})}.items():
-        columns, path = schema_of(table), files.qualified(table_path(data_dir, table))
-        if files.exists(path):
-            names.append(f"{schema}.{checked_name(name)}")
-            spark.sql(f"CREATE TABLE {names[-1]} ({columns}) USING parquet LOCATION {sql_literal(path)}")
+    for alias, table in {**{table: table for table in COLUMNS}, **(aliases or {})}.items():
+        name, path = f"{schema}.{checked_name(alias)}", files.qualified(table_path(data_dir, table))
+        if not files.exists(path):
+            continue
+        if _location(spark, name) != path:
+            spark.sql(f"CREATE TABLE {name} ({schema_of(table)}) USING parquet LOCATION {sql_literal(path)}")
+        names.append(name)
     return names
+
+
+def _location(spark: SparkSession, table: str) -> str | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    (description,) = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()
+    return json.loads(description).get("location")

@@ -84,11 +84,9 @@ class VersionedTable:
 
     def commit(self, version: int | None = None) -> Commit:
         """The entry of one version, by default the current one."""
-        if version is None:
-            version = max(self._version_count() - 1, 0)
-        path = self._entry_path(version)
+        path = self._entry_path(self._version_count() - 1 if version is None else version)
         if not self._files.exists(path):
-            raise UnknownVersion(f"{self.path} has no version {version}")
+            raise UnknownVersion(f"{self.path} holds no {'table' if version is None else f'version {version}'}")
         return Commit(**json.loads(self._files.read_text(path)))
 
     def commit_of(self, load: Load) -> Commit:

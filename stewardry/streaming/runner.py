@@ -72,9 +72,9 @@ class StreamJob:
         """A file source watches a folder, so a table that is a single file is cut into one, once."""
         pointer = self.lake.path(f"landing/{self._name}/{table}.txt")
         if not self.lake.files.exists(pointer):
-            folder = unused_path(self.lake.path(f"landing/{self._name}"), table)
+            folder = unused_path(f"landing/{self._name}", table)
             rows = read_table(self._spark, self._data_dir, table).select(*columns)
             rows_per_file = ceil(rows.count() / (self._batches * _FILES_PER_BATCH))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.lake.path(folder))
             self.lake.files.publish_text(pointer, folder)
-        return self.lake.files.read_text(pointer)
+        return self.lake.path(self.lake.files.read_text(pointer))

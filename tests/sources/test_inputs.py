@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from stewardry.plans.glucose.patients import glucose_rank_by_gender
 from stewardry.sources.catalog import register_inputs
@@ -42,6 +43,12 @@ def test_inputs_can_be_named_with_or_without_their_schema(spark, odd_dir, empty_
     assert_same_rows(by_name, glucose_rank_by_gender(spark, odd_dir, "2020-02-12"))
 
 
+def test_inputs_can_be_entered_again_but_not_in_place_of_other_data(spark, odd_dir, empty_dir):
+    assert register_inputs(spark, odd_dir, "again") == register_inputs(spark, odd_dir, "again")
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        register_inputs(spark, empty_dir, "again")
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import inspect
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -67,7 +68,17 @@ def test_sql_runs_on_the_inputs_under_other_names(run, odd_dir):
 
 
 def test_imported_raw_files_can_be_run_on(run, odd_dir, tmp_path):
-    zones, data_dir = tmp_path / "zones.csv", str(tmp_path / "data")
+    zones, readings, data_dir = tmp_path / "zones.csv", tmp_path / "readings.csv", str(tmp_path / "data")
     zones.write_text("LocationID,Borough,Zone,service_zone\n1,Harbor,Old Quay,N/A\n777,Hills,Mill,Ring\n")
-    cli.main(["import", "--trips", table_path(odd_dir, "trips"), "--zones", str(zones), "--data", data_dir])
+    readings.write_text("patientid,timeof,glucosevaluemgdl\n1,2020-03-08 02:30:00,\n")
+    files = ["--trips", table_path(odd_dir, "trips"), "--zones", str(zones), "--csv", f"glucose_readings={readings}"]
+    cli.main(["import", *files, "--data", data_dir])
     assert_same_rows(run("run", "unused_master_zones", "--data", data_dir), [(777, "Hills", "Mill", "Ring", False)])
+    assert read_rows(data_dir, "glucose_readings") == [(1, datetime(2020, 3, 8, 2, 30), None)]
+
+
+def test_a_missing_table_is_reported_in_one_message(run, tmp_path):
+    with pytest.raises(SystemExit, match="holds no table"):
+        run("read", str(tmp_path))
+    with pytest.raises(SystemExit, match="foodlog.parquet"):
+        run("run", "patient_food_log", "--data", str(tmp_path))
