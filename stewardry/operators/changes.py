@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import names_where
+from stewardry.operators.joins import with_known_size
 
 
 def classify_changes(target_keys: DataFrame, changes: DataFrame, key: str, is_delete: str) -> DataFrame:
@@ -55,6 +56,12 @@ def difference(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Data
     )
 
 
+def not_among(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique ``key`` is not stored yet. If they are few, only the keys are shuffled."""
+    lacking = rows.select(key).join(stored.select(key), key, "left_anti")
+    return rows.join(with_known_size(lacking), key, "left_semi").select(*rows.columns)
+
+
 def newer_than(changes: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the change that sorts last by ``order``, unless a stored row of that key sorts as late or later.
 

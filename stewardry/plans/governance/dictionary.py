@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from stewardry.functions.text import has_text
 from stewardry.operators.discovery import reference_overlap
 from stewardry.operators.profiling import column_profile, null_counts
-from stewardry.session import run_together
 from stewardry.sources.lake import Lake
-from stewardry.sources.tables import read_as_stored, read_table, small_table, with_missing_as_null
+from stewardry.sources.tables import read_as_stored, read_table, with_missing_as_null
 
 
 def dictionary_entries(dictionary: DataFrame) -> DataFrame:
@@ -73,12 +72,7 @@ def trips_restricted_export(spark: SparkSession, data_dir: str, lake_root: str |
     released = {"row_no", *(name for (name,) in low.collect())}
 
     export = trips.withColumns({name: F.lit(None).cast(kind) for name, kind in trips.dtypes if name not in released})
-    decided = [(name, name in released) for name in trips.columns]
-    decisions = small_table(spark, decided, "column_name string, released boolean")
     path = lake.path("exports/trips_restricted")
-    run_together(
-        spark,
-        lambda: export.write.parquet(path, mode="overwrite"),
-        lambda: lake.replace("exports/trips_restricted_columns", decisions.coalesce(1)),
-    )
+    export.write.parquet(path, mode="overwrite")
+    lake.report("trips_restricted_columns", released=sorted(released), withheld=sorted({*trips.columns} - released))
     return spark.read.schema(trips.schema).parquet(path)

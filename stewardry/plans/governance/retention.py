@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.text import has_text, names_where
 from stewardry.functions.times import local_time
+from stewardry.operators.changes import not_among
 from stewardry.plans.trips.quality import RULED_COLUMNS
 from stewardry.sources.files import Files
 from stewardry.sources.lake import Lake
-from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import DROPOFF, PICKUP, read_table, schema_of
 
 # The columns that the policy keeps for a limited time. The location ids are kept permanently.
@@ -28,8 +28,7 @@ def complete_retained_copy(trips: DataFrame, path: str) -> None:
     """Add the trips that the copy lacks. It is plain Parquet, which keeps no old versions, in one folder per month."""
     spark = trips.sparkSession
     if Files(spark, path).exists(path):
-        lacking = trips.select("row_no").join(read_retained_copy(spark, path), "row_no", "left_anti")
-        trips = trips.join(materialize(lacking, "new-trips"), "row_no", "left_semi")
+        trips = not_among(trips, read_retained_copy(spark, path), "row_no")
     rows = trips.selectExpr("*", "false AS expired", f"trunc(to_date({_AGE}), 'month') AS month")
     rows.write.parquet(path, mode="append", partitionBy="month")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import money_total
 from stewardry.operators.quality import QualityRule, passing
-from stewardry.plans.lake.versions import loads_by_arrival
+from stewardry.plans.lake.versions import read_loads
 from stewardry.plans.trips.quality import TRIP_CONTENT, read_trip_rules
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import PICKUP, read_table
@@ -44,9 +44,9 @@ def daily_metrics_restatement(
 
     status is 'new', 'restated' (late trips raised a day that was already there) or 'unchanged'.
     """
-    lake, trips = Lake(spark, lake_root), read_table(spark, data_dir, "trips")
-    rules = read_trip_rules(trips, data_dir)
-    *_, before, after = (load_daily_totals(lake, rows, rules, load) for load, rows in loads_by_arrival(trips, cutoffs))
+    lake, loads = Lake(spark, lake_root), read_loads(spark, data_dir, cutoffs)
+    rules = read_trip_rules(read_table(spark, data_dir, "trips"), data_dir)
+    *_, before, after = (load_daily_totals(lake, trips, rules, load) for load, trips in loads)
     totals = lake.keyed_table(DAILY_TOTALS, ["pickup_date"])
     previous = totals.read(version=before).toDF("pickup_date", "previous_count", "previous_fare_total")
     return (

@@ -15,7 +15,6 @@ from stewardry.plans.zones.deliveries import BRONZE_ZONES
 from stewardry.plans.zones.golden import standardized_zones, with_match_key
 from stewardry.plans.zones.integrity import trip_ends
 from stewardry.session import run_together
-from stewardry.sources.files import fingerprint
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import (
     DROPOFF,
@@ -24,7 +23,7 @@ from stewardry.sources.tables import (
     read_as_stored,
     read_table,
     read_zones,
-    table_path,
+    source_state,
     with_missing_as_null,
 )
 from stewardry.sources.versioned import Load
@@ -145,23 +144,29 @@ def gold_zone_analytics(spark: SparkSession, data_dir: str, lake_root: str | Non
 def lake_full_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build all eight tables of the lake, each from the stored ones before it; returns their stored row counts.
 
-    Every table's history names the state of the sources that it was built from. A second run therefore skips the
-    tables that are done, which completes a stopped build, and rebuilds all of them once a source has changed.
+    Every table's history names what it was built from. A second run therefore skips the tables that are done,
+    which completes a stopped build. It lands a source again once that has changed, and rebuilds the later tables
+    once bronze has, for instance by a merge of corrections.
     """
-    lake = Lake(spark, lake_root)
-    sources = [table_path(data_dir, name) for name in ("trips", "zone_lookup", "code_lists")]
-    build = Load(f"build {fingerprint(spark, *sources)}")
-    replace, code_lists = partial(lake.replace, load=build), read_table(spark, data_dir, "code_lists")
+    lake, code_lists = Lake(spark, lake_root), read_table(spark, data_dir, "code_lists")
 
     def land_trips() -> DataFrame:
-        return replace(BRONZE_TRIPS, check_schema(read_as_stored(spark, data_dir, "trips"), "trips"))
+        trips = check_schema(read_as_stored(spark, data_dir, "trips"), "trips")
+        return lake.replace(BRONZE_TRIPS, trips, Load(source_state(spark, data_dir, "trips"))).select(*trips.columns)
 
     def land_zones() -> DataFrame:
         origin = ["CAST(NULL AS bigint) AS line_id", "_metadata.file_name"]
-        return replace(BRONZE_ZONES, read_table(spark, data_dir, "zone_lookup").selectExpr("*", *origin))
+        table, load = lake.table(BRONZE_ZONES), Load(source_state(spark, data_dir, "zone_lookup"))
+        table.replace(read_table(spark, data_dir, "zone_lookup").selectExpr("*", *origin), load)
+        # Later deliveries are appended to the same table and repeat ids, so only the list itself is read.
+        return with_missing_as_null(table.read_load(load))
 
-    trips, raw_zones = run_together(spark, land_trips, land_zones)
-    zones = with_missing_as_null(raw_zones)
+    trips, zones, codes = run_together(
+        spark, land_trips, land_zones, lambda: source_state(spark, data_dir, "code_lists")
+    )
+    bronze = (f"{name} version {lake.table(name).commit().version}" for name in (BRONZE_TRIPS, BRONZE_ZONES))
+    build = Load(", ".join([*bronze, codes]))
+    replace = partial(lake.replace, load=build)
     cleaned, *_ = run_together(
         spark,
         lambda: write_silver_trips(trips, trip_rules(trips, zones, code_lists), lake, build),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import money_total
 from stewardry.functions.times import local_time
-from stewardry.operators.changes import apply_changes, classify_changes, difference
+from stewardry.operators.changes import apply_changes, classify_changes, difference, not_among
 from stewardry.operators.profiling import content_digest
 from stewardry.plans.lake.layers import BRONZE_TRIPS
 from stewardry.plans.trips.corrections import quarantine_corrections, winning_corrections, with_verdict
@@ -17,7 +17,7 @@ from stewardry.plans.zones.master import LoadMismatch
 from stewardry.session import run_together
 from stewardry.sources.lake import Lake
 from stewardry.sources.scratch import materialize_measuring
-from stewardry.sources.tables import read_table, table_path
+from stewardry.sources.tables import read_table, source_state, table_path
 from stewardry.sources.versioned import WRITE_COLUMN, Commit, Load, VersionedTable
 
 
@@ -51,12 +51,16 @@ def open_bronze_trips(lake: Lake, data_dir: str) -> VersionedTable:
     return table
 
 
-def loads_by_arrival(trips: DataFrame, cutoffs: Sequence[str]) -> Iterator[tuple[Load, DataFrame]]:
-    """The trips that landed before the first cutoff, between each two, and from the last one on."""
+def read_loads(spark: SparkSession, data_dir: str, cutoffs: Sequence[str]) -> Iterator[tuple[Load, DataFrame]]:
+    """The trips that landed before the first cutoff, between each two, and from the last one on.
+
+    A load is named by its period and the state of the source, so a period that may have grown is a new load.
+    """
+    trips, source = read_table(spark, data_dir, "trips"), source_state(spark, data_dir, "trips")
     for start, end in pairwise([None, *cutoffs, None]):
         landed = trips.where(F.col("loaded_at") >= local_time(start)) if start else trips
         landed = landed.where(F.col("loaded_at") < local_time(end)) if end else landed
-        yield Load(f"landed {start or ''}..{end or ''}"), landed
+        yield Load(f"{source} landed {start or ''}..{end or ''}"), landed
 
 
 def merge_corrections(table: VersionedTable, corrections: DataFrame) -> Commit:
@@ -179,10 +183,14 @@ def trips_time_travel(
     lake_root: str | None = None,
     cutoffs: Sequence[str] = ("2025-07-01", "2025-08-01"),
 ) -> DataFrame:
-    """Append the trips in one commit per landing period, then describe each version, read by number and by time."""
+    """Append the trips in one commit per landing period, then describe each version, read by number and by time.
+
+    A later run adds nothing if the source is unchanged, and otherwise only the trips that the table lacks.
+    """
     table = Lake(spark, lake_root).table("bronze/trip_loads")
-    for load, trips in loads_by_arrival(read_table(spark, data_dir, "trips"), cutoffs):
-        table.append(trips, load=load)
+    earlier = table.read() if table.latest() else None
+    for load, trips in read_loads(spark, data_dir, cutoffs):
+        table.append(trips if earlier is None else not_among(trips, earlier, "row_no"), load=load)
 
     def summary(commit: Commit, read_by: str) -> DataFrame:
         rows = table.read(commit.version) if read_by == "version" else table.read(as_of=commit.committed_at)
@@ -208,9 +216,17 @@ def trips_corrections_merge(spark: SparkSession, data_dir: str, lake_root: str |
     return table.read(commit.version)
 
 
-def trips_version_diff(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Apply the corrections as a new version and list the trips that it inserted, deleted or really changed."""
-    table = open_bronze_trips(Lake(spark, lake_root), data_dir)
-    corrections = winning_corrections(with_verdict(read_table(spark, data_dir, "trip_corrections")))
-    merged = merge_corrections(table, corrections.drop("correction_id")).version
-    return compare_versions(table, merged - 1, merged)
+def trips_version_diff(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, between: Sequence[int] | None = None
+) -> DataFrame:
+    """List the trips that were inserted, deleted or really changed from one version of the bronze table to another.
+
+    ``between`` names two stored versions. Without it, the corrections are applied as a new version, which is
+    compared with the one before it.
+    """
+    lake = Lake(spark, lake_root)
+    if between is None:
+        corrections = winning_corrections(with_verdict(read_table(spark, data_dir, "trip_corrections")))
+        merged = merge_corrections(open_bronze_trips(lake, data_dir), corrections.drop("correction_id"))
+        between = merged.version - 1, merged.version
+    return compare_versions(lake.table(BRONZE_TRIPS), *between)

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.functions.numbers import count_total
 from stewardry.operators.joins import lookup
 from stewardry.operators.ranking import stratified_sample
 from stewardry.plans.trips.flows import ROUTE, zone_boroughs
 from stewardry.sources.lake import Lake
+from stewardry.sources.scratch import materialize_measuring
 from stewardry.sources.tables import PICKUP, read_table, read_zones
 
 # A sketch of 2^14 registers takes at most 16 kB and has a standard error of 0.8%.
@@ -35,7 +37,7 @@ def daily_sketches(trips: DataFrame) -> DataFrame:
 def cardinalities(sketches: DataFrame) -> DataFrame:
     """Estimates per day, per month and overall, from daily sketches alone."""
     figures = [
-        F.expr("coalesce(sum(trip_count), 0) AS trip_count"),
+        count_total("trip_count").alias("trip_count"),
         F.expr("hll_sketch_estimate(hll_union_agg(zones)) AS zone_estimate"),
         F.expr("hll_sketch_estimate(hll_union_agg(routes)) AS route_estimate"),
     ]
@@ -71,16 +73,12 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, min_share: float
     buckets = round(16 / min_share)
     routes = read_table(spark, data_dir, "trips").select(*ROUTE).dropna()
     routes = routes.withColumn("bucket", F.pmod(F.xxhash64(*ROUTE), F.lit(buckets)))
-    # The window sees one row per bucket.
-    counted = routes.groupBy("bucket").count().selectExpr("*", "sum(count) OVER () AS total_trips")
-    full = counted.where(F.col("count") / F.col("total_trips") >= min_share).drop("count")
-    return (
-        routes.join(F.broadcast(full), "bucket")
-        .groupBy(*ROUTE, "total_trips")
-        .agg(F.count("*").alias("trip_estimate"))
-        .where(F.col("trip_estimate") / F.col("total_trips") >= min_share)
-        .select(*ROUTE, "trip_estimate", "total_trips")
-    )
+    counted, found = materialize_measuring(routes.groupBy("bucket").count(), "buckets", trips=count_total("count"))
+    total = F.lit(found["trips"]).cast("bigint")
+    is_frequent = F.try_divide("count", total) >= min_share
+    candidates = routes.join(F.broadcast(counted.where(is_frequent)), "bucket", "left_semi")
+    frequent = candidates.groupBy(*ROUTE).count().where(is_frequent)
+    return frequent.select(*ROUTE, F.col("count").alias("trip_estimate"), total.alias("total_trips"))
 
 
 def trip_audit_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 1) -> DataFrame:

@@ -43,14 +43,14 @@ def _dated_states(updates: DataFrame) -> DataFrame:
 
 
 def feed_batches(updates: DataFrame, batches: int) -> Iterator[tuple[Load, DataFrame]]:
-    """Cut the feed into ranges of update_id. Each is named by its range and size, so a grown range is a new load."""
-    first, last, rows = updates.agg(F.min("update_id"), F.max("update_id"), F.count("*")).first()
-    if not rows:
+    """Cut the feed into ranges of update_id. Their names hold a digest of all ids, so a late id makes new loads."""
+    first, last, digest = updates.agg(F.min("update_id"), F.max("update_id"), F.sum(F.hash("update_id"))).first()
+    if first is None:
         return
     width = (last - first) // batches + 1
     for start in range(first, last + 1, width):
         end = min(start + width - 1, last)
-        yield Load(f"updates {start} to {end} of {rows}"), updates.where(F.col("update_id").between(start, end))
+        yield Load(f"updates {start} to {end} of feed {digest}"), updates.where(F.col("update_id").between(start, end))
 
 
 def apply_updates(zones: KeyedTable, updates: DataFrame, load: Load) -> None:

@@ -62,5 +62,5 @@ def zone_master_run(
         "boroughs": published["boroughs"],
         "service_zones": published["service_zones"],
     }
-    metrics = small_table(spark, figures.items(), "metric string, value bigint").coalesce(1).union(row_counts(counted))
+    metrics = small_table(spark, figures.items(), "metric string, value bigint").union(row_counts(counted))
     return lake.replace("reports/zone_master_run", metrics)

@@ -12,9 +12,9 @@ def join(folder: str, *names: str) -> str:
     return "/".join((str(folder).rstrip("/"), *names))
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A digest that changes when a file at or under one of the paths is added or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest that changes when a file at or under the path is added or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
     return digest or "empty"
 

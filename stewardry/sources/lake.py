@@ -42,7 +42,7 @@ class Lake:
     def replace(self, name: str, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Replace a table as a whole, unseen by readers until it is complete, and return it as read back."""
         table = self.table(name)
-        return table.read(table.overwrite(rows, load=load).version)
+        return table.read(table.replace(rows, load).version)
 
     def rows_written(self, name: str) -> int:
         """How many rows the last write to a table stored, from its history."""

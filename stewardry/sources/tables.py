@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stewardry.functions.text import null_if_missing
-from stewardry.sources.files import join
+from stewardry.sources.files import fingerprint, join
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -107,6 +107,11 @@ def table_path(data_dir: str, name: str) -> str:
     return join(data_dir, f"{name}.parquet")
 
 
+def source_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for an input table as it is now, which changes when one of its files does."""
+    return f"{name} {fingerprint(spark, table_path(data_dir, name))}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))

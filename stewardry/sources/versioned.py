@@ -2,14 +2,14 @@
 
 A write puts its rows in a new folder under ``data/`` and then publishes one small file under ``_history/`` that
 lists the folders of the new version. Until that file exists the write is invisible, so a stopped job leaves the
-previous version current and can simply be run again. Nothing is ever rewritten or deleted. A table takes one
+previous version current and can simply be run again. No file is ever changed or deleted. A table takes one
 writer at a time; a second one is refused when it tries to publish the same version.
 """
 
+import dataclasses
 import json
 import time
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -43,7 +43,7 @@ class Load(NamedTuple):
     sequence: int = 0
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Commit:
     """One entry of a table's history."""
 
@@ -150,12 +150,19 @@ class VersionedTable:
         return self._write(rows, "APPEND", current, schema, current.folders if current else [], load)
 
     def overwrite(self, rows: DataFrame, merge_schema: bool = False, load: Load | None = None) -> Commit:
-        """Replace all rows."""
+        """Replace all rows. Other columns than the table's need ``merge_schema``."""
         current = self.latest()
         if _holds(current, load):
             return current
         return self._write(rows, "OVERWRITE", current, _fit(current, rows, merge_schema), [], load)
 
+    def replace(self, rows: DataFrame, load: Load | None = None) -> Commit:
+        """Start afresh with new rows and columns. Earlier loads count as not done, because their rows are gone."""
+        current = self.latest()
+        if _holds(current, load):
+            return current
+        return self._write(rows, "REPLACE", current and dataclasses.replace(current, loads={}), rows.schema, [], load)
+
     def rewrite(
         self, base: Commit, folders: Collection[str], rows: DataFrame, operation: str, **details: Any
     ) -> Commit:
@@ -224,7 +231,7 @@ class VersionedTable:
         version = current.version + 1 if current else 0
         columns = schema.toNullable().jsonValue()
         commit = Commit(version, micros, operation, columns, self._layout(current), folders, loads, details)
-        self._files.publish_text(self._entry_path(version), json.dumps(asdict(commit)))
+        self._files.publish_text(self._entry_path(version), json.dumps(dataclasses.asdict(commit)))
         return commit
 
 

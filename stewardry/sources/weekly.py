@@ -20,8 +20,8 @@ from stewardry.sources.versioned import Load
 
 WEEK = "stored_week"
 
-# Each task writes a file for each of its weeks. Only a load with more weeks than this is worth a shuffle by week.
-_FEW_WEEKS = 32
+# Each task writes a file for each of its weeks. A shuffle by week pays off only if those would be smaller than this.
+_MIN_ROWS_PER_FILE = 4000
 
 
 class Extent(NamedTuple):
@@ -63,7 +63,10 @@ class WeeklyTable:
         """Store all the rows."""
         if not self._table.has(load):
             rows = rows.withColumn(WEEK, week_start(F.col(self._time)))
-            self._table.append(rows.hint("rebalance", WEEK) if len(extent.weeks) > _FEW_WEEKS else rows, load=load)
+            files = len(extent.weeks) * rows.sparkSession.sparkContext.defaultParallelism
+            if extent.rows < files * _MIN_ROWS_PER_FILE:
+                rows = rows.hint("rebalance", WEEK)
+            self._table.append(rows, load=load)
         return self._table.read_load(load).drop(WEEK)
 
     def append_new(

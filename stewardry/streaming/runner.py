@@ -32,8 +32,8 @@ class StreamJob:
         self, spark: SparkSession, name: str, data_dir: str, lake_root: str | None, batches: int, interval: str | None
     ):
         self.lake = Lake(spark, lake_root)
+        self.name = name
         self._spark = spark
-        self._name = name
         self._data_dir = data_dir
         self._batches = batches
         self._interval = interval
@@ -50,10 +50,10 @@ class StreamJob:
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, Load], object], output_mode: str = "append") -> None:
         """Pass each batch to ``store`` with the load that names it, which is the same if the batch is repeated."""
-        checkpoint = self.lake.path(f"checkpoints/{self._name}")
+        checkpoint = self.lake.path(f"checkpoints/{self.name}")
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).foreachBatch(lambda batch, number: store(batch, Load(self._name, number)))
+        writer = writer.trigger(**trigger).foreachBatch(lambda batch, number: store(batch, Load(self.name, number)))
         query = writer.start()
         try:
             query.awaitTermination()
@@ -61,7 +61,7 @@ class StreamJob:
             query.stop()
         if not self.lake.files.count(join(checkpoint, "commits")):
             # Nothing has landed yet. An empty load creates the tables, so that they can be read.
-            store(small_table(self._spark, [], stream.schema.toDDL()), Load(f"{self._name} start"))
+            store(small_table(self._spark, [], stream.schema.toDDL()), Load(f"{self.name} start"))
 
     def _files_per_batch(self, folder: str) -> int:
         if self._interval:
@@ -70,9 +70,9 @@ class StreamJob:
 
     def _land(self, table: str, columns: Iterable[str]) -> str:
         """A file source watches a folder, so a table that is a single file is cut into one, once."""
-        pointer = self.lake.path(f"landing/{self._name}/{table}.txt")
+        pointer = self.lake.path(f"landing/{self.name}/{table}.txt")
         if not self.lake.files.exists(pointer):
-            folder = unused_path(f"landing/{self._name}", table)
+            folder = unused_path(f"landing/{self.name}", table)
             rows = read_table(self._spark, self._data_dir, table).select(*columns)
             rows_per_file = ceil(rows.count() / (self._batches * _FILES_PER_BATCH))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.lake.path(folder))

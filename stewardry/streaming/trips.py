@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import money_total
 from stewardry.functions.times import slot_number, slot_start
+from stewardry.operators.changes import not_among
 from stewardry.operators.joins import lookup
 from stewardry.operators.quality import failing
 from stewardry.plans.lake.incremental import append_new_trips
@@ -32,10 +33,21 @@ def is_late() -> Column:
 def stream_trips_bronze(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2, interval: str | None = None
 ) -> DataFrame:
-    """Append landing trip files to the bronze table unchanged, each row once; returns its figures per load date."""
+    """Append landing trip files to the bronze table unchanged, each row once; returns its figures per load date.
+
+    If the table was filled by a batch job before the stream first ran, the trips that it held then are passed over.
+    """
     job = StreamJob(spark, "trips_bronze", data_dir, lake_root, batches, interval)
     bronze = job.lake.table(BRONZE_TRIPS)
-    job.run(job.read("trips"), lambda batch, load: bronze.append(batch, load=load))
+    backfill = next((commit for commit in bronze.commits() if job.name not in commit.loads), None)
+
+    def store(batch: DataFrame, load: Load) -> None:
+        if backfill:
+            (first,) = batch.agg(F.min("row_no")).first()
+            batch = not_among(batch, bronze.read(backfill.version).where(F.col("row_no") >= first), "row_no")
+        bronze.append(batch, merge_schema=True, load=load)
+
+    job.run(job.read("trips"), store)
     return (
         bronze.read()
         .groupBy(F.to_date("loaded_at").alias("load_date"))

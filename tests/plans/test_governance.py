@@ -46,7 +46,8 @@ def test_a_column_that_is_withdrawn_disappears_from_the_export(spark, data_folde
         data_dir = data_folder(trips=[trip(1)], data_dictionary=[("Fare_amount", None, None, None, level, None)])
         dictionary.trips_restricted_export(spark, data_dir, lake.root)
         assert fares_in_any_file(lake.root) == fares
-    assert_same_rows(lake.read("exports/trips_restricted_columns").where("released"), [("row_no", True)])
+    columns = read_report(lake, "trips_restricted_columns")
+    assert columns["released"] == ["row_no"] and len(columns["withheld"]) == 14
 
 
 def test_objects_to_delete_and_to_tag_are_listed(spark, data_folder, lake):

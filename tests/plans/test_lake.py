@@ -8,6 +8,7 @@ import pytest
 from stewardry.plans.lake import equivalent_sql as sql
 from stewardry.plans.lake import incremental, layers, versions
 from stewardry.plans.trips import corrections, quality
+from stewardry.plans.zones import deliveries
 from stewardry.sources.tables import SchemaMismatch, read_table, schema_of, table_path
 from stewardry.sources.versioned import TableExists
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -37,16 +38,31 @@ def test_a_stopped_build_is_finished_without_writing_any_table_twice(spark, odd_
     assert_matches_sql(lake.read(layers.GOLD_ZONES), odd_dir, sql.ZONE_ANALYTICS)
 
 
-def test_a_changed_source_rebuilds_the_lake(spark, data_folder, lake):
+def test_a_changed_source_is_landed_again_and_rebuilds_the_later_tables(spark, data_folder, lake):
     data_dir = data_folder(trips=[trip(1)], zone_lookup=ZONES, code_lists=CODE_LISTS)
     layers.lake_full_build(spark, data_dir, lake.root)
     write_rows(table_path(data_dir, "trips"), "trips", [trip(1), trip(2, vendorid=9)])
     layers.lake_full_build(spark, data_dir, lake.root)
-    assert set(versions_of(lake).values()) == {1}
+    assert versions_of(lake) == dict.fromkeys(layers.LAKE_TABLES, 1) | {deliveries.BRONZE_ZONES: 0}
     assert_same_rows(lake.read("master/vendors"), [(1, True, "First Meters", 1), (9, False, None, 1)])
     assert_same_rows(lake.read(quality.QUARANTINE).select("row_no", "failed_rules"), [(2, "vendor_valid")])
 
 
+def test_corrections_merged_into_bronze_reach_silver_with_the_next_build(spark, data_folder, lake):
+    data_dir = data_folder(
+        trips=[trip(1)],
+        zone_lookup=ZONES,
+        code_lists=CODE_LISTS,
+        trip_corrections=[correction(1, 1, "upsert")],
+        zone_csv_lines=[(1, "again.csv", 2, "1,Harbor,Old Quay,Port")],
+    )
+    jobs = (layers.lake_full_build, versions.trips_corrections_merge, deliveries.zones_bronze_ingest)
+    for job in (*jobs, layers.lake_full_build):
+        job(spark, data_dir, lake.root)
+    assert_same_rows(lake.read(layers.SILVER_TRIPS), [trip(1, fare_amount=Decimal("11.00"))])
+    assert_matches_sql(lake.read(layers.SILVER_ZONES), data_dir, sql.STANDARDIZED_ZONES)
+
+
 def test_cleaning_reports_its_counts_and_refuses_other_columns(spark, data_folder, lake):
     trips = [trip(1), trip(2), trip(3, fare_amount=None), trip(4, fare_amount=None), trip(5, passenger_count=2)]
     data_dir = data_folder(trips=trips, zone_lookup=ZONES, code_lists=CODE_LISTS)
@@ -98,6 +114,16 @@ def test_repeating_committed_loads_adds_no_version(spark, odd_dir, lake):
     assert_matches_sql(versions.trips_time_travel(spark, odd_dir, lake.root), odd_dir, sql.VERSIONS_BY_LANDING)
 
 
+def test_a_later_run_takes_in_the_trips_that_a_loaded_period_has_gained(spark, data_folder, lake):
+    trips = [trip(1), trip(2, vendorid=2)]
+    for landed in (trips[:1], trips):
+        data_dir = data_folder(trips=landed, zone_lookup=ZONES, code_lists=CODE_LISTS)
+        versions.trips_time_travel(spark, data_dir, lake.root, cutoffs=[])
+        days = incremental.daily_metrics_restatement(spark, data_dir, lake.root)
+    assert_same_rows(lake.read("bronze/trip_loads"), trips)
+    assert_same_rows(days.select("trip_count"), [(2,)])
+
+
 def test_a_merge_rewrites_only_the_loads_that_it_touches(spark, data_folder, frame, lake):
     table = lake.table(layers.BRONZE_TRIPS)
     untouched = table.create(frame(schema_of("trips"), [trip(1)]))
@@ -112,7 +138,7 @@ def test_a_merge_rewrites_only_the_loads_that_it_touches(spark, data_folder, fra
     rejected = lake.read("quarantine/trip_corrections").select("tpep_pickup_datetime", "verdict")
     assert_same_rows(rejected, [("yesterday", "bad_pickup")])
     assert_same_rows(
-        versions.compare_versions(table, 1, 2),
+        versions.trips_version_diff(spark, data_dir, lake.root, between=(1, 2)),
         [(2, "update", "fare_amount", 10, 11), (3, "delete", None, 10, None), (9, "insert", None, None, 11)],
     )
     assert_same_rows(versions.trips_corrections_merge(spark, data_dir, lake.root), merged)

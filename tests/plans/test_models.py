@@ -189,3 +189,13 @@ def test_every_record_gets_a_place_and_every_verdict_is_kept_or_queued(spark, re
     for (a, b), is_match in {tuple(sorted(review[1:3])): review.is_match for review in usable}.items():
         together = place_of[a] == place_of[b]
         assert (together or (a, b) in queued) if is_match else (a == b or not together)
+
+
+def test_places_agree_with_verdicts_that_the_resolution_never_saw(spark, sample_dir, data_folder):
+    zones = read_rows(sample_dir, "zone_lookup")
+    ids = {zone.locationid for zone in zones}
+    reviews = [r for r in read_rows(sample_dir, "match_reviews") if r.is_match is not None and ids >= set(r[1:3])]
+    unseen = [review for review in reviews if (review.locationid_a + review.locationid_b) % 3 == 0]
+    data_dir = data_folder(zone_lookup=zones, match_reviews=[review for review in reviews if review not in unseen])
+    place_of = {row.locationid: row.place_id for row in rows_of(resolution.learned_zone_resolution(spark, data_dir))}
+    assert mean((place_of[r.locationid_a] == place_of[r.locationid_b]) == r.is_match for r in unseen) >= 0.9

@@ -58,6 +58,14 @@ def test_merging_schemas_leaves_earlier_versions_their_own(table, frame):
     assert table.read(0).columns == ["id", "name"]
 
 
+def test_a_replacement_may_have_any_columns_and_bring_back_an_earlier_load(table, frame):
+    for name in ("one", "two", "one", "one"):
+        table.replace(frame("id string", [(name,)]), Load(name))
+    assert table.commit().version == 3
+    assert_same_rows(table.read(), [("one",)])
+    assert_same_rows(table.read(0), [(1, "a")])
+
+
 def test_a_stopped_write_is_invisible_and_a_repeated_load_adds_nothing(table, frame):
     rows, load = frame(SCHEMA, [(2, "b")]), Load("delivery")
     with stopping_at("things", 1):
