@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 from itertools import combinations, permutations
+from sys import float_info
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -161,6 +162,6 @@ def _is_among(name: str, values: Sequence[int | str]) -> str:
 
 def _between(name: str, low: float, high: float) -> str:
     """The range widened to two significant digits, which reads well and is stable from load to load."""
-    low = Context(2, ROUND_FLOOR).create_decimal(repr(low))
-    high = Context(2, ROUND_CEILING).create_decimal(repr(high))
-    return f"{name} BETWEEN {float(low):g} AND {float(high):g}"
+    low = max(float(Context(2, ROUND_FLOOR).create_decimal(repr(low))), -float_info.max)
+    high = min(float(Context(2, ROUND_CEILING).create_decimal(repr(high))), float_info.max)
+    return f"{name} BETWEEN {low:g} AND {high:g}"

@@ -1,5 +1,6 @@
 """Row-level quality rules: flag, report and quarantine, all from one pass over the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -44,11 +45,15 @@ def fitted_to(rows: DataFrame, rules: Sequence[QualityRule]) -> list[QualityRule
     Where the allowed values are too many to broadcast, a pass over the checked columns alone finds the distinct
     values that are not among them. Those are normally few, and are then broadcast as the forbidden ones.
     """
+    by_table = defaultdict(list)
+    for rule in rules:
+        if rule.allowed is not None and rule.forbidden is None:
+            by_table[rule.allowed].append(rule)
+
     fitted = {rule: rule for rule in rules}
-    for allowed in {id(rule.allowed): rule.allowed for rule in rules if rule.allowed is not None}.values():
+    for allowed, sharing in by_table.items():
         if is_broadcastable(allowed):
             continue
-        sharing = [rule for rule in rules if rule.allowed is allowed and rule.forbidden is None]
         used = rows.select(F.explode(F.array(*(rule.columns[0] for rule in sharing))).alias("value")).distinct()
         unknown = used.dropna().join(allowed.toDF("value"), "value", "left_anti")
         unknown, found = materialize_measuring(unknown, "unknown-values", values=F.count("*"))

@@ -47,11 +47,13 @@ def purge(spark: SparkSession, path: str, as_of: datetime | str, years: int = RE
     cutoff = local_time(as_of) - F.make_interval(years=F.lit(years))
     old_enough = read_retained_copy(spark, path).where(F.col("month") <= cutoff.cast("date"))
     due = ~F.col("expired") & (F.expr(_AGE) < cutoff)
-    months = [month for (month,) in old_enough.where(due).select("month").distinct().collect()]
+    # Months travel as text, since PySpark cannot hand a date before the year 1000 back to Spark.
+    month = F.col("month").cast("string")
+    months = [name for (name,) in old_enough.where(due).select(month).distinct().collect()]
     if not months:
         return
     erased = {name: F.when(~due, F.col(name)) for name in LIMITED_COLUMNS}
-    purged = old_enough.where(F.col("month").isin(months)).withColumns({**erased, "expired": F.col("expired") | due})
+    purged = old_enough.where(month.isin(months)).withColumns({**erased, "expired": F.col("expired") | due})
     purged.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="month")
 
 

@@ -5,11 +5,11 @@ weeks that it touches.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.times import week_start
@@ -24,10 +24,15 @@ WEEK = "stored_week"
 _MIN_ROWS_PER_FILE = 4000
 
 
+def _week_of(time: Column) -> Column:
+    """The week's Monday as text, because the weeks next to years 1 and 9999 have no date in Python."""
+    return week_start(time).cast("string")
+
+
 class Extent(NamedTuple):
     """What a load covers: the Mondays of its weeks, and its number of rows."""
 
-    weeks: list[date]
+    weeks: list[str]
     rows: int
 
     @classmethod
@@ -38,7 +43,7 @@ class Extent(NamedTuple):
         """
         days = ceil(margin / timedelta(days=1))
         per_day = rows.groupBy(F.to_date(time).alias("day")).count().dropna()
-        near = F.array(*(week_start(F.date_add("day", shift)) for shift in (-days, 0, days)))
+        near = F.array(*(_week_of(F.date_add("day", shift)) for shift in (-days, 0, days)))
         counts = per_day.select(near, "count").collect()
         return cls(sorted({week for weeks, _ in counts for week in weeks}), sum(size for _, size in counts))
 
@@ -62,7 +67,7 @@ class WeeklyTable:
     def append(self, rows: DataFrame, extent: Extent, load: Load) -> DataFrame:
         """Store all the rows."""
         if not self._table.has(load):
-            rows = rows.withColumn(WEEK, week_start(F.col(self._time)))
+            rows = rows.withColumn(WEEK, _week_of(F.col(self._time)))
             files = len(extent.weeks) * rows.sparkSession.sparkContext.defaultParallelism
             if extent.rows < files * _MIN_ROWS_PER_FILE:
                 rows = rows.hint("rebalance", WEEK)

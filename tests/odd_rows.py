@@ -98,6 +98,8 @@ _MOMENTS = [
     datetime(2025, 8, 1),
     datetime(2025, 11, 2, 1, 30),
     datetime(2088, 2, 29, 12),
+    datetime(1, 1, 2),
+    datetime(9999, 11, 22),
 ]
 
 

@@ -1,4 +1,4 @@
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -37,7 +37,14 @@ def test_only_the_weeks_of_an_extent_are_read(lake, frame):
 
 def test_a_margin_reaches_into_the_next_week(frame):
     extent = Extent.of(frame(SCHEMA, [(1, SUNDAY, 0.0), (2, None, 0.0)]), "time", timedelta(minutes=1))
-    assert extent == ([date(2025, 6, 23), date(2025, 6, 30)], 1)
+    assert extent == (["2025-06-23", "2025-06-30"], 1)
+
+
+def test_the_first_and_last_day_of_the_calendar_are_stored_and_found(lake, frame):
+    table, rows = WeeklyTable(lake, "things", "time"), frame(SCHEMA, [(1, datetime.min, 0.0), (2, datetime.max, 0.0)])
+    extent = Extent.of(rows, "time", timedelta(days=7))
+    table.append(rows, extent, Load("test"))
+    assert_same_rows(table.read(extent), rows)
 
 
 def test_a_load_with_many_weeks_writes_one_file_for_each(lake, frame):
