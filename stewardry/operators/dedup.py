@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import lookup, spread
+from stewardry.operators.joins import salted_lookup, spread
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def keep_unseen(rows: DataFrame, seen: DataFrame | None, keys: Sequence[str], or
 def with_group(rows: DataFrame, keys: Sequence[str], order: str, at_least: int = 1) -> DataFrame:
     """The rows whose key occurs ``at_least`` times, with group_size and first_id, the group's smallest ``order``."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), F.min(order).alias("first_id"))
-    return lookup(rows, groups.where(F.col("group_size") >= at_least), keys, "inner")
+    return salted_lookup(rows, groups.where(F.col("group_size") >= at_least), keys, order, "inner")
 
 
 def duplicate_pairs(rows: DataFrame, key: str, unique_id: str, rows_per_block: int = 500) -> DataFrame:

@@ -12,6 +12,12 @@ PIECE = "_piece"
 # A side of narrow, fixed-width rows is given a broadcast hint only if it is known to have at most this many.
 BROADCAST_ROWS = 1_000_000
 
+# Keys may be text, so a list of hot ones is given a broadcast hint only up to this length.
+_BROADCAST_KEYS = 50_000
+
+# ``salted_lookup`` cuts a key into pieces of about this many rows.
+ROWS_PER_PIECE = 5000
+
 # A key that fills one piece is expected this often in the sample that looks for hot keys.
 _SAMPLED_PER_PIECE = 50
 
@@ -65,6 +71,14 @@ def sample_fraction(rows_per_piece: int) -> float:
     return min(1.0, _SAMPLED_PER_PIECE / rows_per_piece)
 
 
+def stored_hot_keys(hot: DataFrame) -> DataFrame | None:
+    """Fix a sampled list of hot keys, so that both sides of a join and every retry see the same; None if empty."""
+    hot, found = materialize_measuring(hot, "hot-keys", keys=F.count("*"))
+    if not found["keys"]:
+        return None
+    return F.broadcast(hot) if found["keys"] <= _BROADCAST_KEYS else hot
+
+
 def split_hot_keys(
     heavy: DataFrame, light: DataFrame, keys: Sequence[str], spread_by: str, rows_per_piece: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -72,8 +86,8 @@ def split_hot_keys(
 
     Each heavy row goes to one piece of its key, chosen by ``spread_by``, and each light row is repeated in all
     of them. A join or window on the keys and ``PIECE`` thus sees every combination once. This is for work that
-    Spark cannot split by itself: windows, and joins whose output is far larger than their input. A sample only
-    sets the number of pieces and has no effect on the result.
+    Spark does not split by itself, such as windows, and joins whose output is far larger than their input. A
+    sample only sets the number of pieces and has no effect on the result.
     """
     fraction = sample_fraction(rows_per_piece)
     hot = (
@@ -83,8 +97,8 @@ def split_hot_keys(
         .agg(F.ceil(F.count("*") / (fraction * rows_per_piece)).alias("_pieces"))
         .where(F.col("_pieces") > 1)
     )
-    hot, found = materialize_measuring(hot, "hot-keys", keys=F.count("*"))
-    if not found["keys"]:
+    hot = stored_hot_keys(hot)
+    if hot is None:
         return heavy.withColumn(PIECE, F.lit(0)), light.withColumn(PIECE, F.lit(0))
 
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -96,3 +110,15 @@ def split_hot_keys(
         salted(heavy, F.pmod(F.xxhash64(spread_by), pieces)),
         salted(light, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], unique_id: str, how: str) -> DataFrame:
+    """``lookup`` for rows whose hot key is a group of copies.
+
+    Spark tells a hot key by its shuffled bytes, and copies compress too well to stand out. They are salted instead,
+    unless either side is small.
+    """
+    if is_broadcastable(rows) or is_broadcastable(table):
+        return lookup(rows, table, keys, how)
+    rows, table = split_hot_keys(rows, table, keys, unique_id, ROWS_PER_PIECE)
+    return lookup(rows, table, [*keys, PIECE], how).drop(PIECE)

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stewardry.functions.times import MICROSECOND, slot_number
-from stewardry.operators.joins import PIECE, lookup, sample_fraction, split_hot_keys
-from stewardry.sources.scratch import materialize_measuring
+from stewardry.operators.joins import PIECE, lookup, sample_fraction, split_hot_keys, stored_hot_keys
 
 # Per column, an aggregate that can be applied again to its own results, such as sum, min or max.
 Totals = Mapping[str, Callable[[str], Column]]
@@ -149,8 +148,7 @@ def _slice_widths(rows: DataFrame, key: str, time: str, rows_per_slice: int) ->
     slices = (F.count("*") / (fraction * rows_per_slice)).alias("slices")
     hot = rows.sample(fraction, seed=0).groupBy(key).agg(quartiles, slices).where("slices > 1")
     widths = hot.selectExpr(key, "greatest(floor(2 * (quartiles[1] - quartiles[0]) / slices), 1) AS _width")
-    widths, found = materialize_measuring(widths, "slice-widths", keys=F.count("*"))
-    return widths if found["keys"] else None
+    return stored_hot_keys(widths)
 
 
 def _opening_values(probes: DataFrame, events: DataFrame, key: str, time: str, value: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stewardry.operators.fuzzy import edit_distance_pairs
 from stewardry.operators.graphs import connected_components
-from stewardry.operators.joins import lookup, with_presence
+from stewardry.operators.joins import lookup, salted_lookup, with_presence
 from stewardry.operators.survivorship import merge_records
 from stewardry.plans.models.matcher import ZoneMatcher, described, with_features
 from stewardry.plans.zones.calibration import PAIR, decided_reviews, latest_verdicts
@@ -109,7 +109,7 @@ def learned_zone_resolution(spark: SparkSession, data_dir: str, lake_root: str |
         lambda: materialize(with_features(candidate_pairs(names), records), "candidates"),
         lambda: materialize(latest_verdicts(reviews.drop("inputs")), "verdicts"),
     )
-    copies = lookup(normalized, names, SPELLING, "inner").where("id != locationid")
+    copies = salted_lookup(normalized, names, SPELLING, "locationid", "inner").where("id != locationid")
     scored = matcher.score(candidates).union(copies.selectExpr("id", "locationid", "1D"))
 
     links = scored.where(F.col("probability") >= LINKED_FROM).select(*PAIR)
@@ -122,4 +122,5 @@ def learned_zone_resolution(spark: SparkSession, data_dir: str, lake_root: str |
         lambda: lake.replace("review/place_pairs", review_queue(scored, verdicts, places)),
     )
     queued = queue.selectExpr("explode(array(id_a, id_b)) AS locationid").distinct()
-    return with_presence(lookup(places, golden, ["place_id"], "inner"), "locationid", queued, "needs_review")
+    resolved = salted_lookup(places, golden, ["place_id"], "locationid", "inner")
+    return with_presence(resolved, "locationid", queued, "needs_review")

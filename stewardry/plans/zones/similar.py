@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.functions.text import normalize
 from stewardry.operators.fuzzy import edit_distance_pairs, likely_ratio_pairs, ratio_pairs
 from stewardry.operators.graphs import connected_components
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import lookup, salted_lookup
 from stewardry.sources.lake import Lake
 from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import read_zones
@@ -65,8 +65,8 @@ def zone_review_groups(
     components = connected_components(edit_distance_pairs(names, threshold, block="borough").select("id_a", "id_b"))
     members = lookup(names, components, {"id": "node"}).withColumn("group_id", F.coalesce("component", "id"))
     sizes = members.groupBy("group_id").agg(F.sum("records").alias("group_size"), F.count("*").alias("spellings"))
-    grouped = lookup(records, lookup(members.select(*SPELLING, "group_id"), sizes, ["group_id"], "inner"), SPELLING)
-    groups = grouped.selectExpr(
+    by_spelling = lookup(members.select(*SPELLING, "group_id"), sizes, ["group_id"], "inner")
+    groups = salted_lookup(records, by_spelling, SPELLING, "locationid", "left").selectExpr(
         "locationid",
         "coalesce(group_id, locationid) AS group_id",
         "coalesce(group_size, 1) AS group_size",

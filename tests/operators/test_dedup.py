@@ -1,5 +1,7 @@
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from stewardry.operators.dedup import duplicate_pairs, keep_first, keep_last, keep_unseen, with_group
 from tests.comparing import assert_same_rows, rows_of
 
@@ -27,6 +29,16 @@ def test_every_member_of_a_group_is_marked(frame):
     assert_same_rows(marked.select("id", "group_size", "first_id"), [(1, 2, 1), (3, 2, 1), (2, 2, 2), (5, 2, 2)])
 
 
+def test_a_huge_group_of_copies_is_marked_by_many_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    rows = spark.range(150_000).selectExpr("id", "IF(id % 3 = 0, NULL, string(id)) AS name")
+    marked = with_group(rows, ["name"], "id", at_least=2).selectExpr("*", "spark_partition_id() AS task")
+    per_task = rows_of(marked.groupBy("group_size", "first_id", "task").agg(F.count("*").alias("rows")))
+    assert {row[:2] for row in per_task} == {(50_000, 0)}
+    assert max(row.rows for row in per_task) < sum(row.rows for row in per_task) / 2 == 25_000
+
+
 def test_a_group_cut_into_blocks_gives_each_pair_once(frame):
     rows = [(i, "hot" if i % 3 else f"small {i % 12}") for i in range(60)] + [(60, "alone"), (61, None), (62, None)]
     pairs = duplicate_pairs(frame("id bigint, name string", rows), "name", "id", rows_per_block=6)
