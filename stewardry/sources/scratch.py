@@ -44,10 +44,15 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _scratch_folders[shared]
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path that all executors can reach. What is written there lasts as long as the application."""
+    return unused_path(_scratch_folder(spark), label)
+
+
 def materialize(rows: DataFrame, label: str = "scratch") -> DataFrame:
     """Compute ``rows`` once and return them as a stored table, which lasts as long as the application."""
     spark = rows.sparkSession
-    path = unused_path(_scratch_folder(spark), label)
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
