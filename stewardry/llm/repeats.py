@@ -137,7 +137,7 @@ def _segments(texts: DataFrame, window: int, choices: int) -> DataFrame:
                     {
                         "key": batch["key"].take(rows[stretch]),
                         "copies": batch["copies"].take(rows[stretch]),
-                        "start": starts + base,
+                        "start": starts + base - bounds[rows[stretch]],
                         "length": (last - starts + window).astype(np.int32),
                         "anchor": anchors[starts],
                         "digest": pa.array(digests, pa.binary()),
