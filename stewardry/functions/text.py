@@ -1,5 +1,7 @@
 """Text standardisation and match keys."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ def has_text(text: Column) -> Column:
 def normalize(text: Column | str) -> Column:
     """Lower-case, keep only letters, 0-9 and spaces, and trim. Null gives ''.
 
-    Capital sigma is mapped first because ``lower`` would otherwise pick its form by the characters around it.
+    Sigma has two lower-case forms but one capital, so the final form is folded into the other.
     """
-    lowered = F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+    lowered = F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
     return F.coalesce(F.trim(F.regexp_replace(lowered, r"[^\p{L}0-9 ]", "")), F.lit(""))
 
 
@@ -46,3 +48,8 @@ def sql_literal(value: int | str) -> str:
     if isinstance(value, int):
         return str(value)
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def is_among(expression: str, values: Collection[int | str]) -> str:
+    """SQL for whether an expression has one of the values. Unlike ``isin`` it takes no call to the JVM per value."""
+    return f"{expression} IN ({', '.join(map(sql_literal, sorted(values)))})" if values else "false"

@@ -50,3 +50,8 @@ def slot_start(number: Column, width: timedelta) -> Column:
 def week_start(time: Column) -> Column:
     """The Monday of the week that holds ``time``."""
     return F.trunc(time.cast("date"), "week")
+
+
+def day_text(time: Column | str) -> Column:
+    """The calendar date as text, which is how days travel through Python: it has no date before year 1."""
+    return F.to_date(time).cast("string")

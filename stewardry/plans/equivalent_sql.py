@@ -6,7 +6,7 @@ clarity and not for scale, and the tests hold each job against its SQL.
 
 
 def normalized(column: str) -> str:
-    return rf"coalesce(trim(regexp_replace(lower({column}), '[^\p{{L}}0-9 ]', '', 'g')), '')"
+    return rf"coalesce(trim(regexp_replace(replace(lower({column}), 'ς', 'σ'), '[^\p{{L}}0-9 ]', '', 'g')), '')"
 
 
 MISSING_AS_NULL = ", ".join(f"nullif(nullif({c}, 'N/A'), '') AS {c}" for c in ("borough", "zone_name", "service_zone"))

@@ -11,6 +11,8 @@ def test_normalize_keeps_letters_digits_and_inner_spaces(frame):
         ("Old\tQuay", "oldquay"),
         ("ÉLAN Пристань 𠮷😀", "élan пристань 𠮷"),
         ("٣²", ""),
+        ("Οδος", "οδοσ"),
+        ("ΟΔΟΣ", "οδοσ"),
         (None, ""),
     ]
     texts = frame("text string", [(text,) for text, _ in cases])
