@@ -1,6 +1,5 @@
 """Guessing the rules that a table obeys from its own rows, and weighing the evidence for them."""
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 from itertools import combinations, permutations
@@ -9,20 +8,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, FractionalType, IntegralType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType, TimestampNTZType
 
 from stewardry.functions.numbers import is_finite, log_step
-from stewardry.functions.text import sql_literal
+from stewardry.functions.text import is_among, sql_literal
 from stewardry.operators.ranking import histogram_quantiles
 
-# A column with at most about this many values is taken for a code.
-MAX_CODES = 24
-
 # A value rarer than this is taken for a mistake, and a range leaves out about this share at either end.
 RARE = 0.005
 
-# A code gets a range of its own if it has this many rows and the range is this much narrower than the column's.
-MIN_ROWS_PER_CODE, NARROWER = 50, 0.1
+# A column is taken for a code if the values that are not rare make up this share of its filled rows.
+CODED = 0.9
+
+# A code gets a range of its own if that is this much narrower than the column's.
+NARROWER = 0.1
 
 # Ranges are read off histograms whose steps are 2% wide.
 _STEPS_PER_DOUBLING = 32
@@ -34,28 +33,25 @@ class Candidate(NamedTuple):
     rule_kind: str
     column_name: str
     rule: str
+    other_column: str | None = None
+    other_code: str | None = None
 
 
 def candidate_rules(rows: DataFrame, columns: Sequence[str]) -> list[Candidate]:
     """Guess rules from summaries of bounded size: a profile of each column, its codes, and the usual ranges."""
     kinds = {name: rows.schema[name].dataType for name in columns}
     discrete = [name for name, kind in kinds.items() if isinstance(kind, (IntegralType, StringType))]
-    total, filled, distinct = rows.agg(
-        F.count("*"),
-        F.struct(*(F.count(name).alias(name) for name in columns)),
-        F.struct(*(F.approx_count_distinct(name, 0.1).alias(name) for name in discrete)),
-    ).first()
+    total, filled = rows.agg(F.count("*"), F.struct(*(F.count(name).alias(name) for name in columns))).first()
     if not total:
         return []
 
-    codes = [name for name in discrete if 0 < distinct[name] <= MAX_CODES]
-    measures = [name for name, kind in kinds.items() if isinstance(kind, FractionalType)]
-    usual = _usual_codes(rows, codes)
+    usual = _usual_codes(rows, {name: filled[name] for name in discrete})
+    measures = [name for name, kind in kinds.items() if isinstance(kind, NumericType) and name not in usual]
     return [
         *_null_rules({name: total - filled[name] for name in columns}, total),
         *_order_rules(kinds),
-        *(Candidate("code_set", code, _is_among(code, sorted(values))) for code, values in usual.items()),
-        *(_range_rules(_usual_ranges(rows, codes, measures), usual) if measures else ()),
+        *(Candidate("codes", code, is_among(code, values)) for code, values in usual.items()),
+        *(_range_rules(_usual_ranges(rows, usual, measures), usual) if measures else ()),
     ]
 
 
@@ -65,30 +61,32 @@ def _null_rules(nulls: dict[str, int], total: int) -> Iterator[Candidate]:
     for a, b in combinations(nulls, 2):
         fewer, more = sorted((nulls[a], nulls[b]))
         if fewer > max(RARE * total, 0.9 * more):
-            yield Candidate("null_together", a, _only_if(f"{a} IS NULL OR {b} IS NULL", f"{a} IS NULL AND {b} IS NULL"))
+            both = _only_if(f"{a} IS NULL OR {b} IS NULL", f"{a} IS NULL AND {b} IS NULL")
+            yield Candidate("null_together", a, both, b)
 
 
 def _order_rules(kinds: dict[str, DataType]) -> Iterator[Candidate]:
     comparable = [name for name, kind in kinds.items() if isinstance(kind, (DecimalType, TimestampNTZType))]
-    return (Candidate("order", a, f"{a} <= {b}") for a, b in permutations(comparable, 2) if kinds[a] == kinds[b])
+    return (Candidate("order", a, f"{a} <= {b}", b) for a, b in permutations(comparable, 2) if kinds[a] == kinds[b])
 
 
-def _usual_codes(rows: DataFrame, codes: Sequence[str]) -> dict[str, dict[int | str, int]]:
-    """Per coded column, the number of rows of each value that is not rare."""
-    counts = defaultdict(Counter)
-    if codes:
-        per_combination = rows.groupBy(*codes).agg(F.count("*").alias("_rows"))
-        per_value = per_combination.groupingSets([[name] for name in codes], *codes).agg(F.sum("_rows"))
-        for *values, size in per_value.collect():
-            for code, value in zip(codes, values):
-                if value is not None:
-                    counts[code][value] = size
-    return {code: {v: n for v, n in counts[code].items() if n >= RARE * counts[code].total()} for code in codes}
+def _usual_codes(rows: DataFrame, filled: dict[str, int]) -> dict[str, list[int | str]]:
+    """The values that are not rare, of each column that they nearly fill. A column has at most 1 / ``RARE`` of them."""
+    if not filled:
+        return {}
+    cells = rows.unpivot([], [F.col(name).cast("string") for name in filled], "code", "value").dropna()
+    share = F.col("count") / F.create_map(*(F.lit(part) for entry in filled.items() for part in entry))[F.col("code")]
+    frequent = cells.groupBy("code", "value").count().withColumn("share", share).where(F.col("share") >= RARE)
+    coded = frequent.groupBy("code").agg(F.collect_list("value"), F.sum("share").alias("covered"))
+    found = dict(coded.where(F.col("covered") >= CODED).drop("covered").collect())
+    is_text = {name: isinstance(rows.schema[name].dataType, StringType) for name in found}
+    return {name: [value if is_text[name] else int(value) for value in found[name]] for name in sorted(found)}
 
 
-def _usual_ranges(rows: DataFrame, codes: Sequence[str], measures: Sequence[str]) -> list[Row]:
-    """measure, low and high, over all rows (code is null) and per value of each code, from a single pass."""
+def _usual_ranges(rows: DataFrame, codes: dict[str, list[int | str]], measures: Sequence[str]) -> list[Row]:
+    """measure, low and high, over all rows (code is null) and per usual value of each code, from a single pass."""
     as_doubles = [F.col(name).cast("double").alias(name) for name in measures]
+    rows = rows.withColumns({name: F.expr(_only_if(is_among(name, values), name)) for name, values in codes.items()})
     numbers = rows.unpivot(list(codes), as_doubles, "_measure", "_number").where(is_finite(F.col("_number")))
     steps = numbers.groupBy(*codes, "_measure", log_step(F.col("_number"), _STEPS_PER_DOUBLING).alias("_step")).agg(
         F.count("*").alias("_rows"), F.min("_number").alias("_low"), F.max("_number").alias("_high")
@@ -104,16 +102,16 @@ def _usual_ranges(rows: DataFrame, codes: Sequence[str], measures: Sequence[str]
     return ends.select("code", "value", "measure", "first.low", "last.high").collect()
 
 
-def _range_rules(ranges: list[Row], usual: dict[str, dict[int | str, int]]) -> Iterator[Candidate]:
+def _range_rules(ranges: list[Row], usual: dict[str, list[int | str]]) -> Iterator[Candidate]:
     overall = {row.measure: row for row in ranges if row.code is None}
-    common = {(code, str(v)): v for code, sizes in usual.items() for v, n in sizes.items() if n >= MIN_ROWS_PER_CODE}
+    common = {(code, str(v)): v for code, values in usual.items() for v in values}
     for row in ranges:
         within, whole = _between(row.measure, row.low, row.high), overall[row.measure]
         if row is whole:
             yield Candidate("range", row.measure, within)
         elif (row.code, row.value) in common and row.high - row.low < NARROWER * (whole.high - whole.low):
             has_code = f"{row.code} = {sql_literal(common[row.code, row.value])}"
-            yield Candidate("dependency", row.measure, _only_if(has_code, within))
+            yield Candidate("dependency", row.measure, _only_if(has_code, within), row.code, row.value)
 
 
 def weigh_rules(rows: DataFrame, candidates: Sequence[Candidate], recent: str) -> DataFrame:
@@ -156,10 +154,6 @@ def _only_if(condition: str, rule: str) -> str:
     return f"CASE WHEN {condition} THEN {rule} END"
 
 
-def _is_among(name: str, values: Sequence[int | str]) -> str:
-    return f"{name} IN ({', '.join(map(sql_literal, values))})"
-
-
 def _between(name: str, low: float, high: float) -> str:
     """The range widened to two significant digits, which reads well and is stable from load to load."""
     low = max(float(Context(2, ROUND_FLOOR).create_decimal(repr(low))), -float_info.max)

@@ -44,19 +44,23 @@ class LinearModel(NamedTuple):
     def moments(features: Sequence[str], target: str) -> Column:
         """Aggregate: the sums of products that ``solve`` needs. The columns must be finite and not null."""
         terms = ["1D", *(f"double({name})" for name in (*features, target))]
-        return F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in combinations_with_replacement(terms, 2))})")
+        sums = (f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(terms, 2))
+        return F.expr(f"array({', '.join(sums)})")
 
     @classmethod
-    def solve(cls, features: Sequence[str], moments: Sequence[float]) -> "LinearModel":
-        """The model for the moments of at least one row."""
+    def solve(cls, features: Sequence[str], moments: Sequence[float], prior_rows: float = 0) -> "LinearModel":
+        """The model for the moments, drawn towards predicting 0 as if ``prior_rows`` more rows had that target."""
+        rows = max(moments[0], 1)
         products = np.zeros((len(features) + 2,) * 2)
-        products[np.triu_indices_from(products)] = np.divide(moments, moments[0])
+        products[np.triu_indices_from(products)] = np.divide(moments, rows)
         products += np.triu(products, 1).T
         means = products[0, 1:]
         covariances = products[1:, 1:] - np.outer(means, means)
-        weights, *_ = np.linalg.lstsq(covariances[:-1, :-1] + _RIDGE * np.eye(len(features)), covariances[:-1, -1])
+        ridge = np.diag(_RIDGE + prior_rows / rows * covariances.diagonal()[:-1])
+        weights, *_ = np.linalg.lstsq(covariances[:-1, :-1] + ridge, covariances[:-1, -1])
+        level = means[-1] * rows / (rows + prior_rows)
         # Rounding hides the last digits, which depend on the order in which the sums were taken.
-        intercept, *weights = np.round([means[-1] - weights @ means[:-1], *weights], 5).tolist()
+        intercept, *weights = np.round([level - weights @ means[:-1], *weights], 5).tolist()
         return cls(intercept, dict(zip(features, weights)))
 
     def prediction(self) -> Column:

@@ -1,42 +1,50 @@
 """The fare to expect for a trip, and the fares that pass the rules but are implausible."""
 
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.functions.numbers import is_finite
+from stewardry.functions.numbers import is_finite, log_step
 from stewardry.functions.times import minutes_between
-from stewardry.operators.learning import LinearModel, is_held_out
+from stewardry.operators.joins import lookup
+from stewardry.operators.learning import is_held_out
 from stewardry.sources.lake import Lake
+from stewardry.sources.scratch import materialize_measuring
 from stewardry.sources.tables import DROPOFF, PICKUP, read_table
 
 # A fare is suspicious if it is off by more than both this amount and this share of the expected fare.
 SUSPICIOUS_AMOUNT, SUSPICIOUS_SHARE = 10, 0.5
 
-# A meter charges a base fare plus a rate for each of these.
-_METERED = ("trip_distance", "minutes")
+# A meter charges a base fare, a rate per mile and a rate per minute.
+TARIFF = ("base", "per_mile", "per_minute")
+_MEASURES = ("trip_distance", "minutes", "fare_amount")
 
-# Trips beyond these limits are meter faults. They are scored like any other, but one of them would bend a fit.
-_CREDIBLE = "trip_distance <= 200 AND minutes <= 240 AND fare_amount > 0 AND fare_amount <= 1000"
+# Trips are pooled in cells that are 9% wide in each measure, and the fit runs on the cells' means.
+_STEPS_PER_DOUBLING = 8
 
-# The commonest rate codes get a tariff of their own if they have enough trips; all others share the overall one.
-_OWN_TARIFFS, _TRIPS_PER_TARIFF = 32, 20
+# In each pass of the fit, a cell whose fare is off by this share of its size counts half.
+_TOLERANCES = (0.1, 0.03, 0.01)
 
-_LARGEST_FARE = 1e8
+# The tariff that a fit starts from counts like this share of one trip, which settles what few trips leave open.
+_PRIOR_WEIGHT = 0.01
+
+# Products of two measures must stay finite.
+_HUGE = 1e100
 
 
 class FareModel(NamedTuple):
-    """A linear tariff per rate code (null is a code too), and one for all other codes."""
+    """A table with the ``TARIFF`` of every rate code in training (null is a code too), and one for all other codes."""
 
-    by_code: dict[int | None, LinearModel]
-    overall: LinearModel
+    by_code: DataFrame
+    overall: dict[str, float]
 
-    def expected_fare(self) -> Column:
-        code = F.col("ratecodeid")
-        own = (F.when(code.eqNullSafe(F.lit(known)), tariff.prediction()) for known, tariff in self.by_code.items())
-        fare = F.coalesce(*own, self.overall.prediction())
-        return F.least(F.greatest(fare, F.lit(0.0)), F.lit(_LARGEST_FARE))
+    def with_expected_fare(self, trips: DataFrame) -> DataFrame:
+        base, per_mile, per_minute = (F.coalesce(name, F.lit(self.overall[name])) for name in TARIFF)
+        fare = base + per_mile * _bounded("trip_distance") + per_minute * F.col("minutes")
+        priced = lookup(trips, self.by_code.select("ratecodeid", *TARIFF), ["ratecodeid"])
+        return priced.select(*trips.columns, F.greatest(fare, F.lit(0.0)).alias("expected_fare"))
 
 
 def with_minutes(trips: DataFrame) -> DataFrame:
@@ -50,29 +58,62 @@ def is_suspicious(expected: Column) -> Column:
     return F.abs(F.col("fare_amount").cast("double") - expected) > allowed
 
 
-def _fit_tariffs(trips: DataFrame) -> FareModel | None:
-    """Fit all tariffs in one pass; None if there is no trip."""
-    groups = trips.rollup("ratecodeid").agg(
-        (F.grouping("ratecodeid") == 1).alias("overall"),
-        F.count("*").alias("trips"),
-        LinearModel.moments(_METERED, "fare_amount").alias("moments"),
-    )
-    fitted = groups.where(F.col("overall") | (F.col("trips") >= _TRIPS_PER_TARIFF))
-    commonest = fitted.orderBy(F.desc("overall"), F.desc("trips"), "ratecodeid").take(_OWN_TARIFFS + 1)
-    if not commonest:
-        return None
-    overall, *own = commonest
-    by_code = {row.ratecodeid: LinearModel.solve(_METERED, row.moments) for row in own}
-    return FareModel(by_code, LinearModel.solve(_METERED, overall.moments))
+def _bounded(name: str) -> Column:
+    return F.least(F.col(name).cast("double"), F.lit(_HUGE))
+
+
+def _robust_fit(cells: DataFrame, start: list[float]) -> DataFrame:
+    """Per ratecodeid, its trips and the weights w0, w1, w2 of x0, x1, x2 that give y, drawn towards ``start``.
+
+    Each pass solves weighted least squares by Cramer's rule, and a cell weighs less the further the last pass was off.
+    """
+
+    def determinant(matrix: list[list[str]]) -> str:
+        (a, b, c), (d, e, f), (g, h, i) = matrix
+        return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
+
+    def total(term: str) -> str:
+        return f"sum({term}) OVER (PARTITION BY ratecodeid)"
+
+    fitted = cells.selectExpr("*", *(f"{weight}D AS w{i}" for i, weight in enumerate(start)))
+    prior = f"{_PRIOR_WEIGHT}D * {total('weight')} / {total('trips')}"
+    pairs = combinations_with_replacement(range(3), 2)
+    sums = [f"{total(f'weight * x{i} * x{j}')} + {prior} * {int(i == j)} AS a{i}{j}" for i, j in pairs]
+    sums += [f"{total(f'weight * x{i} * y')} + {prior} * {start[i]}D AS b{i}" for i in range(3)]
+    matrix = [[f"a{min(i, j)}{max(i, j)}" for j in range(3)] for i in range(3)]
+    solved = [
+        f"{determinant([*matrix[:i], ['b0', 'b1', 'b2'], *matrix[i + 1 :]])} / {determinant(matrix)} AS w{i}"
+        for i in range(3)
+    ]
+    for tolerance in _TOLERANCES:
+        weight = f"trips / (1 + pow((y - w0 * x0 - w1 * x1 - w2 * x2) / {tolerance}D, 2)) AS weight"
+        fitted = fitted.selectExpr(*cells.columns, weight).selectExpr("*", *sums).selectExpr(*cells.columns, *solved)
+    # Rounding hides the last digits, which depend on the order in which the sums were taken.
+    weights = (F.round(F.max(f"w{i}"), 5).alias(f"w{i}") for i in range(3))
+    return fitted.groupBy("ratecodeid").agg(F.sum("trips").alias("trips"), *weights)
 
 
 def fit_fares(trips: DataFrame) -> FareModel:
-    """Fit the tariffs, then fit again without the trips that the first fit finds suspicious."""
-    credible = trips.where(_CREDIBLE)
-    rough = _fit_tariffs(credible)
-    if rough is None:
-        return FareModel({}, LinearModel(0.0, {}))
-    return _fit_tariffs(credible.where(~is_suspicious(rough.expected_fare()))) or rough
+    """Fit a tariff to all trips, and from it one to each rate code, in a single pass over the trips.
+
+    Each measure is taken in units of its typical size, so the currency does not matter. Each cell is scaled by its own
+    size, so an absurd distance has no more pull than any other trip.
+    """
+    steps = (log_step(F.col(name), _STEPS_PER_DOUBLING) for name in _MEASURES)
+    means = (F.avg(_bounded(name)).alias(name) for name in _MEASURES)
+    cells = trips.groupBy("ratecodeid", *steps).agg(F.count("*").alias("trips"), *means)
+    magnitudes = {name: F.expr(f"round(sum(trips * log2({name} + 0.01D)) / sum(trips))") for name in _MEASURES}
+    cells, magnitudes = materialize_measuring(cells.select("ratecodeid", "trips", *_MEASURES), "cells", **magnitudes)
+    mile, minute, money = (2.0 ** (magnitudes[name] or 0) for name in _MEASURES)
+    parts = ["1D", f"trip_distance / {mile}D", f"minutes / {minute}D"]
+    scaled = dict(zip(("x0", "x1", "x2", "y"), [*parts, f"fare_amount / {money}D"]))
+    cells = cells.selectExpr("ratecodeid", "trips", *(f"{v} / ({' + '.join(parts)}) AS {k}" for k, v in scaled.items()))
+
+    pooled = _robust_fit(cells.withColumn("ratecodeid", F.col("trips") > 0), [1 / 3] * 3).first()
+    overall, units = list(pooled[2:]) if pooled else [0.0] * 3, (money, money / mile, money / minute)
+    rates = ((F.col(f"w{i}") * unit).alias(name) for i, (name, unit) in enumerate(zip(TARIFF, units)))
+    by_code = _robust_fit(cells, overall).select("ratecodeid", "trips", *rates)
+    return FareModel(by_code, {name: weight * unit for name, weight, unit in zip(TARIFF, overall, units)})
 
 
 def fare_anomaly_model(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -85,10 +126,10 @@ def fare_anomaly_model(spark: SparkSession, data_dir: str, lake_root: str | None
     eligible = trips.where(f"fare_amount >= 0 AND trip_distance > 0 AND {DROPOFF} > {PICKUP}")
     eligible = with_minutes(eligible.where(is_finite(F.col("trip_distance"))))
     model = fit_fares(eligible.where(~is_held_out("row_no")))
-    tariffs = {code: tariff._asdict() for code, tariff in model.by_code.items()}
-    lake.report("fare_tariffs", overall=model.overall._asdict(), by_code=tariffs)
+    model = model._replace(by_code=lake.replace("models/fare_tariffs", model.by_code))
+    lake.report("fare_tariffs", overall=model.overall)
 
-    scored = eligible.withColumns({"held_out": is_held_out("row_no"), "expected_fare": model.expected_fare()})
+    scored = model.with_expected_fare(eligible).withColumn("held_out", is_held_out("row_no"))
     scored = scored.withColumn("suspicious", is_suspicious(F.col("expected_fare")))
     lake.replace("review/suspicious_fares", scored.where("suspicious").select(*trips.columns, "expected_fare"))
     return scored.select("row_no", "held_out", "fare_amount", "expected_fare", "suspicious")

@@ -23,8 +23,8 @@ _MEAL_AGES = (0, 2, 5, 8, 12, 18, 25)
 # A window sees one block of a patient's slots, with the margins that the features reach into.
 _SLOTS_PER_BLOCK = 2048
 
-# A model needs many more examples than weights; with fewer, the last value is the better forecast.
-_MIN_EXAMPLES = 100
+# The fit is drawn towards "no change" with the weight of this many examples, so few examples cannot mislead it.
+_PRIOR_EXAMPLES = 100
 
 FEATURES = ["glucose", *(f"trend_{lag}" for lag in _TREND_LAGS), *(f"carbs_{age}" for age in _MEAL_AGES[:-1])]
 
@@ -67,9 +67,10 @@ def slot_features(readings: DataFrame, foods: DataFrame) -> DataFrame:
 
 
 def fit_forecast(slots: DataFrame) -> LinearModel:
-    """Regress the actual on the features of ``slot_features``."""
-    examples, moments = slots.dropna(subset="actual").agg(F.count("*"), LinearModel.moments(FEATURES, "actual")).first()
-    return LinearModel.solve(FEATURES, moments) if examples >= _MIN_EXAMPLES else LinearModel(0.0, {"glucose": 1.0})
+    """A ridge regression of the coming change in glucose on the features of ``slot_features``."""
+    examples = slots.dropna(subset="actual").withColumn("change", F.col("actual") - F.col("glucose"))
+    (moments,) = examples.agg(LinearModel.moments(FEATURES, "change")).first()
+    return LinearModel.solve(FEATURES, moments, _PRIOR_EXAMPLES)
 
 
 def glucose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,5 +86,5 @@ def glucose_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         slot_start(F.col("slot"), SLOT).alias("slot_start"),
         "glucose",
         "actual",
-        model.prediction().alias("forecast"),
+        (F.col("glucose") + model.prediction()).alias("forecast"),
     )

@@ -13,6 +13,8 @@ from stewardry.sources.tables import DROPOFF, PICKUP, read_table
 # What the dictionary's six rules already demand.
 _IN_FORCE = [*(f"{name} IS NOT NULL" for name in RULED_COLUMNS), f"{PICKUP} <= {DROPOFF}"]
 
+DISCOVERED_RULES = "review/discovered_rules"
+
 _LOAD_DAY = "unix_date(to_date(loaded_at))"
 
 
@@ -48,4 +50,4 @@ def quality_rule_discovery(
     rules = lookup(rules, entries, ["column_name"]).withColumns(
         {"documented": F.col("has_steward").isNotNull(), "has_steward": F.col("has_steward").eqNullSafe(True)}
     )
-    return Lake(spark, lake_root).replace("review/discovered_rules", rules)
+    return Lake(spark, lake_root).replace(DISCOVERED_RULES, rules)
