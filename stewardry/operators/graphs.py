@@ -1,5 +1,6 @@
 """Graph algorithms on edge tables. Each step is written to the shared folder, so a lost executor costs one step."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -84,6 +85,52 @@ def _shorten_within_tasks(links: DataFrame, nodes_per_task: int) -> DataFrame:
     return links.mapInPandas(shorten, "node bigint, component bigint")
 
 
+def constrained_components(links: DataFrame, refusals: DataFrame) -> DataFrame:
+    """Like ``connected_components``, for links (low, high, strength) and pairs (low, high) that must stay apart.
+
+    Links are taken from the strongest down, and one that would bring a refused pair together is passed over. So each
+    path between two refused nodes is cut at its weakest link, and of equally weak ones at the last by ids.
+
+    A node whose only tie is one link to a smaller node, such as a copy of it, just follows that node. Of what remains,
+    only a component that holds a refused pair is looked at by a single task.
+    """
+    ties = materialize(links.toDF("low", "high", "strength").union(refusals.select("*", F.lit(None))), "ties")
+    ends = ties.selectExpr("stack(2, low, NULL, high, IF(strength IS NULL, NULL, low)) AS (node, leader)")
+    leaves = ends.groupBy("node").agg(F.max("leader").alias("leader"), F.count("*").alias("ties"))
+    leaves = materialize(leaves.where("ties = 1 AND leader IS NOT NULL").drop("ties"), "leaves")
+    inner = lookup(ties, leaves, {"high": "node"}, "left_anti")
+    whole = connected_components(inner.dropna().select("low", "high"))
+    for end in ("low", "high"):
+        inner = lookup(inner, whole, {end: "node"})
+        inner = inner.withColumn(f"{end}_root", F.coalesce("component", end)).drop("component")
+    inner = inner.where("low_root = high_root").selectExpr("low_root AS component", "low", "high", "strength")
+    disputed = materialize(inner.where("strength IS NULL").select("component").distinct(), "disputed")
+
+    def join_strongest_first(group: pd.DataFrame) -> pd.DataFrame:
+        parent, refused = {}, defaultdict(set)
+
+        def root(node: int) -> int:
+            while node in parent:
+                parent[node] = node = parent.get(parent[node], parent[node])
+            return node
+
+        in_order = group.sort_values(["strength", "low", "high"], ascending=[False, True, True], na_position="first")
+        for a, b, is_refusal in zip(in_order["low"].tolist(), in_order["high"].tolist(), in_order["strength"].isna()):
+            low, high = sorted((root(a), root(b)))
+            if is_refusal:
+                refused[low].add((a, b))
+                refused[high].add((a, b))
+            elif low != high and refused[low].isdisjoint(refused[high]):
+                parent[high] = low
+                refused[low] |= refused.pop(high)
+        return pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"], dtype="int64")
+
+    settled = lookup(inner, disputed, ["component"], "left_semi").groupBy("component")
+    settled = settled.applyInPandas(join_strongest_first, "node bigint, component bigint")
+    settled = materialize(settled.union(lookup(whole, disputed, ["component"], "left_anti")), "components")
+    return settled.union(lookup(leaves, settled, {"leader": "node"}).select("node", F.coalesce("component", "leader")))
+
+
 def follow_to_end(successors: DataFrame, jumps_per_step: int = 3) -> DataFrame:
     """For (node, successor), one row per node, follow the chain: (node, final, hops), both null if it never ends.
 

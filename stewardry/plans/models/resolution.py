@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.operators.fuzzy import edit_distance_pairs
-from stewardry.operators.graphs import connected_components
+from stewardry.operators.graphs import constrained_components
 from stewardry.operators.joins import lookup, salted_lookup, with_presence
 from stewardry.operators.survivorship import merge_records
 from stewardry.plans.models.matcher import ZoneMatcher, described, with_features
@@ -22,19 +22,24 @@ CANDIDATE_SIMILARITY = 0.75
 # From the first probability on a pair goes to the stewards; from the second on it is linked without them.
 DOUBTFUL_FROM, LINKED_FROM = 0.3, 0.7
 
+# The strength of a link that stewards have confirmed, which is above any probability.
+_CONFIRMED = 2.0
 
-def candidate_pairs(names: DataFrame) -> DataFrame:
-    """Pairs of spellings worth scoring: close names of one borough, and equal names of which one lacks the borough.
 
-    The latter is proposed only where a single borough has that name; otherwise it would bridge different places.
+def completions(names: DataFrame) -> DataFrame:
+    """Pair each name without borough with the same name in each borough; ``ambiguous`` if there are several.
+
+    A name has at most one spelling without borough, so there are no more pairs than spellings.
     """
-    close = edit_distance_pairs(names, CANDIDATE_SIMILARITY, block="borough").select(*PAIR)
-    by_name = names.groupBy("name").agg(
-        F.min("id").alias("id_a"),
-        F.max("id").alias("id_b"),
-        F.expr("count(*) = 2 AND count_if(borough = '') = 1 AS completes"),
-    )
-    return close.union(by_name.where("completes").select(*PAIR))
+    bare = names.groupBy("name").agg(F.expr("max(id) FILTER (WHERE borough = '') AS bare"), F.count("*").alias("uses"))
+    pairs = lookup(names.where("borough != ''"), bare.dropna(), ["name"], "inner")
+    return pairs.selectExpr("least(id, bare) AS id_a", "greatest(id, bare) AS id_b", "uses > 2 AS ambiguous")
+
+
+def candidate_pairs(names: DataFrame) -> DataFrame:
+    """Pairs of spellings worth scoring: close names of one borough, and equal names of which one lacks the borough."""
+    close = edit_distance_pairs(names, CANDIDATE_SIMILARITY, block="borough")
+    return close.select(*PAIR).union(completions(names).select(*PAIR))
 
 
 def _with_group_of_both(pairs: DataFrame, groups: DataFrame, column: str) -> DataFrame:
@@ -45,34 +50,19 @@ def _with_group_of_both(pairs: DataFrame, groups: DataFrame, column: str) -> Dat
     return pairs
 
 
-def _with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
-    linked = lookup(rows, connected_components(edges), {node: "node"})
-    return linked.withColumn(name, F.coalesce("component", node)).drop("component")
-
-
-def _split_refused(members: DataFrame, refusals: DataFrame, part: str, whole: str) -> DataFrame:
-    """Where a refused pair shares a ``whole``, make the later of its two ``part`` groups a whole of its own."""
-    refused = _with_group_of_both(refusals, members.withColumn("both", F.struct(part, whole)), "both")
-    broken = refused.where(f"both_a.{whole} = both_b.{whole}")
-    parts = broken.selectExpr(f"greatest(both_a.{part}, both_b.{part}) AS {part}")
-    marked = lookup(members, parts.distinct().withColumn("split", F.lit(True)), [part])
-    return marked.withColumn(whole, F.expr(f"IF(split, {part}, {whole})")).drop("split")
-
-
 def resolve_places(ids: DataFrame, links: DataFrame, verdicts: DataFrame) -> DataFrame:
     """(locationid, place_id) for all ``ids``, from proposed ``links`` and one verdict per pair.
 
-    Records that stewards have joined form cores, which links may join but never split. No place holds a pair that
-    stewards have refused. Where verdicts contradict each other the refusal wins, since a wrong merge does more harm
-    than a missed one. A place is named by its smallest id.
+    No place holds a pair that stewards have refused: the least probable link between the two is cut, and a link that
+    stewards have confirmed only where verdicts contradict each other, since a wrong merge does more harm than a missed
+    one. Links without a ``probability`` column are equally strong. A place is named by its smallest id.
     """
-    refusals = verdicts.where("NOT is_match AND id_a != id_b").select(*PAIR)
-    cores = _with_component(ids, "locationid", verdicts.where("is_match").select(*PAIR), "core")
-    cores = materialize(_split_refused(cores, refusals, "locationid", "core"), "cores")
-    allowed = links.join(refusals, PAIR, "left_anti")
-    between_cores = _with_group_of_both(allowed, cores, "core").select("core_a", "core_b")
-    places = _with_component(cores, "core", between_cores, "place_id")
-    return _split_refused(places, refusals, "core", "place_id").select("locationid", "place_id")
+    decided = verdicts.where("id_a != id_b")
+    proposed = links.select(*PAIR, "probability" if "probability" in links.columns else F.lit(1.0))
+    confirmed = decided.where("is_match").select(*PAIR, F.lit(_CONFIRMED))
+    places = constrained_components(proposed.union(confirmed), decided.where("NOT is_match").select(*PAIR))
+    placed = lookup(ids, places, {"locationid": "node"})
+    return placed.select("locationid", F.coalesce("component", "locationid").alias("place_id"))
 
 
 def review_queue(scored: DataFrame, verdicts: DataFrame, places: DataFrame) -> DataFrame:
@@ -82,6 +72,7 @@ def review_queue(scored: DataFrame, verdicts: DataFrame, places: DataFrame) -> D
         CASE
             WHEN place_id_a = place_id_b THEN NULL
             WHEN is_match THEN 'verdicts_contradict'
+            WHEN ambiguous AND is_match IS NULL THEN 'borough_ambiguous'
             WHEN probability >= {LINKED_FROM} THEN 'verdict_against_matcher'
             WHEN is_match IS NULL AND probability >= {DOUBTFUL_FROM} THEN 'matcher_in_doubt'
         END
@@ -111,8 +102,10 @@ def learned_zone_resolution(spark: SparkSession, data_dir: str, lake_root: str |
     )
     copies = salted_lookup(normalized, names, SPELLING, "locationid", "inner").where("id != locationid")
     scored = matcher.score(candidates).union(copies.selectExpr("id", "locationid", "1D"))
+    scored = materialize(scored.join(completions(names), PAIR, "left").fillna({"ambiguous": False}), "scored")
 
-    links = scored.where(F.col("probability") >= LINKED_FROM).select(*PAIR)
+    # A name that several boroughs have would bridge different places, so only a steward may link it.
+    links = scored.where((F.col("probability") >= LINKED_FROM) & ~F.col("ambiguous"))
     places = lake.replace("master/place_crosswalk", resolve_places(zones.select("locationid"), links, verdicts))
     rules = {field: ZONE_RULES[field] for field in ZONE_TEXT}
     merged = merge_records(zones.join(places, "locationid"), ["place_id"], rules, "locationid")

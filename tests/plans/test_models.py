@@ -80,6 +80,36 @@ def test_expected_fares_beat_the_median_fare_without_seeing_held_out_ones(spark,
     assert_same_rows(expected, [(row.row_no, row.expected_fare) for row in scored])
 
 
+def test_fares_in_a_currency_a_thousand_times_smaller_are_learned_as_well(spark, sample_dir, data_folder):
+    trips = [row for row in read_rows(sample_dir, "trips") if row.fare_amount and abs(row.fare_amount) < 10**5]
+    data_dir = data_folder(trips=[row._replace(fare_amount=1000 * row.fare_amount) for row in trips])
+    scored = [row for row in rows_of(fares.fare_anomaly_model(spark, data_dir)) if row.held_out]
+    usual = median(row.fare_amount for row in scored)
+    errors = [abs(float(row.fare_amount) - row.expected_fare) for row in scored]
+    assert median(errors) <= median(abs(row.fare_amount - usual) for row in scored) / 10
+
+
+def test_forty_rate_codes_each_get_their_tariff_despite_absurd_trips(spark, data_folder, lake):
+    def metered(row_no: int):
+        code, miles = divmod(row_no, 10)
+        return trip(row_no, ratecodeid=code, trip_distance=1.0 + miles, fare_amount=Decimal(code + 2 * (1 + miles)))
+
+    absurd = [trip(401, trip_distance=1e300), trip(402, fare_amount=Decimal(10**7))]
+    data_dir = data_folder(trips=[*map(metered, range(400)), *absurd])
+    scored = rows_of(fares.fare_anomaly_model(spark, data_dir, lake.root))
+    assert lake.read("models/fare_tariffs").count() == 40
+    assert sorted(row.row_no for row in scored if row.suspicious) == [401, 402]
+    assert median(abs(float(row.fare_amount) - row.expected_fare) for row in scored if row.held_out) < 0.5
+
+
+def test_a_forecast_learns_gradually_from_its_first_examples_on(spark):
+    def learned_rise(examples: int) -> float:
+        slots = spark.range(examples).selectExpr(*(f"100D AS {name}" for name in forecast.FEATURES), "120D AS actual")
+        return forecast.fit_forecast(slots).intercept
+
+    assert [learned_rise(examples) for examples in (0, 25, 100, 1900)] == pytest.approx([0, 4, 10, 19])
+
+
 def test_forecasts_beat_the_last_value_without_seeing_the_future(spark, sample_dir, data_folder):
     slots = rows_of(forecast.glucose_forecast(spark, sample_dir))
     known = np.array([(row.actual, row.forecast, row.glucose) for row in slots if row.actual is not None]).T
@@ -174,6 +204,23 @@ def test_stewards_overrule_the_matcher_in_both_directions(frame):
     assert dict(rows_of(places)) == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5, 6: 5, 7: 7, 8: 8, 9: 9}
 
 
+@pytest.mark.parametrize(("first_link", "places"), [(0.9, [1, 1, 3, 3, 3]), (0.7, [1, 2, 2, 2, 2])])
+def test_a_refusal_cuts_the_weakest_link_and_copies_stay_with_their_record(frame, first_link, places):
+    scored = [(1, 2, first_link), (2, 3, 0.8), (3, 4, 1), (3, 5, 1)]
+    links = frame("id_a bigint, id_b bigint, probability double", scored)
+    verdicts = frame("id_a bigint, id_b bigint, is_match boolean", [(1, 3, False)])
+    found = resolution.resolve_places(frame("locationid bigint", zip(range(1, 6))), links, verdicts)
+    assert_same_rows(found, enumerate(places, start=1))
+
+
+def test_a_name_without_borough_that_two_boroughs_have_is_queued_and_not_linked(spark, data_folder, lake):
+    zones = [(1, "Hills", "Old Mill", None), (2, "Harbor", "Old Mill", None), (3, None, "Old Mill", None)]
+    records = resolution.learned_zone_resolution(spark, data_folder(zone_lookup=zones), lake.root)
+    assert_same_rows(records.select("locationid", "place_id", "needs_review"), [(i, i, True) for i in (1, 2, 3)])
+    queue = lake.read("review/place_pairs").drop("probability")
+    assert_same_rows(queue, [(1, 3, "borough_ambiguous"), (2, 3, "borough_ambiguous")])
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_every_record_gets_a_place_and_every_verdict_is_kept_or_queued(spark, request, lake, folder):
     data_dir = request.getfixturevalue(folder)
