@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import salted_lookup, spread
+from stewardry.operators.joins import lookup, salted_lookup, spread, with_known_size
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
@@ -44,6 +44,15 @@ def with_group(rows: DataFrame, keys: Sequence[str], order: str, at_least: int =
     return salted_lookup(rows, groups.where(F.col("group_size") >= at_least), keys, order, "inner")
 
 
+def later_copies(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows that ``keep_first`` drops. Only hashes are shuffled, and then the few rows that share theirs."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    shared = with_known_size(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    suspects = lookup(hashed, shared, ["_hash"], "left_semi").drop("_hash")
+    firsts = suspects.groupBy(*keys).agg(F.min(order).alias(order)).select(order)
+    return suspects.join(firsts, order, "left_anti").select(*rows.columns)
+
+
 def duplicate_pairs(rows: DataFrame, key: str, unique_id: str, rows_per_block: int = 500) -> DataFrame:
     """Each two rows with the same non-null ``key``, once, in either order, with their columns ending in _a and _b.
 

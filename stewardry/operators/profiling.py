@@ -97,3 +97,9 @@ def content_digest(rows: DataFrame) -> DataFrame:
     # The hash skips nulls, so the null flags go in as well; otherwise a value could move to its neighbour column.
     row_hash = F.xxhash64(*(part for name in rows.columns for part in (rows[name], rows[name].isNull())))
     return rows.agg(F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(20,0)")).alias("checksum"))
+
+
+def content_name(rows: DataFrame) -> str:
+    """A name for the rows that stays the same however and whenever they are stored."""
+    row_count, checksum = content_digest(rows).first()
+    return f"{row_count} rows {int(checksum or 0) % 2**64:016x}"

@@ -116,3 +116,30 @@ RESTATED_DAYS = f"""
              ELSE 'unchanged' END AS status
     FROM distinct_trips GROUP BY 1
 """
+
+
+def _gold_figures(trips: str) -> str:
+    return f"""
+        WITH {TRIPS.replace("FROM trips", f"FROM {trips}")}
+        SELECT 'daily_metrics' AS table_name, tpep_pickup_datetime::DATE AS pickup_date, NULL::BIGINT AS locationid,
+            count(*) AS trips, sum(fare_amount) AS fares
+        FROM cleaned GROUP BY 2
+        UNION ALL
+        SELECT 'zone_analytics', NULL, golden_id, count(row_no), sum(fare_amount)
+        FROM crosswalk LEFT JOIN cleaned ON locationid = pulocationid GROUP BY golden_id
+    """
+
+
+GOLD_BEFORE_AND_AFTER = f"""
+    WITH {ZONES}, {CORRECTIONS}, {_MERGED},
+    figures AS (
+        SELECT *, false AS corrected FROM ({_gold_figures("trips")})
+        UNION ALL SELECT *, true FROM ({_gold_figures("merged")})
+    )
+    SELECT table_name, pickup_date, locationid,
+        coalesce(sum(trips) FILTER (NOT corrected), 0)::BIGINT AS previous_count,
+        coalesce(sum(fares) FILTER (NOT corrected), 0) AS previous_fare_total,
+        coalesce(sum(trips) FILTER (corrected), 0)::BIGINT AS trip_count,
+        coalesce(sum(fares) FILTER (corrected), 0) AS fare_total
+    FROM figures GROUP BY ALL
+"""

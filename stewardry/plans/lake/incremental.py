@@ -1,4 +1,4 @@
-"""Loading trips bit by bit, with the same result as cleaning and counting all of them at once."""
+"""Loading and correcting trips bit by bit, with the same result as cleaning and counting all of them at once."""
 
 from collections.abc import Sequence
 
@@ -7,34 +7,34 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import money_total
 from stewardry.operators.quality import QualityRule, passing
-from stewardry.plans.lake.versions import read_loads
+from stewardry.plans.lake.layers import GOLD_DAYS, GOLD_ZONES, built_from, lake_full_build
+from stewardry.plans.lake.versions import apply_corrections, read_loads
 from stewardry.plans.trips.quality import TRIP_CONTENT, read_trip_rules
+from stewardry.sources.daily import DailyTable, Extent
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import PICKUP, read_table
 from stewardry.sources.versioned import Load
-from stewardry.sources.weekly import Extent, WeeklyTable
 
 DAILY_TOTALS = "gold/daily_totals"
 
 
-def append_new_trips(silver: WeeklyTable, trips: DataFrame, rules: list[QualityRule], load: Load) -> DataFrame:
+def append_new_trips(silver: DailyTable, trips: DataFrame, rules: list[QualityRule], load: Load) -> DataFrame:
     """Store and return the valid trips of a load that are no copy of another, however long ago that one arrived."""
     return silver.append_new(passing(trips, rules), TRIP_CONTENT, Extent.of(trips, PICKUP), load, order="row_no")
 
 
-def load_daily_totals(lake: Lake, trips: DataFrame, rules: list[QualityRule], load: Load) -> int:
-    """Add a load's new valid trips to the stored daily totals; returns the version of the totals that holds it.
+def load_daily_totals(lake: Lake, trips: DataFrame, rules: list[QualityRule], load: Load) -> None:
+    """Add a load's new valid trips to the stored daily totals.
 
     Only the days that gained a trip are written. Both tables remember their loads, so repeating one, even after a
     stop between the two commits, doubles nothing.
     """
     totals = lake.keyed_table(DAILY_TOTALS, ["pickup_date"])
-    new_trips = append_new_trips(WeeklyTable(lake, "silver/trips_counted", PICKUP), trips, rules, load)
+    new_trips = append_new_trips(DailyTable(lake, "silver/trips_counted", PICKUP), trips, rules, load)
     gains = new_trips.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
         F.count("*").alias("trip_count"), money_total("fare_amount").alias("fare_total")
     )
     totals.accumulate(gains, {"trip_count": F.sum, "fare_total": money_total}, load)
-    return totals.table.commit_of(load).version
 
 
 def daily_metrics_restatement(
@@ -46,11 +46,15 @@ def daily_metrics_restatement(
     """
     lake, loads = Lake(spark, lake_root), read_loads(spark, data_dir, cutoffs)
     rules = read_trip_rules(read_table(spark, data_dir, "trips"), data_dir)
-    *_, before, after = (load_daily_totals(lake, trips, rules, load) for load, trips in loads)
-    totals = lake.keyed_table(DAILY_TOTALS, ["pickup_date"])
-    previous = totals.read(version=before).toDF("pickup_date", "previous_count", "previous_fare_total")
+    totals = lake.table(DAILY_TOTALS)
+    for load, trips in loads:
+        if not totals.has(load):
+            load_daily_totals(lake, trips, rules, load)
+    last = totals.commit().version
+    previous = totals.read(last - 1) if last else totals.read().limit(0)
+    previous = previous.toDF("pickup_date", "previous_count", "previous_fare_total")
     return (
-        totals.read(version=after)
+        totals.read(last)
         .join(previous, "pickup_date", "left")
         .selectExpr(
             "pickup_date",
@@ -61,3 +65,31 @@ def daily_metrics_restatement(
             "IF(previous_count IS NULL, 'new', IF(trip_count > previous_count, 'restated', 'unchanged')) AS status",
         )
     )
+
+
+def lake_corrections_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Carry the trip corrections from bronze through all later tables, and show how the gold figures moved.
+
+    The lake is first built, or brought up to date. Returns each daily and zone row of gold, with its trips and fares
+    before the corrections and now; a day that is new or gone has 0 on one side. A second run gives the same rows.
+    """
+    lake = Lake(spark, lake_root)
+    lake_full_build(spark, data_dir, lake.root)
+    merged = apply_corrections(lake, data_dir).version
+    lake_full_build(spark, data_dir, lake.root)
+
+    def moves(name: str, key: str, count: str) -> DataFrame:
+        table = lake.table(name)
+        earlier = (commit.version for commit in table.commits() if (built_from(commit) or 0) < merged)
+        before = table.read(next(earlier, 0)).selectExpr(key, f"{count} AS counted", "fare_total AS totalled")
+        return before.join(table.read(), key, "full").selectExpr(
+            f"'{name.removeprefix('gold/')}' AS table_name",
+            key,
+            "coalesce(counted, 0) AS previous_count",
+            "coalesce(totalled, 0) AS previous_fare_total",
+            f"coalesce({count}, 0) AS trip_count",
+            "coalesce(fare_total, 0) AS fare_total",
+        )
+
+    days, zones = moves(GOLD_DAYS, "pickup_date", "trip_count"), moves(GOLD_ZONES, "locationid", "pickups")
+    return days.unionByName(zones, allowMissingColumns=True).select(*days.columns[:2], *zones.columns[1:])

@@ -1,22 +1,34 @@
 """The lake's layers: bronze holds the sources as landed, silver the cleaned data, gold the aggregates."""
 
-from functools import partial, reduce
+from collections.abc import Callable, Collection
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import count_total, money_total
-from stewardry.functions.times import minutes_between
-from stewardry.operators.profiling import row_counts
-from stewardry.operators.quality import QualityRule, failing, passing
+from stewardry.functions.text import is_among
+from stewardry.functions.times import day_text, minutes_between
+from stewardry.operators.changes import not_among
+from stewardry.operators.profiling import content_name, row_counts
+from stewardry.operators.quality import QualityRule, failing
 from stewardry.plans.trips.codes import CODE_MASTERS, publish_code_masters
-from stewardry.plans.trips.quality import QUARANTINE, cleaned_trips, read_cleaned_trips, read_trip_rules, trip_rules
+from stewardry.plans.trips.quality import (
+    QUARANTINE,
+    cleaned_trips,
+    read_cleaned_trips,
+    read_trip_rules,
+    resent_trips,
+    trip_rules,
+)
 from stewardry.plans.zones.deliveries import BRONZE_ZONES
 from stewardry.plans.zones.golden import standardized_zones, with_match_key
 from stewardry.plans.zones.integrity import trip_ends
 from stewardry.session import run_together
+from stewardry.sources.daily import DailyTable
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import (
+    COLUMNS,
     DROPOFF,
     PICKUP,
     check_schema,
@@ -24,9 +36,10 @@ from stewardry.sources.tables import (
     read_table,
     read_zones,
     source_state,
+    table_path,
     with_missing_as_null,
 )
-from stewardry.sources.versioned import Load
+from stewardry.sources.versioned import FILE_COLUMN, Commit, Load
 
 BRONZE_TRIPS = "bronze/yellow_tripdata"
 SILVER_TRIPS = "silver/trips_cleaned"
@@ -34,6 +47,10 @@ SILVER_ZONES = "silver/zones_standardized"
 GOLD_DAYS = "gold/daily_metrics"
 GOLD_ZONES = "gold/zone_analytics"
 DROPPED_COPIES = "quarantine/trip_copies"
+DELETED_TRIPS = "audit/deleted_trips"
+
+# The load of a later table names the zones and codes that it was built with; its sequence is the bronze version.
+_BUILD = "bronze trips with"
 
 LAKE_TABLES = (BRONZE_TRIPS, BRONZE_ZONES, SILVER_TRIPS, SILVER_ZONES, GOLD_DAYS, GOLD_ZONES, *CODE_MASTERS.values())
 
@@ -45,14 +62,102 @@ class UnbalancedLayers(RuntimeError):
     """Some bronze trips or fares are not accounted for in the later tables."""
 
 
-def write_silver_trips(trips: DataFrame, rules: list[QualityRule], lake: Lake, load: Load | None = None) -> DataFrame:
-    """Replace the silver trips and the quarantine of invalid ones; returns the silver table as read back."""
-    cleaned, _ = run_together(
-        lake.spark,
-        lambda: lake.replace(SILVER_TRIPS, cleaned_trips(trips, rules), load),
-        lambda: lake.replace(QUARANTINE, failing(trips, rules), load),
-    )
-    return cleaned
+def land_trips(lake: Lake, data_dir: str) -> Commit:
+    """Append to bronze, with all their columns, the source trips that it has never held; returns its current entry.
+
+    Trips that have landed stay as they are, so corrections and deletes are kept.
+    """
+    table, load = lake.table(BRONZE_TRIPS), Load(source_state(lake.spark, data_dir, "trips"))
+    if table.has(load):
+        return table.commit()
+    trips = check_schema(lake.spark.read.parquet(table_path(data_dir, "trips"), mergeSchema=True), "trips", True)
+    if table.latest():
+        known = (held.read().select("row_no") for held in (table, lake.table(DELETED_TRIPS)) if held.latest())
+        trips = not_among(trips, reduce(DataFrame.union, known), "row_no")
+        if trips.isEmpty():
+            return table.commit()
+    return table.append(trips, merge_schema=True, load=load)
+
+
+def land_zones(lake: Lake, data_dir: str) -> DataFrame:
+    """Bring the zone list in bronze up to date and return it as stored. Delivered lines there are left alone."""
+    table, listed = lake.table(BRONZE_ZONES), read_table(lake.spark, data_dir, "zone_lookup")
+    rows = listed.selectExpr("*", "bigint(NULL) AS line_id", "_metadata.file_name", "bigint(NULL) AS delivery")
+    base = table.latest()
+    if base is None:
+        table.create(rows)
+    else:
+        stored = table.read_folders(base).where("line_id IS NULL")
+        if content_name(stored.select(*listed.columns)) != content_name(listed):
+            table.rewrite(base, stored.agg(F.collect_set(FILE_COLUMN)).first()[0], rows, "RELOAD")
+    return table.read().where("line_id IS NULL").select(*listed.columns)
+
+
+def built_from(commit: Commit) -> int | None:
+    """The version of the bronze trips that a later table shows, if a build has written it."""
+    return next((version for name, version in commit.loads.items() if name.startswith(_BUILD)), None)
+
+
+def _on_days(time: str, days: Collection[str]) -> Column:
+    return F.expr(is_among(f"coalesce(string(to_date({time})), '')", days))
+
+
+class TripLayers:
+    """Brings the tables that follow from one version of the bronze trips up to date.
+
+    Copies of a trip share their pickup time, so each pickup day is cleaned and summed on its own. A table that was
+    built from an earlier version, with the same zones and codes, is computed anew only for the days that have changed.
+    """
+
+    def __init__(self, lake: Lake, version: int, zones: DataFrame, code_lists: DataFrame):
+        self._lake, self._bronze = lake, lake.table(BRONZE_TRIPS)
+        self.trips = self._bronze.read(version).select(*COLUMNS["trips"])
+        references = zones.unionByName(code_lists, allowMissingColumns=True)
+        self.load = Load(f"{_BUILD} {content_name(references)}", version)
+        self._rules: Callable[[], list[QualityRule]] = cache(lambda: trip_rules(self.trips, zones, code_lists))
+        self._days_changed_since = cache(self._days_changed_since)
+
+    def clean(self) -> None:
+        silver = DailyTable(self._lake, SILVER_TRIPS, PICKUP)
+        if not silver.table.has(self.load):
+            days = self._stale_days(SILVER_TRIPS)
+            silver.replace(cleaned_trips(self._trips_of(days), self._rules()), self.load, days)
+
+    def quarantine(self) -> None:
+        self._refresh(QUARANTINE, PICKUP, lambda days: failing(self._trips_of(days), self._rules()))
+
+    def list_copies(self) -> None:
+        self._refresh(DROPPED_COPIES, PICKUP, lambda days: resent_trips(self._trips_of(days), self._rules()))
+
+    def sum_days(self) -> None:
+        self._refresh(GOLD_DAYS, "pickup_date", lambda days: daily_metrics(self._cleaned_of(days)))
+
+    def _refresh(self, name: str, time: str, compute: Callable[[list[str] | None], DataFrame]) -> None:
+        if not self._lake.table(name).has(self.load):
+            days = self._stale_days(name)
+            rows = compute(days)
+            kept = rows if days is None else self._lake.read(name).where(~_on_days(time, days)).unionByName(rows)
+            self._lake.replace(name, kept, self.load)
+
+    def _stale_days(self, name: str) -> list[str] | None:
+        """The pickup days on which a table is out of date, with '' for no pickup; None if the whole table is."""
+        current = self._lake.table(name).latest()
+        version = current.loads.get(self.load.name) if current else None
+        return None if version is None else self._days_changed_since(version)
+
+    def _days_changed_since(self, version: int) -> list[str]:
+        before, after = (
+            self._bronze.read_unshared(*versions).select(*self.trips.columns)
+            for versions in ((version, self.load.sequence), (self.load.sequence, version))
+        )
+        changed = before.union(after).groupBy(*self.trips.columns).count().where("count = 1")
+        return [day or "" for (day,) in changed.select(day_text(PICKUP)).distinct().collect()]
+
+    def _trips_of(self, days: list[str] | None) -> DataFrame:
+        return self.trips if days is None else self.trips.where(_on_days(PICKUP, days))
+
+    def _cleaned_of(self, days: list[str] | None) -> DataFrame:
+        return DailyTable(self._lake, SILVER_TRIPS, PICKUP).read(days)
 
 
 def daily_metrics(cleaned: DataFrame) -> DataFrame:
@@ -94,11 +199,17 @@ def zone_analytics(cleaned: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def reconcile_layers(lake: Lake) -> DataFrame:
-    """Store rows and fares per load day in bronze and in each later table; raise if a day does not balance."""
-    tables = {"bronze": BRONZE_TRIPS, **_FATES}
+    """Store rows and fares per load day in bronze and in each later table; raise if a day does not balance.
+
+    Bronze is read at the version that silver was built from. The report tells if it has moved on since.
+    """
+    bronze, audited = lake.table(BRONZE_TRIPS), built_from(lake.table(SILVER_TRIPS).commit())
+    latest = bronze.commit().version
+    lake.report("layer_versions", audited_bronze=latest if audited is None else audited, latest_bronze=latest)
+    tables = {"bronze": bronze.read(audited), **{fate: lake.read(name) for fate, name in _FATES.items()}}
     tagged = (
-        lake.read(table).selectExpr("to_date(loaded_at) AS load_date", "fare_amount", f"'{layer}' AS layer")
-        for layer, table in tables.items()
+        rows.selectExpr("to_date(loaded_at) AS load_date", "fare_amount", f"'{layer}' AS layer")
+        for layer, rows in tables.items()
     )
     within = {layer: F.col("layer") == layer for layer in tables}
     counts = (F.count_if(within[layer]).alias(f"{layer}_rows") for layer in tables)
@@ -117,12 +228,18 @@ def reconcile_layers(lake: Lake) -> DataFrame:
 
 def silver_trips_cleaned(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Replace the silver trips with those that pass every rule, less resent copies, and quarantine the invalid."""
-    lake, trips = Lake(spark, lake_root), check_schema(read_as_stored(spark, data_dir, "trips"), "trips")
-    rules = read_trip_rules(trips, data_dir)
-    cleaned, total = run_together(spark, lambda: write_silver_trips(trips, rules, lake), trips.count)
+    lake, source = Lake(spark, lake_root), read_as_stored(spark, data_dir, "trips")
+    trips = check_schema(source, "trips", allow_further=True).select(*COLUMNS["trips"])
+    rules, silver = read_trip_rules(trips, data_dir), DailyTable(lake, SILVER_TRIPS, PICKUP)
+    total, *_ = run_together(
+        spark,
+        trips.count,
+        lambda: silver.replace(cleaned_trips(trips, rules)),
+        lambda: lake.replace(QUARANTINE, failing(trips, rules)),
+    )
     kept, invalid = lake.rows_written(SILVER_TRIPS), lake.rows_written(QUARANTINE)
     lake.report("silver_trips", kept=kept, invalid=invalid, duplicates=total - kept - invalid)
-    return cleaned
+    return silver.read()
 
 
 def silver_zones_standardized(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -144,52 +261,38 @@ def gold_zone_analytics(spark: SparkSession, data_dir: str, lake_root: str | Non
 def lake_full_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build all eight tables of the lake, each from the stored ones before it; returns their stored row counts.
 
-    Every table's history names what it was built from. A second run therefore skips the tables that are done,
-    which completes a stopped build. It lands a source again once that has changed, and rebuilds the later tables
-    once bronze has, for instance by a merge of corrections.
+    Bronze only gains the trips that are new in the source, and so keeps corrections and deliveries. Every later table's
+    history names what it was built from. A second run therefore skips the tables that are done, which completes a
+    stopped build, and once bronze has changed it cleans only the pickup days concerned.
     """
     lake, code_lists = Lake(spark, lake_root), read_table(spark, data_dir, "code_lists")
-
-    def land_trips() -> DataFrame:
-        trips = check_schema(read_as_stored(spark, data_dir, "trips"), "trips")
-        return lake.replace(BRONZE_TRIPS, trips, Load(source_state(spark, data_dir, "trips"))).select(*trips.columns)
-
-    def land_zones() -> DataFrame:
-        origin = ["CAST(NULL AS bigint) AS line_id", "_metadata.file_name"]
-        table, load = lake.table(BRONZE_ZONES), Load(source_state(spark, data_dir, "zone_lookup"))
-        table.replace(read_table(spark, data_dir, "zone_lookup").selectExpr("*", *origin), load)
-        # Later deliveries are appended to the same table and repeat ids, so only the list itself is read.
-        return with_missing_as_null(table.read_load(load))
-
-    trips, zones, codes = run_together(
-        spark, land_trips, land_zones, lambda: source_state(spark, data_dir, "code_lists")
-    )
-    bronze = (f"{name} version {lake.table(name).commit().version}" for name in (BRONZE_TRIPS, BRONZE_ZONES))
-    build = Load(", ".join([*bronze, codes]))
-    replace = partial(lake.replace, load=build)
-    cleaned, *_ = run_together(
-        spark,
-        lambda: write_silver_trips(trips, trip_rules(trips, zones, code_lists), lake, build),
-        lambda: replace(SILVER_ZONES, standardized_zones(zones)),
-        lambda: publish_code_masters(trips, code_lists, lake, build),
-    )
+    bronze, listed = run_together(spark, lambda: land_trips(lake, data_dir), lambda: land_zones(lake, data_dir))
+    layers, zones = TripLayers(lake, bronze.version, listed, code_lists), with_missing_as_null(listed)
+    replace = partial(lake.replace, load=layers.load)
     run_together(
         spark,
-        lambda: replace(GOLD_DAYS, daily_metrics(cleaned)),
-        lambda: replace(GOLD_ZONES, zone_analytics(cleaned, zones)),
+        layers.clean,
+        layers.quarantine,
+        layers.list_copies,
+        lambda: replace(SILVER_ZONES, standardized_zones(zones)),
+        lambda: publish_code_masters(layers.trips, code_lists, lake, layers.load),
     )
-    return row_counts({name: lake.read(name) for name in LAKE_TABLES}, "table_path")
+    cleaned = lake.read(SILVER_TRIPS)
+    run_together(spark, layers.sum_days, lambda: replace(GOLD_ZONES, zone_analytics(cleaned, zones)))
+    at_hand = {BRONZE_ZONES: listed, SILVER_TRIPS: cleaned}
+    return row_counts({name: at_hand.get(name) or lake.read(name) for name in LAKE_TABLES}, "table_path")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Build the trip layers and prove per load day that each bronze trip and fare is cleaned, quarantined or a copy.
+    """Prove per load day that each stored bronze trip and fare is cleaned, quarantined or a copy, or else raise.
 
-    To check an existing lake without rebuilding it, call ``reconcile_layers``.
+    Of the tables that are audited, only those that the lake lacks are built; none is changed.
     """
     lake = Lake(spark, lake_root)
-    bronze = lake.replace(BRONZE_TRIPS, read_table(spark, data_dir, "trips"))
-    rules = read_trip_rules(bronze, data_dir)
-    cleaned = write_silver_trips(bronze, rules, lake)
-    valid = passing(bronze, rules).select("row_no", "loaded_at", "fare_amount")
-    lake.replace(DROPPED_COPIES, valid.join(cleaned.select("row_no"), "row_no", "left_anti"))
+    bronze = lake.table(BRONZE_TRIPS).latest() or land_trips(lake, data_dir)
+    if absent := [name for name in _FATES.values() if not lake.table(name).latest()]:
+        references = (read_table(spark, data_dir, name) for name in ("zone_lookup", "code_lists"))
+        layers = TripLayers(lake, bronze.version, *references)
+        builders = {SILVER_TRIPS: layers.clean, QUARANTINE: layers.quarantine, DROPPED_COPIES: layers.list_copies}
+        run_together(spark, *(builders[name] for name in absent))
     return reconcile_layers(lake)

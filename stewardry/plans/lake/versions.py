@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from stewardry.functions.numbers import money_total
 from stewardry.functions.times import local_time
 from stewardry.operators.changes import apply_changes, classify_changes, difference, not_among
-from stewardry.operators.profiling import content_digest
-from stewardry.plans.lake.layers import BRONZE_TRIPS
+from stewardry.operators.profiling import content_digest, content_name
+from stewardry.plans.lake.layers import BRONZE_TRIPS, DELETED_TRIPS
 from stewardry.plans.trips.corrections import quarantine_corrections, winning_corrections, with_verdict
 from stewardry.plans.zones.master import LoadMismatch
 from stewardry.session import run_together
 from stewardry.sources.lake import Lake
-from stewardry.sources.scratch import materialize_measuring
-from stewardry.sources.tables import read_table, source_state, table_path
-from stewardry.sources.versioned import WRITE_COLUMN, Commit, Load, VersionedTable
+from stewardry.sources.scratch import materialize, materialize_measuring
+from stewardry.sources.tables import read_table, table_path
+from stewardry.sources.versioned import FILE_COLUMN, WRITE_COLUMN, Commit, Load, VersionedTable
+
+_ACTIONS = {"insert": "inserted", "update": "updated", "delete": "deleted"}
 
 
 def convert_to_bronze(spark: SparkSession, source_path: str, lake_root: str | None, table_name: str) -> DataFrame:
@@ -54,38 +56,65 @@ def open_bronze_trips(lake: Lake, data_dir: str) -> VersionedTable:
 def read_loads(spark: SparkSession, data_dir: str, cutoffs: Sequence[str]) -> Iterator[tuple[Load, DataFrame]]:
     """The trips that landed before the first cutoff, between each two, and from the last one on.
 
-    A load is named by its period and the state of the source, so a period that may have grown is a new load.
+    A load is named by its period and its own trips, so only a period that has gained a trip is a new load.
     """
-    trips, source = read_table(spark, data_dir, "trips"), source_state(spark, data_dir, "trips")
-    for start, end in pairwise([None, *cutoffs, None]):
-        landed = trips.where(F.col("loaded_at") >= local_time(start)) if start else trips
-        landed = landed.where(F.col("loaded_at") < local_time(end)) if end else landed
-        yield Load(f"{source} landed {start or ''}..{end or ''}"), landed
+    trips, landed = read_table(spark, data_dir, "trips"), F.col("loaded_at")
+    period = sum(((landed >= local_time(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
+    digest = F.format_string("%d trips %016x", F.count("*"), F.bit_xor(F.xxhash64("row_no")))
+    digests = dict(trips.select("row_no", period.alias("period")).groupBy("period").agg(digest).collect())
+    for number, (start, end) in enumerate(pairwise([None, *cutoffs, None])):
+        within = trips.where(landed >= local_time(start)) if start else trips
+        within = within.where(landed < local_time(end)) if end else within
+        yield Load(f"landed {start or ''}..{end or ''}: {digests.get(number, 'no trips')}"), within
 
 
-def merge_corrections(table: VersionedTable, corrections: DataFrame) -> Commit:
-    """Apply one winning correction per trip as a single new version, whose entry holds the counts per action.
+def merge_corrections(lake: Lake, corrections: DataFrame) -> Commit:
+    """Apply one winning correction per trip to bronze as a single version, whose entry holds the counts per action.
 
-    Only the folders that hold a corrected trip are rewritten, and only row_no is read to find them.
+    Only the files that hold a corrected trip are rewritten, and only the ids are read to find them. Corrections that
+    are all in force already add no version; the entry that applied them is returned.
     """
+    table = lake.table(BRONZE_TRIPS)
     base = table.commit()
-    changes, found = materialize_measuring(
-        classify_changes(table.read_folders(base).select("row_no", WRITE_COLUMN), corrections, "row_no", "is_delete"),
-        "changes",
-        folders=F.collect_set(WRITE_COLUMN),
-        inserted=F.expr("count_if(action = 'insert')"),
-        updated=F.expr("count_if(action = 'update')"),
-        deleted=F.expr("count_if(action = 'delete')"),
+    stored = table.read_folders(base)
+    tracked = "correction_id" in stored.columns and "correction_id" in corrections.columns
+    places = stored.selectExpr("row_no", FILE_COLUMN, *["correction_id AS applied"] * tracked)
+    changes = classify_changes(places, corrections, "row_no", "is_delete")
+    changes = changes.where("applied IS DISTINCT FROM correction_id").drop("applied") if tracked else changes
+    counts = {done: F.count_if(F.col("action") == action) for action, done in _ACTIONS.items()}
+    (changes, found), name = run_together(
+        lake.spark,
+        lambda: materialize_measuring(changes, "changes", files=F.collect_set(FILE_COLUMN), **counts),
+        lambda: content_name(corrections),
     )
-    folders = found.pop("folders")
-    affected = table.read_folders(base, folders).drop(WRITE_COLUMN)
-    return table.rewrite(base, folders, apply_changes(affected, changes.drop(WRITE_COLUMN), "row_no"), "MERGE", **found)
+    files, load = found.pop("files"), Load(f"corrections: {name}")
+    if table.has(load) and not any(found.values()):
+        return table.commit_of(load)
+    if found["deleted"]:
+        # Noted first, so that no build can ever take a deleted trip for a new one.
+        lake.table(DELETED_TRIPS).append(changes.where("action = 'delete'").select("row_no"))
+    merged = apply_changes(table.read_files(base, files), changes.drop(FILE_COLUMN), "row_no")
+    return table.rewrite(base, files, merged, "MERGE", load, **found)
+
+
+def apply_corrections(lake: Lake, data_dir: str) -> Commit:
+    """Merge the usable corrections of a data folder into the bronze trips, and quarantine the others."""
+    judged = with_verdict(read_table(lake.spark, data_dir, "trip_corrections"))
+    *_, winners = run_together(
+        lake.spark,
+        lambda: open_bronze_trips(lake, data_dir),
+        lambda: quarantine_corrections(judged, lake),
+        lambda: materialize(winning_corrections(judged), "corrections"),
+    )
+    commit = merge_corrections(lake, winners)
+    lake.report("trip_corrections_merge", version=commit.version, **commit.details)
+    return commit
 
 
 def compare_versions(table: VersionedTable, before: int, after: int) -> DataFrame:
     """The trips that differ between two stored versions, in the columns that both have, with both fares.
 
-    Folders that the two versions share are not read.
+    Files that the two versions share are not read.
     """
     changes = difference(table.read_unshared(before, after), table.read_unshared(after, before), ["row_no"])
     fares = ["before.fare_amount AS fare_before", "after.fare_amount AS fare_after"]
@@ -122,6 +151,29 @@ def restore_and_audit(table: VersionedTable, version: int) -> DataFrame:
     return reduce(DataFrame.union, (audit(table.commit(number)) for number in range(version, current.version + 1)))
 
 
+def flag_first_rows(table: VersionedTable, flagged: int) -> None:
+    """Overwrite a table twice: to add a processed flag, and to set it for the first rows.
+
+    First means by row_no, or in a table without one, by the place at which a row was stored before.
+    """
+    base, adding = table.commit(), Load("add processed")
+    if base.details.get("load") == list(adding):
+        base = table.commit(base.version - 1)
+    order = ["row_no"] if "row_no" in base.schema.names else ["_metadata.file_path", "_metadata.row_index"]
+    rows = table.read_folders(base, also=[F.struct(*order).alias("_place")]).drop(FILE_COLUMN, WRITE_COLUMN)
+
+    def commit_with(flag: Column, load: Load) -> None:
+        table.overwrite(rows.withColumn("processed", flag).drop("_place"), merge_schema=load == adding, load=load)
+
+    _, (last,) = run_together(
+        table.spark,
+        lambda: commit_with(F.lit(False), adding),
+        rows.select("_place").orderBy("_place").limit(flagged).agg(F.max("_place")).first,
+    )
+    is_first = F.lit(False) if last is None else F.col("_place") <= F.struct(*map(F.lit, last)).cast(rows.dtypes[-1][1])
+    commit_with(is_first, Load(f"process first {flagged}"))
+
+
 def _version(commit: Commit) -> Column:
     return F.lit(commit.version).cast("bigint").alias("version")
 
@@ -141,26 +193,21 @@ def trips_bronze_convert(
 
 
 def trips_version_evolution(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, flagged: int = 10
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, flagged: int = 10, table_name: str | None = None
 ) -> DataFrame:
     """Overwrite the bronze trips twice, adding a processed flag and then setting it for the first ``flagged`` rows.
 
-    Returns one row per version, newest first, each read back with its own columns.
+    ``table_name`` names another bronze table of trips, such as one converted or loaded from raw files. Returns one
+    row per version, newest first, each read back with its own columns.
     """
     lake = Lake(spark, lake_root)
-    table = open_bronze_trips(lake, data_dir)
-    unflagged = table.read().withColumn("processed", F.lit(False))
-    _, (last_flagged,) = run_together(
-        spark,
-        lambda: table.overwrite(unflagged, merge_schema=True, load=Load("add processed")),
-        unflagged.select("row_no").orderBy("row_no").limit(flagged).agg(F.max("row_no")).first,
-    )
-    processed = F.coalesce(F.col("row_no") <= F.lit(last_flagged), F.lit(False))
-    table.overwrite(table.read().withColumn("processed", processed), load=Load(f"process first {flagged}"))
+    table = lake.table(f"bronze/{table_name}") if table_name else open_bronze_trips(lake, data_dir)
+    flag_first_rows(table, flagged)
 
     def summary(commit: Commit) -> DataFrame:
         rows = table.read(commit.version)
         flag = F.col("processed") if "processed" in rows.columns else F.lit(None).cast("boolean")
+        row_no = F.col("row_no") if "row_no" in rows.columns else F.lit(None).cast("bigint")
         return rows.agg(
             _version(commit),
             F.timestamp_micros(F.lit(commit.committed_micros)).alias("committed_at"),
@@ -168,7 +215,7 @@ def trips_version_evolution(
             F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
             F.when(F.lit("processed" in rows.columns), F.count_if(flag)).alias("processed_count"),
-            F.max(F.when(flag, F.col("row_no"))).alias("last_processed_row"),
+            F.max(F.when(flag, row_no)).alias("last_processed_row"),
             money_total("fare_amount").alias("fare_total"),
         )
 
@@ -190,7 +237,8 @@ def trips_time_travel(
     table = Lake(spark, lake_root).table("bronze/trip_loads")
     earlier = table.read() if table.latest() else None
     for load, trips in read_loads(spark, data_dir, cutoffs):
-        table.append(trips if earlier is None else not_among(trips, earlier, "row_no"), load=load)
+        if not table.has(load):
+            table.append(trips if earlier is None else not_among(trips, earlier, "row_no"), load=load)
 
     def summary(commit: Commit, read_by: str) -> DataFrame:
         rows = table.read(commit.version) if read_by == "version" else table.read(as_of=commit.committed_at)
@@ -207,13 +255,9 @@ def trips_time_travel(
 
 def trips_corrections_merge(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Update, insert and delete bronze trips by their latest usable correction in one commit; quarantine the rest."""
-    lake, judged = Lake(spark, lake_root), with_verdict(read_table(spark, data_dir, "trip_corrections"))
-    table, _ = run_together(
-        spark, lambda: open_bronze_trips(lake, data_dir), lambda: quarantine_corrections(judged, lake)
-    )
-    commit = merge_corrections(table, winning_corrections(judged))
-    lake.report("trip_corrections_merge", version=commit.version, **commit.details)
-    return table.read(commit.version)
+    lake = Lake(spark, lake_root)
+    apply_corrections(lake, data_dir)
+    return lake.read(BRONZE_TRIPS)
 
 
 def trips_version_diff(
@@ -227,6 +271,7 @@ def trips_version_diff(
     lake = Lake(spark, lake_root)
     if between is None:
         corrections = winning_corrections(with_verdict(read_table(spark, data_dir, "trip_corrections")))
-        merged = merge_corrections(open_bronze_trips(lake, data_dir), corrections.drop("correction_id"))
+        open_bronze_trips(lake, data_dir)
+        merged = merge_corrections(lake, corrections.drop("correction_id"))
         between = merged.version - 1, merged.version
     return compare_versions(lake.table(BRONZE_TRIPS), *between)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stewardry.operators.dedup import keep_first
+from stewardry.operators.dedup import keep_first, later_copies
 from stewardry.operators.quality import (
     FAILED_RULES,
     QualityRule,
@@ -56,6 +56,11 @@ def cleaned_trips(trips: DataFrame, rules: list[QualityRule]) -> DataFrame:
     return keep_first(passing(trips, rules), TRIP_CONTENT, "row_no")
 
 
+def resent_trips(trips: DataFrame, rules: list[QualityRule]) -> DataFrame:
+    """The valid trips that ``cleaned_trips`` drops as copies, found without looking at what it kept."""
+    return later_copies(passing(trips, rules), TRIP_CONTENT, "row_no")
+
+
 def read_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``cleaned_trips`` of a data folder."""
     trips = read_table(spark, data_dir, "trips")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import match_key, null_if_missing
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import lookup, with_known_size
 from stewardry.session import run_together
 from stewardry.sources.csv_files import read_lines
 from stewardry.sources.lake import Lake
@@ -33,11 +33,21 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def with_delivery(lines: DataFrame) -> DataFrame:
+    """Add ``delivery``, a digest of the name and the whole content of each line's file."""
+    content = F.sum(F.xxhash64("line_no", "line_text").cast("decimal(20,0)"))
+    digests = lines.groupBy("file_name").agg(F.xxhash64("file_name", content).alias("delivery"))
+    return lookup(lines, with_known_size(digests), ["file_name"], "inner")
+
+
 def _append_new_files(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    """Append the lines of the deliveries that a table lacks, and return all the delivered lines that it holds."""
     table = lake.table(name)
     if table.latest():
-        rows = lookup(rows, table.read().select("file_name").distinct(), ["file_name"], "left_anti")
-    return table.read(table.append(rows).version)
+        rows = lookup(rows, table.read().select("delivery").distinct(), ["delivery"], "left_anti")
+    if not (table.latest() and rows.isEmpty()):
+        table.append(rows)
+    return table.read().dropna(subset="delivery")
 
 
 def zones_bronze_ingest(
@@ -46,13 +56,16 @@ def zones_bronze_ingest(
     """Load zone CSV lines into the bronze table and quarantine the malformed ones; returns every stored line.
 
     The lines come from the files in ``csv_folder``, or else from the zone_csv_lines table. Each of the two tables
-    skips the files that it already holds, so neither a second delivery nor a rerun after a stop doubles a row.
+    skips the files that it already holds, so neither a second delivery nor a rerun after a stop doubles a row. A file
+    with a known name and other content is a new delivery.
     """
     lake = Lake(spark, lake_root)
     lines = read_lines(spark, csv_folder) if csv_folder else read_table(spark, data_dir, "zone_csv_lines")
-    parsed = parse_zone_lines(lines)
-    good = parsed.where("locationid IS NOT NULL").select("locationid", *ZONE_TEXT, "line_id", "file_name")
-    bad = parsed.where("locationid IS NULL").select("line_id", "file_name", "line_no", "line_text")
+    parsed = parse_zone_lines(with_delivery(lines))
+    if csv_folder:
+        parsed = parsed.withColumn("line_id", F.xxhash64("delivery", "line_no"))
+    good = parsed.where("locationid IS NOT NULL").select("locationid", *ZONE_TEXT, "line_id", "file_name", "delivery")
+    bad = parsed.where("locationid IS NULL").select("line_id", "file_name", "line_no", "line_text", "delivery")
     accepted, rejected = run_together(
         spark,
         lambda: _append_new_files(lake, BRONZE_ZONES, good),

@@ -1,6 +1,7 @@
 """Small files and listings on whatever file system Spark is configured for (local, HDFS, object stores)."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,11 @@ class Files:
             return 0
         return len(self._system.listStatus(self._path(folder), self._name_filter("[!._]*")))
 
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder, hidden ones aside."""
+        entries = self._system.listStatus(self._path(folder), self._name_filter("[!._]*"))
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -65,3 +71,12 @@ class Files:
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """A path of a fresh name under the root. What is written there is removed when the block ends."""
+        folder = join(self._root, f"scratch-{uuid4().hex}")
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -1,61 +1,55 @@
 """A versioned table with one current row per key, updated by writing only the rows that change."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.functions.times import day_text
 from stewardry.operators.changes import difference
-from stewardry.operators.dedup import keep_last
-from stewardry.operators.joins import lookup
-from stewardry.sources.versioned import WRITE_COLUMN, Commit, Load, VersionedTable
+from stewardry.sources.versioned import DAY_COLUMN, REMOVED, Commit, Load, VersionedTable
 
-REMOVED = "removed"
+Days = Collection[str] | None
 
 
 class KeyedTable:
     """Each upsert is an append, and a read takes the last written row of each key.
 
-    A batch therefore writes in proportion to its own size. Once ``compact_after`` writes have piled up, the
-    next upsert first folds them into one.
+    A batch therefore writes in proportion to its own size, and writes that have piled up are folded from time to time.
+    If one of the keys is a ``time``, the methods take the ``days`` that they concern and skip the rows of all others.
     """
 
-    def __init__(self, table: VersionedTable, keys: Sequence[str], compact_after: int = 16):
-        self.table = table
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], time: str | None = None, fan_in: int = 8):
+        self.table = VersionedTable(spark, path, keys=keys)
         self.keys = list(keys)
-        self._compact_after = compact_after
+        self._time = time
+        self._fan_in = fan_in
 
-    def read(self, matching: DataFrame | None = None, version: int | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, version: int | None = None, days: Days = None) -> DataFrame:
         """The current rows. ``matching`` holds some of the key columns and narrows the read to their values."""
-        commit = self.table.commit(version)
-        rows = self.table.read_folders(commit)
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "left_semi")
-        if len(commit.folders) > 1:
-            rows = keep_last(rows, self.keys, [WRITE_COLUMN])
-        return rows.where(~F.col(REMOVED)).select(*(name for name in commit.schema.names if name != REMOVED))
+        return self.table.read_part(self.table.commit(version), days, matching)
 
     def upsert(self, rows: DataFrame, load: Load | None = None) -> Commit:
         """Commit one row per changed key. A row whose optional ``REMOVED`` column is true deletes its key."""
-        current = self.table.latest()
-        if current and len(current.folders) >= self._compact_after:
-            self.table.rewrite(current, current.folders, _with_removed_flag(self.read()), "COMPACT")
-        return self.table.append(_with_removed_flag(rows), load=load)
-
-    def replace_matching(self, matching: DataFrame, rows: DataFrame, load: Load) -> Commit:
+        if load and self.table.has(load):
+            return self.table.commit()
+        self.table.compact_if_due(self._fan_in)
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        return self.table.append(rows.withColumn(DAY_COLUMN, day_text(self._time)) if self._time else rows, load=load)
+
+    def replace_matching(self, matching: DataFrame, rows: DataFrame, load: Load, days: Days = None) -> Commit:
         """Make ``rows`` the whole content of the part that ``matching`` selects, writing only what differs."""
         if not self.table.latest():
             return self.upsert(rows, load)
-        changes = difference(self.read(matching), rows, self.keys)
+        changes = difference(self.read(matching, days=days), rows, self.keys)
         return self.upsert(changes.selectExpr(*self.keys, "after.*", f"after IS NULL AS {REMOVED}"), load)
 
-    def accumulate(self, partial: DataFrame, totals: Mapping[str, Callable[[str], Column]], load: Load) -> Commit:
+    def accumulate(
+        self, partial: DataFrame, totals: Mapping[str, Callable[[str], Column]], load: Load, days: Days = None
+    ) -> Commit:
         """Combine one row of partial totals per key with the stored row of that key, exactly once per load."""
         if self.table.latest():
-            both = partial.unionByName(self.read(matching=partial.select(*self.keys)))
+            both = partial.unionByName(self.read(partial.select(*self.keys), days=days))
             partial = both.groupBy(*self.keys).agg(*(combine(name).alias(name) for name, combine in totals.items()))
         return self.upsert(partial, load)
-
-
-def _with_removed_flag(rows: DataFrame) -> DataFrame:
-    return rows if REMOVED in rows.columns else rows.withColumn(REMOVED, F.lit(False))

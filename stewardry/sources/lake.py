@@ -32,8 +32,8 @@ class Lake:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), partition_by)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.table(name), keys)
+    def keyed_table(self, name: str, keys: Sequence[str], time: str | None = None) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), keys, time)
 
     def read(self, name: str) -> DataFrame:
         """The latest version of a table."""

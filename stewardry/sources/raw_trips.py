@@ -4,30 +4,55 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.operators.joins import lookup, with_known_size
-from stewardry.sources.tables import COLUMNS, SchemaMismatch
+from stewardry.operators.profiling import content_name
+from stewardry.sources.files import Files, join
+from stewardry.sources.tables import COLUMNS, SchemaMismatch, check_schema, read_table, table_path
 
 _ADDED_ON_LANDING = ("row_no", "loaded_at")
 
 
-def read_raw_trips(spark: SparkSession, path: str, first_row_no: int = 1) -> DataFrame:
-    """Read Parquet trip files into the declared schema of ``trips``; other columns are left out.
+def read_numbered(spark: SparkSession, path: str, first_row_no: int = 1) -> DataFrame:
+    """Read Parquet files with all their columns, named in lower case, and with a new row_no and loaded_at.
 
     Rows are numbered in the order of the files' paths and then of their place in the file, and loaded_at is the
-    time at which the file was last written. A missing column or a value that does not fit its type is an error.
+    time at which the file was last written.
     """
-    raw = spark.read.parquet(path)
-    declared = {name: kind for name, kind in COLUMNS["trips"].items() if name not in _ADDED_ON_LANDING}
-    if missing := declared.keys() - {name.lower() for name in raw.columns}:
+    raw = spark.read.parquet(path, mergeSchema=True)
+    delivered = [f"`{name.lower()}`" for name in raw.columns if name.lower() not in _ADDED_ON_LANDING]
+    loaded_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at")
+    origin = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")
+    rows = raw.select(*delivered, loaded_at, *origin)
+    # The window sees one row per file.
+    rows_before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    offsets = rows.groupBy("_file").count().select("_file", (first_row_no + rows_before).alias("_first"))
+    placed = lookup(rows, with_known_size(offsets), ["_file"], "inner")
+    return placed.select((F.col("_first") + F.col("_place")).alias("row_no"), *delivered, "loaded_at")
+
+
+def read_raw_trips(spark: SparkSession, path: str, first_row_no: int = 1) -> DataFrame:
+    """``read_numbered`` with the declared columns of ``trips`` first, in their types, and then all further ones.
+
+    A missing column or a value that does not fit its type is an error.
+    """
+    rows, declared = read_numbered(spark, path, first_row_no), COLUMNS["trips"]
+    if missing := declared.keys() - set(rows.columns):
         raise SchemaMismatch(f"{path} lacks the columns {sorted(missing)}")
+    typed = rows.withColumns({name: F.col(name).cast(kind) for name, kind in declared.items()})
+    return check_schema(typed, "trips", allow_further=True)
 
-    rows = raw.select(
-        *(F.col(name).cast(kind).alias(name) for name, kind in declared.items()),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
-        "_metadata.file_path",
-        "_metadata.row_index",
-    )
-    # The window sees one row per file.
-    rows_before = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
-    offsets = rows.groupBy("file_path").count().select("file_path", (first_row_no + rows_before).alias("first_row_no"))
-    placed = lookup(rows, with_known_size(offsets), ["file_path"], "inner")
-    return placed.withColumn("row_no", F.col("first_row_no") + F.col("row_index")).select(*COLUMNS["trips"])
+
+def delivery_name(spark: SparkSession, path: str) -> str:
+    """A name for what Parquet files hold, by which a delivery that comes again is known."""
+    return content_name(spark.read.parquet(path, mergeSchema=True))
+
+
+def import_raw_trips(spark: SparkSession, path: str, data_dir: str) -> bool:
+    """Add raw trip files to the trips of a data folder, continuing its row numbers; false if it has them already."""
+    folder = table_path(data_dir, "trips")
+    files, receipt = Files(spark, folder), join(folder, "_imported", delivery_name(spark, path))
+    if files.exists(receipt):
+        return False
+    (last,) = read_table(spark, data_dir, "trips").agg(F.max("row_no")).first() if files.count(folder) else (None,)
+    read_raw_trips(spark, path, (last or 0) + 1).write.parquet(folder, mode="append")
+    files.write_text(receipt, path)
+    return True

@@ -5,6 +5,9 @@ so that a later join is broadcast only if it really is small.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +21,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # This application's own temporary folder in each shared folder that it has used.
 _scratch_folders: dict[str, str] = {}
 
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -46,7 +51,18 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that all executors can reach. What is written there lasts as long as the application."""
-    return unused_path(_scratch_folder(spark), label)
+    return unused_path(_scoped_folder.get() or _scratch_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Let the intermediate tables that are made within the block last only until it ends."""
+    with Files(spark, _scratch_folder(spark)).temporary_folder() as folder:
+        outer = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str = "scratch") -> DataFrame:

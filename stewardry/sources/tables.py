@@ -58,6 +58,7 @@ COLUMNS = {
         "source_system": "string",
         "updated_at": "timestamp_ntz",
     },
+    "zone_splits": {"split_id": "bigint", "locationid": "bigint", "reason": "string"},
     "zone_csv_lines": {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"},
     "match_reviews": {
         "review_id": "bigint",
@@ -122,17 +123,17 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def check_schema(rows: DataFrame, name: str) -> DataFrame:
-    """Return the declared columns of ``rows`` in order, or raise ``SchemaMismatch`` naming every difference."""
+def check_schema(rows: DataFrame, name: str, allow_further: bool = False) -> DataFrame:
+    """Return ``rows`` with the declared columns first, or raise ``SchemaMismatch`` naming every difference."""
     declared, found = COLUMNS[name], {column.lower(): kind for column, kind in rows.dtypes}
     differences = [
         f"{column}: expected {declared.get(column, 'no such column')}, found {found.get(column, 'no such column')}"
-        for column in {**declared, **found}
+        for column in (declared if allow_further else declared | found)
         if declared.get(column) != found.get(column)
     ]
     if differences:
         raise SchemaMismatch(f"{name} does not fit its schema: " + "; ".join(differences))
-    return rows.select(*declared)
+    return rows.select(*(f"`{column}`" for column in declared | found))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

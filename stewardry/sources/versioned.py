@@ -1,9 +1,9 @@
 """Parquet tables whose earlier versions stay readable.
 
 A write puts its rows in a new folder under ``data/`` and then publishes one small file under ``_history/`` that
-lists the folders of the new version. Until that file exists the write is invisible, so a stopped job leaves the
-previous version current and can simply be run again. No file is ever changed or deleted. A table takes one
-writer at a time; a second one is refused when it tries to publish the same version.
+lists the folders of the new version, and any of their files that it has replaced. Until that file exists the write is
+invisible, so a stopped job leaves the previous version current and can simply be run again. No file is ever changed
+or deleted. A table takes one writer at a time; a second one is refused when it tries to publish the same version.
 """
 
 import dataclasses
@@ -14,16 +14,26 @@ from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from stewardry.functions.text import is_among
+from stewardry.operators.dedup import keep_last
+from stewardry.operators.joins import lookup
 from stewardry.sources.files import Files, join
 from stewardry.sources.tables import SchemaMismatch, small_table
 
 # Name of the folder level, and so of the partition column, that tells which write stored a row.
 WRITE_COLUMN = "written_by"
 
+# A row's file, as its path from the folder of its write on.
+FILE_COLUMN = "stored_in"
+_FILE = f"substring_index(_metadata.file_path, '/{WRITE_COLUMN}=', -1)"
+
+# Columns that a table may keep for its own use: the day by which it is laid out, and the mark of a deleted key.
+DAY_COLUMN, REMOVED = "stored_day", "removed"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _HISTORY_COLUMNS = "version bigint, committed_at timestamp, operation string, details string"
 
@@ -55,6 +65,8 @@ class Commit:
     folders: list[str]
     loads: dict[str, int]
     details: dict[str, Any]
+    keys: list[str] = dataclasses.field(default_factory=list)
+    replaced_files: list[str] = dataclasses.field(default_factory=list)
 
     @property
     def committed_at(self) -> datetime:
@@ -66,12 +78,15 @@ class Commit:
 
 
 class VersionedTable:
-    """A table at ``path``. If it is created with ``partition_by``, filters on those columns skip whole folders."""
+    """A table at ``path``. If it is created with ``partition_by``, filters on those columns skip whole folders.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    If it is created with ``keys``, a later row of a key supersedes the earlier ones, for every reader.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), keys: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self._partition_by = list(partition_by)
+        self._blank = Commit(-1, 0, "", {}, list(partition_by), [], {}, {}, list(keys))
         self._files = Files(spark, path)
 
     def latest(self) -> Commit | None:
@@ -116,78 +131,142 @@ class VersionedTable:
         """The rows of the latest version, of a given one, or of the one that was current at ``as_of``."""
         if version is not None and as_of is not None:
             raise ValueError("give a version or a time, not both")
-        return self.read_folders(self.commit_at(as_of) if as_of else self.commit(version)).drop(WRITE_COLUMN)
+        return self.read_part(self.commit_at(as_of) if as_of else self.commit(version))
+
+    def read_part(
+        self, commit: Commit, days: Collection[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of a version: all, those of some ``days``, or those with the key values that ``matching`` holds."""
+        rows = self.read_folders(commit, days=days).drop(FILE_COLUMN, DAY_COLUMN)
+        if matching is not None:
+            rows = lookup(rows, matching, matching.columns, "left_semi")
+        if commit.keys:
+            rows = keep_last(rows, commit.keys, [WRITE_COLUMN]) if len(commit.folders) > 1 else rows
+            rows = rows.where(~F.col(REMOVED)).drop(REMOVED)
+        return rows.drop(WRITE_COLUMN)
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one committed load wrote."""
         commit = self.commit_of(load)
-        return self.read_folders(commit, commit.folders[-1:]).drop(WRITE_COLUMN)
+        return self.read_folders(commit, commit.folders[-1:]).drop(WRITE_COLUMN, FILE_COLUMN, DAY_COLUMN)
 
-    def read_unshared(self, version: int, other: int) -> DataFrame:
-        """The rows of a version outside the folders that another version lists too, where the two cannot differ."""
-        commit = self.commit(version)
-        return self.read_folders(commit, set(commit.folders) - set(self.commit(other).folders)).drop(WRITE_COLUMN)
+    def read_files(self, commit: Commit, files: Collection[str]) -> DataFrame:
+        """The rows of some files of a version, as stored. No other file is opened."""
+        rows = self.read_folders(commit, _folders_of(files)).where(is_among(FILE_COLUMN, files))
+        return rows.drop(WRITE_COLUMN, FILE_COLUMN)
 
-    def read_folders(self, commit: Commit, folders: Collection[str] | None = None) -> DataFrame:
-        """All or some folders of a version, with each row's folder as ``WRITE_COLUMN``, which sorts by age."""
+    def read_unshared(self, version: int, other: int) -> DataFrame:
+        """The rows of a version outside the files that another version has too, where the two cannot differ."""
+        ours, theirs = self.commit(version), self.commit(other)
+        folders, files = set(ours.folders) - set(theirs.folders), set(theirs.replaced_files) - set(ours.replaced_files)
+        rows = self.read_folders(ours, folders | _folders_of(files) & set(ours.folders))
+        in_folders = is_among(f"substring_index({FILE_COLUMN}, '/', 1)", folders)
+        return rows.where(f"{in_folders} OR {is_among(FILE_COLUMN, files)}").drop(WRITE_COLUMN, FILE_COLUMN, DAY_COLUMN)
+
+    def read_folders(
+        self,
+        commit: Commit,
+        folders: Collection[str] | None = None,
+        days: Collection[str] | None = None,
+        also: Sequence[Column] = (),
+    ) -> DataFrame:
+        """The rows of all or some folders of a version as stored, with ``FILE_COLUMN`` and ``WRITE_COLUMN``.
+
+        The latter sorts by age. ``also`` are further columns, which may draw on Spark's ``_metadata``.
+        """
         schema = StructType([*commit.schema, StructField(WRITE_COLUMN, StringType())])
         paths = [self._folder_path(folder) for folder in (commit.folders if folders is None else folders)]
-        reader = self.spark.read.schema(schema).option("basePath", join(self.path, "data"))
-        return reader.parquet(*paths).select(*(f"`{name}`" for name in schema.names))
+        if days is not None and commit.partition_by == [DAY_COLUMN]:
+            wanted = {f"{DAY_COLUMN}={day}" for day in days}
+            paths = [join(path, name) for path in paths for name in self._files.names(path) if name in wanted]
+        rows = self.spark.read.schema(schema).option("basePath", join(self.path, "data")).parquet(*paths)
+        rows = rows.select(*(f"`{name}`" for name in schema.names), F.expr(_FILE).alias(FILE_COLUMN), *also)
+        if commit.replaced_files:
+            rows = rows.where(f"NOT {is_among(FILE_COLUMN, commit.replaced_files)}")
+        return rows if days is None else rows.where(is_among(DAY_COLUMN, days))
+
+    def files(
+        self, commit: Commit, folders: Collection[str] | None = None, days: Collection[str] | None = None
+    ) -> set[str]:
+        """The files of all or some folders, or day folders, of a version, from a listing."""
+        paths = self.read_folders(commit, folders, days).inputFiles()
+        return {path.rpartition(f"/{WRITE_COLUMN}=")[2] for path in paths}.difference(commit.replaced_files)
 
     def create(self, rows: DataFrame) -> Commit:
         """Write version 0. Raises ``TableExists`` if the table has a version."""
         if self.latest():
             raise TableExists(f"{self.path} already holds a table")
-        return self._write(rows, "CREATE", None, rows.schema, [])
+        return self._write(rows, "CREATE", self._blank, rows.schema)
 
-    def append(self, rows: DataFrame, merge_schema: bool = False, load: Load | None = None) -> Commit:
+    def append(self, rows: DataFrame, merge_schema: bool = False, load: Load | None = None, **details: Any) -> Commit:
         """Add rows, matching columns by name. Other columns than the table's need ``merge_schema``."""
         current = self.latest()
         if _holds(current, load):
             return current
-        schema = _fit(current, rows, merge_schema)
-        return self._write(rows, "APPEND", current, schema, current.folders if current else [], load)
+        return self._write(rows, "APPEND", current or self._blank, _fit(current, rows, merge_schema), load, **details)
 
     def overwrite(self, rows: DataFrame, merge_schema: bool = False, load: Load | None = None) -> Commit:
         """Replace all rows. Other columns than the table's need ``merge_schema``."""
         current = self.latest()
         if _holds(current, load):
             return current
-        return self._write(rows, "OVERWRITE", current, _fit(current, rows, merge_schema), [], load)
+        emptied = dataclasses.replace(current or self._blank, folders=[], replaced_files=[])
+        return self._write(rows, "OVERWRITE", emptied, _fit(current, rows, merge_schema), load)
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> Commit:
         """Start afresh with new rows and columns. Earlier loads count as not done, because their rows are gone."""
         current = self.latest()
         if _holds(current, load):
             return current
-        return self._write(rows, "REPLACE", current and dataclasses.replace(current, loads={}), rows.schema, [], load)
+        afresh = dataclasses.replace(self._blank, **_position(current or self._blank))
+        return self._write(rows, "REPLACE", afresh, rows.schema, load)
 
     def rewrite(
-        self, base: Commit, folders: Collection[str], rows: DataFrame, operation: str, **details: Any
+        self,
+        base: Commit,
+        files: Collection[str],
+        rows: DataFrame,
+        operation: str,
+        load: Load | None = None,
+        **details: Any,
     ) -> Commit:
-        """Put ``rows``, which may add columns, in place of some folders of ``base`` and keep the others as they are.
+        """Put ``rows``, which may add columns, in place of some files of ``base`` and keep the others as they are.
 
         Raises ``FileExistsError`` if ``base`` is no longer current. ``details`` are kept in the history entry.
         """
-        kept = [folder for folder in base.folders if folder not in folders]
-        return self._write(rows, operation, base, _fit(base, rows, merge_schema=True), kept, **details)
+        emptied = _folders_of(files) - _folders_of(self.files(base, _folders_of(files)).difference(files))
+        rest = _without(dataclasses.replace(base, replaced_files=[*base.replaced_files, *sorted(files)]), emptied)
+        return self._write(rows, operation, rest, _fit(base, rows, merge_schema=True), load, **details)
 
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new commit that copies no data.
 
         Loads committed since that version count as not done, because their rows are gone.
         """
-        earlier, details = self.commit(version), {"restored_version": version}
-        return self._publish(self.latest(), "RESTORE", earlier.schema, earlier.folders, earlier.loads, details)
+        earlier = dataclasses.replace(self.commit(version), **_position(self.commit()))
+        return self._publish(earlier, "RESTORE", {"restored_version": version})
 
-    def compact(self) -> Commit:
-        """Rewrite the current rows as one folder, for a table that many small appends have made slow to read."""
+    def compact(self, newest: int | None = None) -> Commit:
+        """Rewrite all folders, or the ``newest`` few, as one, so that many small writes do not slow down reading."""
         current = self.commit()
-        return self.rewrite(current, current.folders, self.read(current.version), "COMPACT")
-
-    def _layout(self, current: Commit | None) -> list[str]:
-        return current.partition_by if current else self._partition_by
+        folders = current.folders[-(newest or 0) :]
+        rows = self.read_folders(current, folders).drop(FILE_COLUMN)
+        if current.keys:
+            rows = keep_last(rows, current.keys, [WRITE_COLUMN])
+            rows = rows.where(~F.col(REMOVED)) if folders == current.folders else rows
+        rows = rows.drop(WRITE_COLUMN).hint("rebalance", *current.partition_by)
+        return self._write(rows, "COMPACT", _without(current, folders), current.schema)
+
+    def compact_if_due(self, fan_in: int = 8) -> None:
+        """Fold the newest ``fan_in`` folders into one whenever each of them stands for about as many writes.
+
+        After n writes the table thus has a few times log n folders, and a row has been rewritten about log n times.
+        """
+        while (current := self.latest()) and len(current.folders) >= fan_in:
+            versions = [-1, *map(_version_of, current.folders)][-fan_in - 1 :]
+            if versions[1] - versions[0] > 2 * (versions[-1] - versions[-2]) + 2:
+                return
+            self.compact(fan_in)
 
     def _version_count(self) -> int:
         return self._files.count(join(self.path, "_history"))
@@ -202,39 +281,55 @@ class VersionedTable:
         self,
         rows: DataFrame,
         operation: str,
-        current: Commit | None,
+        kept: Commit,
         schema: StructType,
-        kept_folders: list[str],
         load: Load | None = None,
         **details: Any,
     ) -> Commit:
-        folder = f"v{current.version + 1 if current else 0:012d}-{uuid4().hex[:12]}"
+        """Store ``rows`` in a new folder, and commit it together with what is ``kept`` of the current version."""
+        folder = f"v{kept.version + 1:012d}-{uuid4().hex[:12]}"
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows_written")).write
-        writer.parquet(self._folder_path(folder), partitionBy=self._layout(current) or None)
-        loads = dict(current.loads) if current else {}
+        writer.parquet(self._folder_path(folder), partitionBy=kept.partition_by or None)
+        loads = dict(kept.loads)
         if load:
             loads[load.name], details["load"] = load.sequence, list(load)
-        return self._publish(current, operation, schema, [*kept_folders, folder], loads, {**details, **written.get})
+        columns = schema.toNullable().jsonValue()
+        state = dataclasses.replace(kept, columns=columns, folders=[*kept.folders, folder], loads=loads)
+        return self._publish(state, operation, {**details, **written.get})
 
-    def _publish(
-        self,
-        current: Commit | None,
-        operation: str,
-        schema: StructType,
-        folders: list[str],
-        loads: dict[str, int],
-        details: dict[str, Any],
-    ) -> Commit:
+    def _publish(self, state: Commit, operation: str, details: dict[str, Any]) -> Commit:
+        """Commit ``state`` as the version after its own."""
         # Commit times rise strictly even if the clock steps back, so a time always names one version.
-        micros = max(time.time_ns() // 1000, current.committed_micros + 1 if current else 0)
-        version = current.version + 1 if current else 0
-        columns = schema.toNullable().jsonValue()
-        commit = Commit(version, micros, operation, columns, self._layout(current), folders, loads, details)
-        self._files.publish_text(self._entry_path(version), json.dumps(dataclasses.asdict(commit)))
+        micros = max(time.time_ns() // 1000, state.committed_micros + 1)
+        commit = dataclasses.replace(
+            state, version=state.version + 1, committed_micros=micros, operation=operation, details=details
+        )
+        self._files.publish_text(self._entry_path(commit.version), json.dumps(dataclasses.asdict(commit)))
         return commit
 
 
+def _version_of(folder: str) -> int:
+    """The version that wrote a folder."""
+    return int(folder[1:].partition("-")[0])
+
+
+def _position(commit: Commit) -> dict[str, int]:
+    return {"version": commit.version, "committed_micros": commit.committed_micros}
+
+
+def _folders_of(files: Collection[str]) -> set[str]:
+    return {file.partition("/")[0] for file in files}
+
+
+def _without(commit: Commit, folders: Collection[str]) -> Commit:
+    return dataclasses.replace(
+        commit,
+        folders=[folder for folder in commit.folders if folder not in folders],
+        replaced_files=[file for file in commit.replaced_files if file.partition("/")[0] not in folders],
+    )
+
+
 def _holds(commit: Commit | None, load: Load | None) -> bool:
     return bool(commit and load and commit.loads.get(load.name, -1) >= load.sequence)
 

@@ -10,8 +10,8 @@ from stewardry.operators.joins import lookup
 from stewardry.operators.timelines import merge_spans
 from stewardry.plans.glucose.patients import GLUCOSE
 from stewardry.plans.glucose.series import SENSOR_GAP, level_of
+from stewardry.sources.daily import DailyTable, Extent
 from stewardry.sources.versioned import Load
-from stewardry.sources.weekly import Extent, WeeklyTable
 from stewardry.streaming.runner import StreamJob
 
 ALERT_PERIOD = timedelta(minutes=30)
@@ -55,14 +55,14 @@ def stream_glucose_alerts(
     A batch judges again the periods around its new readings, and raises, changes or withdraws their alerts.
     """
     job = StreamJob(spark, "glucose_alerts", data_dir, lake_root, batches, interval)
-    readings = WeeklyTable(job.lake, "silver/glucose_readings", "timeof")
-    alerts = job.lake.keyed_table("alerts/glucose_periods", [*_BLOCK, "period_start"])
+    readings = DailyTable(job.lake, "silver/glucose_readings", "timeof")
+    alerts = job.lake.keyed_table("alerts/glucose_periods", [*_BLOCK, "period_start"], time="period_start")
 
     def store(batch: DataFrame, load: Load) -> None:
         extent = Extent.of(batch, "timeof", ALERT_PERIOD + _STEPS_PER_BLOCK * ALERT_STEP)
         touched = in_blocks(readings.append_new(batch, batch.columns, extent, load)).select(*_BLOCK).distinct()
-        their_readings = lookup(in_blocks(readings.read(extent)), touched, _BLOCK, "left_semi")
-        alerts.replace_matching(touched, period_alerts(their_readings), load)
+        their_readings = lookup(in_blocks(readings.read(extent.days)), touched, _BLOCK, "left_semi")
+        alerts.replace_matching(touched, period_alerts(their_readings), load, extent.days)
 
     job.run(job.read("glucose_readings").dropna(), store)
     return alerts.read().drop("block")
@@ -73,7 +73,7 @@ def stream_sensor_sessions(
 ) -> DataFrame:
     """Keep each patient's unbroken sensor sessions current, by merging a batch's readings into the stored sessions."""
     job = StreamJob(spark, "sensor_sessions", data_dir, lake_root, batches, interval)
-    instants = WeeklyTable(job.lake, "state/sensor_instants", "timeof")
+    instants = DailyTable(job.lake, "state/sensor_instants", "timeof")
     sessions = job.lake.keyed_table("gold/sensor_sessions", ["patientid", "started_at"])
     instant, as_span = ["patientid", "timeof"], ["patientid", "timeof AS started_at", "timeof AS ended_at"]
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.sources.files import Files, join
 from stewardry.sources.lake import Lake
-from stewardry.sources.scratch import unused_path
-from stewardry.sources.tables import COLUMNS, read_table, small_table, table_path
+from stewardry.sources.scratch import scratch_scope
+from stewardry.sources.tables import COLUMNS, read_table, small_table, source_state, table_path
 from stewardry.sources.versioned import Load
 
 # A table that comes as one file is cut into this many files per batch, so that a batch has several tasks.
@@ -21,6 +21,10 @@ _MAX_FILES_PER_BATCH = 10_000
 _MAX_FILE_AGE = "36500d"
 
 
+class SourceChanged(RuntimeError):
+    """A table that is a single file has lost or altered rows that a stream has already taken."""
+
+
 class StreamJob:
     """One named job, with its checkpoint in the lake beside its tables.
 
@@ -50,11 +54,15 @@ class StreamJob:
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, Load], object], output_mode: str = "append") -> None:
         """Pass each batch to ``store`` with the load that names it, which is the same if the batch is repeated."""
+
+        def store_batch(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self._spark):
+                store(batch, Load(self.name, number))
+
         checkpoint = self.lake.path(f"checkpoints/{self.name}")
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).foreachBatch(lambda batch, number: store(batch, Load(self.name, number)))
-        query = writer.start()
+        query = writer.trigger(**trigger).foreachBatch(store_batch).start()
         try:
             query.awaitTermination()
         finally:
@@ -63,18 +71,32 @@ class StreamJob:
             # Nothing has landed yet. An empty load creates the tables, so that they can be read.
             store(small_table(self._spark, [], stream.schema.toDDL()), Load(f"{self.name} start"))
 
+    def append(self, name: str, rows: DataFrame, load: Load) -> None:
+        """Append a batch's rows to a table once, and keep the number of its folders small."""
+        table = self.lake.table(name)
+        table.compact_if_due()
+        table.append(rows, load=load)
+
     def _files_per_batch(self, folder: str) -> int:
         if self._interval:
             return _MAX_FILES_PER_BATCH
         return min(max(ceil(Files(self._spark, folder).count(folder) / self._batches), 1), _MAX_FILES_PER_BATCH)
 
     def _land(self, table: str, columns: Iterable[str]) -> str:
-        """A file source watches a folder, so a table that is a single file is cut into one, once."""
-        pointer = self.lake.path(f"landing/{self.name}/{table}.txt")
-        if not self.lake.files.exists(pointer):
-            folder = unused_path(f"landing/{self.name}", table)
-            rows = read_table(self._spark, self._data_dir, table).select(*columns)
-            rows_per_file = ceil(rows.count() / (self._batches * _FILES_PER_BATCH))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(self.lake.path(folder))
-            self.lake.files.publish_text(pointer, folder)
-        return self.lake.path(self.lake.files.read_text(pointer))
+        """A file source watches a folder, so the rows that are new in a table of a single file are copied into one."""
+        if self._interval:
+            raise ValueError(f"a job that keeps running needs {table} as a folder, since it cannot watch a file change")
+        files, folder = self.lake.files, self.lake.path(f"landing/{self.name}/{table}")
+        marker, state = join(folder, "_source"), source_state(self._spark, self._data_dir, table)
+        if files.exists(marker) and files.read_text(marker) == state:
+            return folder
+        rows = read_table(self._spark, self._data_dir, table).select(*columns)
+        if files.count(folder):
+            landed = self._spark.read.schema(rows.schema).parquet(folder)
+            if not landed.exceptAll(rows).isEmpty():
+                raise SourceChanged(f"{table} no longer holds all the rows that {self.name} has taken from it")
+            rows = rows.exceptAll(landed)
+        if rows_per_file := ceil(rows.count() / (self._batches * _FILES_PER_BATCH)):
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+        files.write_text(marker, state)
+        return folder

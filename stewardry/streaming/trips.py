@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import money_total
-from stewardry.functions.times import slot_number, slot_start
+from stewardry.functions.times import day_text, slot_number, slot_start
 from stewardry.operators.changes import not_among
 from stewardry.operators.joins import lookup
 from stewardry.operators.quality import failing
@@ -15,15 +15,19 @@ from stewardry.plans.lake.layers import BRONZE_TRIPS
 from stewardry.plans.trips.quality import TRIP_CONTENT, read_trip_rules
 from stewardry.plans.zones.integrity import trip_ends
 from stewardry.session import run_together
+from stewardry.sources.daily import DailyTable, Extent
+from stewardry.sources.scratch import materialize_measuring
 from stewardry.sources.tables import PICKUP, read_table, read_zones
 from stewardry.sources.versioned import Load
-from stewardry.sources.weekly import Extent, WeeklyTable
 from stewardry.streaming.runner import StreamJob
 
 LATE_AFTER = timedelta(hours=24)
 CORRECTION_WINDOW = timedelta(days=7)
 _HOUR = timedelta(hours=1)
 
+ORPHAN_ALERTS = "alerts/orphan_ids"
+FARE_RESTATEMENTS = "review/fare_restatements"
+
 
 def is_late() -> Column:
     """Whether a trip landed too long after its pickup. It depends on the row alone, never on other trips."""
@@ -39,13 +43,14 @@ def stream_trips_bronze(
     """
     job = StreamJob(spark, "trips_bronze", data_dir, lake_root, batches, interval)
     bronze = job.lake.table(BRONZE_TRIPS)
-    backfill = next((commit for commit in bronze.commits() if job.name not in commit.loads), None)
+    own = next((commit for commit in bronze.commits() if "backfill" in commit.details), None)
+    backfill = own.details["backfill"] if own else bronze.latest() and bronze.commit().version
 
     def store(batch: DataFrame, load: Load) -> None:
-        if backfill:
+        if backfill is not None:
             (first,) = batch.agg(F.min("row_no")).first()
-            batch = not_among(batch, bronze.read(backfill.version).where(F.col("row_no") >= first), "row_no")
-        bronze.append(batch, merge_schema=True, load=load)
+            batch = not_among(batch, bronze.read(backfill).where(F.col("row_no") >= first), "row_no")
+        bronze.append(batch, merge_schema=True, load=load, backfill=backfill)
 
     job.run(job.read("trips"), store)
     return (
@@ -65,14 +70,14 @@ def stream_trips_cleaned(
 ) -> DataFrame:
     """Append each distinct valid trip to a silver table as it arrives, and invalid ones to a quarantine."""
     job = StreamJob(spark, "trips_cleaned", data_dir, lake_root, batches, interval)
-    silver, quarantine = WeeklyTable(job.lake, "silver/trips_live", PICKUP), job.lake.table("quarantine/trips_live")
+    silver = DailyTable(job.lake, "silver/trips_live", PICKUP)
 
     def store(batch: DataFrame, load: Load) -> None:
         rules = read_trip_rules(batch, data_dir)
         run_together(
             spark,
             lambda: append_new_trips(silver, batch, rules, load),
-            lambda: quarantine.append(failing(batch, rules), load=load),
+            lambda: job.append("quarantine/trips_live", failing(batch, rules), load),
         )
 
     job.run(job.read("trips"), store)
@@ -84,26 +89,25 @@ def stream_hourly_metrics(
 ) -> DataFrame:
     """Keep trips and fares per pickup hour and borough current; late trips are only counted, and stored apart."""
     job = StreamJob(spark, "hourly_metrics", data_dir, lake_root, batches, interval)
-    metrics = job.lake.keyed_table("gold/hourly_metrics", ["hour_start", "borough"])
-    late_trips = job.lake.table("review/late_trips")
+    metrics = job.lake.keyed_table("gold/hourly_metrics", ["hour_start", "borough"], time="hour_start")
     boroughs, late = read_zones(spark, data_dir).select("locationid", "borough"), is_late()
     totals = {"trip_count": F.sum, "fare_total": money_total, "late_count": F.sum}
 
-    def store(batch: DataFrame, load: Load) -> None:
-        gains = (
-            lookup(batch, boroughs, {"pulocationid": "locationid"})
-            .groupBy(slot_start(slot_number(F.col(PICKUP), _HOUR), _HOUR).alias("hour_start"), "borough")
-            .agg(
-                F.count_if(~late).alias("trip_count"),
-                money_total(F.when(~late, F.col("fare_amount"))).alias("fare_total"),
-                F.count_if(late).alias("late_count"),
-            )
-        )
-        run_together(
-            spark,
-            lambda: metrics.accumulate(gains, totals, load),
-            lambda: late_trips.append(batch.where(late), load=load),
+    def add_up(batch: DataFrame, load: Load) -> None:
+        hour = slot_start(slot_number(F.col(PICKUP), _HOUR), _HOUR).alias("hour_start")
+        per_zone = batch.groupBy(hour, "pulocationid").agg(
+            F.count_if(~late).alias("trip_count"),
+            F.sum(F.when(~late, F.col("fare_amount"))).alias("fare_total"),
+            F.count_if(late).alias("late_count"),
         )
+        per_borough = lookup(per_zone, boroughs, {"pulocationid": "locationid"}).groupBy(*metrics.keys)
+        gains = per_borough.agg(*(combine(name).alias(name) for name, combine in totals.items()))
+        gains, found = materialize_measuring(gains, "gains", days=F.collect_set(day_text("hour_start")))
+        metrics.accumulate(gains, totals, load, found["days"])
+
+    def store(batch: DataFrame, load: Load) -> None:
+        late_trips = batch.where(late)
+        run_together(spark, lambda: add_up(batch, load), lambda: job.append("review/late_trips", late_trips, load))
 
     job.run(job.read("trips").dropna(subset=PICKUP), store)
     return metrics.read()
@@ -115,11 +119,12 @@ def stream_orphan_alerts(
     """Raise one alert per zone id that the zone list lacks, in the batch that first shows it, and count its trips."""
     job = StreamJob(spark, "orphan_alerts", data_dir, lake_root, batches, interval)
     orphans = job.lake.keyed_table("review/orphan_usage", ["locationid"])
-    alerts = job.lake.table("alerts/orphan_ids")
+    alerts = job.lake.table(ORPHAN_ALERTS)
     known = read_table(spark, data_dir, "zone_lookup").select("locationid")
     usage = (
         trip_ends(job.read("trips", "pulocationid", "dolocationid", "loaded_at"), "loaded_at")
         .where("counts_trip AND locationid IS NOT NULL")
+        .join(known, "locationid", "left_anti")
         .groupBy("locationid")
         .agg(
             F.count("*").alias("trip_count"),
@@ -130,9 +135,10 @@ def stream_orphan_alerts(
 
     def store(changed: DataFrame, load: Load) -> None:
         # The rows are running totals, so writing them again is harmless, and Spark's state needs the batch to be run.
-        orphans.upsert(changed.join(known, "locationid", "left_anti"))
+        orphans.upsert(changed)
         fresh = orphans.read().select("locationid", "first_loaded_at", F.lit(load.sequence).alias("batch"))
-        alerts.append(fresh.join(alerts.read(), "locationid", "left_anti") if alerts.latest() else fresh, load=load)
+        fresh = fresh.join(alerts.read(), "locationid", "left_anti") if alerts.latest() else fresh
+        job.append(ORPHAN_ALERTS, fresh, load)
 
     job.run(usage, store, "update")
     return orphans.read()
@@ -144,12 +150,11 @@ def stream_correction_matching(
     """Match each correction with its trip, whichever arrives first, if it was issued within a week of the landing.
 
     A stream-stream join without a watermark would hold every trip in the state store for ever. Both sides are
-    stored by week instead, and each batch's new rows are joined to the nearby weeks of the other side.
+    stored by day instead, and each batch's new rows are joined to the nearby days of the other side.
     """
     job = StreamJob(spark, "correction_matching", data_dir, lake_root, batches, interval)
-    seen_trips = WeeklyTable(job.lake, "state/matching_trips", "moment")
-    seen_corrections = WeeklyTable(job.lake, "state/matching_corrections", "moment")
-    matches = job.lake.table("review/fare_restatements")
+    seen_trips = DailyTable(job.lake, "state/matching_trips", "moment")
+    seen_corrections = DailyTable(job.lake, "state/matching_corrections", "moment")
 
     def matched(trips: DataFrame, corrections: DataFrame) -> DataFrame:
         landed = trips.selectExpr("row_no", "moment AS loaded_at", "fare_amount AS fare_before")
@@ -162,12 +167,12 @@ def stream_correction_matching(
         is_trip = F.col("correction_id").isNull()
         new_trips, new_corrections = run_together(
             spark,
-            lambda: seen_trips.append(batch.where(is_trip).drop("correction_id", "op"), extent, load),
+            lambda: seen_trips.append(batch.where(is_trip).drop("correction_id", "op"), load),
             lambda: seen_corrections.append_new(batch.where(~is_trip), batch.columns, extent, load),
         )
-        for_new_corrections = matched(seen_trips.read(extent), new_corrections)
-        for_new_trips = matched(new_trips, seen_corrections.read(extent))
-        matches.append(for_new_corrections.union(for_new_trips).distinct(), load=load)
+        for_new_corrections = matched(seen_trips.read(extent.days), new_corrections)
+        for_new_trips = matched(new_trips, seen_corrections.read(extent.days))
+        job.append(FARE_RESTATEMENTS, for_new_corrections.union(for_new_trips).distinct(), load)
 
     trips, corrections = run_together(
         spark,
@@ -176,4 +181,4 @@ def stream_correction_matching(
     )
     corrections = corrections.withColumnRenamed("issued_at", "moment").dropna(subset=["row_no", "moment"])
     job.run(trips.unionByName(corrections, allowMissingColumns=True), store)
-    return matches.read()
+    return job.lake.read(FARE_RESTATEMENTS)

@@ -38,6 +38,14 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def files_read(scan: DataFrame) -> int:
+    """How many files Spark opens for a plan without a shuffle."""
+    scan.collect()
+    leaves = scan._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (leaves.apply(i).metrics() for i in range(leaves.size()))
+    return sum(own.apply("numFiles").value() for own in metrics if own.contains("numFiles"))
+
+
 def _exact_part(row: Sequence) -> tuple:
     return tuple(float if isinstance(v, float) else tuple(v) if isinstance(v, list) else v for v in row)
 

@@ -284,6 +284,8 @@ ODD_TABLES = {
         ("\ttip_amount", None, None, None, "Low", None),
         ("", None, None, None, "Low", None),
     ],
+    "zone_splits": [(1 + i % 3, zone[0], None) for i, zone in enumerate(ZONES[::2] + ZONES[::5])]
+    + [(4, None, "no id"), (4, 404, "unknown id"), (4, 404, "unknown id")],
     "lake_objects": _lake_objects(),
     "glucose_readings": _readings(),
     "demography": [

@@ -1,20 +1,22 @@
 """What the lake jobs store, and how they behave when stopped or run again."""
 
-from datetime import datetime
+import os
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from stewardry.plans.lake import equivalent_sql as sql
-from stewardry.plans.lake import incremental, layers, versions
+from stewardry.plans.lake import incremental, layers, raw_loads, versions
 from stewardry.plans.trips import corrections, quality
 from stewardry.plans.zones import deliveries
 from stewardry.sources.tables import SchemaMismatch, read_table, schema_of, table_path
 from stewardry.sources.versioned import TableExists
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, files_read, rows_of
 from tests.folders import read_report, write_rows
 from tests.mishaps import stopping_at
 from tests.odd_rows import CODE_LISTS, TRIPS, ZONES, trip
+from tests.sources.test_inputs import write_raw_trips
 
 
 def correction(correction_id: int, row_no: int, op: str, pickup: str = "2025-07-01 08:00:00") -> tuple:
@@ -86,6 +88,58 @@ def test_reconciliation_fails_once_a_layer_has_lost_a_trip(spark, data_folder, l
     lake.replace(layers.SILVER_TRIPS, lake.read(layers.SILVER_TRIPS).where("row_no = 1"))
     with pytest.raises(layers.UnbalancedLayers):
         layers.reconcile_layers(lake)
+    with pytest.raises(layers.UnbalancedLayers):
+        layers.layer_reconciliation(spark, data_dir, lake.root)
+    assert lake.table(layers.BRONZE_TRIPS).commit().version == 0
+
+
+@pytest.mark.parametrize("order", ["ingest merge build audit", "audit merge ingest", "build ingest merge audit"])
+def test_jobs_that_share_a_lake_keep_deliveries_corrections_and_deletes(spark, data_folder, lake, order):
+    trips = [trip(1), trip(2, vendorid=2), trip(3, vendorid=None)]
+    tables = {
+        "zone_lookup": ZONES,
+        "code_lists": CODE_LISTS,
+        "trip_corrections": [correction(1, 1, "upsert"), correction(2, 2, "delete")],
+        "zone_csv_lines": [(1, "again.csv", 2, "1,Harbor,Old Quay,Port")],
+    }
+    jobs = {
+        "ingest": deliveries.zones_bronze_ingest,
+        "merge": versions.trips_corrections_merge,
+        "build": layers.lake_full_build,
+        "audit": layers.layer_reconciliation,
+    }
+    for name in order.split():
+        jobs[name](spark, data_folder(trips=trips, **tables), lake.root)
+
+    grown = data_folder(trips=[*trips, trip(4)], **tables | {"zone_lookup": [*ZONES, (909, "Hills", "New", None)]})
+    counts = dict(rows_of(layers.lake_full_build(spark, grown, lake.root)))
+    assert counts[deliveries.BRONZE_ZONES] == len(ZONES) + 1 == lake.read(deliveries.BRONZE_ZONES).count() - 1
+    assert_same_rows(lake.read(layers.BRONZE_TRIPS).select("row_no", "fare_amount"), [(1, 11), (3, 10), (4, 10)])
+    assert_same_rows(layers.reconcile_layers(lake), [(date(2025, 7, 1), 3, 2, 1, 0, 31, 21, 10, 0)])
+
+
+def test_corrections_reach_gold_by_way_of_their_own_days_also_after_a_stop(spark, data_folder, lake):
+    def on_day(row_no: int, day: int):
+        return trip(row_no, tpep_pickup_datetime=datetime(2025, 6, day))
+
+    wanted = [correction(1, 1, "delete"), correction(2, 3, "upsert")]
+    trips = [on_day(1, 1), on_day(2, 1), on_day(3, 2), on_day(4, 3)]
+    data_dir = data_folder(trips=trips, zone_lookup=ZONES, code_lists=CODE_LISTS, trip_corrections=wanted)
+    with stopping_at(layers.GOLD_DAYS, 1):
+        incremental.lake_corrections_refresh(spark, data_dir, lake.root)
+    for _ in range(2):
+        days = incremental.lake_corrections_refresh(spark, data_dir, lake.root).where("table_name = 'daily_metrics'")
+        assert_same_rows(
+            days.drop("table_name", "locationid"),
+            [
+                (date(2025, 6, 1), 1, 10, 1, 10),
+                (date(2025, 6, 2), 1, 10, 0, 0),
+                (date(2025, 6, 3), 1, 10, 1, 10),
+                (date(2025, 7, 1), 0, 0, 1, 11),
+            ],
+        )
+    assert lake.rows_written(layers.SILVER_TRIPS) == 2 and lake.read(layers.GOLD_DAYS).count() == 3
+    assert lake.table(layers.BRONZE_TRIPS).commit().version == 1
 
 
 def test_a_conversion_can_be_rerun_after_a_stop_but_not_after_success(spark, odd_dir, lake):
@@ -114,6 +168,71 @@ def test_repeating_committed_loads_adds_no_version(spark, odd_dir, lake):
     assert_matches_sql(versions.trips_time_travel(spark, odd_dir, lake.root), odd_dir, sql.VERSIONS_BY_LANDING)
 
 
+def test_touching_the_source_adds_no_version_and_a_new_trip_loads_only_its_period(spark, data_folder, lake):
+    trips = [trip(1), trip(2, vendorid=2, loaded_at=datetime(2025, 8, 5))]
+    data_dir = data_folder(trips=trips, zone_lookup=ZONES, code_lists=CODE_LISTS)
+    jobs = versions.trips_time_travel, incremental.daily_metrics_restatement
+    first = [rows_of(job(spark, data_dir, lake.root)) for job in jobs]
+    os.utime(table_path(data_dir, "trips"), (0, 0))
+    for job, rows in zip(jobs, first):
+        assert_same_rows(job(spark, data_dir, lake.root), rows)
+
+    write_rows(table_path(data_dir, "trips"), "trips", [*trips, trip(3, passenger_count=4)])
+    assert versions.trips_time_travel(spark, data_dir, lake.root).count() == 8
+    days = incremental.daily_metrics_restatement(spark, data_dir, lake.root)
+    assert_same_rows(days, [(date(2025, 7, 1), 3, 30, 2, 20, "restated")])
+    assert_same_rows(lake.read(incremental.DAILY_TOTALS), [(date(2025, 7, 1), 3, 30)])
+
+
+def test_one_correction_rewrites_one_file_and_the_diff_reads_no_other(spark, data_folder, frame, lake):
+    table = lake.table(layers.BRONZE_TRIPS)
+    table.create(frame(schema_of("trips"), map(trip, range(60))).repartitionByRange(6, "row_no"))
+    data_dir = data_folder(trip_corrections=[correction(1, 25, "upsert")])
+    assert versions.trips_corrections_merge(spark, data_dir, lake.root).count() == 60
+    assert lake.rows_written(layers.BRONZE_TRIPS) == 10 and files_read(table.read()) == 6
+    assert files_read(table.read_unshared(0, 1)) == files_read(table.read_unshared(1, 0)) == 1
+    assert_same_rows(versions.compare_versions(table, 0, 1), [(25, "update", "fare_amount", 10, 11)])
+
+
+def test_a_restore_is_audited_version_by_version(frame, lake):
+    table = lake.table("things")
+    table.create(frame(schema_of("trips"), [trip(1), trip(2), trip(3, fare_amount=None)]))
+    table.overwrite(frame(schema_of("trips"), [trip(1), trip(2, vendorid=2), trip(4), trip(5)]))
+    expected = [(0, 3, 20, 0, False), (1, 4, 40, 2, False), (2, 3, 20, 0, True)]
+    assert_same_rows(versions.restore_and_audit(table, 0), expected)
+
+
+def test_a_delivery_with_other_columns_is_appended_only_on_request(frame, lake):
+    table, later = lake.table("things"), frame("size int, id int", [(9, 2)])
+    assert_same_rows(versions.append_delivery(table, frame("id int, name string", [(1, "a")])), [(1, "a", 0)])
+    with pytest.raises(SchemaMismatch):
+        versions.append_delivery(table, later)
+    assert_same_rows(versions.append_delivery(table, later, merge_schema=True), [(1, "a", None, 1), (2, None, 9, 1)])
+
+
+def test_raw_months_load_once_each_and_their_table_can_be_evolved(spark, empty_dir, lake, tmp_path):
+    write_raw_trips(tmp_path / "july.parquet", [5.0, 4.0])
+    write_raw_trips(tmp_path / "august.parquet", [3.0])
+    raw_loads.load_raw_delivery(spark, f"{tmp_path}/july.parquet", lake.root, "raw")
+    with stopping_at("bronze/raw", 1):
+        raw_loads.load_raw_delivery(spark, f"{tmp_path}/august.parquet", lake.root, "raw")
+    for month in ("august", "july"):
+        table = raw_loads.load_raw_delivery(spark, f"{tmp_path}/{month}.parquet", lake.root, "raw")
+    versions.trips_version_evolution(spark, empty_dir, lake.root, flagged=1, table_name="raw")
+    assert_same_rows(
+        table.read().select("row_no", "delivery", "version", "fare_amount", "airport_fee", "processed"),
+        [(1, "july", 0, 5.0, 1.0, True), (2, "july", 0, 4.0, 1.0, False), (3, "august", 1, 3.0, 1.0, False)],
+    )
+
+
+def test_a_converted_table_without_row_numbers_can_be_evolved(spark, empty_dir, lake, tmp_path):
+    write_raw_trips(tmp_path / "raw.parquet", [5.0, 3.0, 4.0])
+    versions.trips_bronze_convert(spark, empty_dir, lake.root, f"{tmp_path}/raw.parquet")
+    history = versions.trips_version_evolution(spark, empty_dir, lake.root, flagged=2)
+    assert_same_rows(history.select("version", "processed_count"), [(0, None), (1, 0), (2, 2)])
+    assert_same_rows(lake.read(layers.BRONZE_TRIPS).where("processed").select("fare_amount"), [(5.0,), (3.0,)])
+
+
 def test_a_later_run_takes_in_the_trips_that_a_loaded_period_has_gained(spark, data_folder, lake):
     trips = [trip(1), trip(2, vendorid=2)]
     for landed in (trips[:1], trips):
@@ -127,7 +246,7 @@ def test_a_later_run_takes_in_the_trips_that_a_loaded_period_has_gained(spark, d
 def test_a_merge_rewrites_only_the_loads_that_it_touches(spark, data_folder, frame, lake):
     table = lake.table(layers.BRONZE_TRIPS)
     untouched = table.create(frame(schema_of("trips"), [trip(1)]))
-    table.append(frame(schema_of("trips"), [trip(2), trip(3), trip(4)]))
+    table.append(frame(schema_of("trips"), [trip(2), trip(3), trip(4)]).coalesce(1))
     wanted = [correction(1, 2, "upsert"), correction(2, 3, "delete"), correction(3, 9, "upsert")]
     data_dir = data_folder(trip_corrections=[*wanted, correction(4, 1, "upsert", pickup="yesterday")])
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stewardry.plans.glucose.patients import glucose_rank_by_gender
+from stewardry.session import run_together
 from stewardry.sources.catalog import register_inputs
-from stewardry.sources.raw_trips import read_raw_trips
-from stewardry.sources.scratch import materialize, shared_folder
-from stewardry.sources.tables import SchemaMismatch, check_schema, read_table
+from stewardry.sources.raw_trips import import_raw_trips, read_raw_trips
+from stewardry.sources.scratch import materialize, scratch_scope, shared_folder
+from stewardry.sources.tables import SchemaMismatch, check_schema, read_as_stored, read_table
 from tests.comparing import assert_same_rows
 from tests.odd_rows import trip
 
@@ -25,10 +26,19 @@ def write_raw_trips(path: Path, fares: list[float]) -> None:
 def test_raw_trips_are_numbered_by_file_and_place(spark, tmp_path):
     write_raw_trips(tmp_path / "2025-07.parquet", [5.1, 4.2, 3.3])
     write_raw_trips(tmp_path / "2025-08.parquet", [2.4, 1.5])
-    trips = check_schema(read_raw_trips(spark, str(tmp_path)), "trips")
+    trips = check_schema(read_raw_trips(spark, str(tmp_path)), "trips", allow_further=True)
     assert_same_rows(trips.selectExpr("row_no", "double(fare_amount)"), enumerate([5.1, 4.2, 3.3, 2.4, 1.5], start=1))
 
 
+def test_a_second_month_is_imported_once_with_continuing_numbers_and_all_its_columns(spark, tmp_path):
+    write_raw_trips(tmp_path / "july.parquet", [5.0, 4.0])
+    write_raw_trips(tmp_path / "august.parquet", [3.0])
+    data_dir, months = str(tmp_path / "data"), ("july", "august", "july")
+    assert [import_raw_trips(spark, f"{tmp_path}/{month}.parquet", data_dir) for month in months] == [True, True, False]
+    trips = read_as_stored(spark, data_dir, "trips").select("row_no", "fare_amount", "airport_fee")
+    assert_same_rows(trips, [(1, 5, 1.0), (2, 4, 1.0), (3, 3, 1.0)])
+
+
 def test_a_schema_check_names_every_difference(spark, odd_dir):
     wrong = read_table(spark, odd_dir, "demography").selectExpr("string(patientid) AS patientid", "1 AS age")
     with pytest.raises(SchemaMismatch, match="patientid: expected bigint.*gender: expected string.*age: expected no"):
@@ -54,6 +64,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_scope_frees_its_own_intermediate_tables_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert inside and not any(Path(name.removeprefix("file:")).exists() for name in inside)
+    assert before.count() == materialize(before).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

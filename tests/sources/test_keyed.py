@@ -1,14 +1,14 @@
 from pyspark.sql import functions as F
 
-from stewardry.sources.keyed import REMOVED, KeyedTable
-from stewardry.sources.versioned import Load
+from stewardry.sources.keyed import KeyedTable
+from stewardry.sources.versioned import REMOVED, Load
 from tests.comparing import assert_same_rows
 
 SCHEMA = "id int, size bigint"
 
 
 def test_the_last_write_of_a_key_stands_before_and_after_compaction(lake, frame):
-    table = KeyedTable(lake.table("things"), ["id"], compact_after=2)
+    table = KeyedTable(lake.spark, lake.path("things"), ["id"], fan_in=2)
     table.upsert(frame(SCHEMA, [(1, 10), (2, 20), (None, 30)]), Load("first"))
     table.upsert(frame(f"{SCHEMA}, {REMOVED} boolean", [(1, None, True), (None, 31, False)]))
     assert_same_rows(table.read(), [(2, 20), (None, 31)])
@@ -33,3 +33,14 @@ def test_totals_take_in_each_load_once(lake, frame):
     for sequence in (0, 1, 1, 0):
         table.accumulate(frame(SCHEMA, [(None, 1), (sequence, 5)]), {"size": F.sum}, Load("stream", sequence))
     assert_same_rows(table.read(), [(None, 2), (0, 5), (1, 5)])
+
+
+def test_a_reader_that_knows_no_key_gets_one_current_row_per_key_at_any_version(lake, frame):
+    table = lake.keyed_table("things", ["id"])
+    table.upsert(frame(SCHEMA, [(1, 10), (2, 20), (3, 30)]))
+    table.upsert(frame(f"{SCHEMA}, {REMOVED} boolean", [(1, None, True), (2, 21, False)]))
+    table.upsert(frame(SCHEMA, [(3, 31)]))
+    for newest in (2, None):
+        lake.table("things").compact(newest)
+        assert_same_rows(lake.read("things"), [(2, 21), (3, 31)])
+    assert_same_rows(lake.table("things").read(1), [(2, 21), (3, 30)])

@@ -89,9 +89,9 @@ def test_a_restore_is_a_new_commit_that_erases_nothing(table, frame):
 
 def test_a_rewrite_keeps_the_other_folders_and_loses_to_a_faster_writer(table, frame):
     base = table.append(frame(SCHEMA, [(2, "b")]))
-    table.rewrite(base, base.folders[1:], frame(SCHEMA, [(2, "B")]), "MERGE")
+    table.rewrite(base, table.files(base, base.folders[1:]), frame(SCHEMA, [(2, "B")]), "MERGE")
     with pytest.raises(FileExistsError):
-        table.rewrite(base, base.folders, frame(SCHEMA, []), "MERGE")
+        table.rewrite(base, table.files(base), frame(SCHEMA, []), "MERGE")
     assert_same_rows(table.read(), [(1, "a"), (2, "B")])
     assert_same_rows(table.read_unshared(2, 1), [(2, "B")])
     assert table.read_unshared(0, 2).isEmpty()
