@@ -234,6 +234,36 @@ FINAL_SUCCESSORS = """
     FROM successors LEFT JOIN ending USING (locationid)
 """
 
+TRIPS_WITH_FINAL_ZONES = f"""
+    WITH chains AS ({FINAL_SUCCESSORS}),
+    ends AS (
+        SELECT row_no, side, if(c.locationid IS NULL, id, final_id) AS final,
+            CASE WHEN id IS NULL THEN 'missing' WHEN looping THEN 'looping' WHEN NOT looping THEN 'merged'
+                 ELSE 'unchanged' END AS status
+        FROM (SELECT row_no, unnest(['pu', 'do']) AS side, unnest([pulocationid, dolocationid]) AS id FROM trips)
+        LEFT JOIN chains c ON c.locationid = id
+    )
+    SELECT row_no, max(final) FILTER (side = 'pu') AS final_pu, max(final) FILTER (side = 'do') AS final_do,
+        max(status) FILTER (side = 'pu') AS pu_status, max(status) FILTER (side = 'do') AS do_status,
+        count(locationid) < 2 AS unresolved
+    FROM ends LEFT JOIN zone_lookup ON locationid = final GROUP BY row_no
+"""
+
+GOLDEN_RECORDS_AFTER_SPLITS = f"""
+    WITH {ZONES},
+    ordered AS (
+        FROM crosswalk
+        LEFT JOIN (SELECT locationid, max(split_id) AS split_id FROM zone_splits GROUP BY 1) USING (locationid)
+    ),
+    parts AS (SELECT * REPLACE (concat(match_key, '#', split_id) AS match_key) FROM ordered),
+    starts AS (SELECT match_key, count(*) AS pickups FROM trips JOIN parts ON locationid = pulocationid GROUP BY 1),
+    stops AS (SELECT match_key, count(*) AS dropoffs FROM trips JOIN parts ON locationid = dolocationid GROUP BY 1)
+    SELECT g.locationid, golden_id AS previous_id, split_id, g.borough, g.zone_name, g.service_zone, source_count,
+        coalesce(pickups, 0) AS pickups, coalesce(dropoffs, 0) AS dropoffs
+    FROM ({_golden("parts")}) g LEFT JOIN starts USING (match_key) LEFT JOIN stops USING (match_key)
+    JOIN ordered o ON o.locationid = g.locationid
+"""
+
 PARSED_ZONE_LINES = """
     WITH split AS (
         SELECT *, regexp_extract(line_text,

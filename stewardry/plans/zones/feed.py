@@ -1,5 +1,6 @@
 """The zone change feed: keeping the stored master and golden records current, and looking back in time."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from stewardry.operators.dedup import keep_last
 from stewardry.operators.graphs import follow_to_end
 from stewardry.operators.joins import lookup, with_presence
 from stewardry.operators.timelines import as_of_join, collapse_runs
-from stewardry.plans.zones.golden import KEY, golden_zones, with_match_key
+from stewardry.plans.zones.golden import KEY, golden_zones, with_match_key, with_zone_of_both_ends
 from stewardry.session import run_together
 from stewardry.sources.keyed import KeyedTable
 from stewardry.sources.lake import Lake
+from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import PICKUP, ZONE_TEXT, read_table, read_zones, with_missing_as_null
-from stewardry.sources.versioned import Load
+from stewardry.sources.versioned import WRITE_COLUMN, Load
 
 # Which of two updates is the later one. A null time is the oldest.
 RECENCY = ("updated_at", "update_id")
@@ -42,15 +44,27 @@ def _dated_states(updates: DataFrame) -> DataFrame:
     return keep_last(usable_updates(updates).dropna(subset="updated_at"), ["locationid", "updated_at"], ["update_id"])
 
 
-def feed_batches(updates: DataFrame, batches: int) -> Iterator[tuple[Load, DataFrame]]:
-    """Cut the feed into ranges of update_id. Their names hold a digest of all ids, so a late id makes new loads."""
-    first, last, digest = updates.agg(F.min("update_id"), F.max("update_id"), F.sum(F.hash("update_id"))).first()
-    if first is None:
-        return
-    width = (last - first) // batches + 1
-    for start in range(first, last + 1, width):
-        end = min(start + width - 1, last)
-        yield Load(f"updates {start} to {end} of feed {digest}"), updates.where(F.col("update_id").between(start, end))
+def feed_batches(zones: KeyedTable, updates: DataFrame, batches: int) -> Iterator[tuple[Load, DataFrame]]:
+    """The ranges of update_id that the zone table has yet to take in.
+
+    A range keeps its bounds from run to run and is named by a digest of its own ids, so a late id repeats only its
+    own range. The ids beyond the last range are cut into ``batches`` new ones.
+    """
+    done = zones.table.commit().loads
+    ends = sorted({int(found[1]) for name in done if (found := re.match(r"updates up to (-?\d+)", name))})
+    update_id = F.col("update_id")
+    beyond = updates.where(update_id > ends[-1]) if ends else updates
+    first, last = beyond.agg(F.min(update_id), F.max(update_id)).first()
+    if first is not None:
+        width = (last - first) // batches + 1
+        ends += [min(start + width - 1, last) for start in range(first, last + 1, width)]
+    number = F.size(F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < update_id))
+    ids = updates.select(update_id).distinct().withColumn("number", number)
+    digests = ids.groupBy("number").agg(F.hex(F.bit_xor(F.xxhash64(update_id))))
+    for number, digest in sorted(digests.collect()):
+        within = updates.where(update_id > ends[number - 1]) if number else updates
+        if (name := f"updates up to {ends[number]}: {digest}") not in done:
+            yield Load(name), within.where(update_id <= ends[number])
 
 
 def apply_updates(zones: KeyedTable, updates: DataFrame, load: Load) -> None:
@@ -59,7 +73,8 @@ def apply_updates(zones: KeyedTable, updates: DataFrame, load: Load) -> None:
     A removed zone stays in the table as an inactive row, so an older upsert that arrives late cannot revive it.
     """
     states = usable_updates(updates)
-    stored = zones.table.read().join(states.select("locationid").distinct(), "locationid", "left_semi")
+    every_state = zones.table.read_folders(zones.table.commit()).select("locationid", *RECENCY, *KEY)
+    stored = every_state.join(states.select("locationid").distinct(), "locationid", "left_semi")
     changes = newer_than(states, stored, "locationid", RECENCY)
     zones.upsert(_with_keys(changes, previous_key="replaced.match_key").drop("replaced"), load)
 
@@ -81,8 +96,11 @@ def refresh_golden(golden: KeyedTable, zones: KeyedTable) -> None:
     for name in sorted(zones.table.latest().loads.keys() - golden.table.latest().loads.keys()):
         moves = zones.table.read_load(Load(name))
         affected = moves.selectExpr("explode(array(match_key, previous_key)) AS match_key").dropna().distinct()
-        ever_members = lookup(zones.table.read(), affected, KEY, "left_semi").select("locationid")
-        members = lookup(zones.read(matching=ever_members), affected, KEY, "left_semi")
+        # A zone is in a group if its last row that names the group, as the one joined or the one left, joins it.
+        states = zones.table.read_folders(zones.table.commit())
+        mentions = states.withColumn("group", F.explode(F.array_distinct(F.array("match_key", "previous_key"))))
+        mentions = lookup(mentions, affected, {"group": "match_key"}, "left_semi")
+        members = keep_last(mentions, ["group", "locationid"], [WRITE_COLUMN]).where("match_key = group")
         golden.replace_matching(affected, golden_zones(members), Load(name))
 
 
@@ -92,7 +110,7 @@ def zone_master_upsert(spark: SparkSession, data_dir: str, lake_root: str | None
     Each batch is one commit. The result depends neither on the batches nor on the order in which updates arrive.
     """
     zones = open_zone_table(Lake(spark, lake_root), read_zones(spark, data_dir))
-    for load, updates in feed_batches(read_table(spark, data_dir, "zone_updates"), batches):
+    for load, updates in feed_batches(zones, read_table(spark, data_dir, "zone_updates"), batches):
         apply_updates(zones, updates, load)
     return zones.read().where("active").select("locationid", *ZONE_TEXT, "update_id")
 
@@ -107,13 +125,13 @@ def golden_records_incremental(
     """
     lake, first_zones = Lake(spark, lake_root), read_zones(spark, data_dir)
     golden = lake.keyed_table("master/golden_zones_current", KEY)
-    zones, _, feed = run_together(
+    zones, _ = run_together(
         spark,
         lambda: open_zone_table(lake, first_zones),
         lambda: golden.upsert(golden_zones(with_match_key(first_zones)), FIRST_LOAD),
-        lambda: list(feed_batches(read_table(spark, data_dir, "zone_updates"), batches)),
     )
-    for load, updates in feed:
+    refresh_golden(golden, zones)
+    for load, updates in feed_batches(zones, read_table(spark, data_dir, "zone_updates"), batches):
         apply_updates(zones, updates, load)
         refresh_golden(golden, zones)
     return golden.read().join(golden.read(version=0).selectExpr(*KEY, "locationid AS previous_id"), KEY, "left")
@@ -152,13 +170,46 @@ def trips_zone_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("row_no", "coalesce(zone.status, 'unknown') AS status", "zone.borough", "zone.zone_name")
 
 
+def final_successors(updates: DataFrame) -> DataFrame:
+    """For each merged zone (node), the ``final`` id of its chain of latest merges and the hops; null in a loop."""
+    merges = updates.where("op = 'merge'").dropna(subset=["locationid", "merged_into"])
+    latest = keep_last(merges.select("locationid", "merged_into", *RECENCY), ["locationid"], RECENCY)
+    return follow_to_end(latest.selectExpr("locationid AS node", "merged_into AS successor"))
+
+
 def zone_successor_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each merged zone, the id that finally survives its chain of merges, or that the chain runs in a loop."""
-    merges = read_table(spark, data_dir, "zone_updates").where("op = 'merge'")
-    merges = merges.select("locationid", "merged_into", *RECENCY).dropna(subset=["locationid", "merged_into"])
-    latest = keep_last(merges, ["locationid"], RECENCY)
-    ends = follow_to_end(latest.selectExpr("locationid AS node", "merged_into AS successor"))
+    ends = final_successors(read_table(spark, data_dir, "zone_updates"))
     known = with_presence(ends, "final", read_table(spark, data_dir, "zone_lookup").select("locationid"), "final_known")
     return known.selectExpr(
         "node AS locationid", "final AS final_id", "int(hops) AS hops", "final IS NULL AS looping", "final_known"
     )
+
+
+def trips_final_zone_remap(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store all trips with the zone ids that survive every chain of merges beside the original ones.
+
+    Each end of a trip is 'missing' (no id), 'looping', 'merged' or 'unchanged'; the first two have no final id. A trip
+    is unresolved unless both its final ids are in the zone list.
+    """
+    lake, listed = Lake(spark, lake_root), read_table(spark, data_dir, "zone_lookup").select("locationid")
+    ends = final_successors(read_table(spark, data_dir, "zone_updates"))
+    merged = ends.selectExpr("node AS locationid", "final", "IF(final IS NULL, 'looping', 'merged') AS status")
+    unchanged = listed.join(merged, "locationid", "left_anti").selectExpr("locationid", "locationid", "'unchanged'")
+    fates = with_presence(merged.union(unchanged), "final", listed, "known")
+    fates = materialize(fates.selectExpr("locationid", "struct(final, status, known) AS fate"), "fates")
+
+    trips = read_table(spark, data_dir, "trips")
+    remapped = with_zone_of_both_ends(trips, fates, "pu", "do").selectExpr(
+        *trips.columns,
+        *(f"IF(`{end}` IS NULL, {end}locationid, `{end}`.final) AS final_{end}" for end in ("pu", "do")),
+        *(
+            f"IF({end}locationid IS NULL, 'missing', coalesce(`{end}`.status, 'unchanged')) AS {end}_status"
+            for end in ("pu", "do")
+        ),
+        "NOT coalesce(pu.known AND `do`.known, false) AS unresolved",
+    )
+    stored = lake.replace("silver/trips_final_zones", remapped)
+    counts = "count_if('merged' IN (pu_status, do_status)) AS remapped", "count_if(unresolved) AS unresolved"
+    lake.report("trips_final_zones", **stored.selectExpr(*counts).first().asDict())
+    return stored.select("row_no", "final_pu", "final_do", "pu_status", "do_status", "unresolved")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stewardry.functions.numbers import count_total
 from stewardry.functions.text import blank_to_null, match_key, normalize
 from stewardry.operators.dedup import duplicate_pairs, with_group
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import salted_lookup
 from stewardry.operators.profiling import count_true
 from stewardry.operators.survivorship import (
     Rule,
@@ -73,6 +73,13 @@ def crosswalk(zones: DataFrame, at_least: int = 1) -> DataFrame:
     )
 
 
+def with_zone_of_both_ends(trips: DataFrame, by_id: DataFrame, pickup: str, dropoff: str) -> DataFrame:
+    """Add what a table of (zone id, value) holds for each end of a trip. A busy zone is spread over many tasks."""
+    for zone_id, name in (("pulocationid", pickup), ("dolocationid", dropoff)):
+        trips = salted_lookup(trips, by_id.toDF(zone_id, name), [zone_id], "row_no", "left")
+    return trips
+
+
 def field_statements(updates: DataFrame, *carried: str) -> DataFrame:
     """What each upsert of the feed says, once: update_id, locationid and the carried columns, with field and value."""
     about = ["update_id", "locationid", *carried]
@@ -173,9 +180,8 @@ def trips_golden_remap(spark: SparkSession, data_dir: str, lake_root: str | None
     """Store all trips with golden zone ids beside the original ones; an unknown or null id stays unresolved."""
     lake = Lake(spark, lake_root)
     golden_ids = lake.replace(CROSSWALK, crosswalk(read_zones(spark, data_dir)))
-    trips = read_table(spark, data_dir, "trips")
-    for original, golden in (("pulocationid", "golden_pu"), ("dolocationid", "golden_do")):
-        trips = lookup(trips, golden_ids.selectExpr("source_id", f"golden_id AS {golden}"), {original: "source_id"})
+    by_id = golden_ids.select("source_id", "golden_id")
+    trips = with_zone_of_both_ends(read_table(spark, data_dir, "trips"), by_id, "golden_pu", "golden_do")
     flagged = trips.selectExpr(
         "*",
         "coalesce(golden_pu != pulocationid OR golden_do != dolocationid, false) AS remapped",

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from stewardry.plans.zones import calibration, deliveries, feed, full_run, golden, integrity, master, similar
+from stewardry.plans.zones import calibration, deliveries, feed, full_run, golden, integrity, master, similar, splits
 from stewardry.plans.zones import equivalent_sql as sql
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -167,7 +167,49 @@ def test_a_delivered_file_is_loaded_once_even_after_a_stop(spark, empty_dir, lak
 
     stored = lake.read(deliveries.BRONZE_ZONES).select("file_name", "locationid", "service_zone")
     assert_same_rows(stored, [("first.csv", 2, None), ("second.csv", 2, "Ring")])
-    assert_same_rows(lake.read(deliveries.REJECTED_LINES).drop("line_id"), [("first.csv", 2, '1,"open,b,c')])
+    rejected = lake.read(deliveries.REJECTED_LINES).drop("line_id", "delivery")
+    assert_same_rows(rejected, [("first.csv", 2, '1,"open,b,c')])
+
+
+def test_a_changed_file_under_a_known_name_is_a_new_delivery(spark, empty_dir, lake, tmp_path):
+    folder = tmp_path / "deliveries"
+    folder.mkdir()
+    for name in ("Mill", "Quay", "Mill"):
+        (folder / "zones.csv").write_text(f"LocationID,Borough,Zone,service_zone\n2,Hills,{name},Ring\n")
+        stored = rows_of(deliveries.zones_bronze_ingest(spark, empty_dir, lake.root, str(folder)))
+    assert sorted(row.zone_name for row in stored) == ["Mill", "Quay"] and len({row.line_id for row in stored}) == 2
+
+
+def test_a_new_or_late_update_repeats_only_its_own_range_of_the_feed(spark, data_folder, lake):
+    ranges = []
+    for ids in ([1, 3, 5, 8], [1, 3, 5, 8, 8], [1, 3, 5, 8, 9], [1, 2, 3, 5, 8, 9]):
+        data_dir = data_folder(zone_updates=[update(i, i, zone_name=f"Mill {i}") for i in ids])
+        records = feed.golden_records_incremental(spark, data_dir, lake.root)
+        ranges.append(lake.table("master/zones_current").commit().details["load"][0].partition(":")[0])
+    assert ranges == [f"updates up to {end}" for end in (8, 8, 9, 4)]
+    assert lake.table("master/zones_current").commit().version == 4
+    assert_same_rows(records.select("locationid"), zip(ids))
+    assert_same_rows(lake.read("master/golden_zones_current"), records.drop("previous_id"))
+
+
+def test_a_split_repoints_trips_is_logged_once_and_outlasts_its_order(spark, data_folder, lake):
+    zones = [(1, "Hills", "Mill", "Ring"), (2, "hills", "Mill!", "Port"), (3, "HILLS", "mill", None)]
+    tables = {"zone_lookup": zones, "trips": [trip(1), trip(2, pulocationid=3, dolocationid=404)]}
+    ordered = data_folder(**tables, zone_splits=[(7, 1, None), (7, 2, None), (8, 1, None), (8, None, None)])
+    with stopping_at(splits.TRIPS, 1):
+        splits.zone_unmerge(spark, ordered, lake.root)
+    for data_dir in (ordered, data_folder(**tables)):
+        assert_same_rows(
+            splits.zone_unmerge(spark, data_dir, lake.root),
+            [
+                (1, 1, 8, "Hills", "Mill", "Ring", 1, 1, 0),
+                (2, 1, 7, "hills", "Mill!", "Port", 1, 0, 1),
+                (3, 1, None, "HILLS", "mill", None, 1, 1, 0),
+            ],
+        )
+    assert_same_rows(lake.read(splits.MOVES), [(2, 1, 2, 7), (3, 1, 3, None)])
+    assert_same_rows(lake.read(splits.TRIPS), [(*tables["trips"][0], 1, 2), (*tables["trips"][1], 3, None)])
+    assert lake.table(splits.TRIPS).commit().version == 1
 
 
 def test_a_late_older_upsert_does_not_revive_a_removed_zone(spark, data_folder, lake):
