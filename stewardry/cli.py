@@ -13,17 +13,27 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stewardry.jobs import all_jobs
+from stewardry.plans.governance.enforcement import UnusableRule
+from stewardry.plans.lake.raw_loads import load_raw_delivery
 from stewardry.session import build_session
 from stewardry.sources.catalog import register_inputs
 from stewardry.sources.csv_files import read_csv, read_zone_csv
 from stewardry.sources.databases import JdbcDatabase, TargetUnreachable
-from stewardry.sources.raw_trips import read_raw_trips
+from stewardry.sources.raw_trips import import_raw_trips
 from stewardry.sources.tables import COLUMNS, SchemaMismatch, schema_of, table_path
 from stewardry.sources.versioned import TableExists, UnknownVersion, VersionedTable
-
+from stewardry.streaming.runner import SourceChanged
 
 # Mistakes in what was asked for, which need a message and no traceback.
-_REFUSALS = (AnalysisException, SchemaMismatch, TableExists, TargetUnreachable, UnknownVersion)
+_REFUSALS = (
+    AnalysisException,
+    SchemaMismatch,
+    SourceChanged,
+    TableExists,
+    TargetUnreachable,
+    UnknownVersion,
+    UnusableRule,
+)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -66,7 +76,7 @@ def _run(options: argparse.Namespace) -> DataFrame:
 
 
 def _import(options: argparse.Namespace) -> None:
-    """Turn raw trip files and CSV files into input tables that the data folder does not have yet."""
+    """Add raw trip files to a data folder, and turn CSV files into input tables that it does not have yet."""
     csv_files = dict(options.csv)
     if unknown := csv_files.keys() - COLUMNS.keys():
         raise SystemExit(f"there is no input table {sorted(unknown)}; the tables are {list(COLUMNS)}")
@@ -75,14 +85,19 @@ def _import(options: argparse.Namespace) -> None:
 
     spark = build_session()
     tables = {name: read_csv(spark, path, schema_of(name)) for name, path in csv_files.items()}
-    if options.trips:
-        tables["trips"] = read_raw_trips(spark, options.trips)
+    if options.trips and not import_raw_trips(spark, options.trips, options.data):
+        print(f"{options.trips} has been imported before")
     if options.zones:
         tables["zone_lookup"] = read_zone_csv(spark, options.zones)
     for name, rows in tables.items():
         rows.write.parquet(table_path(options.data, name))
 
 
+def _load(options: argparse.Namespace) -> DataFrame:
+    """Append a delivery of raw Parquet files, with all its columns, to a versioned bronze table."""
+    return load_raw_delivery(build_session(), options.delivery, options.lake, options.table, options.name).history()
+
+
 def _sql(options: argparse.Namespace) -> DataFrame:
     """Run one SQL statement on the input tables, which may be named with or without their schema."""
     spark = build_session()
@@ -144,6 +159,12 @@ def _parser() -> argparse.ArgumentParser:
         "--csv", type=_pair, action="append", default=[], metavar="TABLE=PATH", help="CSV with the table's own columns"
     )
 
+    load = command("load", _load, output)
+    load.add_argument("delivery", help="Parquet file or folder")
+    load.add_argument("--lake", required=True)
+    load.add_argument("--table", required=True, help="name of the table under bronze/")
+    load.add_argument("--name", help="what to call the delivery; by default its file name")
+
     sql = command("sql", _sql, data, output)
     sql.add_argument("statement")
     sql.add_argument("--schema", default="public", help="schema in which the input tables are entered")

@@ -1,5 +1,6 @@
 """Row-level quality rules: flag, report and quarantine, all from one pass over the rows."""
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -32,11 +33,11 @@ class QualityRule:
 
     @property
     def flag(self) -> str:
-        return f"_passes_{self.name}"
+        return "_passes_" + re.sub("[^a-z0-9_]", lambda odd: f"_{ord(odd[0])}_", self.name)
 
     @property
     def lacks_value(self) -> Column:
-        return reduce(or_, (F.col(name).isNull() for name in self.columns))
+        return reduce(or_, (F.col(name).isNull() for name in self.columns), F.lit(False))
 
 
 def fitted_to(rows: DataFrame, rules: Sequence[QualityRule]) -> list[QualityRule]:
@@ -69,11 +70,11 @@ def _with_flags(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
         if rule.condition is not None:
             holds &= rule.condition & rule.condition.isNotNull()
         if rule.allowed is not None:
-            rows = with_presence(rows, rule.columns[0], rule.allowed, f"_allowed_{rule.name}")
-            holds &= F.col(f"_allowed_{rule.name}")
+            rows = with_presence(rows, rule.columns[0], rule.allowed, f"{rule.flag}_allowed")
+            holds &= F.col(f"{rule.flag}_allowed")
         if rule.forbidden is not None:
-            rows = with_presence(rows, rule.columns[0], rule.forbidden, f"_forbidden_{rule.name}")
-            holds &= ~F.col(f"_forbidden_{rule.name}")
+            rows = with_presence(rows, rule.columns[0], rule.forbidden, f"{rule.flag}_forbidden")
+            holds &= ~F.col(f"{rule.flag}_forbidden")
         flags[rule.flag] = holds
     return rows.withColumns(flags)
 
@@ -84,6 +85,12 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFram
     return _with_flags(rows, rules).select(*rows.columns, failed.alias(FAILED_RULES))
 
 
+def with_broken_rules(rows: DataFrame, rules: Sequence[QualityRule], column: str) -> DataFrame:
+    """Add the names of the rules that a row breaks as an array, which unlike failed_rules suits any name."""
+    names = F.array(*(F.when(~F.col(rule.flag), F.lit(rule.name)) for rule in rules)).cast("array<string>")
+    return _with_flags(rows, rules).select(*rows.columns, F.array_compact(names).alias(column))
+
+
 def passing(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     """The rows that break no rule. The plain conditions reach the scan."""
     return _with_flags(rows, rules).where(reduce(and_, (F.col(rule.flag) for rule in rules))).select(*rows.columns)

@@ -102,3 +102,23 @@ REFERENCE_FITS = """
     )
     SELECT *, rank() OVER (PARTITION BY column_name ORDER BY row_coverage * key_usage DESC) = 1 AS best_fit FROM fits
 """
+
+TRIPS_PURGED_BY_DICTIONARY = f"""
+    WITH entries AS (
+        SELECT lower(trim(column_name, ' ')) AS name,
+            try_cast(regexp_extract(lower(trim(retention_policy, ' ')), '^([0-9]{{1,3}}) years?$', 1) AS INT) AS kept
+        FROM data_dictionary
+    ),
+    cutoffs AS (
+        SELECT name, TIMESTAMP '2032-07-15' - to_years(max(kept)) AS cutoff
+        FROM entries GROUP BY name HAVING count(kept) = count(*)
+    ),
+    judged AS (
+        SELECT *, (SELECT list(name) FROM cutoffs WHERE coalesce(tpep_pickup_datetime, loaded_at) < cutoff) AS due
+        FROM trips
+    )
+    SELECT row_no, {", ".join(f"if(list_contains(due, '{name}'), NULL, {name}) AS {name}" for name in _GUARDED)},
+        {" + ".join(f"if(list_contains(due, '{name}') AND j.{name} IS NOT NULL, 1, 0)" for name in _GUARDED)}
+            AS erased_values
+    FROM judged j
+"""

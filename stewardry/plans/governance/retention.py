@@ -1,17 +1,20 @@
 """Retention: erasing columns of old trips, and the lifecycle and tags of the objects in the lake."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.functions.text import has_text, names_where
+from stewardry.functions.text import has_text, is_among, names_where
 from stewardry.functions.times import local_time
 from stewardry.operators.changes import not_among
 from stewardry.plans.trips.quality import RULED_COLUMNS
 from stewardry.sources.files import Files
 from stewardry.sources.lake import Lake
-from stewardry.sources.tables import DROPOFF, PICKUP, read_table, schema_of
+from stewardry.sources.tables import COLUMNS, DROPOFF, PICKUP, read_table, schema_of
 
 # The columns that the policy keeps for a limited time. The location ids are kept permanently.
 LIMITED_COLUMNS = ("vendorid", PICKUP, DROPOFF, "fare_amount")
@@ -20,60 +23,117 @@ RETENTION_YEARS = 7
 # Tag keys that every object must carry.
 REQUIRED_TAGS = ("Owner", "Classification", "Domain")
 
-_RETAINED = "governed/trips"
 _AGE = f"coalesce({PICKUP}, loaded_at)"
 
 
-def complete_retained_copy(trips: DataFrame, path: str) -> None:
-    """Add the trips that the copy lacks. It is plain Parquet, which keeps no old versions, in one folder per month."""
-    spark = trips.sparkSession
-    if Files(spark, path).exists(path):
-        trips = not_among(trips, read_retained_copy(spark, path), "row_no")
-    rows = trips.selectExpr("*", "false AS expired", f"trunc(to_date({_AGE}), 'month') AS month")
-    rows.write.parquet(path, mode="append", partitionBy="month")
+class RetainedCopy:
+    """A copy of the trips in which each column of ``limits`` is erased after its number of years.
 
+    A trip's age counts from its pickup, or from its landing if it has none. The copy is plain Parquet, which keeps no
+    old versions, in one folder per month. Each row says whether it has ``expired`` in any column, and which columns
+    have had a value ``erased``.
+    """
 
-def read_retained_copy(spark: SparkSession, path: str) -> DataFrame:
-    """The stored trips, with whether each has expired and its month."""
-    return spark.read.schema(f"{schema_of('trips')}, expired boolean, month date").parquet(path)
-
-
-def purge(spark: SparkSession, path: str, as_of: datetime | str, years: int = RETENTION_YEARS) -> None:
-    """Erase the limited columns of the stored trips that are older than ``years`` at ``as_of``.
-
-    Only the months that hold a trip which is newly due are rewritten. Spark puts the new files in place of their
-    old ones once all tasks have succeeded, so no file with an erased value remains.
+    def __init__(self, spark: SparkSession, path: str, limits: Mapping[str, int], as_of: datetime | str):
+        self._spark, self._path = spark, path
+        self._cutoffs = {name: local_time(as_of) - F.make_interval(F.lit(years)) for name, years in limits.items()}
+
+    def read(self) -> DataFrame:
+        schema = f"{schema_of('trips')}, expired boolean, erased array<string>, month date"
+        return self._spark.read.schema(schema).parquet(self._path)
+
+    def update(self, trips: DataFrame) -> DataFrame:
+        """Erase what has become due, and add the trips that the copy lacks without ever storing their due values."""
+        if Files(self._spark, self._path).exists(self._path):
+            self._purge(trips.selectExpr("row_no", f"{_AGE} AS age"))
+            trips = not_among(trips, self.read(), "row_no")
+        new = trips.selectExpr("*", "false AS expired", "CAST(array() AS array<string>) AS erased", f"{_AGE} AS age")
+        self._write(new.withColumn("month", F.trunc(F.to_date("age"), "month")), "append")
+        return self.read()
+
+    def _purge(self, ages: DataFrame) -> None:
+        """Rewrite the months that hold a value which is newly due.
+
+        The copy may no longer know a trip's time. Its month says enough, except in the month of a cutoff, for which
+        the source is asked.
+        """
+        cutoff_months = [F.trunc(F.to_date(cutoff), "month") for cutoff in self._cutoffs.values()]
+        on_edge = ages.where(F.trunc(F.to_date("age"), "month").isin(cutoff_months))
+        old_enough = self.read().where(reduce(or_, (F.col("month") <= month for month in cutoff_months), F.lit(False)))
+        own_age = F.when(F.col("expired"), F.col("month").cast("timestamp_ntz")).otherwise(F.expr(_AGE))
+        aged = old_enough.join(on_edge, "row_no", "left").withColumn("age", F.coalesce("age", PICKUP, own_age))
+        pending = (due & (~F.col("expired") | F.col(name).isNotNull()) for name, due in self._due().items())
+        # Months travel as text, since PySpark cannot hand a date before the year 1000 back to Spark.
+        months = aged.where(reduce(or_, pending, F.lit(False))).selectExpr("collect_set(string(month))").first()[0]
+        if months:
+            self._write(aged.where(is_among("string(month)", months)), "overwrite")
+
+    def _due(self) -> dict[str, Column]:
+        return {name: F.col("age") < cutoff for name, cutoff in self._cutoffs.items()}
+
+    def _write(self, aged: DataFrame, mode: str) -> None:
+        """Spark puts a month's new files in place of its old ones once all tasks have succeeded."""
+        due = self._due()
+        lost = F.array(*(F.when(is_due & F.col(name).isNotNull(), name) for name, is_due in due.items()))
+        marks = {
+            "expired": reduce(or_, due.values(), F.col("expired")),
+            "erased": F.concat("erased", F.array_compact(lost.cast("array<string>"))),
+        }
+        rows = aged.withColumns({name: F.when(~is_due, F.col(name)) for name, is_due in due.items()} | marks)
+        writer = rows.drop("age").hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode=mode, partitionBy="month")
+
+
+def retention_policies(dictionary: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """For each column, what the data dictionary says: the ``years`` to keep it, if limited, and any ``problem``.
+
+    A column is limited only if all its entries give years, and then by the longest. The problem is 'missing' (no
+    entry, or a blank one), 'unreadable' (neither years nor 'permanent') or 'conflicting'.
     """
-    cutoff = local_time(as_of) - F.make_interval(years=F.lit(years))
-    old_enough = read_retained_copy(spark, path).where(F.col("month") <= cutoff.cast("date"))
-    due = ~F.col("expired") & (F.expr(_AGE) < cutoff)
-    # Months travel as text, since PySpark cannot hand a date before the year 1000 back to Spark.
-    month = F.col("month").cast("string")
-    months = [name for (name,) in old_enough.where(due).select(month).distinct().collect()]
-    if not months:
-        return
-    erased = {name: F.when(~due, F.col(name)) for name in LIMITED_COLUMNS}
-    purged = old_enough.where(month.isin(months)).withColumns({**erased, "expired": F.col("expired") | due})
-    purged.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="month")
+    entries = dictionary.select(*(F.lower(F.trim(name)).alias(name) for name in ("column_name", "retention_policy")))
+    policy = F.col("retention_policy")
+    years = F.regexp_extract(policy, r"\A([0-9]{1,3}) years?\z", 1).try_cast("int")
+    meaning = F.coalesce(years, F.when(policy == "permanent", -1))
+    problem = (
+        F.when(~F.bool_and(has_text(policy)), "missing")
+        .when(F.count(meaning) < F.count("*"), "unreadable")
+        .when(F.min(meaning) < F.max(meaning), "conflicting")
+    )
+    verdict = F.struct(F.when(F.count(years) == F.count("*"), F.max(years)).alias("years"), problem.alias("problem"))
+    found = dict(entries.where(is_among("column_name", columns)).groupBy("column_name").agg(verdict).collect())
+    return {name: found[name].asDict() if name in found else {"years": None, "problem": "missing"} for name in columns}
 
 
 def trip_retention_purge(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, as_of: datetime | str = "2032-07-15 00:00:00"
 ) -> DataFrame:
-    """Erase the seven-year columns of old trips in the lake's copy, never in the source; returns the ruled columns.
-
-    A trip's age counts from its pickup, or from its landing if it has none. New trips are first added to the copy.
-    """
-    lake = Lake(spark, lake_root)
-    path = lake.path(_RETAINED)
-    complete_retained_copy(read_table(spark, data_dir, "trips"), path)
-    purge(spark, path, as_of)
-    trips = read_retained_copy(spark, path)
+    """Erase the seven-year columns of old trips in the lake's copy, never in the source; returns the ruled columns."""
+    lake, limits = Lake(spark, lake_root), dict.fromkeys(LIMITED_COLUMNS, RETENTION_YEARS)
+    trips = RetainedCopy(spark, lake.path("governed/trips"), limits, as_of).update(read_table(spark, data_dir, "trips"))
     counts = trips.selectExpr("count_if(NOT expired) AS kept", "count_if(expired) AS expired").first()
     lake.report("trip_retention", as_of=as_of, **counts.asDict())
     return trips.select("row_no", "expired", *RULED_COLUMNS)
 
 
+def dictionary_retention_purge(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, as_of: datetime | str = "2032-07-15 00:00:00"
+) -> DataFrame:
+    """Erase values in the lake's copy of the trips by the retention policy that the dictionary gives each column.
+
+    row_no is always kept. Returns all trips, each with the number of its erased values. The report has, per column,
+    the years applied, the values erased, and whether its policy is missing, unreadable or conflicting.
+    """
+    lake, columns = Lake(spark, lake_root), [name for name in COLUMNS["trips"] if name != "row_no"]
+    policies = retention_policies(read_table(spark, data_dir, "data_dictionary"), columns)
+    limits = {name: policy["years"] for name, policy in policies.items() if policy["years"] is not None}
+    copy = RetainedCopy(spark, lake.path("governed/trips_by_dictionary"), limits, as_of)
+    trips = copy.update(read_table(spark, data_dir, "trips"))
+    erased = dict(trips.select(F.explode("erased")).groupBy("col").count().collect())
+    outcomes = {name: policy | {"erased": erased.get(name, 0)} for name, policy in policies.items()}
+    lake.report("dictionary_retention", as_of=as_of, columns=outcomes)
+    return trips.select(*COLUMNS["trips"], F.size("erased").alias("erased_values"))
+
+
 def lake_object_expiry(
     spark: SparkSession,
     data_dir: str,

@@ -5,12 +5,14 @@ from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from stewardry.plans.governance import dictionary, retention
-from stewardry.plans.models.rules import quality_rule_discovery
+from stewardry.plans.governance import dictionary, enforcement, retention
+from stewardry.plans.models.rules import DISCOVERED_RULES, quality_rule_discovery
+from stewardry.plans.trips.quality import trip_quality_report
 from tests.comparing import assert_same_rows, rows_of
 from tests.folders import read_report, read_rows
-from tests.odd_rows import trip
+from tests.odd_rows import CODE_LISTS, ZONES, trip
 
 
 def fares_in_any_file(folder: str) -> set[Decimal | None]:
@@ -41,6 +43,35 @@ def test_a_later_purge_takes_in_new_trips_and_restores_no_erased_value(spark, da
     assert_same_rows(stored.select("row_no", "expired", "fare_amount"), [(1, True, None), (2, False, 10)])
 
 
+def test_values_that_are_due_are_never_written(spark, data_folder, lake, monkeypatch):
+    monkeypatch.setattr(retention.RetainedCopy, "_purge", None)
+    retention.trip_retention_purge(spark, data_folder(trips=[trip(1)]), lake.root)
+    assert fares_in_any_file(lake.root) == {None}
+
+
+def test_each_column_is_erased_by_its_own_policy_even_once_the_pickup_is_gone(spark, data_folder, lake):
+    policies = [
+        (" TPEP_pickup_datetime", "1 Year "),
+        ("fare_amount", "2 years"),
+        ("fare_amount", "7 years"),
+        ("vendorid", "7 years"),
+        ("vendorid", "Permanent"),
+        ("tip_amount", "soon"),
+        ("row_no", "1 year"),
+    ]
+    trips = [trip(day, tpep_pickup_datetime=datetime(2025, 7, day), fare_amount=Decimal(day)) for day in (14, 15)]
+    data_dir = data_folder(trips=trips, data_dictionary=[(name, *[None] * 4, policy) for name, policy in policies])
+    for as_of in ("2030-01-01", "2032-07-15", "2032-07-15"):
+        stored = retention.dictionary_retention_purge(spark, data_dir, lake.root, as_of)
+    columns = stored.select("row_no", "vendorid", "tpep_pickup_datetime", "fare_amount", "erased_values")
+    assert_same_rows(columns, [(14, 1, None, None, 2), (15, 1, None, 15, 1)])
+    assert fares_in_any_file(lake.root) == {None, 15}
+    report = read_report(lake, "dictionary_retention")["columns"]
+    assert report["fare_amount"] == {"years": 7, "problem": "conflicting", "erased": 1}
+    problems = [report[name]["problem"] for name in ("tpep_pickup_datetime", "vendorid", "tip_amount", "loaded_at")]
+    assert problems == [None, "conflicting", "unreadable", "missing"]
+
+
 def test_a_column_that_is_withdrawn_disappears_from_the_export(spark, data_folder, lake):
     for level, fares in (("Low", {10}), ("High", {None})):
         data_dir = data_folder(trips=[trip(1)], data_dictionary=[("Fare_amount", None, None, None, level, None)])
@@ -97,3 +128,54 @@ def test_planted_rules_are_discovered_and_a_new_code_shows_as_drift(spark, data_
 def test_discovery_copes_with_odd_and_with_no_trips(spark, odd_dir, empty_dir):
     assert all(rule.past_support >= 0.98 for rule in rows_of(quality_rule_discovery(spark, odd_dir)))
     assert quality_rule_discovery(spark, empty_dir).isEmpty()
+
+
+def test_a_code_set_survives_stray_values_and_a_small_code_gets_its_rule(spark, data_folder):
+    def planted(i: int):
+        flat, vendor = i % 100 == 1, 1 + i % 2 if i % 100 else 100 + i
+        fare = Decimal(64 if flat else 5 + i % 37)
+        return trip(i, vendorid=vendor, ratecodeid=1 + flat, fare_amount=fare, pulocationid=i)
+
+    found = rows_of(quality_rule_discovery(spark, data_folder(trips=map(planted, range(4000)))))
+    evidence = {rule.rule: (rule.past_checked, rule.past_violations) for rule in found}
+    assert evidence["vendorid IN (1, 2)"] == (4000, 40)
+    assert evidence["CASE WHEN ratecodeid = 2 THEN fare_amount BETWEEN 64 AND 64 END"] == (40, 0)
+    assert ("range", "pulocationid") in {rule[:2] for rule in found}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
+def test_stored_rules_are_broken_as_often_as_the_quality_report_and_discovery_say(spark, request, lake, folder):
+    data_dir = request.getfixturevalue(folder)
+    breaches = rows_of(enforcement.stored_rules_enforcement(spark, data_dir, lake.root))
+    name = "concat_ws(':', rule_kind, column_name, other_column, other_code)"
+    discovered = lake.read(DISCOVERED_RULES).selectExpr(name, "past_violations + recent_violations")
+    expected = rows_of(trip_quality_report(spark, data_dir).select("rule_name", "violations").union(discovered))
+    assert_same_rows(lake.read("reports/rule_violations").drop("origin"), expected)
+    assert len({breach[:2] for breach in breaches}) == len(breaches) == sum(count for _, count in expected)
+    refused = {breach.row_no for breach in breaches if breach.origin == "dictionary"}
+    assert all(breach.quarantined == (breach.row_no in refused) for breach in breaches)
+    assert_same_rows(lake.read("quarantine/trips_by_rule").select("row_no"), zip(refused))
+    assert lake.read("silver/trips_accepted").count() == len(read_rows(data_dir, "trips")) - len(refused)
+
+
+def test_editing_the_rule_table_changes_the_checks(spark, data_folder, frame, lake):
+    trips = [trip(1, passenger_count=9), trip(2, passenger_count=None, ratecodeid=None), trip(3, fare_amount=None)]
+    rules = [
+        ("few, seated", "discovered", None, "passenger_count < 7", None),
+        ("rate.listed", "dictionary", "ratecodeid", None, "code_lists/rate_code"),
+    ]
+    lake.replace(enforcement.RULES, frame(enforcement.RULE_COLUMNS, rules))
+    data_dir = data_folder(trips=trips, zone_lookup=ZONES, code_lists=CODE_LISTS)
+    breaches = enforcement.stored_rules_enforcement(spark, data_dir, lake.root)
+    assert_same_rows(breaches, [(1, "few, seated", "discovered", False), (2, "rate.listed", "dictionary", True)])
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [(None, "fare >", None), (None, "size = 1", None), (None, "row_no", None), ("row_no", None, "unknown"), [None] * 3],
+)
+def test_an_unusable_rule_is_refused_before_anything_is_written(spark, odd_dir, frame, lake, rule):
+    lake.replace(enforcement.RULES, frame(enforcement.RULE_COLUMNS, [("broken", "dictionary", *rule)]))
+    with pytest.raises(enforcement.UnusableRule):
+        enforcement.stored_rules_enforcement(spark, odd_dir, lake.root)
+    assert [folder.name for folder in Path(lake.root).iterdir()] == ["governed"]

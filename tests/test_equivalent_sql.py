@@ -14,7 +14,7 @@ from stewardry.plans.lake import equivalent_sql as lake_sql
 from stewardry.plans.lake import incremental, layers, versions
 from stewardry.plans.trips import codes, corrections, estimates, flows, quality
 from stewardry.plans.trips import equivalent_sql as trips_sql
-from stewardry.plans.zones import calibration, deliveries, feed, golden, integrity, master
+from stewardry.plans.zones import calibration, deliveries, feed, golden, integrity, master, splits
 from stewardry.plans.zones import equivalent_sql as zones_sql
 from stewardry.streaming import equivalent_sql as streaming_sql
 from stewardry.streaming import glucose as glucose_streams
@@ -27,6 +27,8 @@ EQUIVALENTS = {
     deliveries.zone_delivery_changes: zones_sql.DELIVERY_EFFECTS,
     feed.zone_master_upsert: zones_sql.CURRENT_ZONES,
     feed.golden_records_incremental: zones_sql.CURRENT_GOLDEN_RECORDS,
+    feed.trips_final_zone_remap: zones_sql.TRIPS_WITH_FINAL_ZONES,
+    splits.zone_unmerge: zones_sql.GOLDEN_RECORDS_AFTER_SPLITS,
     feed.zone_history: zones_sql.VALIDITY_PERIODS,
     feed.trips_zone_as_of: zones_sql.ZONES_AT_PICKUP,
     feed.zone_successor_resolution: zones_sql.FINAL_SUCCESSORS,
@@ -58,6 +60,7 @@ EQUIVALENTS = {
     quality.trip_quarantine: trips_sql.FAILING_TRIPS,
     quality.vendor_quality_scorecard: trips_sql.VENDOR_SCORECARD,
     incremental.daily_metrics_restatement: lake_sql.RESTATED_DAYS,
+    incremental.lake_corrections_refresh: lake_sql.GOLD_BEFORE_AND_AFTER,
     layers.silver_trips_cleaned: lake_sql.CLEANED_TRIPS,
     layers.silver_zones_standardized: lake_sql.STANDARDIZED_ZONES,
     layers.gold_daily_metrics: lake_sql.DAILY_METRICS,
@@ -73,6 +76,7 @@ EQUIVALENTS = {
     dictionary.trip_reference_discovery: governance_sql.REFERENCE_FITS,
     dictionary.trips_restricted_export: governance_sql.RESTRICTED_TRIPS,
     retention.trip_retention_purge: governance_sql.PURGED_TRIPS,
+    retention.dictionary_retention_purge: governance_sql.TRIPS_PURGED_BY_DICTIONARY,
     retention.lake_object_expiry: governance_sql.OBJECT_EXPIRY,
     retention.lake_tag_audit: governance_sql.TAG_AUDIT,
     layout.lake_layout_audit: governance_sql.FOLDER_INVENTORY,
