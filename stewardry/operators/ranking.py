@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.operators.joins import lookup, with_known_size
+from stewardry.sources.scratch import materialize
 
 
 def _offsets(rows: DataFrame, keys: Sequence[str], step: str, order: Column) -> DataFrame:
@@ -31,14 +32,13 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     return counted.withColumn(name, F.col("_before") + 1).drop("_before", "_total")
 
 
-def with_row_number(
-    rows: DataFrame, keys: Sequence[str], unique_id: str, name: str, ids_per_slice: int = 100_000
-) -> DataFrame:
-    """Number each group's rows from 1 in the order of a unique integer id.
+def with_row_number(rows: DataFrame, keys: Sequence[str], unique_id: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 in the order of a unique id.
 
-    The ids are cut into slices, which are numbered apart and shifted by the rows in the slices before them.
+    The ids are cut into slices of equally many rows, however sparse or clustered they are. The slices are numbered
+    apart and shifted by the rows in the slices before them. They are stored, so that both steps see the same.
     """
-    sliced = rows.withColumn("_slice", F.floor(F.col(unique_id) / ids_per_slice))
+    sliced = materialize(rows.repartitionByRange(unique_id).withColumn("_slice", F.spark_partition_id()), "slices")
     within_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(unique_id))
     counted = _with_rows_before(sliced, keys, "_slice", F.asc("_slice"))
     return counted.withColumn(name, F.col("_before") + within_slice).drop("_slice", "_before", "_total")

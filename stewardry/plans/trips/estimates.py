@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import count_total
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import salted_lookup
 from stewardry.operators.ranking import stratified_sample
 from stewardry.plans.trips.flows import ROUTE, zone_boroughs
 from stewardry.sources.lake import Lake
@@ -57,7 +57,8 @@ def approx_trip_cardinalities(spark: SparkSession, data_dir: str, lake_root: str
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles and 99th percentile of fares per pickup borough, as a basis for plausibility limits."""
     fares = read_table(spark, data_dir, "trips").where("fare_amount >= 0")
-    located = lookup(fares, zone_boroughs(read_zones(spark, data_dir)), {"pulocationid": "locationid"}, "inner")
+    boroughs = zone_boroughs(read_zones(spark, data_dir)).withColumnRenamed("locationid", "pulocationid")
+    located = salted_lookup(fares, boroughs, ["pulocationid"], "row_no", "inner")
     quantiles = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), QUANTILE_ACCURACY)
     summary = located.groupBy("borough").agg(F.count("*").alias("trip_count"), quantiles.alias("quantiles"))
     named = (F.col("quantiles")[i].alias(name) for i, name in enumerate(FARE_QUANTILES))

@@ -22,9 +22,11 @@ def zone_boroughs(zones: DataFrame, name: str = "borough") -> DataFrame:
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips and fares between boroughs. A null origin or destination marks the total over that side."""
     zones, trips = read_zones(spark, data_dir), read_cleaned_trips(spark, data_dir)
+    # One row per route is looked up, however many trips a busy zone has.
+    routes = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"))
     for end, name in zip(ROUTE, ("origin", "destination")):
-        trips = lookup(trips, zone_boroughs(zones, name), {end: "locationid"}, "inner")
-    flows = trips.groupBy("origin", "destination").agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"))
+        routes = lookup(routes, zone_boroughs(zones, name), {end: "locationid"}, "inner")
+    flows = routes.groupBy("origin", "destination").agg(F.sum("trips").alias("trips"), F.sum("fares").alias("fares"))
     # A cube of no rows is empty. A row of nothing keeps the overall total, and the filter drops its other cells.
     nothing = spark.range(1, numPartitions=1).selectExpr("'' AS origin", "'' AS destination")
     return (

@@ -15,9 +15,12 @@ def test_rank_equals_the_window_function(spark, setting, broadcast_limit):
     assert_same_rows(with_rank(scattered(spark), ["key"], "value", "rank"), expected)
 
 
-def test_row_numbers_run_on_across_slices(spark):
-    expected = scattered(spark).selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)")
-    assert_same_rows(with_row_number(scattered(spark), ["key"], "id", "number", ids_per_slice=37), expected)
+@pytest.mark.parametrize("gap", [1, 10**15])
+def test_row_numbers_run_on_across_slices(spark, setting, gap):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = scattered(spark).selectExpr(f"id * {gap} AS id", "key")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)")
+    assert_same_rows(with_row_number(rows, ["key"], "id", "number"), expected)
 
 
 def test_a_quantile_is_the_first_value_to_reach_its_share(frame):
