@@ -34,7 +34,11 @@ def test_wand_retrieves_exactly_what_scoring_every_entry_does(entries, queries,
         rarity = {term: log(1 + (len(entries) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in query}
         return sum(rarity[term] * entry.count(term) * 2.2 / (entry.count(term) + damping) for term in query)
 
-    scores = [(q, e, bm25(query, entry) / bm25(set(entry), entry)) for q, query in enumerate(queries) for e, entry in enumerate(entries)]
+    scores = [
+        (q, e, bm25(query, entry) / bm25(set(entry), entry))
+        for q, query in enumerate(queries)
+        for e, entry in enumerate(entries)
+    ]
     index = Bm25Index(np.concatenate(entries), np.array(list(map(len, entries))), block_entries)
     pairs = [(q, term) for q, query in enumerate(queries) for term in query if term in holders]
     hits = index.search(*np.array(pairs, np.int64).reshape(-1, 2).T, threshold)

@@ -17,7 +17,8 @@ def test_terms_are_lower_cased_words_with_their_frequencies(corpus):
 
 
 def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(frame):
-    cases = [([1, 1, 1], [1, 1, 0]), ([1], [4]), ([0.2, 3.5, 7], [0.9, 3.5, 1.25]), ([100, 1], [1, 100]), ([1, 0], [0, 1])]
+    cases = [([1, 1, 1], [1, 1, 0]), ([1], [4]), ([0.2, 3.5, 7], [0.9, 3.5, 1.25])]
+    cases += [([100, 1], [1, 100]), ([1, 0], [0, 1])]
     rows = [
         (case, trial, side, [(f"{trial} {term}", float(weight)) for term, weight in enumerate(weights) if weight])
         for case, pair in enumerate(cases)

@@ -65,7 +65,8 @@ def test_weights_and_scores_equal_a_plain_model_and_beat_word_counts_on_unseen_t
     assert sum(row.score - row.unigram_score for row in found if not row.trains) > 0
 
     own_counts = ((text, count([text])) for text in training)
-    buckets, parts = zip(*(estimates(token, counts, words, own) for text, own in own_counts for token in ngrams_of(text)))
+    deleted = (estimates(token, counts, words, own) for text, own in own_counts for token in ngrams_of(text))
+    buckets, parts = zip(*deleted)
     unrounded = mixture_weights(np.array(buckets), np.array(parts).T, np.ones(len(buckets)))
     assert np.abs(model.weights - unrounded).max() < 0.03
 

@@ -25,8 +25,10 @@ def test_each_stage_takes_effect_and_keeps_the_clean_documents(spark, corpus_fol
         assert rows.dtypes == source.dtypes and sorted(row.doc_id for row in rows_of(rows)) == kept
 
     texts = {1: docs[0].text, 2: long, 7: f"{prose(7, 80, 'fi')} <EMAIL>"}
-    assert_same_rows(rows.select("doc_id", "text", "n_chars", "original"), [(i, t, len(t), "original") for i, t in texts.items()])
-    packed, encode = corpus_pipeline.run(spark, data_dir).groupBy("doc_id").sum("length"), plain_ids("word_bpe_49k.json")
+    masked = rows.select("doc_id", "text", "n_chars", "original")
+    assert_same_rows(masked, [(i, text, len(text), "original") for i, text in texts.items()])
+    packed = corpus_pipeline.run(spark, data_dir).groupBy("doc_id").sum("length")
+    encode = plain_ids("word_bpe_49k.json")
     assert_same_rows(packed, [(i, len(encode(text)) + 1) for i, text in texts.items()])
 
 

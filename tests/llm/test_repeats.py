@@ -46,7 +46,7 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(entries):
     strings, copies = [text.encode() for text, _ in entries], [count for _, count in entries]
     suffixes = [(text[i:], count) for text, count in zip(strings, copies) for i in range(len(text))]
     expected = [
-        max((len(commonprefix([own, other])) for j, (other, _) in enumerate(suffixes) if j != i or count > 1), default=0)
+        max(len(commonprefix([own, other])) * (j != i or count > 1) for j, (other, _) in enumerate(suffixes))
         for i, (own, count) in enumerate(suffixes)
     ]
     assert index_of(strings, copies).matching_statistics().tolist() == expected

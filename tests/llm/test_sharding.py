@@ -21,7 +21,8 @@ def test_every_shard_fits_and_no_bucket_is_split_needlessly(spark, any_corpus_di
 
 
 def test_rows_with_one_id_are_split_by_their_text_and_repeated_rows_into_pages(corpus):
-    docs = corpus([*[Document(1, "x" * 40)] * 5, *(Document(None, f"{i:60}") for i in range(6)), Document(2, "y" * 150)])
+    nameless = [Document(None, f"{i:60}") for i in range(6)]
+    docs = corpus([*[Document(1, "x" * 40)] * 5, *nameless, Document(2, "y" * 150)])
     sizes = rows_of(assign_shards(docs, 100).selectExpr("shard", "length(text) AS size").groupBy("shard").sum("size"))
     assert sorted(size for _, size in sizes) == [40, *[60] * 6, 80, 80, 150]
     assert sorted(shard.partition("-")[2] for shard, size in sizes if size in (40, 80)) == ["", "1", "2"]

@@ -65,8 +65,9 @@ def test_exactly_one_whole_row_of_each_group_stays(corpus):
     text, other = prose(1, 3000), prose(2, 50)
     copies = [Document(None, text), Document(7, text.upper()), Document(5, f"{text} more"), Document(6, text)]
     repeated = [Document(8, other, source="b"), Document(8, other, source="a"), Document(8, other, source="a")]
-    docs = corpus([*copies, *repeated, Document(8, "another"), Document(None, "alone"), Document(9, None), Document(10, "")])
+    singles = [Document(8, "another"), Document(None, "alone"), Document(9, None)]
+    docs = corpus([*copies, *repeated, *singles, Document(10, "")])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    expected = [copies[2], repeated[1], Document(8, "another"), Document(None, "alone"), Document(9, None)]
+    expected = [copies[2], repeated[1], *singles]
     assert_same_rows(kept.select(*Document._fields), expected)
