@@ -32,7 +32,7 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, budget: int = BATCH_
 
 def decoded(texts: pa.Array) -> list[str]:
     """UTF-8 values as strings, with U+FFFD for bytes that are not UTF-8."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

@@ -1,31 +1,35 @@
 """Turning texts into token ids with a given vocabulary of the ``tokenizers`` library."""
 
 import os
-import re
-from collections.abc import Sequence
-from itertools import batched, chain
+from collections.abc import Iterable
+from itertools import batched
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from stewardry.llm.arrays import decoded, slices
+from stewardry.llm.arrays import as_binary, decoded, from_binary
 from stewardry.llm.corpus import shared
 from stewardry.sources.files import Files, join
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
-_CHARACTERS_AT_ONCE = 1 << 16
+_REMEMBERED_BYTES = 16 << 20
+
+# The kinds of bytes that decide where a word starts. The last is the next-to-last byte of white space beyond ASCII.
+_SPACE, _LETTER, _MARK, _IN_WIDE_SPACE = 1, 2, 4, 8
+_KINDS = {_SPACE: whitespace, _LETTER: ascii_letters, _MARK: ",.;:!?", _IN_WIDE_SPACE: "\x80\x81\x9a\xc2"}
+_BYTE_KINDS = bytes(sum(kind for kind, members in _KINDS.items() if chr(byte) in members) for byte in range(256))
 
 # A rare word that is put between words which are encoded in one call, to tell their ids apart afterwards.
 _DIVIDER = " ~"
 
 # A vocabulary is used word by word only if that gives the right ids for these texts.
-_PROBES = ("It's one of the 1,234 so-called  Tests (of é, ß and 漢字).\n\n In\ta row \n", " a   b ", "")
+_PROBES = ("It's one of the 1,234 so-called  Tests (of é, ß and 漢字).\n\n In\ta row: no.com!\n", " a   b ", "")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -35,11 +39,21 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return join(folder or f"file://{os.path.abspath(os.environ[FOLDER_VARIABLE])}", name)
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Whether a word starts at each byte: where white space begins, or a punctuation mark follows an ASCII letter."""
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    here, before = kinds[2:], kinds[1:-1]
+    follows_space = (before & _SPACE | kinds[:-2] & _IN_WIDE_SPACE) != 0
+    starts = np.zeros(len(data) + 1, bool)
+    starts[2:-1] = (here == _SPACE) & ~follows_space | (here == _MARK) & (before == _LETTER)
+    return starts
+
+
 class Encoder:
     """Encodes texts without adding special tokens; their strings in a text are ordinary text.
 
-    Byte-level vocabularies never merge across the space before a word. So each distinct word is encoded once and
-    remembered, up to a fixed number, which gives the ids of the whole text several times faster.
+    Byte-level vocabularies never merge across the start of a word. So each distinct word is encoded once and
+    remembered, up to a fixed size, which gives the ids of the whole text several times faster.
     """
 
     def __init__(self, definition: str):
@@ -51,46 +65,55 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         (self._divider,) = self._whole([_DIVIDER])
-        self.goes_by_word = bool(self._divider) and self._by_word(_PROBES) == self._whole(_PROBES)
+        probes = pa.array(_PROBES, pa.binary())
+        self.goes_by_word = bool(self._divider) and self._by_word(probes).to_pylist() == self._whole(_PROBES)
 
     def __reduce__(self):
         return type(self), (self._definition,)
 
     def encode(self, texts: pa.Array, end_id: int) -> list[bytes]:
         """The ids of each UTF-8 text and then ``end_id``, as the bytes of an array of ``dtype``."""
-        texts, end = decoded(texts), np.array(end_id, self.dtype).tobytes()
-        encode = self._by_word if self.goes_by_word else self._whole
-        parts = slices(np.array([len(text) for text in texts]), _CHARACTERS_AT_ONCE)
-        return [ids + end for part in parts for ids in encode(texts[part])]
+        encoded = self._by_word(texts).to_pylist() if self.goes_by_word else self._whole(decoded(texts))
+        end = np.array(end_id, self.dtype).tobytes()
+        return [ids + end for ids in encoded]
 
-    def _whole(self, texts: Sequence[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _whole(self, texts: Iterable[str]) -> list[bytes]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encodings]
 
-    def _by_word(self, texts: Sequence[str]) -> list[bytes]:
-        known = self._known
-        word_lists = [re.split(r" (?=\S)", text) if re.search(r" (?!\S)", text) else text.split(" ") for text in texts]
-        openings = self._whole([words.pop(0) for words in word_lists])
-        new = list(set(chain.from_iterable(word_lists)).difference(known))
-        for words in batched(new, 500):
-            known.update(zip(words, self._after_space(words)))
-        encoded = [opening + b"".join(map(known.__getitem__, words)) for opening, words in zip(openings, word_lists)]
-        is_full = len(known) > _REMEMBERED_WORDS
-        for word in new:
-            if is_full or len(word) > _LONGEST_REMEMBERED:
-                del known[word]
-        return encoded
-
-    def _after_space(self, words: Sequence[str]) -> list[bytes]:
-        """The ids of each word with a space before it."""
-        (data,) = self._whole([" " + f"{_DIVIDER} ".join(words) + _DIVIDER])
-        ids = np.frombuffer(data, self.dtype)
-        ends = ((np.flatnonzero(ids == ids[-1]) + 1) * ids.itemsize).tolist()
-        if len(ends) != len(words):
-            return self._whole([f" {word}" for word in words])
-        return [data[start : end - len(self._divider)] for start, end in zip([0, *ends], ends)]
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        data, text_bounds = from_binary(texts, np.uint8)
+        is_bound = _word_starts(data)
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        words = as_binary(data, word_bounds).dictionary_encode()
+        ids, id_bounds = from_binary(self._ids_of(words.dictionary).take(words.indices), np.uint8)
+        return as_binary(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memory is looked up among them, since they make the smaller hash table."""
+        places = pc.index_in(self._known_words, words)
+        remembered = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), remembered)
+        new_ids = pa.array(self._encode_words(decoded(words.take(new))), pa.binary())
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if self._known_words.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate((remembered, new))))
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words that start with white space are encoded many to a call, unless one of them holds the divider."""
+        found = {}
+        for group in batched((word for word in words if word[0] in " \n"), 200):
+            (data,) = self._whole([_DIVIDER.join(group) + _DIVIDER])
+            ids = np.frombuffer(data, self.dtype)
+            ends = ((np.flatnonzero(ids == ids[-1]) + 1) * ids.itemsize).tolist()
+            if len(ends) == len(group):
+                found.update(zip(group, [data[a : b - len(self._divider)] for a, b in zip([0, *ends], ends)]))
+        return [found[word] if word in found else self._whole([word])[0] for word in words]
 
 
 def shared_encoder(spark: SparkSession, path: str, end_id: int) -> tuple[Broadcast, np.dtype]:

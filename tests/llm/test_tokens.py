@@ -12,7 +12,7 @@ from stewardry.llm import tokens
 from stewardry.llm.tokens import Encoder, vocabulary_file
 from tests.llm.documents import prose
 
-_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0 ́'~.7Σİ漢😀\0", "  ", " ", " ", "'s", "the", "Word", "<|endoftext|>"]
+_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0   　́'~.,7éΣİ漢😀\0", "  ", " ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -38,7 +38,7 @@ def test_going_word_by_word_gives_the_ids_of_the_whole_text(plain_ids, name):
 
 
 def test_a_full_memory_of_words_changes_no_id(plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 0)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 0)
     text, name = prose(1, 2000), "byte_bpe_50k.json"
     assert ids_of(encoder_of(name), [text, text]) == [[*plain_ids(name)(text), 0]] * 2
 
