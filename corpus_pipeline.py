@@ -4,6 +4,8 @@ Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the data
 before it kept. All but the last return the columns that they were given. An empty table passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from stewardry.llm.language_id import keep_identified, learn_profiles
 from stewardry.llm.pii import mask_personal_data
 from stewardry.llm.queries import read_benchmark, training_pieces
 from stewardry.llm.simhash import drop_near_duplicates
+from stewardry.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
