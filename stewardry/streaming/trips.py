@@ -50,6 +50,7 @@ def stream_trips_bronze(
         if backfill is not None:
             (first,) = batch.agg(F.min("row_no")).first()
             batch = not_among(batch, bronze.read(backfill).where(F.col("row_no") >= first), "row_no")
+        bronze.compact_if_due()
         bronze.append(batch, merge_schema=True, load=load, backfill=backfill)
 
     job.run(job.read("trips"), store)
