@@ -13,7 +13,7 @@ longer anchors, and at last with the whole window as the anchor, which only equa
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from math import isqrt
+from math import inf, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +59,32 @@ def _repeated_spans(texts: DataFrame, window: int, choices: Sequence[int], ancho
     ``choices`` says among how many substrings a window picks its anchor: now, and in each further pass.
     """
     texts = texts.where(F.length("data") >= window)
-    segments = stored(_segments(texts, window, choices[0]), "segments")
+    segments = _with_recurring_anchor(stored(_segments(texts, window, choices[0]), "segments"))
+    fetched = _fetch_distinct(texts, segments, anchor_bytes if len(choices) > 1 else inf)
+    marks = _mark_long_matches(fetched.where(~F.col("crowded")), window)
+    if not fetched.where("crowded").isEmpty():
+        marks = marks.union(_repeated_spans(fetched.where("crowded"), window, choices[1:], anchor_bytes))
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*((span[side] + F.col("start")).alias(side) for side in ("start", "end")))
+
+    places = lookup(segments.select("key", "start", "digest"), marks, {"digest": "key"}, "inner")
+    return places.groupBy("key").agg(F.flatten(F.collect_set(F.transform("spans", shifted))).alias("spans"))
+
+
+def _with_recurring_anchor(segments: DataFrame) -> DataFrame:
+    """The segments that may hold a repeated window."""
+    recurs = (F.sum("copies") > 1) | F.max("periodic")
+    anchors = segments.groupBy("anchor").agg(recurs.alias("recurs")).where("recurs")
+    return stored(lookup(segments, anchors, ["anchor"], "left_semi"), "recurring-segments")
+
+
+def _fetch_distinct(texts: DataFrame, segments: DataFrame, anchor_bytes: float) -> DataFrame:
+    """Each distinct segment as a text of its own (key, data, copies), with its anchor and whether that is crowded."""
     distinct = segments.groupBy("anchor", "digest", "length").agg(
-        F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
-        F.max("periodic").alias("periodic"),
-        F.min(F.struct("key", "start")).alias("first"),
+        F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )
-    recurring = (F.sum("copies") > 1) | F.max("periodic")
-    crowded = (F.sum("length") > anchor_bytes) & F.lit(len(choices) > 1)
-    anchors = distinct.groupBy("anchor").agg(recurring.alias("recurring"), crowded.alias("crowded")).where("recurring")
+    anchors = distinct.groupBy("anchor").agg((F.sum("length") > anchor_bytes).alias("crowded"))
     wanted = F.collect_list(F.struct("anchor", "digest", "first.start", "length", "copies", "crowded")).alias("wanted")
     requests = lookup(distinct, anchors, ["anchor"], "inner").groupBy("first.key").agg(wanted)
 
@@ -78,16 +95,7 @@ def _repeated_spans(texts: DataFrame, window: int, choices: Sequence[int], ancho
 
     holders = texts.select("key", "data").dropDuplicates(["key"]).join(requests, "key")
     cut_out = let(F.col("data"), lambda text: F.transform("wanted", lambda segment: fetch(text, segment)))
-    fetched = stored(holders.select(F.inline(cut_out)), "recurring-segments")
-    marks = _mark_long_matches(fetched.where(~F.col("crowded")), window)
-    if not fetched.where("crowded").isEmpty():
-        marks = marks.union(_repeated_spans(fetched.where("crowded"), window, choices[1:], anchor_bytes))
-
-    def shifted(span: Column) -> Column:
-        return F.struct(*((span[side] + F.col("start")).alias(side) for side in ("start", "end")))
-
-    places = lookup(segments.select("key", "start", "digest"), marks, {"digest": "key"}, "inner")
-    return places.groupBy("key").agg(F.flatten(F.collect_set(F.transform("spans", shifted))).alias("spans"))
+    return stored(holders.select(F.inline(cut_out)), "distinct-segments")
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
