@@ -35,15 +35,17 @@ class LeakRules:
 
     A chunk of at most ``chunk_words`` is retrieved if it gets ``min_score`` of the score for its own words. A word of
     the item is matched if it lies in a run of ``run_words`` that the passages have too. The item has leaked if
-    ``min_overlap`` of its question or of its whole is matched, and that is ``min_words`` or all its words. An item
-    shorter than one run proves nothing and never counts. An index takes about ``index_bytes`` of item text.
+    ``min_overlap`` of its question or of its whole is matched, and that is ``min_words`` or all its words; or if
+    ``excerpt_words`` in a row are. An item shorter than one run proves nothing and never counts. An index takes about
+    ``index_bytes`` of item text.
     """
 
-    chunk_words: int = 64
+    chunk_words: int = 16
     min_score: float = 0.4
     run_words: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
+    excerpt_words: int = 13
     index_bytes: int = 8 << 20
 
 
@@ -135,7 +137,9 @@ class ItemIndex:
             answer |= matched(terms[len(question) :])
         overlaps = tuple(part.mean() if len(part) else None for part in (question, answer))
         is_enough = whole.sum() >= min(rules.min_words, len(terms))
-        return overlaps if is_enough and max(overlaps[0] or 0, whole.mean()) >= rules.min_overlap else None
+        is_most = is_enough and max(overlaps[0] or 0, whole.mean()) >= rules.min_overlap
+        starts, lengths = runs(whole)
+        return overlaps if is_most or lengths[whole[starts]].max() >= rules.excerpt_words else None
 
 
 def _leak_columns(items: DataFrame, rules: LeakRules) -> Iterator[Column]:

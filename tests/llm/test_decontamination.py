@@ -64,6 +64,7 @@ def test_question_and_answer_are_verified_wherever_they_stand(corpus, frame, ind
     cases += [
         (question.upper().replace(" ", "!, "), [(1, 1.0, 0.0)]),
         (" ".join(question.split()[:30]), [(1, 0.75, 0.0)]),
+        (" ".join(long.split()[103:133]), [(2, 0.1, 0.0)]),
         (f"{prose(1, 5000)} {long}. The answer is 42.", [(2, 1.0, 1.0)]),
         (" ".join(sorted(question.split())), []),
         (f"{prose(2, 50)} {answer}", []),
