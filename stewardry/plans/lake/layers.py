@@ -1,7 +1,7 @@
 """The lake's layers: bronze holds the sources as landed, silver the cleaned data, gold the aggregates."""
 
 from collections.abc import Callable, Collection
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from stewardry.functions.text import is_among
 from stewardry.functions.times import day_text, minutes_between
 from stewardry.operators.changes import not_among
 from stewardry.operators.profiling import content_name, row_counts
-from stewardry.operators.quality import QualityRule, failing
+from stewardry.operators.quality import failing
 from stewardry.plans.trips.codes import CODE_MASTERS, publish_code_masters
 from stewardry.plans.trips.quality import (
     QUARANTINE,
@@ -24,7 +24,7 @@ from stewardry.plans.trips.quality import (
 from stewardry.plans.zones.deliveries import BRONZE_ZONES
 from stewardry.plans.zones.golden import standardized_zones, with_match_key
 from stewardry.plans.zones.integrity import trip_ends
-from stewardry.session import run_together
+from stewardry.session import computed_once, run_together
 from stewardry.sources.daily import DailyTable
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import (
@@ -114,8 +114,8 @@ class TripLayers:
         self.trips = self._bronze.read(version).select(*COLUMNS["trips"])
         references = zones.unionByName(code_lists, allowMissingColumns=True)
         self.load = Load(f"{_BUILD} {content_name(references)}", version)
-        self._rules: Callable[[], list[QualityRule]] = cache(lambda: trip_rules(self.trips, zones, code_lists))
-        self._days_changed_since = cache(self._days_changed_since)
+        self._rules = computed_once(lambda: trip_rules(self.trips, zones, code_lists))
+        self._days_changed_since = computed_once(self._days_changed_since)
 
     def clean(self) -> None:
         silver = DailyTable(self._lake, SILVER_TRIPS, PICKUP)

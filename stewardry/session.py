@@ -3,6 +3,8 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,3 +45,14 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def computed_once(function: Callable) -> Callable:
+    """Like ``cache``, for steps that run together: the first to ask computes the value and the others wait for it."""
+    cached, lock = cache(function), Lock()
+
+    def ask(*arguments: Any) -> Any:
+        with lock:
+            return cached(*arguments)
+
+    return ask
