@@ -9,7 +9,7 @@ block sends its distinct n-grams, as 62-bit hashes with their counts, to shards
 up and answers each block with the totals, in the order asked. However frequent an n-gram is, a block sends it once.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -38,7 +38,7 @@ from stewardry.llm.corpus import doc_id, shuffle_partitions, stored, text_bytes,
 MAX_ORDER = 3
 NGRAMS_PER_SHARD = 1_000_000
 
-# The shards are served in this many waves, so that only that share of the n-grams is in shuffle files at a time.
+# Shards and blocks are served in this many waves, so that only that share of the n-grams is in shuffle files at a time.
 WAVES = 3
 
 _BUCKETS_PER_ORDER = 64
@@ -122,14 +122,13 @@ class InterpolatedModel:
 
         shards = WAVES * max(shuffle_partitions(spark), -(-order * tokens // (WAVES * NGRAMS_PER_SHARD)))
         questions = (_questions(self._blocks, order, wave, shards, self._count_type) for wave in range(WAVES))
-        answers = [stored(_answers(asked, self._count_type), "ngram-counts") for asked in questions]
-        self._answers = reduce(DataFrame.unionByName, answers)
+        self._answers = _stored_in_turn((_answers(asked, self._count_type) for asked in questions), "ngram-counts")
         (distinct_tokens,) = self._answers.groupBy().sum("distinct_tokens").first()
         self._totals = _Totals(order, documents, train_tokens, distinct_tokens or 0)
         self.weights = self._learn_weights()
 
-    def _per_block(self, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """Apply ``work(totals, block, n-gram ids, counts by id)`` to each block and the answers that it got."""
+    def _per_block(self, work: Callable[..., pa.Table], schema: str) -> Iterator[DataFrame]:
+        """Wave by wave, apply ``work(totals, block, n-gram ids, counts by id)`` to each block and its answers."""
         totals, count_type = self._totals, self._count_type
 
         def with_counts(rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -138,11 +137,18 @@ class InterpolatedModel:
             counts, _ = from_binary(answers.sort_by("shard")["counts"], count_type)
             return work(totals, block, ids.reshape(totals.order, -1), counts.astype(np.int64))
 
-        return self._blocks.groupBy("block").cogroup(self._answers.groupBy("block")).applyInArrow(with_counts, schema)
+        for wave in range(WAVES):
+            in_wave = F.pmod(F.xxhash64("block"), F.lit(WAVES)) == wave
+            blocks, answers = (rows.where(in_wave).groupBy("block") for rows in (self._blocks, self._answers))
+            yield blocks.cogroup(answers).applyInArrow(with_counts, schema)
 
     def _learn_weights(self) -> np.ndarray:
-        cells = self._per_block(_held_out_cells, "cell bigint, tokens bigint").groupBy("cell").sum("tokens")
-        cells, tokens = (column.to_numpy() for column in stored(cells, "histogram").toArrow().sort_by("cell").columns)
+        def summed(cells: DataFrame) -> DataFrame:
+            return cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+
+        waves = map(summed, self._per_block(_held_out_cells, "cell bigint, tokens bigint"))
+        histogram = summed(_stored_in_turn(waves, "histogram")).toArrow().sort_by("cell")
+        cells, tokens = (column.to_numpy() for column in histogram.columns)
         buckets, *levels = np.unravel_index(cells, _histogram_shape(self._totals.order))
         estimates = np.where(np.array(levels) == _LEVELS - 1, 0, 0.5 ** (np.array(levels) / 2))
         return mixture_weights(buckets, estimates, tokens)
@@ -153,10 +159,12 @@ class InterpolatedModel:
         ``score`` is the model's and ``unigram_score`` that of word counts with one added to each. Without any training
         row both are 0, since every token is then the one unknown word.
         """
-        return self._per_block(
+        waves = self._per_block(
             partial(_score, weights=self.weights),
             "doc_id bigint, trains boolean, n_tokens bigint, n_known bigint, unigram_score double, score double",
-        ).withColumn("train_tokens", F.lit(self._totals.tokens).cast("bigint"))
+        )
+        scores = _stored_in_turn((wave.hint("rebalance") for wave in waves), "scores")
+        return scores.withColumn("train_tokens", F.lit(self._totals.tokens).cast("bigint"))
 
 
 def mixture_weights(buckets: np.ndarray, estimates: np.ndarray, tokens: np.ndarray, steps: int = 200) -> np.ndarray:
@@ -178,6 +186,10 @@ def mixture_weights(buckets: np.ndarray, estimates: np.ndarray, tokens: np.ndarr
     return weights
 
 
+def _stored_in_turn(waves: Iterable[DataFrame], label: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [stored(wave, label) for wave in waves])
+
+
 def _in_blocks(docs: DataFrame, trains: Column) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(bounded(batches, "data")):
