@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,9 +34,9 @@ def matched_characters(a: Column, b: Column) -> Column:
                 total += size
         return total
 
-    @F.pandas_udf("int")
-    def count_matched(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series(map(count, left, right), dtype="int32")
+    @F.arrow_udf("int")
+    def count_matched(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(map(count, left.to_pylist(), right.to_pylist()), pa.int32())
 
     # The flag keeps the optimiser from copying the call into a later filter and paying for it twice.
     return count_matched.asNondeterministic()(a, b)

@@ -8,6 +8,8 @@ measure is computed for the rest. Pairs come back once, as id_a < id_b with name
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
+from itertools import combinations, pairwise
 from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +27,12 @@ LONG_NAME = 48
 # Up to this length names allow so few edits that the complete search is also the cheapest.
 SHORT_NAME = 12
 
-# Each name becomes about a hundred signatures, so a task gets far fewer names than a scan would give it.
-NAMES_PER_TASK = 50_000
+# Segments shorter than this are shared by many names by chance, so a signature is made of two of them. That holds up
+# to this many edits; beyond, a pair of segments could stand in too many places.
+SELECTIVE_SEGMENT, PAIRED_EDITS = 4, 7
+
+# Each name becomes a few hundred signatures, so a task gets far fewer names than a scan would give it.
+NAMES_PER_TASK = 20_000
 
 # Where the signatures are too many to broadcast, each task gets about this many of the longer names'.
 SIGNATURES_PER_TASK = 500_000
@@ -36,6 +42,9 @@ NAMES_PER_PIECE = 1000
 
 _GAP = "(longer.length - shorter.length)"
 
+# The segments that make one signature, each as its number, start and size.
+_Cut = tuple[tuple[int, int, int], ...]
+
 
 @dataclass(frozen=True)
 class _Tolerance:
@@ -47,6 +56,7 @@ class _Tolerance:
 
     threshold: Fraction
     substitutes: bool
+    paired_edits: int = PAIRED_EDITS
 
     @classmethod
     def of(cls, threshold: float, substitutes: bool) -> "_Tolerance":
@@ -64,6 +74,7 @@ class _Tolerance:
         """The least length of the shorter name, as a share of the longer."""
         return self.threshold if self.substitutes else self.threshold / (2 - self.threshold)
 
+    @cache
     def edits(self, longer: int, shorter: int) -> int:
         if self.substitutes:
             return floor(longer * (1 - self.threshold))
@@ -74,21 +85,25 @@ class _Tolerance:
             return _floor_times(longer, 1 - self.threshold)
         return f"(2 * {_floor_times(f'{longer} + {shorter}', 1 - self.threshold / 2)} - {longer} - {shorter})"
 
-    def segments(self, length: int) -> list[tuple[int, int]]:
-        """(start, size) of even segments, one more than the edits that any shorter partner may have."""
-        count = max(self.edits(length, length), self.edits(length, length - 1)) + 1
-        bounds = [i * length // count for i in range(count + 1)]
-        return [(start, end - start) for start, end in zip(bounds, bounds[1:])]
-
-    def places(self, longer: int, shorter: int) -> Iterator[tuple[int, int, int]]:
-        """(segment, start, size): where a segment of the longer name must be looked for in the shorter."""
-        edits, gap = self.edits(longer, shorter), longer - shorter
-        if gap > edits:
+    @cache
+    def segments(self, length: int) -> tuple[_Cut, int]:
+        """Even segments of a name, and how many of them even the most edits of a shorter partner leave untouched."""
+        edits = max(self.edits(length, length), self.edits(length, length - 1))
+        untouched = 2 if edits <= self.paired_edits and edits + 2 <= length < SELECTIVE_SEGMENT * (edits + 1) else 1
+        bounds = [i * length // (edits + untouched) for i in range(edits + untouched + 1)]
+        return tuple((i, start, end - start) for i, (start, end) in enumerate(pairwise(bounds))), untouched
+
+    def places(self, longer: int, shorter: int, found: _Cut = (), shift: int = 0) -> Iterator[_Cut]:
+        """Where untouched segments of the longer name must be looked for in the shorter, after those ``found``."""
+        segments, untouched = self.segments(longer)
+        if len(found) == untouched:
+            yield found
             return
-        for segment, (start, size) in enumerate(self.segments(longer)[: edits + 1]):
-            for shift in range(-segment, segment + 1, 1 if self.substitutes else 2):
-                if abs(gap + shift) <= edits - segment and 0 <= start + shift <= shorter - size:
-                    yield segment, start + shift, size
+        edits, gap = self.edits(longer, shorter), longer - shorter
+        for skipped, (segment, start, size) in enumerate(segments[found[-1][0] + 1 if found else 0 :]):
+            for moved in range(shift - skipped, shift + skipped + 1, 1 if self.substitutes else 2):
+                if abs(gap + moved) <= edits - segment + len(found) and 0 <= start + moved <= shorter - size:
+                    yield from self.places(longer, shorter, (*found, (segment, start + moved, size)), moved)
 
 
 @dataclass(frozen=True)
@@ -196,15 +211,20 @@ def _segment_candidates(names: _Names, tolerance: _Tolerance, placed_up_to: int
 
     This is the partition filter of Li et al., "Pass-Join" (2011). Cut the longer name into more segments than it
     may have edits. Then some segment i (from 0) is untouched, with exactly i edits before it and the rest after
-    it, so it occurs in the shorter name at one of a few known places.
+    it, so it occurs in the shorter name at one of a few known places. With one more segment, a later segment j is
+    untouched too, with exactly j - 1 edits before it.
     """
     lengths, every_name = range(1, placed_up_to + 1), names.in_tasks()
 
-    def placed(rows: DataFrame, cuts: list[tuple[int, ...]]) -> DataFrame:
-        # The cuts depend on the threshold alone and are a few thousand rows.
-        table = small_table(rows.sparkSession, cuts, "length int, longer int, segment int, start int, size int")
-        signature = "xxhash64(block, longer, segment, substring(name, start + 1, size)) AS signature"
-        return rows.join(F.broadcast(table), "length").selectExpr(signature, "id", "length", "bits", "segment", "start")
+    def placed(rows: DataFrame, cuts: dict[int, list[tuple[int, _Cut]]]) -> DataFrame:
+        # The cuts depend on the threshold alone and are some ten thousand. A lone segment is its own second.
+        listed = [(length, [(n, *cut[0], *cut[-1]) for n, cut in own]) for length, own in cuts.items()]
+        fields = "longer int, segment int, start int, size int, segment2 int, start2 int, size2 int"
+        table = small_table(rows.sparkSession, listed, f"length int, cuts array<struct<{fields}>>")
+        rows = rows.join(F.broadcast(table), "length").select(*rows.columns, F.inline("cuts"))
+        texts = "substring(name, start + 1, size), substring(name, start2 + 1, size2)"
+        signature = f"xxhash64(block, longer, segment, segment2, {texts}) AS signature"
+        return rows.selectExpr(signature, "id", "length", "bits", "segment", "start")
 
     def unplaced(rows: DataFrame, last_segment: str, step: int) -> DataFrame:
         signature = f"xxhash64(block, substring(name, segment * {step} + 1, {gram})) AS signature"
@@ -216,8 +236,8 @@ def _segment_candidates(names: _Names, tolerance: _Tolerance, placed_up_to: int
     long_names = every_name.where(F.col("length") > LONG_NAME)
     their_partners = every_name.where(F.col("length") > floor(LONG_NAME * tolerance.shortest_share))
 
-    own_cuts = [(n, n, i, *cut) for n in lengths for i, cut in enumerate(tolerance.segments(n))]
-    partner_cuts = [(m, n, *place) for n in lengths for m in lengths[:n] for place in tolerance.places(n, m)]
+    own_cuts = {n: [(n, cut) for cut in combinations(*tolerance.segments(n))] for n in lengths}
+    partner_cuts = {m: [(n, cut) for n in lengths[m - 1 :] for cut in tolerance.places(n, m)] for m in lengths}
     most_edits = _floor_times("length", tolerance.edits_per_character)
     index = placed(every_name, own_cuts).union(unplaced(long_names, most_edits, gram))
     probes = placed(every_name, partner_cuts).union(unplaced(their_partners, f"length - {gram}", 1))
