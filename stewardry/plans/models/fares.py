@@ -1,8 +1,9 @@
 """The fare to expect for a trip, and the fares that pass the rules but are implausible."""
 
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ _MEASURES = ("trip_distance", "minutes", "fare_amount")
 _STEPS_PER_DOUBLING = 8
 
 # In each pass of the fit, a cell whose fare is off by this share of its size counts half.
-_TOLERANCES = (0.1, 0.03, 0.01)
+_TOLERANCES = (0.3, 0.1, 0.03, 0.01, 0.01, 0.01)
 
 # The tariff that a fit starts from counts like this share of one trip, which settles what few trips leave open.
 _PRIOR_WEIGHT = 0.01
@@ -65,32 +66,24 @@ def _bounded(name: str) -> Column:
 def _robust_fit(cells: DataFrame, start: list[float]) -> DataFrame:
     """Per ratecodeid, its trips and the weights w0, w1, w2 of x0, x1, x2 that give y, drawn towards ``start``.
 
-    Each pass solves weighted least squares by Cramer's rule, and a cell weighs less the further the last pass was off.
+    Each pass solves weighted least squares, and a cell weighs less the further the last pass was off. The grid bounds
+    the cells of a code, however many trips it has.
     """
 
-    def determinant(matrix: list[list[str]]) -> str:
-        (a, b, c), (d, e, f), (g, h, i) = matrix
-        return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"
-
-    def total(term: str) -> str:
-        return f"sum({term}) OVER (PARTITION BY ratecodeid)"
-
-    fitted = cells.selectExpr("*", *(f"{weight}D AS w{i}" for i, weight in enumerate(start)))
-    prior = f"{_PRIOR_WEIGHT}D * {total('weight')} / {total('trips')}"
-    pairs = combinations_with_replacement(range(3), 2)
-    sums = [f"{total(f'weight * x{i} * x{j}')} + {prior} * {int(i == j)} AS a{i}{j}" for i, j in pairs]
-    sums += [f"{total(f'weight * x{i} * y')} + {prior} * {start[i]}D AS b{i}" for i in range(3)]
-    matrix = [[f"a{min(i, j)}{max(i, j)}" for j in range(3)] for i in range(3)]
-    solved = [
-        f"{determinant([*matrix[:i], ['b0', 'b1', 'b2'], *matrix[i + 1 :]])} / {determinant(matrix)} AS w{i}"
-        for i in range(3)
-    ]
-    for tolerance in _TOLERANCES:
-        weight = f"trips / (1 + pow((y - w0 * x0 - w1 * x1 - w2 * x2) / {tolerance}D, 2)) AS weight"
-        fitted = fitted.selectExpr(*cells.columns, weight).selectExpr("*", *sums).selectExpr(*cells.columns, *solved)
-    # Rounding hides the last digits, which depend on the order in which the sums were taken.
-    weights = (F.round(F.max(f"w{i}"), 5).alias(f"w{i}") for i in range(3))
-    return fitted.groupBy("ratecodeid").agg(F.sum("trips").alias("trips"), *weights)
+    def fit(own: pa.Table) -> pa.Table:
+        x = np.column_stack([own[name] for name in ("x0", "x1", "x2")])
+        y, trips = own["y"].to_numpy(), own["trips"].to_numpy()
+        solved = np.array(start)
+        for tolerance in _TOLERANCES:
+            weights = trips / (1 + ((y - x @ solved) / tolerance) ** 2)
+            pull = x.T * (weights / weights.sum() * trips.sum() / _PRIOR_WEIGHT)
+            solved = np.linalg.solve(pull @ x + np.eye(3), pull @ y + start)
+        # Rounding hides the last digits, which depend on the order in which the sums were taken.
+        rounded = {f"w{i}": [weight] for i, weight in enumerate(solved.round(5))}
+        return pa.table({"ratecodeid": own["ratecodeid"][:1], "trips": [trips.sum()], **rounded})
+
+    schema = "ratecodeid bigint, trips bigint, w0 double, w1 double, w2 double"
+    return cells.groupBy("ratecodeid").applyInArrow(fit, schema)
 
 
 def fit_fares(trips: DataFrame) -> FareModel:
@@ -109,7 +102,7 @@ def fit_fares(trips: DataFrame) -> FareModel:
     scaled = dict(zip(("x0", "x1", "x2", "y"), [*parts, f"fare_amount / {money}D"]))
     cells = cells.selectExpr("ratecodeid", "trips", *(f"{v} / ({' + '.join(parts)}) AS {k}" for k, v in scaled.items()))
 
-    pooled = _robust_fit(cells.withColumn("ratecodeid", F.col("trips") > 0), [1 / 3] * 3).first()
+    pooled = _robust_fit(cells.withColumn("ratecodeid", F.lit(0).cast("bigint")), [1 / 3] * 3).first()
     overall, units = list(pooled[2:]) if pooled else [0.0] * 3, (money, money / mile, money / minute)
     rates = ((F.col(f"w{i}") * unit).alias(name) for i, (name, unit) in enumerate(zip(TARIFF, units)))
     by_code = _robust_fit(cells, overall).select("ratecodeid", "trips", *rates)
