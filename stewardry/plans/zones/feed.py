@@ -48,15 +48,16 @@ def feed_batches(zones: KeyedTable, updates: DataFrame, batches: int) -> Iterato
     """The ranges of update_id that the zone table has yet to take in.
 
     A range keeps its bounds from run to run and is named by a digest of its own ids, so a late id repeats only its
-    own range. The ids beyond the last range are cut into ``batches`` new ones.
+    own range. The ids beyond the last range are cut into ``batches`` new ones. A load's sequence is the number of
+    ranges that were to follow it, so a stopped run goes on with as many.
     """
     done = zones.table.commit().loads
-    ends = sorted({int(found[1]) for name in done if (found := re.match(r"updates up to (-?\d+)", name))})
-    update_id = F.col("update_id")
+    to_follow = {int(found[1]): done[name] for name in done if (found := re.match(r"updates up to (-?\d+)", name))}
+    ends, update_id = sorted(to_follow), F.col("update_id")
     beyond = updates.where(update_id > ends[-1]) if ends else updates
     first, last = beyond.agg(F.min(update_id), F.max(update_id)).first()
     if first is not None:
-        width = (last - first) // batches + 1
+        width = (last - first) // (ends and to_follow[ends[-1]] or batches) + 1
         ends += [min(start + width - 1, last) for start in range(first, last + 1, width)]
     number = F.size(F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < update_id))
     ids = updates.select(update_id).distinct().withColumn("number", number)
@@ -64,7 +65,7 @@ def feed_batches(zones: KeyedTable, updates: DataFrame, batches: int) -> Iterato
     for number, digest in sorted(digests.collect()):
         within = updates.where(update_id > ends[number - 1]) if number else updates
         if (name := f"updates up to {ends[number]}: {digest}") not in done:
-            yield Load(name), within.where(update_id <= ends[number])
+            yield Load(name, len(ends) - 1 - number), within.where(update_id <= ends[number])
 
 
 def apply_updates(zones: KeyedTable, updates: DataFrame, load: Load) -> None:
@@ -93,8 +94,9 @@ def open_zone_table(lake: Lake, zones: DataFrame) -> KeyedTable:
 
 def refresh_golden(golden: KeyedTable, zones: KeyedTable) -> None:
     """For each load of the zones that the golden table lacks, rebuild only the groups that a zone joined or left."""
-    for name in sorted(zones.table.latest().loads.keys() - golden.table.latest().loads.keys()):
-        moves = zones.table.read_load(Load(name))
+    loads = zones.table.commit().loads
+    for name in sorted(loads.keys() - golden.table.commit().loads.keys()):
+        moves = zones.table.read_load(Load(name, loads[name]))
         affected = moves.selectExpr("explode(array(match_key, previous_key)) AS match_key").dropna().distinct()
         # A zone is in a group if its last row that names the group, as the one joined or the one left, joins it.
         states = zones.table.read_folders(zones.table.commit())
