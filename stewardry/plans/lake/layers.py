@@ -93,6 +93,10 @@ def land_zones(lake: Lake, data_dir: str) -> DataFrame:
     return table.read().where("line_id IS NULL").select(*listed.columns)
 
 
+def build_name(zones: DataFrame, code_lists: DataFrame) -> str:
+    return f"{_BUILD} {content_name(zones.unionByName(code_lists, allowMissingColumns=True))}"
+
+
 def built_from(commit: Commit) -> int | None:
     """The version of the bronze trips that a later table shows, if a build has written it."""
     return next((version for name, version in commit.loads.items() if name.startswith(_BUILD)), None)
@@ -109,11 +113,10 @@ class TripLayers:
     built from an earlier version, with the same zones and codes, is computed anew only for the days that have changed.
     """
 
-    def __init__(self, lake: Lake, version: int, zones: DataFrame, code_lists: DataFrame):
-        self._lake, self._bronze = lake, lake.table(BRONZE_TRIPS)
-        self.trips = self._bronze.read(version).select(*COLUMNS["trips"])
-        references = zones.unionByName(code_lists, allowMissingColumns=True)
-        self.load = Load(f"{_BUILD} {content_name(references)}", version)
+    def __init__(self, lake: Lake, load: Load, zones: DataFrame, code_lists: DataFrame):
+        self._lake, self._bronze, self.load = lake, lake.table(BRONZE_TRIPS), load
+        self.trips = self._bronze.read(load.sequence).select(*COLUMNS["trips"])
+        self.cleaned = computed_once(lambda: lake.read(SILVER_TRIPS))
         self._rules = computed_once(lambda: trip_rules(self.trips, zones, code_lists))
         self._days_changed_since = computed_once(self._days_changed_since)
 
@@ -157,7 +160,7 @@ class TripLayers:
         return self.trips if days is None else self.trips.where(_on_days(PICKUP, days))
 
     def _cleaned_of(self, days: list[str] | None) -> DataFrame:
-        return DailyTable(self._lake, SILVER_TRIPS, PICKUP).read(days)
+        return self.cleaned() if days is None else DailyTable(self._lake, SILVER_TRIPS, PICKUP).read(days)
 
 
 def daily_metrics(cleaned: DataFrame) -> DataFrame:
@@ -266,21 +269,29 @@ def lake_full_build(spark: SparkSession, data_dir: str, lake_root: str | None =
     stopped build, and once bronze has changed it cleans only the pickup days concerned.
     """
     lake, code_lists = Lake(spark, lake_root), read_table(spark, data_dir, "code_lists")
-    bronze, listed = run_together(spark, lambda: land_trips(lake, data_dir), lambda: land_zones(lake, data_dir))
-    layers, zones = TripLayers(lake, bronze.version, listed, code_lists), with_missing_as_null(listed)
+    bronze, listed, name = run_together(
+        spark,
+        lambda: land_trips(lake, data_dir),
+        lambda: land_zones(lake, data_dir),
+        lambda: build_name(read_table(spark, data_dir, "zone_lookup"), code_lists),
+    )
+    layers, zones = TripLayers(lake, Load(name, bronze.version), listed, code_lists), with_missing_as_null(listed)
     replace = partial(lake.replace, load=layers.load)
+
+    def clean_and_sum() -> None:
+        layers.clean()
+        run_together(spark, layers.sum_days, lambda: replace(GOLD_ZONES, zone_analytics(layers.cleaned(), zones)))
+
     run_together(
         spark,
-        layers.clean,
+        clean_and_sum,
         layers.quarantine,
         layers.list_copies,
         lambda: replace(SILVER_ZONES, standardized_zones(zones)),
         lambda: publish_code_masters(layers.trips, code_lists, lake, layers.load),
     )
-    cleaned = lake.read(SILVER_TRIPS)
-    run_together(spark, layers.sum_days, lambda: replace(GOLD_ZONES, zone_analytics(cleaned, zones)))
-    at_hand = {BRONZE_ZONES: listed, SILVER_TRIPS: cleaned}
-    return row_counts({name: at_hand.get(name) or lake.read(name) for name in LAKE_TABLES}, "table_path")
+    stored = {BRONZE_TRIPS: layers.trips, BRONZE_ZONES: listed, SILVER_TRIPS: layers.cleaned()}
+    return row_counts(stored | {table: lake.read(table) for table in LAKE_TABLES if table not in stored}, "table_path")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -291,8 +302,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, lake_root: str | No
     lake = Lake(spark, lake_root)
     bronze = lake.table(BRONZE_TRIPS).latest() or land_trips(lake, data_dir)
     if absent := [name for name in _FATES.values() if not lake.table(name).latest()]:
-        references = (read_table(spark, data_dir, name) for name in ("zone_lookup", "code_lists"))
-        layers = TripLayers(lake, bronze.version, *references)
+        references = [read_table(spark, data_dir, name) for name in ("zone_lookup", "code_lists")]
+        layers = TripLayers(lake, Load(build_name(*references), bronze.version), *references)
         builders = {SILVER_TRIPS: layers.clean, QUARANTINE: layers.quarantine, DROPPED_COPIES: layers.list_copies}
         run_together(spark, *(builders[name] for name in absent))
     return reconcile_layers(lake)

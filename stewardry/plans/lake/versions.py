@@ -159,8 +159,8 @@ def flag_first_rows(table: VersionedTable, flagged: int) -> None:
     base, adding = table.commit(), Load("add processed")
     if base.details.get("load") == list(adding):
         base = table.commit(base.version - 1)
-    order = ["row_no"] if "row_no" in base.schema.names else ["_metadata.file_path", "_metadata.row_index"]
-    rows = table.read_folders(base, also=[F.struct(*order).alias("_place")]).drop(FILE_COLUMN, WRITE_COLUMN)
+    order = "row_no" if "row_no" in base.schema.names else "_metadata.file_path, _metadata.row_index"
+    rows = table.read_folders(base, also=[f"struct({order}) AS _place"]).drop(FILE_COLUMN, WRITE_COLUMN)
 
     def commit_with(flag: Column, load: Load) -> None:
         table.overwrite(rows.withColumn("processed", flag).drop("_place"), merge_schema=load == adding, load=load)

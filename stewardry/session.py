@@ -28,13 +28,19 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# From this many folders on, Spark lists them in a job, which a single machine does not gain by.
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def build_session(
     app_name: str = "stewardry", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with ``SETTINGS``. Sizing and ``spark.checkpoint.dir`` are left to the cluster."""
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.partition("[")[0] == "local" and spark.conf.get(_LISTING_THRESHOLD, None) is None:
+        spark.conf.set(_LISTING_THRESHOLD, 1000)
+    return spark
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

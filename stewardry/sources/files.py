@@ -15,6 +15,8 @@ def join(folder: str, *names: str) -> str:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest that changes when a file at or under the path is added or rewritten. No content is read."""
+    if (system := Files(spark, path)).is_file(path):
+        return system.stamp(path)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     (digest,) = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
     return digest or "empty"
@@ -36,8 +38,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._system.getFileStatus(self._path(path)).isDirectory()
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
+    def stamp(self, path: str) -> str:
+        """A file's place, length and time of last change."""
+        status = self._system.getFileStatus(self._path(path))
+        return f"{self.qualified(path)} {status.getLen()} {status.getModificationTime()}"
 
     def count(self, folder: str) -> int:
         """How many entries a folder has, hidden ones aside; 0 if it does not exist."""

@@ -14,7 +14,7 @@ from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -168,11 +168,11 @@ class VersionedTable:
         commit: Commit,
         folders: Collection[str] | None = None,
         days: Collection[str] | None = None,
-        also: Sequence[Column] = (),
+        also: Sequence[str] = (),
     ) -> DataFrame:
         """The rows of all or some folders of a version as stored, with ``FILE_COLUMN`` and ``WRITE_COLUMN``.
 
-        The latter sorts by age. ``also`` are further columns, which may draw on Spark's ``_metadata``.
+        The latter sorts by age. ``also`` are further columns in SQL, which may draw on Spark's ``_metadata``.
         """
         schema = StructType([*commit.schema, StructField(WRITE_COLUMN, StringType())])
         paths = [self._folder_path(folder) for folder in (commit.folders if folders is None else folders)]
@@ -180,7 +180,7 @@ class VersionedTable:
             wanted = {f"{DAY_COLUMN}={day}" for day in days}
             paths = [join(path, name) for path in paths for name in self._files.names(path) if name in wanted]
         rows = self.spark.read.schema(schema).option("basePath", join(self.path, "data")).parquet(*paths)
-        rows = rows.select(*(f"`{name}`" for name in schema.names), F.expr(_FILE).alias(FILE_COLUMN), *also)
+        rows = rows.selectExpr(*(f"`{name}`" for name in schema.names), f"{_FILE} AS {FILE_COLUMN}", *also)
         if commit.replaced_files:
             rows = rows.where(f"NOT {is_among(FILE_COLUMN, commit.replaced_files)}")
         return rows if days is None else rows.where(is_among(DAY_COLUMN, days))

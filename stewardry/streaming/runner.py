@@ -46,7 +46,7 @@ class StreamJob:
         """An input table, or some of its columns, as a stream of files under the declared schema."""
         declared = COLUMNS[table]
         folder = table_path(self._data_dir, table)
-        if not Files(self._spark, folder).is_folder(folder):
+        if Files(self._spark, folder).is_file(folder):
             folder = self._land(table, columns or declared)
         reader = self._spark.readStream.schema(", ".join(f"{name} {declared[name]}" for name in columns or declared))
         limits = {"maxFilesPerTrigger": self._files_per_batch(folder), "maxFileAge": _MAX_FILE_AGE}
