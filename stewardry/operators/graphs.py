@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.operators.joins import lookup
-from stewardry.sources.scratch import materialize, materialize_measuring
+from stewardry.sources.scratch import materialize, materialize_measuring, release
 
 # A node with more outgoing edges than this is a hub, whose edges must be spread over several tasks.
 EDGES_PER_TASK = 100_000
@@ -25,11 +25,13 @@ def connected_components(edges: DataFrame, nodes_per_task: int = 1_000_000) -> D
     """
     a, b = (F.col(name) for name in edges.columns)
     links = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
+    earlier = links
     while True:
-        links = materialize(_shorten_within_tasks(links.hint("rebalance", "component"), nodes_per_task), "links")
-        if _are_stars(links):
-            return links
-        links = _small_star(_large_star(links))
+        step = materialize(_shorten_within_tasks(links.hint("rebalance", "component"), nodes_per_task), "links")
+        release(earlier)
+        if _are_stars(step):
+            return step
+        earlier, links = step, _small_star(_large_star(step))
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -143,6 +145,7 @@ def follow_to_end(successors: DataFrame, jumps_per_step: int = 3) -> DataFrame:
     )
     paths, ended_before = materialize(paths, "paths"), 0
     while True:
+        earlier = paths
         onward = paths.select(F.col("node").alias("_from"), F.struct("final", "hops", "ended").alias("_next"))
         for _ in range(jumps_per_step):
             paths = lookup(paths, onward, {"final": "_from"}).select(
@@ -152,6 +155,7 @@ def follow_to_end(successors: DataFrame, jumps_per_step: int = 3) -> DataFrame:
                 F.coalesce("_next.ended", F.lit(True)).alias("ended"),
             )
         paths, seen = materialize_measuring(paths, "paths", ended=F.count_if("ended"), total=F.count("*"))
+        release(earlier)
         if seen["ended"] in (ended_before, seen["total"]):
             return paths.select("node", *(F.when(F.col("ended"), F.col(c)).alias(c) for c in ("final", "hops")))
         ended_before = seen["ended"]
@@ -190,12 +194,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
     teleport = 1 - damping
     state = nodes.withColumn("inflow", F.col("incoming") * (damping * size["nodes"] / size["weight"]))
     while True:
+        earlier = state
         for _ in range(sweeps_per_step):
             state = _sweep(shares, state, teleport, has_hub=size["widest_fan"] > EDGES_PER_TASK)
         excess = F.col("before") - F.col("inflow")
         state, seen = materialize_measuring(
             state, "scores", low=F.min(excess), high=F.max(excess), mean=F.avg(excess), inflow=F.sum("inflow")
         )
+        release(earlier)
         teleport = seen["mean"]
         if seen["high"] <= seen["low"] * (1 + tolerance):
             score = (F.col("inflow") + teleport) / (seen["inflow"] + teleport * size["nodes"])

@@ -1,7 +1,6 @@
 """Small files and listings on whatever file system Spark is configured for (local, HDFS, object stores)."""
 
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -79,11 +78,6 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
-    @contextmanager
-    def temporary_folder(self) -> Iterator[str]:
-        """A path of a fresh name under the root. What is written there is removed when the block ends."""
-        folder = join(self._root, f"scratch-{uuid4().hex}")
-        try:
-            yield folder
-        finally:
-            self._system.delete(self._path(folder), True)
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that this application has made under a fresh name."""
+        self._system.delete(self._path(folder), True)

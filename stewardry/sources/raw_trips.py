@@ -47,12 +47,23 @@ def delivery_name(spark: SparkSession, path: str) -> str:
 
 
 def import_raw_trips(spark: SparkSession, path: str, data_dir: str) -> bool:
-    """Add raw trip files to the trips of a data folder, continuing its row numbers; false if it has them already."""
+    """Add raw trip files to the trips of a data folder, continuing its row numbers; false if it has them already.
+
+    A receipt notes the first row number beforehand. Whether the trips are found there tells if an import completed.
+    """
     folder = table_path(data_dir, "trips")
     files, receipt = Files(spark, folder), join(folder, "_imported", delivery_name(spark, path))
-    if files.exists(receipt):
-        return False
-    (last,) = read_table(spark, data_dir, "trips").agg(F.max("row_no")).first() if files.count(folder) else (None,)
-    read_raw_trips(spark, path, (last or 0) + 1).write.parquet(folder, mode="append")
-    files.write_text(receipt, path)
+    last = 0
+    if files.count(folder):
+        stored = read_table(spark, data_dir, "trips").drop("loaded_at")
+        if files.exists(receipt):
+            first = int(files.read_text(receipt))
+            sent = read_raw_trips(spark, path, first).select(*stored.columns)
+            found = stored.where(F.col("row_no").between(first, first + sent.count() - 1))
+            if content_name(found) == content_name(sent):
+                return False
+        last = stored.agg(F.max("row_no")).first()[0] or 0
+    trips = read_raw_trips(spark, path, last + 1)
+    files.write_text(receipt, str(last + 1))
+    trips.write.parquet(folder, mode="append")
     return True

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # This application's own temporary folder in each shared folder that it has used.
 _scratch_folders: dict[str, str] = {}
 
+# Where ``materialize`` has put each table that is still in use.
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -57,12 +61,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Let the intermediate tables that are made within the block last only until it ends."""
-    with Files(spark, _scratch_folder(spark)).temporary_folder() as folder:
-        outer = _scoped_folder.set(folder)
-        try:
-            yield
-        finally:
-            _scoped_folder.reset(outer)
+    folder = scratch_path(spark, "scope")
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        Files(spark, folder).remove_own(folder)
 
 
 def materialize(rows: DataFrame, label: str = "scratch") -> DataFrame:
@@ -70,7 +75,15 @@ def materialize(rows: DataFrame, label: str = "scratch") -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned and that nothing will read again. Any other is left alone."""
+    if path := _stored_at.pop(stored, None):
+        Files(stored.sparkSession, path).remove_own(path)
 
 
 def materialize_measuring(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -10,7 +10,7 @@ from stewardry.plans.glucose.patients import glucose_rank_by_gender
 from stewardry.session import run_together
 from stewardry.sources.catalog import register_inputs
 from stewardry.sources.raw_trips import import_raw_trips, read_raw_trips
-from stewardry.sources.scratch import materialize, scratch_scope, shared_folder
+from stewardry.sources.scratch import materialize, release, scratch_scope, shared_folder
 from stewardry.sources.tables import SchemaMismatch, check_schema, read_as_stored, read_table
 from tests.comparing import assert_same_rows
 from tests.odd_rows import trip
@@ -72,6 +72,15 @@ def test_a_scope_frees_its_own_intermediate_tables_and_no_others(spark):
     assert before.count() == materialize(before).count() == 3
 
 
+def test_only_an_intermediate_table_can_be_released(spark, odd_dir):
+    source = read_table(spark, odd_dir, "trips")
+    tables = source, materialize(source)
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    for table in tables:
+        release(table)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
