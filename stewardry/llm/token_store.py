@@ -5,8 +5,9 @@ shards ascend by id. Its columns are:
 
 - ``part``, ``part_offset``: which writer made the shard, and how many tokens that writer had stored before it.
 - ``n_tokens``, ``doc_ids``, ``doc_tokens``: its size, its documents and their sizes.
-- ``terminals``, ``rules``, ``expansion_lengths``, ``symbols``: its Re-Pair grammar. Each of the three arrays is a
-  zstd frame of the four byte planes of its unsigned 32-bit values, and a rule is two consecutive values.
+- ``grammars``: its Re-Pair grammar, or several in a row if a document is far longer than a shard should be. Each has
+  ``n_tokens``, ``terminals`` and the arrays ``rules`` (two values per rule), ``expansion_lengths`` and ``symbols``.
+  An array is a zstd frame of the four byte planes of its unsigned 32-bit values.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from stewardry.llm.corpus import doc_id, text_bytes, use_small_batches
 from stewardry.llm.grammar import Grammar, re_pair
 from stewardry.llm.tokens import shared_encoder
 
+_ARRAYS = ("rules", "expansion_lengths", "symbols")
+_GRAMMAR = pa.struct({"n_tokens": pa.int64(), "terminals": pa.int64()} | dict.fromkeys(_ARRAYS, pa.binary()))
 SHARD = pa.schema(
     {
         "part": pa.int32(),
@@ -31,14 +34,28 @@ SHARD = pa.schema(
         "n_tokens": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "doc_tokens": pa.list_(pa.int64()),
-        "terminals": pa.int64(),
-        "rules": pa.binary(),
-        "expansion_lengths": pa.binary(),
-        "symbols": pa.binary(),
+        "grammars": pa.list_(_GRAMMAR),
     }
 )
 
 
+def _compressed(ids: np.ndarray) -> tuple:
+    grammar = re_pair(ids)
+    return len(ids), grammar.terminals, *(pack(getattr(grammar, name)) for name in _ARRAYS)
+
+
+def _expanded(shard: dict, start: int, stop: int) -> np.ndarray:
+    """The ids of a shard from ``start`` up to ``stop``, a range that must reach into it."""
+    blocks = []
+    for stored in shard["grammars"]:
+        if start < stored["n_tokens"] and stop > 0:
+            rules, lengths, symbols = (unpack(stored[name]) for name in _ARRAYS)
+            grammar = Grammar(stored["terminals"], rules.reshape(-1, 2), lengths, symbols)
+            blocks.append(grammar.decode(max(start, 0), stop))
+        start, stop = start - stored["n_tokens"], stop - stored["n_tokens"]
+    return np.concatenate(blocks)
+
+
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_tokens: int = 1 << 17) -> None:
     """Encode every text with the ``vocabulary`` file, append ``end_id``, and write a new store at ``path``.
 
@@ -51,10 +68,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard
     def shard(documents: list[tuple[int | None, bytes]], part_offset: int) -> pa.RecordBatch:
         doc_ids, encoded = zip(*documents)
         sizes = [len(ids) // dtype.itemsize for ids in encoded]
-        grammar = re_pair(np.frombuffer(b"".join(encoded), dtype))
-        header = TaskContext.get().partitionId(), part_offset, sum(sizes), doc_ids, sizes
-        body = grammar.terminals, pack(grammar.rules), pack(grammar.expansion_lengths), pack(grammar.symbols)
-        return pa.record_batch([[value] for value in header + body], SHARD)
+        ids = np.frombuffer(b"".join(encoded), dtype)
+        grammars = [_compressed(block) for block in np.array_split(ids, max(1, len(ids) // shard_tokens))]
+        row = TaskContext.get().partitionId(), part_offset, len(ids), doc_ids, sizes, grammars
+        return pa.record_batch([[value] for value in row], SHARD)
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, written, seen = [], 0, 0
@@ -83,13 +100,11 @@ def _open(spark: SparkSession, path: str) -> tuple[DataFrame, dict[int, range]]:
     return shards, {part: range(end - sizes[part], end) for part, end in zip(sizes, accumulate(sizes.values()))}
 
 
-def _grammars(batches: Iterator[pa.RecordBatch], parts: dict[int, range]) -> Iterator[tuple[dict, int, Grammar]]:
-    """Each shard with its position in the store and its grammar."""
+def _placed(batches: Iterator[pa.RecordBatch], parts: dict[int, range]) -> Iterator[tuple[dict, int]]:
+    """Each shard with its position in the store."""
     for batch in batches:
         for shard in batch.to_pylist():
-            rules, lengths, symbols = (unpack(shard[name]) for name in ("rules", "expansion_lengths", "symbols"))
-            grammar = Grammar(shard["terminals"], rules.reshape(-1, 2), lengths, symbols)
-            yield shard, parts[shard["part"]].start + shard["part_offset"], grammar
+            yield shard, parts[shard["part"]].start + shard["part_offset"]
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -97,14 +112,14 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     shards, parts = _open(spark, path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, position, grammar in _grammars(batches, parts):
+        for shard, position in _placed(batches, parts):
             bounds = offsets(shard["doc_tokens"])
             yield pa.record_batch(
                 {
                     "doc_id": pa.array(shard["doc_ids"], pa.int64()),
                     "start": position + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "ids": as_binary(grammar.decode(), bounds),
+                    "ids": as_binary(_expanded(shard, 0, bounds[-1]), bounds),
                 }
             )
 
@@ -123,8 +138,8 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
         wanted = part.between(first, last) & ends_later & starts_earlier
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, position, grammar in _grammars(batches, parts):
-            ids = grammar.decode(max(0, start - position), stop - position)
+        for shard, position in _placed(batches, parts):
+            ids = _expanded(shard, start - position, stop - position)
             yield pa.record_batch({"start": [max(start, position)], "ids": [ids.tobytes()]})
 
     return shards.where(wanted).mapInArrow(decode, "start bigint, ids binary")

@@ -49,10 +49,11 @@ def test_documents_read_back_whole_and_in_the_order_of_their_ids(spark, any_corp
 
 def test_any_range_can_be_read_across_shards_and_parts(spark, corpus, plain_ids, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-    texts, path, encode = [prose(i, 100) for i in range(80)], str(tmp_path / "store"), plain_ids(VOCABULARY)
+    texts = [prose(i, 2000 if i == 2 else 100) for i in range(80)]
+    path, encode = str(tmp_path / "store"), plain_ids(VOCABULARY)
     write_tokens(corpus(numbered(texts)[::-1]), path, vocabulary_file(VOCABULARY), 0, shard_tokens=600)
     stream = np.array([token for text in texts for token in (*encode(text), 0)], "<u4")
-    for start, stop in [(0, 1), (700, 703), (1500, 9000), (len(stream) - 2, len(stream) + 9), (5, 5)]:
+    for start, stop in [(0, 1), (700, 703), (2500, 2600), (1500, 9000), (len(stream) - 2, len(stream) + 9), (5, 5)]:
         parts = sorted(rows_of(read_token_range(spark, path, start, stop)))
         assert b"".join(ids for _, ids in parts) == stream[start:stop].tobytes() and all(ids for _, ids in parts)
 
