@@ -10,12 +10,14 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.llm.arrays import as_binary, bounded, from_binary, offsets, owners, ranges, runs
 from stewardry.llm.corpus import doc_id, shuffle_partitions, stored, text_bytes, use_small_batches
+from stewardry.llm.running_sums import ROWS_PER_LOT, lot, with_sum_before
 from stewardry.llm.tokens import shared_encoder
+from stewardry.operators.joins import lookup, stored_hot_keys
 
 # Deficits are counted in this many binary places of a packet.
 _DEFICIT_BITS = 20
@@ -62,7 +64,8 @@ def pack_pieces(
     ``weights`` gives sources their share of a sequence, from 0 to 1. The others divide what is left in proportion to
     their size, so by default every sequence mirrors the corpus. A queue that has run dry leaves its room to the rest.
     Null sources, and those outside ``weights`` and the ``max_queues`` largest, share one queue. A sequence meets a
-    share to within a few packets. Within a queue, documents follow each other in the order of a hash.
+    share to within a few packets. Within a queue, documents follow each other in the order of a hash, but a row that
+    is repeated more than ``ROWS_PER_LOT`` times comes last.
     """
     weights = dict(weights or {})
     if min(sequence_tokens, packet_tokens, *weights.values()) <= 0 or sum(weights.values()) > 1.0001:
@@ -76,7 +79,8 @@ def pack_pieces(
 
     turn = F.xxhash64(doc_id(), text_bytes()).alias("turn")
     encoded = docs.select(doc_id(), F.col("source").cast("string"), turn, token_ids(text_bytes()).alias("ids"))
-    encoded = stored(encoded.withColumn("doc_tokens", (F.length("ids") / dtype.itemsize).cast("bigint")), "tokens")
+    doc_tokens = (F.length("ids") / dtype.itemsize).cast("bigint")
+    encoded = stored(encoded.withColumns({"doc_tokens": doc_tokens, "lot": lot()}), "tokens")
     sources, sizes, shares = _mixture(encoded, weights, max_queues)
     schedule = RoundRobin(sizes, shares, sequence_tokens, packet_tokens)
 
@@ -115,12 +119,16 @@ def _queued(encoded: DataFrame, sources: list[str]) -> DataFrame:
     slice_bits = (4 * shuffle_partitions(encoded.sparkSession)).bit_length()
     queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
     sliced = encoded.withColumns({"queue": queue, "slice": F.shiftright("turn", 64 - slice_bits)})
-    totals = sliced.groupBy("queue", "slice").agg(F.sum("doc_tokens").alias("tokens"))
-    slice_start = F.sum("tokens").over(Window.partitionBy("queue").orderBy("slice")) - F.col("tokens")
-    so_far = Window.partitionBy("queue", "slice").orderBy("turn", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    place = F.col("slice_start") + F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
-    starts = totals.select("queue", "slice", slice_start.alias("slice_start"))
-    return sliced.join(starts, ["queue", "slice"]).withColumn("place", place)
+    slices = ["slice"]
+    crowds = stored_hot_keys(encoded.groupBy("turn").count().where(F.col("count") > ROWS_PER_LOT))
+    if crowds is not None:
+        # The copies of a row share their turn, so each lot of them becomes a slice of its own.
+        crowded, slices = F.col("count").isNotNull(), ["crowded", "slice", "lot"]
+        own_slice, own_lot = F.when(crowded, F.col("turn")), F.when(crowded, F.col("lot"))
+        sliced = lookup(sliced, crowds, ["turn"]).withColumns(
+            {"crowded": crowded, "slice": own_slice.otherwise(F.col("slice")), "lot": own_lot.otherwise(0)}
+        )
+    return with_sum_before(sliced, "place", F.col("doc_tokens"), "queue", slices, ["turn", "doc_id"])
 
 
 def _pieces(

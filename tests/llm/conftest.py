@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from stewardry.llm.running_sums import ROWS_PER_LOT
 from stewardry.llm.tokens import vocabulary_file
 from stewardry.sources.tables import read_as_stored
 from tests.llm.documents import ODD, write_corpus
@@ -21,6 +22,13 @@ def corpus(spark, corpus_folder) -> Callable[..., DataFrame]:
     return lambda docs: read_as_stored(spark, corpus_folder(docs), "documents")
 
 
+@pytest.fixture(scope="session")
+def one_row_very_often(spark) -> DataFrame:
+    """Two lots of documents with one text, of which nine in ten also share their id."""
+    rows = spark.range(0, 2 * ROWS_PER_LOT, numPartitions=16)
+    return rows.selectExpr("IF(id % 10 = 0, id, 7) AS doc_id", "'same text' AS text", "'web' AS source")
+
+
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def any_corpus_dir(request, small_dir, corpus_folder) -> str:
     return small_dir if request.param == "sample" else corpus_folder(ODD if request.param == "odd" else [])

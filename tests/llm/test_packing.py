@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stewardry.llm.packing import RoundRobin, assemble_sequences, pack_pieces
 from stewardry.llm.queries import mixture_packing
+from stewardry.llm.running_sums import ROWS_PER_LOT
 from stewardry.llm.tokens import vocabulary_file
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.documents import Document, prose, read_corpus
@@ -88,3 +90,14 @@ def test_sequences_do_not_depend_on_the_partitions_and_are_padded(mixed, setting
 def test_weights_beyond_the_whole_are_refused(mixed):
     with pytest.raises(ValueError, match="at most 1"):
         pack_pieces(mixed, vocabulary_file(VOCABULARY), 2, weights={"web": 0.8, "news": 0.3})
+
+
+def test_a_row_repeated_very_often_is_packed_without_gaps_by_many_tasks(one_row_very_often, plain_ids, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pieces = pack_pieces(one_row_very_often, vocabulary_file(VOCABULARY), 2, 512)
+    position = (F.col("sequence_id") * 512 + F.col("offset")).alias("position")
+    found = pieces.select(position, "length", F.spark_partition_id()).toArrow().sort_by("position")
+    positions, lengths, tasks = (column.to_numpy() for column in found.columns)
+    assert (positions + lengths == lengths.cumsum()).all()
+    assert lengths.sum() == 2 * ROWS_PER_LOT * (len(plain_ids(VOCABULARY)("same text")) + 1)
+    assert np.bincount(tasks).max() < len(tasks) / 2
