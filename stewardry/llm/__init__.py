@@ -7,7 +7,7 @@ They take a DataFrame of documents with an integer ``doc_id`` and a string ``tex
 - Every row is a document of its own, also if its ``doc_id`` is null or the row is repeated.
 - Further columns are ignored or passed on, whatever their names.
 - An empty table gives an empty result with the usual columns.
-- Ties are broken by the data, so how the input is partitioned does not decide them.
+- Ties are broken by the data. How the input is partitioned can decide only among rows that share id and text.
 """
 
 import sys

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.llm.corpus import doc_id, stored, text_bytes
+from stewardry.llm.running_sums import lot, with_sum_before
 from stewardry.operators.joins import BROADCAST_ROWS
 
 ID_BITS, TEXT_BITS = 40, 22
@@ -77,7 +78,7 @@ def assign_shards(docs: DataFrame, max_bytes: int, column: str = "shard") -> Dat
     """Every row and column of ``docs``, and in ``column``, which is replaced if it exists, a shard such as 'b0110'.
 
     The texts of a shard take at most ``max_bytes``, a null text none. A larger document is a shard by itself. Repeated
-    rows have one hash, so if they overflow they are dealt to the pages 'b0110', 'b0110-1' and so on.
+    rows have one hash, so if they overflow they are dealt to the pages 'b0110', 'b0110-1' and so on, as they are read.
     """
     directory = build_directory(docs, max_bytes)
     overflows = (F.col("bytes") > max_bytes) & (F.col("documents") > 1)
@@ -96,9 +97,10 @@ def assign_shards(docs: DataFrame, max_bytes: int, column: str = "shard") -> Dat
     fitting = labelled(placed.where(~overflows), F.lit(0))
     if not any_overflows:
         return fitting
-    number = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64(F.to_json("row")))) - 1
+    repeated = stored(placed.where(overflows).withColumn("lot", lot()), "repeated-rows")
+    numbered = with_sum_before(repeated, "number", F.lit(1), "bucket", ["lot"], [F.xxhash64(F.to_json("row"))])
     per_page = F.greatest(F.floor(max_bytes / F.col("largest")), F.lit(1))
-    return fitting.union(labelled(placed.where(overflows), F.floor(number / per_page)))
+    return fitting.union(labelled(numbered, F.floor(F.col("number") / per_page)))
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int, column: str = "shard") -> DataFrame:

@@ -1,6 +1,8 @@
 from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from stewardry.llm import sharding
 from stewardry.llm.queries import extendible_shards
 from stewardry.llm.sharding import assign_shards, find_document, write_shards
@@ -48,3 +50,12 @@ def test_all_columns_are_stored_and_a_document_is_found_in_its_own_shard_alone(c
             # Corrupted on purpose: reading any other shard would fail.
             file.write_bytes(b"")
     assert_same_rows(find_document(shards, 42).select("text"), [(prose(42, 20),)])
+
+
+def test_a_row_repeated_very_often_is_dealt_to_full_pages_by_many_tasks(one_row_very_often, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    sharded = assign_shards(one_row_very_often, 1000 * len("same text")).withColumn("task", F.spark_partition_id())
+    shards, tasks = map(Counter, zip(*rows_of(sharded.where("doc_id = 7").select("shard", "task"))))
+    full, rest = divmod(one_row_very_often.where("doc_id = 7").count(), 1000)
+    assert sorted(shards.values()) == [rest, *[1000] * full]
+    assert max(tasks.values()) < tasks.total() / 2
