@@ -85,8 +85,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard
         if documents:
             yield shard(documents, written)
 
-    order = F.col("doc_id"), F.xxhash64("data")
-    ordered = docs.select(doc_id(), text_bytes().alias("data")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The partition that a row was read in lets a range end among the copies of one row, and is the same in a retry.
+    texts = docs.select(doc_id(), text_bytes().alias("data"), F.spark_partition_id().alias("origin"))
+    order = F.col("doc_id"), F.xxhash64("data"), F.col("origin")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     # Small row groups let a reader skip to the shards that it needs.
     options = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": 8 << 20}
     ordered.mapInArrow(compress, from_arrow_schema(SHARD)).write.options(**options).parquet(path)

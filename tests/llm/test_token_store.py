@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from stewardry.llm.grammar import re_pair
 from stewardry.llm.queries import grammar_token_store
-from stewardry.llm.token_store import read_token_range, write_tokens
+from stewardry.llm.token_store import read_token_range, read_tokens, write_tokens
 from stewardry.llm.tokens import vocabulary_file
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.documents import numbered, prose, read_corpus
@@ -63,3 +63,13 @@ def test_copies_take_little_room(corpus, plain_ids, tmp_path):
     write_tokens(corpus(numbered([text] * 60)), str(tmp_path / "store"), vocabulary_file(VOCABULARY), 0)
     stored = sum(file.stat().st_size for file in Path(tmp_path, "store").glob("*.parquet"))
     assert stored < 60 * 2 * len(plain_ids(VOCABULARY)(text)) / 10
+
+
+def test_a_row_repeated_very_often_is_written_in_order_by_many_tasks(spark, one_row_very_often, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    path = str(tmp_path / "store")
+    write_tokens(one_row_very_often, path, vocabulary_file(VOCABULARY), 0)
+    sizes = [size for _, size in rows_of(spark.read.parquet(path).groupBy("part").sum("n_tokens"))]
+    assert max(sizes) < sum(sizes) / 2
+    in_order = [doc_id for _, doc_id in sorted(rows_of(read_tokens(spark, path).select("start", "doc_id")))]
+    assert in_order == sorted(row.doc_id for row in rows_of(one_row_very_often))
