@@ -7,6 +7,7 @@ learned by expectation-maximisation on held-out counts, for which each training
 The model keeps every n-gram of the corpus, so it never leaves the cluster. The documents are stored in blocks. Each
 block sends its distinct n-grams, as 62-bit hashes with their counts, to shards by hash range. A shard adds the counts
 up and answers each block with the totals, in the order asked. However frequent an n-gram is, a block sends it once.
+Where even the blocks are too many for one shard to hear, they ask through relays, which pool their questions.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -38,6 +39,9 @@ from stewardry.llm.corpus import doc_id, shuffle_partitions, stored, text_bytes,
 MAX_ORDER = 3
 NGRAMS_PER_SHARD = 1_000_000
 
+# Every block asks for the most frequent n-grams, so no more than about this many may ask in one place.
+BLOCKS_PER_RELAY = 1_000_000
+
 # Shards and blocks are served in this many waves, so that only that share of the n-grams is in shuffle files at a time.
 WAVES = 3
 
@@ -47,6 +51,9 @@ _BUCKETS_PER_ORDER = 64
 # That reduces any corpus to a histogram of bounded size. The last level stands for an estimate of zero.
 _LEVELS = 32
 
+_QUESTIONS = "block bigint, shard int, ngrams binary, counts binary"
+_ANSWERS = "block bigint, shard int, counts binary, distinct_tokens bigint"
+
 
 @dataclass(frozen=True)
 class _Block:
@@ -116,13 +123,15 @@ class InterpolatedModel:
         spark = docs.sparkSession
         use_small_batches(spark)
         self._blocks = stored(_in_blocks(docs, F.coalesce(trains, F.lit(False))), "word-blocks")
-        sizes = self._blocks.groupBy().sum("tokens", "train_documents", "train_tokens").first()
-        tokens, documents, train_tokens = (size or 0 for size in sizes)
+        sizes = self._blocks.agg(F.count("*"), *map(F.sum, ("tokens", "train_documents", "train_tokens"))).first()
+        blocks, tokens, documents, train_tokens = (size or 0 for size in sizes)
         self._count_type = np.dtype("<u4" if train_tokens < 1 << 32 else "<u8")
 
         shards = WAVES * max(shuffle_partitions(spark), -(-order * tokens // (WAVES * NGRAMS_PER_SHARD)))
         questions = (_questions(self._blocks, order, wave, shards, self._count_type) for wave in range(WAVES))
-        self._answers = _stored_in_turn((_answers(asked, self._count_type) for asked in questions), "ngram-counts")
+        relays = -(-blocks // BLOCKS_PER_RELAY)
+        answer = partial(_relayed_answers, relays=relays) if relays > 1 else _answers
+        self._answers = _stored_in_turn((answer(asked, self._count_type) for asked in questions), "ngram-counts")
         (distinct_tokens,) = self._answers.groupBy().sum("distinct_tokens").first()
         self._totals = _Totals(order, documents, train_tokens, distinct_tokens or 0)
         self.weights = self._learn_weights()
@@ -246,23 +255,53 @@ def _questions(blocks: DataFrame, order: int, wave: int, shards: int, count_type
                     }
                 )
 
-    return blocks.mapInArrow(ask, "block bigint, shard int, ngrams binary, counts binary")
+    return blocks.mapInArrow(ask, _QUESTIONS)
+
+
+class _Pool:
+    """Some questions to one shard, with their distinct ``ngrams`` in order and the sum of the ``counts`` of each."""
+
+    def __init__(self, asked: pa.Table, count_type: np.dtype):
+        self._asked = asked
+        ngrams, self._bounds = from_binary(asked["ngrams"], "<u8")
+        self.ngrams, self._ids = np.unique(ngrams, return_inverse=True)
+        self.counts = np.bincount(self._ids, from_binary(asked["counts"], count_type)[0]).astype(count_type)
+
+    def answered(self, totals: np.ndarray, distinct_tokens: int) -> pa.Table:
+        """For each question, the totals of its n-grams. Only the first row carries ``distinct_tokens``."""
+        distinct = np.zeros(len(self._asked), np.int64)
+        distinct[0] = distinct_tokens
+        counts = as_binary(totals[self._ids], self._bounds)
+        askers = {name: self._asked[name] for name in ("block", "shard")}
+        return pa.table(askers | {"counts": counts, "distinct_tokens": distinct})
 
 
 def _answers(questions: DataFrame, count_type: np.dtype) -> DataFrame:
     """Replace the counts that the blocks sent by their totals. A shard's first row also counts its known words."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        ngrams, bounds = from_binary(asked["ngrams"], "<u8")
-        ngrams, ids = np.unique(ngrams, return_inverse=True)
-        totals = np.bincount(ids, from_binary(asked["counts"], count_type)[0]).astype(count_type)
-        distinct_tokens = np.zeros(len(asked), np.int64)
-        distinct_tokens[0] = np.count_nonzero(totals[ngrams & np.uint64(3) == 1])
-        columns = asked["block"], asked["shard"], as_binary(totals[ids], bounds), distinct_tokens
-        return pa.table(list(columns), ["block", "shard", "counts", "distinct_tokens"])
+        pool = _Pool(asked, count_type)
+        return pool.answered(pool.counts, np.count_nonzero(pool.counts[pool.ngrams & np.uint64(3) == 1]))
 
     by_shard = questions.repartitionById(shuffle_partitions(questions.sparkSession), "shard").groupBy("shard")
-    return by_shard.applyInArrow(answer, "block bigint, shard int, counts binary, distinct_tokens bigint")
+    return by_shard.applyInArrow(answer, _ANSWERS)
+
+
+def _relayed_answers(questions: DataFrame, count_type: np.dtype, relays: int) -> DataFrame:
+    """The same as ``_answers``, but each relay asks once for all its blocks and hands the totals on to them."""
+
+    def ask(asked: pa.Table) -> pa.Table:
+        pool = _Pool(asked, count_type)
+        pooled = {"ngrams": [pool.ngrams.tobytes()], "counts": [pool.counts.tobytes()]}
+        return pa.table({"block": asked["relay"][:1], "shard": asked["shard"][:1]} | pooled)
+
+    def hand_on(asked: pa.Table, answer: pa.Table) -> pa.Table:
+        totals, _ = from_binary(answer["counts"], count_type)
+        return _Pool(asked, count_type).answered(totals, answer["distinct_tokens"][0].as_py())
+
+    by_relay = questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))).groupBy("relay", "shard")
+    answers = _answers(by_relay.applyInArrow(ask, _QUESTIONS), count_type).withColumnRenamed("block", "relay")
+    return by_relay.cogroup(stored(answers, "relay-counts").groupBy("relay", "shard")).applyInArrow(hand_on, _ANSWERS)
 
 
 def _histogram_shape(order: int) -> tuple[int, ...]:

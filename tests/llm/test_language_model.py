@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stewardry.llm import language_model
 from stewardry.llm.corpus import in_fold, read_documents
 from stewardry.llm.language_model import InterpolatedModel, mixture_weights
 from stewardry.llm.queries import interpolated_lm_scores
@@ -90,3 +91,9 @@ def test_the_probabilities_of_all_texts_add_up_to_one(corpus):
 def test_without_training_rows_every_score_is_zero(corpus):
     scores = InterpolatedModel(corpus(numbered(["a b", None])), F.lit(None), order=2).scores()
     assert_same_rows(scores, [(0, False, 3, 0, 0.0, 0.0, 0), (1, False, 1, 0, 0.0, 0.0, 0)])
+
+
+def test_asking_through_relays_changes_no_score(spark, small_dir, monkeypatch):
+    direct = rows_of(interpolated_lm_scores(spark, small_dir))
+    monkeypatch.setattr(language_model, "BLOCKS_PER_RELAY", 3)
+    assert_same_rows(interpolated_lm_scores(spark, small_dir), direct)
