@@ -1,15 +1,13 @@
 """A versioned table with one current row per key, updated by writing only the rows that change."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.times import day_text
 from stewardry.operators.changes import difference
-from stewardry.sources.versioned import DAY_COLUMN, REMOVED, Commit, Load, VersionedTable
-
-Days = Collection[str] | None
+from stewardry.sources.versioned import DAY_COLUMN, REMOVED, Commit, Days, Load, VersionedTable
 
 
 class KeyedTable:

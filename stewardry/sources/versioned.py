@@ -14,7 +14,7 @@ from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -53,6 +53,20 @@ class Load(NamedTuple):
     sequence: int = 0
 
 
+@dataclasses.dataclass(frozen=True)
+class Since:
+    """A day and all later ones. Years that are written with a sign do not sort as text, so they are all included."""
+
+    first: str
+
+    def includes(self, day: Column) -> Column:
+        return (day >= self.first) | (day < "0")
+
+
+# Days are text, such as '2025-07-01'. None stands for all of them.
+Days = Collection[str] | Since | None
+
+
 @dataclasses.dataclass(frozen=True)
 class Commit:
     """One entry of a table's history."""
@@ -133,9 +147,7 @@ class VersionedTable:
             raise ValueError("give a version or a time, not both")
         return self.read_part(self.commit_at(as_of) if as_of else self.commit(version))
 
-    def read_part(
-        self, commit: Commit, days: Collection[str] | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
+    def read_part(self, commit: Commit, days: Days = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows of a version: all, those of some ``days``, or those with the key values that ``matching`` holds."""
         rows = self.read_folders(commit, days=days).drop(FILE_COLUMN, DAY_COLUMN)
         if matching is not None:
@@ -164,16 +176,14 @@ class VersionedTable:
         return rows.where(f"{in_folders} OR {is_among(FILE_COLUMN, files)}").drop(WRITE_COLUMN, FILE_COLUMN, DAY_COLUMN)
 
     def read_folders(
-        self,
-        commit: Commit,
-        folders: Collection[str] | None = None,
-        days: Collection[str] | None = None,
-        also: Sequence[str] = (),
+        self, commit: Commit, folders: Collection[str] | None = None, days: Days = None, also: Sequence[str] = ()
     ) -> DataFrame:
         """The rows of all or some folders of a version as stored, with ``FILE_COLUMN`` and ``WRITE_COLUMN``.
 
         The latter sorts by age. ``also`` are further columns in SQL, which may draw on Spark's ``_metadata``.
         """
+        if isinstance(days, Since):
+            return self.read_folders(commit, folders, also=also).where(days.includes(F.col(DAY_COLUMN)))
         schema = StructType([*commit.schema, StructField(WRITE_COLUMN, StringType())])
         paths = [self._folder_path(folder) for folder in (commit.folders if folders is None else folders)]
         if days is not None and commit.partition_by == [DAY_COLUMN]:

@@ -11,7 +11,7 @@ from stewardry.operators.timelines import merge_spans
 from stewardry.plans.glucose.patients import GLUCOSE
 from stewardry.plans.glucose.series import SENSOR_GAP, level_of
 from stewardry.sources.daily import DailyTable, Extent
-from stewardry.sources.versioned import Load
+from stewardry.sources.versioned import Load, Since
 from stewardry.streaming.runner import StreamJob
 
 ALERT_PERIOD = timedelta(minutes=30)
@@ -71,22 +71,27 @@ def stream_glucose_alerts(
 def stream_sensor_sessions(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, batches: int = 2, interval: str | None = None
 ) -> DataFrame:
-    """Keep each patient's unbroken sensor sessions current, by merging a batch's readings into the stored sessions."""
+    """Keep each patient's unbroken sensor sessions current, by merging a batch's readings into the stored sessions.
+
+    A batch skips the sessions that ended on a day before the first that its readings can reach.
+    """
     job = StreamJob(spark, "sensor_sessions", data_dir, lake_root, batches, interval)
     instants = DailyTable(job.lake, "state/sensor_instants", "timeof")
-    sessions = job.lake.keyed_table("gold/sensor_sessions", ["patientid", "started_at"])
+    sessions = job.lake.keyed_table("gold/sensor_sessions", ["patientid", "ended_at"], time="ended_at")
     instant, as_span = ["patientid", "timeof"], ["patientid", "timeof AS started_at", "timeof AS ended_at"]
 
     def store(batch: DataFrame, load: Load) -> None:
+        extent = Extent.of(batch, "timeof", SENSOR_GAP)
+        reach = Since(min(extent.days)) if extent.days else ()
         # Every reading can raise a session's maximum, but only an instant not seen before adds to its count.
-        new_instants = instants.append_new(batch.select(*instant), instant, Extent.of(batch, "timeof"), load)
+        new_instants = instants.append_new(batch.select(*instant), instant, extent, load)
         spans = batch.selectExpr(*as_span, "0L AS instants", f"{GLUCOSE} AS max_glucose")
         spans = spans.union(new_instants.selectExpr(*as_span, "1L", "NULL"))
         patients = batch.select("patientid").distinct()
         if sessions.table.latest():
-            spans = spans.unionByName(sessions.read(patients))
+            spans = spans.unionByName(sessions.read(patients, days=reach))
         merged = merge_spans(spans, "patientid", SENSOR_GAP, {"instants": F.sum, "max_glucose": F.max})
-        sessions.replace_matching(patients, merged, load)
+        sessions.replace_matching(patients, merged, load, reach)
 
     job.run(job.read("glucose_readings").dropna(subset=instant), store)
     return sessions.read()
