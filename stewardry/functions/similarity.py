@@ -53,6 +53,15 @@ def character_bits(column: str) -> Column:
     return F.expr(f"aggregate({bits}, 0L, (summary, bit) -> summary | bit)")
 
 
+def wide_character_bits(column: str, words: int) -> Column:
+    """Like ``character_bits``, as an array of 64-bit ``words``, for texts so long that they would fill a single one."""
+    uses_before = f"i - length(replace(left({column}, i), c))"
+    uses = f"transform(split({column}, ''), (c, i) -> named_struct('code', ascii(c), 'before', {uses_before}))"
+    bit = f"IF(use.before % {words} = k, shiftleft(1L, use.code + 26 * int(use.before DIV {words})), 0L)"
+    with_use = f"(summary, use) -> transform(summary, (word, k) -> word | {bit})"
+    return F.expr(f"aggregate({uses}, array_repeat(0L, {words}), {with_use})")
+
+
 def order_sketches(text: Column, count: int, size: int) -> Column:
     """An array of ``count`` order min-hashes (Marçais et al., 2019), for strings of modest length.
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardry.operators import fuzzy
 from stewardry.session import build_session
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import small_table
@@ -87,3 +88,17 @@ def setting(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.unset(name)
         elif value != before[name]:
             spark.conf.set(name, before[name])
+
+
+@pytest.fixture
+def shuffled_by_name_search(monkeypatch) -> list[DataFrame]:
+    """Makes all names too many to broadcast, and gathers the tables that the search for similar ones then shuffles."""
+    tables, spread = [], fuzzy.spread
+
+    def noting(rows: DataFrame, *arguments, **options) -> DataFrame:
+        tables.append(rows)
+        return spread(rows, *arguments, **options)
+
+    monkeypatch.setattr(fuzzy, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(fuzzy, "spread", noting)
+    return tables

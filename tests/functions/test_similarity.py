@@ -2,7 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stewardry.functions.similarity import character_bits, matched_characters
+from stewardry.functions.similarity import character_bits, matched_characters, wide_character_bits
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -25,3 +25,12 @@ def test_character_bits_never_overstate_a_difference(frame, pairs):
     flips = F.bit_count(character_bits("a").bitwiseXOR(character_bits("b")))
     for a, b, flipped in rows_of(frame("a string, b string", pairs).where("a != '' AND b != ''").select("*", flips)):
         assert flipped <= len(a) + len(b) - 2 * brute_force.matched(a, b)
+
+
+@FEW_EXAMPLES
+@given(pairs=PAIRS)
+def test_wide_character_bits_never_overstate_a_difference(frame, pairs):
+    texts = frame("a string, b string", pairs).where("a != '' AND b != ''")
+    for a, b, *summaries in rows_of(texts.select("*", wide_character_bits("a", 3), wide_character_bits("b", 3))):
+        flipped = sum(((x ^ y) % 2**64).bit_count() for x, y in zip(*summaries))
+        assert flipped <= len(a) + len(b) - 2 * brute_force.matched(a, b)
