@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import names_where
-from stewardry.operators.joins import with_known_size
+from stewardry.operators.joins import is_broadcastable, with_known_size
+from stewardry.operators.sieves import Sieve
 
 
 def classify_changes(target_keys: DataFrame, changes: DataFrame, key: str, is_delete: str) -> DataFrame:
@@ -25,12 +26,19 @@ def apply_changes(target: DataFrame, classified: DataFrame, key: str) -> DataFra
 
     An update sets the columns that the changes have, nulls included, and keeps the others. An insert leaves the
     others null. Columns that only the changes have are added, and are null in untouched rows.
+
+    If the changes are too many to broadcast, only the rows that they may concern are shuffled to meet them.
     """
     action, fields = F.col("action"), [name for name in classified.columns if name not in (key, "action")]
     edits = classified.where(action != "insert").select(key, "action", F.struct(*fields).alias("_new"))
     old = {name: F.col(name) for name in target.columns}
     edited = {name: F.when(action == "update", F.col("_new")[name]).otherwise(old.get(name)) for name in fields}
-    kept = target.join(edits, key, "left").where(~action.eqNullSafe("delete")).withColumns(edited)
+    if is_broadcastable(edits) or target.schema[key].dataType != edits.schema[key].dataType:
+        joined = target.join(edits, key, "left")
+    else:
+        concerned, untouched = Sieve.of(edits, [key]).split(target)
+        joined = concerned.join(edits, key, "left").unionByName(untouched, allowMissingColumns=True)
+    kept = joined.where(~action.eqNullSafe("delete")).withColumns(edited)
     inserted = classified.where(action == "insert").drop("action")
     return kept.select(*dict.fromkeys([*target.columns, *fields])).unionByName(inserted, allowMissingColumns=True)
 

@@ -8,13 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import lookup, salted_lookup, spread, with_known_size
+from stewardry.operators.joins import salted_lookup, spread
+from stewardry.operators.sieves import Sieve
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None) -> DataFrame:
-    """Per key, the row with the smallest ``order`` (unique, not null). ``count_as`` adds the key's row count."""
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> Sieve:
+    """A sieve that catches all rows whose key occurs more than once."""
+    return Sieve.of(rows, keys, at_least=2)
+
+
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: str, count_as: str | None = None, repeats: Sieve | None = None
+) -> DataFrame:
+    """Per key, the row with the smallest ``order`` (unique, not null). ``count_as`` adds the key's row count.
+
+    Given the rows' ``repeated_keys`` as ``repeats``, only the rows that may have a copy are shuffled.
+    """
+    suspects, alone = repeats.split(rows) if repeats else (rows, None)
     others = [F.min_by(name, order).alias(name) for name in rows.columns if name not in {*keys, order}]
-    winners = rows.groupBy(*keys).agg(F.min(order).alias(order), *others, F.count("*").alias("_rows"))
+    winners = suspects.groupBy(*keys).agg(F.min(order).alias(order), *others, F.count("*").alias("_rows"))
+    if alone is not None:
+        winners = winners.unionByName(alone.withColumn("_rows", F.lit(1)))
     return winners.select(*rows.columns, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
@@ -44,11 +58,9 @@ def with_group(rows: DataFrame, keys: Sequence[str], order: str, at_least: int =
     return salted_lookup(rows, groups.where(F.col("group_size") >= at_least), keys, order, "inner")
 
 
-def later_copies(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The rows that ``keep_first`` drops. Only hashes are shuffled, and then the few rows that share theirs."""
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    shared = with_known_size(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    suspects = lookup(hashed, shared, ["_hash"], "left_semi").drop("_hash")
+def later_copies(rows: DataFrame, keys: Sequence[str], order: str, repeats: Sieve | None = None) -> DataFrame:
+    """The rows that ``keep_first`` drops. Only hashes are shuffled, and then the few rows that may have a copy."""
+    suspects, _ = (repeats or repeated_keys(rows, keys)).split(rows)
     firsts = suspects.groupBy(*keys).agg(F.min(order).alias(order)).select(order)
     return suspects.join(firsts, order, "left_anti").select(*rows.columns)
 

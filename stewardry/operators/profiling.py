@@ -92,11 +92,12 @@ def with_completeness(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def content_digest(rows: DataFrame) -> DataFrame:
-    """One row: row_count and a checksum that depends on all values but not on the order of rows."""
+def content_digest(rows: DataFrame, *groups: Column) -> DataFrame:
+    """One row, or one per group: row_count and a checksum that depends on all values but not on the order of rows."""
     # The hash skips nulls, so the null flags go in as well; otherwise a value could move to its neighbour column.
     row_hash = F.xxhash64(*(part for name in rows.columns for part in (rows[name], rows[name].isNull())))
-    return rows.agg(F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(20,0)")).alias("checksum"))
+    checksum = F.sum(row_hash.cast("decimal(20,0)"))
+    return rows.groupBy(*groups).agg(F.count("*").alias("row_count"), checksum.alias("checksum"))
 
 
 def content_name(rows: DataFrame) -> str:

@@ -10,7 +10,7 @@ from stewardry.functions.numbers import count_total, money_total
 from stewardry.functions.text import is_among
 from stewardry.functions.times import day_text, minutes_between
 from stewardry.operators.changes import not_among
-from stewardry.operators.profiling import content_name, row_counts
+from stewardry.operators.profiling import content_digest, content_name, row_counts
 from stewardry.operators.quality import failing
 from stewardry.plans.trips.codes import CODE_MASTERS, publish_code_masters
 from stewardry.plans.trips.quality import (
@@ -18,6 +18,7 @@ from stewardry.plans.trips.quality import (
     cleaned_trips,
     read_cleaned_trips,
     read_trip_rules,
+    repeated_trips,
     resent_trips,
     trip_rules,
 )
@@ -118,48 +119,53 @@ class TripLayers:
         self.trips = self._bronze.read(load.sequence).select(*COLUMNS["trips"])
         self.cleaned = computed_once(lambda: lake.read(SILVER_TRIPS))
         self._rules = computed_once(lambda: trip_rules(self.trips, zones, code_lists))
+        self._repeats = computed_once(lambda days: repeated_trips(self._trips_of(days), self._rules()))
         self._days_changed_since = computed_once(self._days_changed_since)
 
     def clean(self) -> None:
         silver = DailyTable(self._lake, SILVER_TRIPS, PICKUP)
         if not silver.table.has(self.load):
             days = self._stale_days(SILVER_TRIPS)
-            silver.replace(cleaned_trips(self._trips_of(days), self._rules()), self.load, days)
+            silver.replace(cleaned_trips(self._trips_of(days), self._rules(), self._repeats(days)), self.load, days)
 
     def quarantine(self) -> None:
         self._refresh(QUARANTINE, PICKUP, lambda days: failing(self._trips_of(days), self._rules()))
 
     def list_copies(self) -> None:
-        self._refresh(DROPPED_COPIES, PICKUP, lambda days: resent_trips(self._trips_of(days), self._rules()))
+        self._refresh(
+            DROPPED_COPIES, PICKUP, lambda days: resent_trips(self._trips_of(days), self._rules(), self._repeats(days))
+        )
 
     def sum_days(self) -> None:
         self._refresh(GOLD_DAYS, "pickup_date", lambda days: daily_metrics(self._cleaned_of(days)))
 
-    def _refresh(self, name: str, time: str, compute: Callable[[list[str] | None], DataFrame]) -> None:
+    def _refresh(self, name: str, time: str, compute: Callable[[tuple[str, ...] | None], DataFrame]) -> None:
         if not self._lake.table(name).has(self.load):
             days = self._stale_days(name)
             rows = compute(days)
             kept = rows if days is None else self._lake.read(name).where(~_on_days(time, days)).unionByName(rows)
             self._lake.replace(name, kept, self.load)
 
-    def _stale_days(self, name: str) -> list[str] | None:
+    def _stale_days(self, name: str) -> tuple[str, ...] | None:
         """The pickup days on which a table is out of date, with '' for no pickup; None if the whole table is."""
         current = self._lake.table(name).latest()
         version = current.loads.get(self.load.name) if current else None
         return None if version is None else self._days_changed_since(version)
 
-    def _days_changed_since(self, version: int) -> list[str]:
+    def _days_changed_since(self, version: int) -> tuple[str, ...]:
+        """The days whose trips differ in number or checksum, which takes no shuffle of the trips themselves."""
         before, after = (
             self._bronze.read_unshared(*versions).select(*self.trips.columns)
             for versions in ((version, self.load.sequence), (self.load.sequence, version))
         )
-        changed = before.union(after).groupBy(*self.trips.columns).count().where("count = 1")
-        return [day or "" for (day,) in changed.select(day_text(PICKUP)).distinct().collect()]
+        before, after = (content_digest(trips, day_text(PICKUP).alias("day")) for trips in (before, after))
+        changed = before.union(after).groupBy(*before.columns).count().where("count = 1")
+        return tuple(day or "" for (day,) in changed.select("day").distinct().collect())
 
-    def _trips_of(self, days: list[str] | None) -> DataFrame:
+    def _trips_of(self, days: Collection[str] | None) -> DataFrame:
         return self.trips if days is None else self.trips.where(_on_days(PICKUP, days))
 
-    def _cleaned_of(self, days: list[str] | None) -> DataFrame:
+    def _cleaned_of(self, days: Collection[str] | None) -> DataFrame:
         return self.cleaned() if days is None else DailyTable(self._lake, SILVER_TRIPS, PICKUP).read(days)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stewardry.operators.dedup import keep_first, later_copies
+from stewardry.operators.dedup import keep_first, later_copies, repeated_keys
 from stewardry.operators.quality import (
     FAILED_RULES,
     QualityRule,
@@ -13,6 +13,7 @@ from stewardry.operators.quality import (
     rule_report,
     with_failed_rules,
 )
+from stewardry.operators.sieves import Sieve
 from stewardry.session import run_together
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import COLUMNS, DROPOFF, PICKUP, read_table
@@ -51,14 +52,19 @@ def read_trip_rules(trips: DataFrame, data_dir: str) -> list[QualityRule]:
     return trip_rules(trips, zones, code_lists)
 
 
-def cleaned_trips(trips: DataFrame, rules: list[QualityRule]) -> DataFrame:
+def repeated_trips(trips: DataFrame, rules: list[QualityRule]) -> Sieve:
+    """A sieve for the valid trips that have a copy. As ``repeats`` below, it spares all others a shuffle."""
+    return repeated_keys(passing(trips, rules), TRIP_CONTENT)
+
+
+def cleaned_trips(trips: DataFrame, rules: list[QualityRule], repeats: Sieve | None = None) -> DataFrame:
     """The valid trips, with only the first of each set of copies."""
-    return keep_first(passing(trips, rules), TRIP_CONTENT, "row_no")
+    return keep_first(passing(trips, rules), TRIP_CONTENT, "row_no", repeats=repeats)
 
 
-def resent_trips(trips: DataFrame, rules: list[QualityRule]) -> DataFrame:
+def resent_trips(trips: DataFrame, rules: list[QualityRule], repeats: Sieve | None = None) -> DataFrame:
     """The valid trips that ``cleaned_trips`` drops as copies, found without looking at what it kept."""
-    return later_copies(passing(trips, rules), TRIP_CONTENT, "row_no")
+    return later_copies(passing(trips, rules), TRIP_CONTENT, "row_no", repeats)
 
 
 def read_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,16 @@ def test_changes_update_insert_and_delete_and_the_difference_finds_them_again(fr
     )
 
 
+def test_changes_too_many_to_broadcast_leave_the_other_rows_in_their_task(spark, frame, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.enabled", False)
+    target = spark.range(500, numPartitions=1).selectExpr("id", "1 AS size")
+    wanted = [(0, "update", None, "new"), (1, "delete", 0, None), (500, "insert", 5, "added")]
+    merged = apply_changes(target, frame("id bigint, action string, size int, note string", wanted), "id")
+    assert_same_rows(merged, [(0, None, "new"), *((i, 1, None) for i in range(2, 500)), (500, 5, "added")])
+    assert len({task for size, task in merged.selectExpr("size", "spark_partition_id()").collect() if size == 1}) == 1
+
+
 def test_only_changes_that_sort_after_the_current_row_are_newer(frame):
     changes = frame(SCHEMA, [(1, 9, "older"), (2, 20, "same"), (3, 31, "newer"), (4, 0, "dated"), (5, None, "new")])
     newer = newer_than(changes, frame(SCHEMA, TARGET), "id", ["size"])

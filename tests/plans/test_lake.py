@@ -142,6 +142,25 @@ def test_corrections_reach_gold_by_way_of_their_own_days_also_after_a_stop(spark
     assert lake.table(layers.BRONZE_TRIPS).commit().version == 1
 
 
+def test_a_refresh_groups_whole_trips_only_if_they_have_a_copy(spark, data_folder, lake, monkeypatch):
+    frame_type, grouped = type(spark.range(0)), []
+    group_by = frame_type.groupBy
+
+    def counting(rows, *keys):
+        if set(map(str, keys)) >= set(quality.TRIP_CONTENT):
+            grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", counting)
+    trips = [trip(row_no, trip_distance=float(row_no % 97)) for row_no in range(100)]
+    wanted = [correction(1, 0, "delete"), correction(2, 50, "delete")]
+    data_dir = data_folder(trips=trips, zone_lookup=ZONES, code_lists=CODE_LISTS, trip_corrections=wanted)
+    days = incremental.lake_corrections_refresh(spark, data_dir, lake.root).where("table_name = 'daily_metrics'")
+    assert_same_rows(days.select("previous_count", "trip_count"), [(97, 96)])
+    assert_same_rows(lake.read(layers.DROPPED_COPIES).select("row_no"), [(98,), (99,)])
+    assert max(grouped) == 6
+
+
 def test_a_conversion_can_be_rerun_after_a_stop_but_not_after_success(spark, odd_dir, lake):
     arguments = (spark, table_path(odd_dir, "lake_objects"), lake.root, "listing")
     with stopping_at("bronze/listing", 0):
