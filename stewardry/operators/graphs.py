@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.joins import lookup
+from stewardry.operators.joins import PIECE, lookup
 from stewardry.sources.scratch import materialize, materialize_measuring, release
 
 # A node with more outgoing edges than this is a hub, whose edges must be spread over several tasks.
@@ -180,15 +180,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
         weight=F.sum("incoming"),
         widest_fan=F.max("fan"),
     )
-    nodes = nodes.drop("fan")
     if not size["nodes"]:
-        return nodes.withColumn("score", F.lit(0.0))
+        return nodes.drop("fan").withColumn("score", F.lit(0.0))
+    nodes = nodes.withColumn("pieces", F.greatest(F.ceil(F.col("fan") / EDGES_PER_TASK), F.lit(1))).drop("fan")
 
     # An edge of share 0 to itself keeps a node without incoming edges in every sweep and carries its old score.
-    shares = lookup(edges, nodes, {"source": "node"}, "inner").select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    shares = lookup(edges, nodes.hint("shuffle_hash"), {"source": "node"}, "inner").select(
+        "source", "target", "pieces", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))), "shares")
+    shares = materialize(shares.union(nodes.select("node", "node", "pieces", F.lit(0.0))), "shares")
 
     # A score is a node's inflow plus the teleport. Scores start from the incoming weight, scaled to a mean of 1.
     teleport = 1 - damping
@@ -205,17 +205,25 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
         teleport = seen["mean"]
         if seen["high"] <= seen["low"] * (1 + tolerance):
             score = (F.col("inflow") + teleport) / (seen["inflow"] + teleport * size["nodes"])
-            return nodes.join(state.select("node", score.alias("score")), "node")
+            return nodes.drop("pieces").join(state.select("node", score.alias("score")).hint("shuffle_hash"), "node")
 
 
 def _sweep(shares: DataFrame, state: DataFrame, teleport: float, has_hub: bool) -> DataFrame:
-    """Pass the scores along the edges once: each node's new inflow, and its score ``before``."""
-    scores = state.select(F.col("node").alias("source"), (F.col("inflow") + teleport).alias("score"))
+    """Pass the scores along the edges once: each node's new inflow, and its score ``before``.
+
+    The joins are hinted, because a broadcast would take all scores through the driver in every sweep.
+    """
+    scored = F.col("node").alias("source"), (F.col("inflow") + teleport).alias("score")
     if has_hub:
-        flows = lookup(shares, scores, ["source"], "inner")
+        # A hub's edges are dealt to its pieces, and its score is sent to each of them.
+        scores = state.select(*scored, F.expr(f"explode(sequence(0L, pieces - 1)) AS {PIECE}"))
+        dealt = shares.withColumn(PIECE, F.pmod(F.xxhash64("target"), "pieces"))
+        flows = lookup(dealt, scores.hint("shuffle_hash"), ["source", PIECE], "inner")
     else:
         # The scores stay where they were summed, and all sweeps of a step share one shuffle of the edges.
-        flows = shares.join(scores.hint("shuffle_hash"), "source")
+        flows = shares.join(state.select(*scored).hint("shuffle_hash"), "source")
     return flows.groupBy(F.col("target").alias("node")).agg(
-        F.expr("sum(share * score) AS inflow"), F.expr("max(IF(source = target, score, NULL)) AS before")
+        F.expr("sum(share * score) AS inflow"),
+        F.expr("max(IF(source = target, score, NULL)) AS before"),
+        F.expr("max(IF(source = target, pieces, 1)) AS pieces"),
     )

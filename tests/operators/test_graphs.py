@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from stewardry.operators import graphs
+from stewardry.sources.scratch import materialize_measuring
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 
@@ -39,3 +40,19 @@ def test_page_rank_is_within_its_tolerance(frame, monkeypatch, edges_per_task):
     scores = {row.node: row.score for row in rows_of(graphs.page_rank(table, damping=0.6))}
     assert scores == pytest.approx(brute_force.page_rank(edges, damping=0.6), rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
+
+
+def test_page_rank_with_a_hub_sends_no_scores_through_the_driver(frame, monkeypatch, capsys):
+    def explaining(rows, label, **measures):
+        rows.collect()
+        rows.explain()
+        return materialize_measuring(rows, label, **measures)
+
+    monkeypatch.setattr(graphs, "EDGES_PER_TASK", 10)
+    monkeypatch.setattr(graphs, "materialize_measuring", explaining)
+    edges = Counter({(0, node): node + 1 for node in range(40)} | {(node, node // 2): 1 for node in range(1, 30)})
+    table = frame("source bigint, target bigint, weight bigint", [(*edge, weight) for edge, weight in edges.items()])
+    scores = {row.node: row.score for row in rows_of(graphs.page_rank(table, damping=0.3))}
+    assert scores == pytest.approx(brute_force.page_rank(edges, damping=0.3), rel=0.001)
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plans and "Broadcast" not in plans
