@@ -59,6 +59,13 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def test_the_whole_run_shuffles_few_rows_per_name_to_find_similar_ones(spark, data_folder, shuffled_by_name_search):
+    names = ["Lantern Market North", "Lantern Market South", "Copper Wharf Landing", "Old Mill Commons"]
+    data_dir = data_folder(trips=[trip(1)], zone_lookup=[(i, "Harbor", name, "Port") for i, name in enumerate(names)])
+    assert dict(rows_of(full_run.zone_master_run(spark, data_dir)))["fuzzy_pairs"] == 1
+    assert 0 < sum(rows.count() for rows in shuffled_by_name_search) < 30 * len(names)
+
+
 def test_the_whole_run_from_a_csv_file_is_completed_by_a_rerun(spark, data_folder, lake, tmp_path):
     (tmp_path / "zones.csv").write_text(ZONE_LIST)
     trips = data_folder(trips=[trip(1), trip(2, pulocationid=4, dolocationid=None)])
