@@ -52,6 +52,17 @@ def keep_unseen(rows: DataFrame, seen: DataFrame | None, keys: Sequence[str], or
     return merged.where(~F.col("_seen")).select(*rows.columns)
 
 
+def distinct_ids(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of an integer column as bigint, null included.
+
+    Every task of a large table may see nearly all ids, so 64 neighbouring ids are shuffled as the bits of one row.
+    """
+    ids = rows.select(F.col(column).cast("bigint").alias("id"))
+    words = ids.groupBy(F.expr("id & -64 AS lowest")).agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
+    present = F.explode_outer(F.expr("filter(sequence(0, 63), place -> getbit(bits, place) = 1)")).alias("place")
+    return words.select("lowest", present).select((F.col("lowest") + F.col("place")).alias(column))
+
+
 def with_group(rows: DataFrame, keys: Sequence[str], order: str, at_least: int = 1) -> DataFrame:
     """The rows whose key occurs ``at_least`` times, with group_size and first_id, the group's smallest ``order``."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), F.min(order).alias("first_id"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.operators.dedup import with_group
+from stewardry.operators.dedup import distinct_ids, with_group
 from stewardry.operators.joins import lookup, with_presence
 from stewardry.plans.zones.master import EXACT_KEY, exact_master
 from stewardry.sources.lake import Lake
@@ -32,7 +32,7 @@ def id_usage(trips: DataFrame) -> DataFrame:
 
 def check_integrity(trips: DataFrame, master: DataFrame, lake: Lake) -> DataFrame:
     """Store the orphan ids and return one row of counts with a verdict. The trips are scanned once."""
-    in_trips = trip_ends(trips).selectExpr("locationid", "true AS used")
+    in_trips = distinct_ids(trip_ends(trips), "locationid").selectExpr("locationid", "true AS used")
     sightings = in_trips.union(master.selectExpr("locationid", "false AS used")).groupBy("locationid")
     ids = materialize(sightings.agg(F.bool_or("used").alias("used"), F.expr("bool_or(NOT used) AS in_master")), "ids")
     lake.replace("review/orphan_ids", ids.where("NOT in_master").select("locationid"))

@@ -2,7 +2,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from stewardry.operators.dedup import duplicate_pairs, keep_first, keep_last, keep_unseen, with_group
+from stewardry.operators.dedup import distinct_ids, duplicate_pairs, keep_first, keep_last, keep_unseen, with_group
 from tests.comparing import assert_same_rows, rows_of
 
 SCHEMA = "id bigint, name string, note string"
@@ -14,6 +14,12 @@ def test_the_first_row_is_kept_whole_and_null_keys_are_equal(frame):
     assert_same_rows(kept, [(1, "a", None, 2), (2, None, "first", 2), (4, "b", "alone", 1)])
 
 
+def test_distinct_ids_keep_null_negative_and_extreme_values(frame):
+    ids = [(i,) for i in (None, -(2**63), -65, -64, -1, 0, 1, 31, 32, 63, 64, 2**40 + 63, 2**63 - 1)]
+    assert_same_rows(distinct_ids(frame("zone bigint", ids * 2), "zone"), ids)
+    assert_same_rows(distinct_ids(frame("zone bigint", []), "zone"), [])
+
+
 def test_null_sorts_first_when_the_last_row_is_kept(frame):
     kept = keep_last(frame(SCHEMA, [*ROWS, (9, "a", None)]), ["name"], ["note", "id"])
     assert_same_rows(kept, [(3, "a", "later"), (5, None, "last"), (4, "b", "alone")])

@@ -10,6 +10,7 @@ import pytest
 
 from stewardry.plans.zones import calibration, deliveries, feed, full_run, golden, integrity, master, similar, splits
 from stewardry.plans.zones import equivalent_sql as sql
+from stewardry.sources.scratch import materialize
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.folders import read_report, read_rows
@@ -66,6 +67,27 @@ def test_the_whole_run_shuffles_few_rows_per_name_to_find_similar_ones(spark, da
     assert 0 < sum(rows.count() for rows in shuffled_by_name_search) < 30 * len(names)
 
 
+def test_the_reference_check_does_not_shuffle_every_id_from_every_task(spark, lake, setting, monkeypatch):
+    def shuffled_rows(step) -> int:
+        written, below = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(shuffled_rows(below.apply(i)) for i in range(below.size()))
+
+    def measuring(rows, label):
+        rows.collect()
+        shuffled.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return materialize(rows, label)
+
+    shuffled, ids, tasks = [], 2000, 16
+    setting("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(integrity, "materialize", measuring)
+    ends = f"id % {ids} AS pulocationid", f"nullif(id * 7 % {ids}, 0) AS dolocationid"
+    trips = spark.range(0, ids * tasks, numPartitions=tasks).selectExpr(*ends)
+    counts = integrity.check_integrity(trips, spark.range(5, ids + 3).toDF("locationid"), lake)
+    assert_same_rows(counts, [(ids + 1, ids - 2, 6, 3, "ALERT")])
+    assert 0 < sum(shuffled) < 3 * ids
+
+
 def test_the_whole_run_from_a_csv_file_is_completed_by_a_rerun(spark, data_folder, lake, tmp_path):
     (tmp_path / "zones.csv").write_text(ZONE_LIST)
     trips = data_folder(trips=[trip(1), trip(2, pulocationid=4, dolocationid=None)])
