Tell changed days from corrected trips in lake_corrections_refresh

Symptom: After merging corrections, lake_corrections_refresh read every rewritten bronze file twice more, old and new, only to learn which pickup days had changed.
Evidence: On 3 million trips with 58,417 effective corrections, that comparison read and hashed 6,000,676 whole rows, of 73,328,408 read by the job.
Fix: The refresh's merge keeps the trips it concerned beside the table, as they were and as they became, and comparing those two versions reads only them. Other merges store nothing extra.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2618 -> 1993 s, shuffle 4.67 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 10.14 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 10716 -> 8855 s, shuffle 30.21 -> 29.72 GB, spill 1.93 -> 1.92 GB, read 101.57 -> 61.31 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 1216 -> 1451 MB; with hot keys, at 1 GB of input CPU 2613 -> 2005 s, shuffle 4.61 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 16.56 -> 9.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -21,22 +21,29 @@ def classify_changes(target_keys: DataFrame, changes: DataFrame, key: str, is_de
     return classified.dropna(subset="action").drop("_present", is_delete)
 
 
-def apply_changes(target: DataFrame, classified: DataFrame, key: str) -> DataFrame:
+def split_concerned(target: DataFrame, classified: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the target that an update or a delete may concern, and the rest. Neither is shuffled."""
+    keys = classified.where("action != 'insert'").select(F.col(key).cast(target.schema[key].dataType))
+    return Sieve.of(keys, [key]).split(target)
+
+
+def apply_changes(target: DataFrame, classified: DataFrame, key: str, all_concerned: bool = False) -> DataFrame:
     """The target after the classified changes.
 
     An update sets the columns that the changes have, nulls included, and keeps the others. An insert leaves the
     others null. Columns that only the changes have are added, and are null in untouched rows.
 
     If the changes are too many to broadcast, only the rows that they may concern are shuffled to meet them.
+    ``all_concerned`` says that the target holds no others.
     """
     action, fields = F.col("action"), [name for name in classified.columns if name not in (key, "action")]
     edits = classified.where(action != "insert").select(key, "action", F.struct(*fields).alias("_new"))
     old = {name: F.col(name) for name in target.columns}
     edited = {name: F.when(action == "update", F.col("_new")[name]).otherwise(old.get(name)) for name in fields}
-    if is_broadcastable(edits) or target.schema[key].dataType != edits.schema[key].dataType:
+    if all_concerned or is_broadcastable(edits) or target.schema[key].dataType != edits.schema[key].dataType:
         joined = target.join(edits, key, "left")
     else:
-        concerned, untouched = Sieve.of(edits, [key]).split(target)
+        concerned, untouched = split_concerned(target, classified, key)
         joined = concerned.join(edits, key, "left").unionByName(untouched, allowMissingColumns=True)
     kept = joined.where(~action.eqNullSafe("delete")).withColumns(edited)
     inserted = classified.where(action == "insert").drop("action")

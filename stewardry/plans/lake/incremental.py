@@ -75,7 +75,7 @@ def lake_corrections_refresh(spark: SparkSession, data_dir: str, lake_root: str
     """
     lake = Lake(spark, lake_root)
     lake_full_build(spark, data_dir, lake.root)
-    merged = apply_corrections(lake, data_dir).version
+    merged = apply_corrections(lake, data_dir, keep_changes=True).version
     lake_full_build(spark, data_dir, lake.root)
 
     def moves(name: str, key: str, count: str) -> DataFrame:

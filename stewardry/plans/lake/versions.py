@@ -1,7 +1,7 @@
 """The versioned trip table: creating, evolving and correcting it, and reading or comparing its versions."""
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise, product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.numbers import money_total
 from stewardry.functions.times import local_time
-from stewardry.operators.changes import apply_changes, classify_changes, difference, not_among
+from stewardry.operators.changes import apply_changes, classify_changes, difference, not_among, split_concerned
 from stewardry.operators.profiling import content_digest, content_name
 from stewardry.plans.lake.layers import BRONZE_TRIPS, DELETED_TRIPS
 from stewardry.plans.trips.corrections import quarantine_corrections, winning_corrections, with_verdict
@@ -68,11 +68,12 @@ def read_loads(spark: SparkSession, data_dir: str, cutoffs: Sequence[str]) -> It
         yield Load(f"landed {start or ''}..{end or ''}: {digests.get(number, 'no trips')}"), within
 
 
-def merge_corrections(lake: Lake, corrections: DataFrame) -> Commit:
+def merge_corrections(lake: Lake, corrections: DataFrame, keep_changes: bool = False) -> Commit:
     """Apply one winning correction per trip to bronze as a single version, whose entry holds the counts per action.
 
     Only the files that hold a corrected trip are rewritten, and only the ids are read to find them. Corrections that
-    are all in force already add no version; the entry that applied them is returned.
+    are all in force already add no version; the entry that applied them is returned. ``keep_changes`` also stores the
+    corrected trips apart, which spares the next build a search for them in the old and the new files.
     """
     table = lake.table(BRONZE_TRIPS)
     base = table.commit()
@@ -93,11 +94,15 @@ def merge_corrections(lake: Lake, corrections: DataFrame) -> Commit:
     if found["deleted"]:
         # Noted first, so that no build can ever take a deleted trip for a new one.
         lake.table(DELETED_TRIPS).append(changes.where("action = 'delete'").select("row_no"))
-    merged = apply_changes(table.read_files(base, files), changes.drop(FILE_COLUMN), "row_no")
-    return table.rewrite(base, files, merged, "MERGE", load, **found)
+    trips = table.read_files(base, files)
+    merge = partial(apply_changes, classified=changes.drop(FILE_COLUMN), key="row_no")
+    if keep_changes:
+        parts = split_concerned(trips, changes, "row_no")
+        return table.edit(base, files, parts, partial(merge, all_concerned=True), "MERGE", load, **found)
+    return table.rewrite(base, files, merge(trips), "MERGE", load, **found)
 
 
-def apply_corrections(lake: Lake, data_dir: str) -> Commit:
+def apply_corrections(lake: Lake, data_dir: str, keep_changes: bool = False) -> Commit:
     """Merge the usable corrections of a data folder into the bronze trips, and quarantine the others."""
     judged = with_verdict(read_table(lake.spark, data_dir, "trip_corrections"))
     *_, winners = run_together(
@@ -106,7 +111,7 @@ def apply_corrections(lake: Lake, data_dir: str) -> Commit:
         lambda: quarantine_corrections(judged, lake),
         lambda: materialize(winning_corrections(judged), "corrections"),
     )
-    commit = merge_corrections(lake, winners)
+    commit = merge_corrections(lake, winners, keep_changes)
     lake.report("trip_corrections_merge", version=commit.version, **commit.details)
     return commit
 

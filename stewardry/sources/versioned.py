@@ -9,7 +9,7 @@ or deleted. A table takes one writer at a time; a second one is refused when it
 import dataclasses
 import json
 import time
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -34,6 +34,9 @@ _FILE = f"substring_index(_metadata.file_path, '/{WRITE_COLUMN}=', -1)"
 # Columns that a table may keep for its own use: the day by which it is laid out, and the mark of a deleted key.
 DAY_COLUMN, REMOVED = "stored_day", "removed"
 
+# The detail of a history entry that names the folder, under ``changes/``, with the rows that an edit concerned.
+_EDITED_ROWS = "edited_rows"
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _HISTORY_COLUMNS = "version bigint, committed_at timestamp, operation string, details string"
 
@@ -168,8 +171,15 @@ class VersionedTable:
         return rows.drop(WRITE_COLUMN, FILE_COLUMN)
 
     def read_unshared(self, version: int, other: int) -> DataFrame:
-        """The rows of a version outside the files that another version has too, where the two cannot differ."""
+        """The rows of a version outside the files that another version has too, where the two cannot differ.
+
+        If one ``edit`` is all that lies between the two, the rows that it merely copied are left out as well.
+        """
         ours, theirs = self.commit(version), self.commit(other)
+        later = ours if version > other else theirs
+        if abs(version - other) == 1 and _EDITED_ROWS in later.details:
+            path = self._edited_path(later.details[_EDITED_ROWS], version)
+            return self.spark.read.schema(ours.schema).parquet(path).drop(DAY_COLUMN)
         folders, files = set(ours.folders) - set(theirs.folders), set(theirs.replaced_files) - set(ours.replaced_files)
         rows = self.read_folders(ours, folders | _folders_of(files) & set(ours.folders))
         in_folders = is_among(f"substring_index({FILE_COLUMN}, '/', 1)", folders)
@@ -248,6 +258,33 @@ class VersionedTable:
         rest = _without(dataclasses.replace(base, replaced_files=[*base.replaced_files, *sorted(files)]), emptied)
         return self._write(rows, operation, rest, _fit(base, rows, merge_schema=True), load, **details)
 
+    def edit(
+        self,
+        base: Commit,
+        files: Collection[str],
+        parts: tuple[DataFrame, DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        operation: str,
+        load: Load | None = None,
+        **details: Any,
+    ) -> Commit:
+        """``rewrite`` files whose rows are given in two ``parts``: those to put through ``change``, and those to copy.
+
+        The former are also kept apart, as they were and as they became, so that comparing the two versions reads
+        only them.
+        """
+        (concerned, untouched), folder = parts, _next_folder(base)
+
+        def kept(rows: DataFrame, version: int) -> DataFrame:
+            path = self._edited_path(folder, version)
+            rows.write.parquet(path)
+            return self.spark.read.schema(rows.schema).parquet(path)
+
+        before = kept(concerned, base.version)
+        after = kept(change(before), base.version + 1)
+        rows = untouched.unionByName(after, allowMissingColumns=True)
+        return self.rewrite(base, files, rows, operation, load, **details, **{_EDITED_ROWS: folder})
+
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new commit that copies no data.
 
@@ -287,6 +324,9 @@ class VersionedTable:
     def _folder_path(self, folder: str) -> str:
         return join(self.path, "data", f"{WRITE_COLUMN}={folder}")
 
+    def _edited_path(self, folder: str, version: int) -> str:
+        return join(self.path, "changes", folder, str(version))
+
     def _write(
         self,
         rows: DataFrame,
@@ -297,7 +337,7 @@ class VersionedTable:
         **details: Any,
     ) -> Commit:
         """Store ``rows`` in a new folder, and commit it together with what is ``kept`` of the current version."""
-        folder = f"v{kept.version + 1:012d}-{uuid4().hex[:12]}"
+        folder = _next_folder(kept)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows_written")).write
         writer.parquet(self._folder_path(folder), partitionBy=kept.partition_by or None)
@@ -319,6 +359,11 @@ class VersionedTable:
         return commit
 
 
+def _next_folder(base: Commit) -> str:
+    """An unused name for a folder of the version after ``base``."""
+    return f"v{base.version + 1:012d}-{uuid4().hex[:12]}"
+
+
 def _version_of(folder: str) -> int:
     """The version that wrote a folder."""
     return int(folder[1:].partition("-")[0])

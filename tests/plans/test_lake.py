@@ -10,6 +10,7 @@ from stewardry.plans.lake import equivalent_sql as sql
 from stewardry.plans.lake import incremental, layers, raw_loads, versions
 from stewardry.plans.trips import corrections, quality
 from stewardry.plans.zones import deliveries
+from stewardry.sources.lake import Lake
 from stewardry.sources.tables import SchemaMismatch, read_table, schema_of, table_path
 from stewardry.sources.versioned import TableExists
 from tests.comparing import assert_matches_sql, assert_same_rows, files_read, rows_of
@@ -161,6 +162,50 @@ def test_a_refresh_groups_whole_trips_only_if_they_have_a_copy(spark, data_folde
     assert max(grouped) == 6
 
 
+def test_a_refresh_tells_the_changed_days_from_the_corrected_trips_alone(spark, data_folder, lake, monkeypatch):
+    digest, compared = layers.content_digest, []
+
+    def noting(rows, *groups):
+        compared.append(sorted(row.row_no for row in rows_of(rows)))
+        return digest(rows, *groups)
+
+    monkeypatch.setattr(layers, "content_digest", noting)
+    trips = [trip(day, tpep_pickup_datetime=datetime(2025, 6, day)) for day in range(1, 11)]
+    wanted = [correction(1, 1, "delete"), correction(2, 2, "upsert"), correction(3, 99, "upsert")]
+    data_dir = data_folder(trips=trips, zone_lookup=ZONES, code_lists=CODE_LISTS, trip_corrections=wanted)
+    with stopping_at(layers.BRONZE_TRIPS, 1):
+        incremental.lake_corrections_refresh(spark, data_dir, lake.root)
+    moves = incremental.lake_corrections_refresh(spark, data_dir, lake.root)
+    assert_matches_sql(moves, data_dir, sql.GOLD_BEFORE_AND_AFTER)
+    assert compared == [[1, 2], [2, 99]]
+
+
+@pytest.mark.parametrize("corrected", [[], [9], [1, 2, 9]])
+def test_keeping_the_changes_alters_no_merge_of_repeated_or_missing_ids(spark, data_folder, tmp_path, corrected):
+    trips = [trip(1), trip(1, vendorid=2), trip(2), trip(2), trip(None), trip(3, tpep_pickup_datetime=None)]
+    wanted = [correction(row_no, row_no, "delete" if row_no == 2 else "upsert") for row_no in corrected]
+    data_dir = data_folder(trips=trips, trip_corrections=[*wanted, *wanted, correction(20, None, "upsert")])
+    plain, keeping = Lake(spark, tmp_path / "plain"), Lake(spark, tmp_path / "keeping")
+    versions.apply_corrections(plain, data_dir)
+    versions.apply_corrections(keeping, data_dir, keep_changes=True)
+
+    table = keeping.table(layers.BRONZE_TRIPS)
+    assert table.read().dtypes == plain.read(layers.BRONZE_TRIPS).dtypes
+    assert_same_rows(table.read(), plain.read(layers.BRONZE_TRIPS))
+    copied = table.read(1).exceptAll(table.read_unshared(1, 0)).drop("correction_id")
+    assert_same_rows(copied, table.read(0).exceptAll(table.read_unshared(0, 1)))
+
+
+def test_kept_changes_do_not_hide_those_of_other_versions(data_folder, frame, lake):
+    data_dir = data_folder(trips=[trip(1), trip(2)], trip_corrections=[correction(1, 1, "delete")])
+    table = versions.open_bronze_trips(lake, data_dir)
+    table.append(frame(schema_of("trips"), [trip(3)]))
+    versions.apply_corrections(lake, data_dir, keep_changes=True)
+    table.restore(0)
+    for between, expected in {(0, 2): [(1, "delete"), (3, "insert")], (2, 3): [(1, "insert"), (3, "delete")]}.items():
+        assert_same_rows(versions.compare_versions(table, *between).select("row_no", "change_type"), expected)
+
+
 def test_a_conversion_can_be_rerun_after_a_stop_but_not_after_success(spark, odd_dir, lake):
     arguments = (spark, table_path(odd_dir, "lake_objects"), lake.root, "listing")
     with stopping_at("bronze/listing", 0):
