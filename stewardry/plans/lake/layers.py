Pick possible copies out of bronze once in lake_full_build

Symptom: lake_full_build picked the few trips that may have a copy out of all bronze three times: once for silver and twice for the list of dropped copies.
Evidence: On 3 million trips each of those scans checked and hashed every trip to keep the same 47,222. The job scanned bronze 8 times and read 36,194,810 rows.
Fix: Store those trips once in the scratch folder, and take silver's first copies and the dropped ones from there. layer_reconciliation and lake_corrections_refresh share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1394 -> 964 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 4.31 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5554 -> 4116 s, shuffle 14.04 -> 14.05 GB, spill 0.00 -> 0.00 GB, read 40.88 -> 25.99 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 989 -> 833 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 4.22 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -15,11 +15,10 @@ from stewardry.operators.quality import failing
 from stewardry.plans.trips.codes import CODE_MASTERS, publish_code_masters
 from stewardry.plans.trips.quality import (
     QUARANTINE,
+    SiftedTrips,
     cleaned_trips,
     read_cleaned_trips,
     read_trip_rules,
-    repeated_trips,
-    resent_trips,
     trip_rules,
 )
 from stewardry.plans.zones.deliveries import BRONZE_ZONES
@@ -119,22 +118,20 @@ class TripLayers:
         self.trips = self._bronze.read(load.sequence).select(*COLUMNS["trips"])
         self.cleaned = computed_once(lambda: lake.read(SILVER_TRIPS))
         self._rules = computed_once(lambda: trip_rules(self.trips, zones, code_lists))
-        self._repeats = computed_once(lambda days: repeated_trips(self._trips_of(days), self._rules()))
+        self._sifted = computed_once(lambda days: SiftedTrips(self._trips_of(days), self._rules()))
         self._days_changed_since = computed_once(self._days_changed_since)
 
     def clean(self) -> None:
         silver = DailyTable(self._lake, SILVER_TRIPS, PICKUP)
         if not silver.table.has(self.load):
             days = self._stale_days(SILVER_TRIPS)
-            silver.replace(cleaned_trips(self._trips_of(days), self._rules(), self._repeats(days)), self.load, days)
+            silver.replace(self._sifted(days).cleaned(), self.load, days)
 
     def quarantine(self) -> None:
         self._refresh(QUARANTINE, PICKUP, lambda days: failing(self._trips_of(days), self._rules()))
 
     def list_copies(self) -> None:
-        self._refresh(
-            DROPPED_COPIES, PICKUP, lambda days: resent_trips(self._trips_of(days), self._rules(), self._repeats(days))
-        )
+        self._refresh(DROPPED_COPIES, PICKUP, lambda days: self._sifted(days).resent())
 
     def sum_days(self) -> None:
         self._refresh(GOLD_DAYS, "pickup_date", lambda days: daily_metrics(self._cleaned_of(days)))

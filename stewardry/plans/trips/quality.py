@@ -16,6 +16,7 @@ from stewardry.operators.quality import (
 from stewardry.operators.sieves import Sieve
 from stewardry.session import run_together
 from stewardry.sources.lake import Lake
+from stewardry.sources.scratch import materialize
 from stewardry.sources.tables import COLUMNS, DROPOFF, PICKUP, read_table
 
 # The source has no trip id, so a resent trip is known by agreeing in everything but where and when it landed.
@@ -67,6 +68,21 @@ def resent_trips(trips: DataFrame, rules: list[QualityRule], repeats: Sieve | No
     return later_copies(passing(trips, rules), TRIP_CONTENT, "row_no", repeats)
 
 
+class SiftedTrips:
+    """Trips from which those that may have a copy are set aside and stored, so that they are looked for only once."""
+
+    def __init__(self, trips: DataFrame, rules: list[QualityRule]):
+        self._rules, self._repeats = rules, repeated_trips(trips, rules)
+        doubtful, self._sound = self._repeats.split(passing(trips, rules))
+        self._doubtful = materialize(doubtful, "doubtful-trips")
+
+    def cleaned(self) -> DataFrame:
+        return cleaned_trips(self._doubtful, self._rules).unionByName(self._sound)
+
+    def resent(self) -> DataFrame:
+        return resent_trips(self._doubtful, self._rules, self._repeats)
+
+
 def read_cleaned_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``cleaned_trips`` of a data folder."""
     trips = read_table(spark, data_dir, "trips")

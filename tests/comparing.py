@@ -38,6 +38,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scans_of(frame: DataFrame) -> list[str]:
+    """A description of each scan in the physical plan, with its location and the columns that it reads."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [leaves.apply(i).verboseStringWithOperatorId() for i in range(leaves.size())]
+
+
 def files_read(scan: DataFrame) -> int:
     """How many files Spark opens for a plan without a shuffle."""
     scan.collect()

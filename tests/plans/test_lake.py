@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stewardry.plans.lake import equivalent_sql as sql
 from stewardry.plans.lake import incremental, layers, raw_loads, versions
@@ -13,7 +14,7 @@ from stewardry.plans.zones import deliveries
 from stewardry.sources.lake import Lake
 from stewardry.sources.tables import SchemaMismatch, read_table, schema_of, table_path
 from stewardry.sources.versioned import TableExists
-from tests.comparing import assert_matches_sql, assert_same_rows, files_read, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, files_read, rows_of, scans_of
 from tests.folders import read_report, write_rows
 from tests.mishaps import stopping_at
 from tests.odd_rows import CODE_LISTS, TRIPS, ZONES, trip
@@ -28,6 +29,36 @@ def versions_of(lake) -> dict[str, int]:
     return {name: lake.table(name).commit().version for name in layers.LAKE_TABLES}
 
 
+@pytest.fixture
+def scans_of_whole_trips(monkeypatch) -> list[str]:
+    """Gathers the scans that read the bronze trips with all their content, from the plans of all writes."""
+    scans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        scans.extend([scan for scan in scans_of(writer._df) if layers.BRONZE_TRIPS in scan and "tip_amount" in scan])
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return scans
+
+
+def test_a_build_picks_the_copies_out_of_bronze_once(spark, odd_dir, scans_of_whole_trips):
+    assert_matches_sql(layers.lake_full_build(spark, odd_dir), odd_dir, sql.LAKE_ROW_COUNTS)
+    assert 0 < len(scans_of_whole_trips) <= 4
+
+
+def test_a_build_sorts_out_trips_with_nulls_and_repeated_ids(spark, data_folder, lake):
+    twice, no_id, no_pickup = trip(1), trip(None, vendorid=2), trip(5, tpep_pickup_datetime=None)
+    first, copy = (trip(row_no, passenger_count=None, store_and_fwd_flag=None) for row_no in (2, 3))
+    same_id, no_zone = trip(3, passenger_count=4), trip(2, pulocationid=None)
+    trips = [twice, twice, no_id, copy, first, same_id, no_zone, no_pickup, no_pickup]
+    layers.lake_full_build(spark, data_folder(trips=trips, zone_lookup=ZONES, code_lists=CODE_LISTS), lake.root)
+    assert_same_rows(lake.read(layers.SILVER_TRIPS), [twice, no_id, first, same_id])
+    assert_same_rows(lake.read(layers.DROPPED_COPIES), [copy])
+    invalid = [(*no_zone, "pickup_zone_exists"), *[(*no_pickup, "pickup_time_valid,dropoff_after_pickup")] * 2]
+    assert_same_rows(lake.read(quality.QUARANTINE), invalid)
+
+
 def test_a_stopped_build_is_finished_without_writing_any_table_twice(spark, odd_dir, lake):
     with stopping_at(layers.SILVER_TRIPS, 0):
         layers.lake_full_build(spark, odd_dir, lake.root)
