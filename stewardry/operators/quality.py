@@ -79,6 +79,12 @@ def _with_flags(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     return rows.withColumns(flags)
 
 
+def judged_once(rows: DataFrame, rules: Sequence[QualityRule]) -> tuple[DataFrame, list[QualityRule]]:
+    """The rows with a flag per rule, and rules that only read those flags, so that stored rows need no new lookup."""
+    flagged = _with_flags(rows, rules).select(*rows.columns, *(rule.flag for rule in rules))
+    return flagged, [QualityRule(rule.name, [], F.col(rule.flag)) for rule in rules]
+
+
 def with_failed_rules(rows: DataFrame, rules: Sequence[QualityRule]) -> DataFrame:
     """Add failed_rules: the names of the rules a row breaks, joined by ',' in the given order; '' if none."""
     failed = names_where({rule.name: ~F.col(rule.flag) for rule in rules})

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.operators.joins import BROADCAST_ROWS
@@ -34,9 +34,12 @@ class Sieve:
         words = hashes.groupBy(F.pmod("_hash", F.lit(size)).alias("_word")).agg(F.expr(f"bit_or({_BITS}) AS _bits"))
         return cls(keys, materialize(words, "sieve"), size)
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that are caught, and the rest. Their keys must have the types that the sieve was made from."""
+    def split(self, rows: DataFrame, also: Column | bool = False) -> tuple[DataFrame, DataFrame]:
+        """The rows that are caught, and the rest. Their keys must have the types that the sieve was made from.
+
+        ``also`` is a condition, never null, for further rows to catch.
+        """
         hashed = rows.withColumn("_hash", F.xxhash64(*self.keys))
         probed = hashed.join(F.broadcast(self.words), F.pmod("_hash", F.lit(self.size)) == F.col("_word"), "left")
-        caught = F.expr(f"(({_BITS}) & ~coalesce(_bits, 0L)) = 0")
+        caught = F.expr(f"(({_BITS}) & ~coalesce(_bits, 0L)) = 0") | also
         return tuple(probed.where(side).drop("_hash", "_word", "_bits") for side in (caught, ~caught))

@@ -128,7 +128,7 @@ class TripLayers:
             silver.replace(self._sifted(days).cleaned(), self.load, days)
 
     def quarantine(self) -> None:
-        self._refresh(QUARANTINE, PICKUP, lambda days: failing(self._trips_of(days), self._rules()))
+        self._refresh(QUARANTINE, PICKUP, lambda days: self._sifted(days).invalid())
 
     def list_copies(self) -> None:
         self._refresh(DROPPED_COPIES, PICKUP, lambda days: self._sifted(days).resent())

@@ -30,21 +30,32 @@ def versions_of(lake) -> dict[str, int]:
 
 
 @pytest.fixture
-def scans_of_whole_trips(monkeypatch) -> list[str]:
-    """Gathers the scans that read the bronze trips with all their content, from the plans of all writes."""
-    scans, write = [], DataFrameWriter.parquet
+def scans(monkeypatch) -> list[str]:
+    """Gathers the scans in the plans of all writes."""
+    found, write = [], DataFrameWriter.parquet
 
     def noting(writer: DataFrameWriter, *arguments, **options) -> None:
-        scans.extend([scan for scan in scans_of(writer._df) if layers.BRONZE_TRIPS in scan and "tip_amount" in scan])
+        found.extend(scans_of(writer._df))
         write(writer, *arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
-    return scans
+    return found
 
 
-def test_a_build_picks_the_copies_out_of_bronze_once(spark, odd_dir, scans_of_whole_trips):
+def count_scans(scans: list[str], table: str, column: str) -> int:
+    return sum(table in scan and column in scan for scan in scans)
+
+
+def test_a_build_picks_the_copies_out_of_bronze_once(spark, odd_dir, scans):
     assert_matches_sql(layers.lake_full_build(spark, odd_dir), odd_dir, sql.LAKE_ROW_COUNTS)
-    assert 0 < len(scans_of_whole_trips) <= 4
+    assert count_scans(scans, layers.BRONZE_TRIPS, "tip_amount") == 3
+
+
+def test_a_reconciliation_judges_no_trip_again_for_the_quarantine_or_the_copies(spark, odd_dir, scans):
+    assert_matches_sql(layers.layer_reconciliation(spark, odd_dir), odd_dir, sql.LAYER_BALANCES)
+    assert count_scans(scans, layers.BRONZE_TRIPS, "tip_amount") == 3
+    # Each pass looks up the pickup zone and the dropoff zone.
+    assert count_scans(scans, "zone_lookup", "locationid") == 3 * 2
 
 
 def test_a_build_sorts_out_trips_with_nulls_and_repeated_ids(spark, data_folder, lake):
