Standardize unchanged zones only once in lake_corrections_refresh

Symptom: lake_corrections_refresh standardized and wrote the whole zone list a second time, although only trips had changed.
Evidence: On 60,000 zones the repeat took one scan, two shuffles and three stages to write the same 46,699 rows.
Fix: If the zones and codes are those that the silver zones were made from, their new version points at the files that are already there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2618 -> 1993 s, shuffle 4.67 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 10.14 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 10716 -> 8855 s, shuffle 30.21 -> 29.72 GB, spill 1.93 -> 1.92 GB, read 101.57 -> 61.31 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 1216 -> 1451 MB; with hot keys, at 1 GB of input CPU 2613 -> 2005 s, shuffle 4.61 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 16.56 -> 9.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -285,12 +285,20 @@ def lake_full_build(spark: SparkSession, data_dir: str, lake_root: str | None =
         layers.clean()
         run_together(spark, layers.sum_days, lambda: replace(GOLD_ZONES, zone_analytics(layers.cleaned(), zones)))
 
+    def standardize_zones() -> None:
+        table = lake.table(SILVER_ZONES)
+        # The same zones give the same rows, whichever version of the trips they were built with.
+        if table.has(Load(name)):
+            table.confirm(layers.load)
+        else:
+            replace(SILVER_ZONES, standardized_zones(zones))
+
     run_together(
         spark,
         clean_and_sum,
         layers.quarantine,
         layers.list_copies,
-        lambda: replace(SILVER_ZONES, standardized_zones(zones)),
+        standardize_zones,
         lambda: publish_code_masters(layers.trips, code_lists, lake, layers.load),
     )
     stored = {BRONZE_TRIPS: layers.trips, BRONZE_ZONES: listed, SILVER_TRIPS: layers.cleaned()}

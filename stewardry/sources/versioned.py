@@ -285,6 +285,14 @@ class VersionedTable:
         rows = untouched.unionByName(after, allowMissingColumns=True)
         return self.rewrite(base, files, rows, operation, load, **details, **{_EDITED_ROWS: folder})
 
+    def confirm(self, load: Load) -> Commit:
+        """Commit a load that would only write the current rows again, as a new version that copies no data."""
+        current = self.commit()
+        if _holds(current, load):
+            return current
+        confirmed = dataclasses.replace(current, loads=current.loads | {load.name: load.sequence})
+        return self._publish(confirmed, "CONFIRM", {"load": list(load), "rows_written": 0})
+
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new commit that copies no data.
 

@@ -93,6 +93,19 @@ def test_a_changed_source_is_landed_again_and_rebuilds_the_later_tables(spark, d
     assert_same_rows(lake.read(quality.QUARANTINE).select("row_no", "failed_rules"), [(2, "vendor_valid")])
 
 
+def test_zones_are_standardized_again_only_if_they_have_changed(spark, data_folder, lake):
+    tables = {"trips": [trip(1)], "code_lists": CODE_LISTS, "trip_corrections": [correction(1, 1, "upsert")]}
+    data_dir, table = data_folder(zone_lookup=ZONES, **tables), lake.table(layers.SILVER_ZONES)
+    incremental.lake_corrections_refresh(spark, data_dir, lake.root)
+    layers.lake_full_build(spark, data_dir, lake.root)
+    assert [commit.folders for commit in table.commits()] == [table.commit(0).folders] * 2
+    assert_matches_sql(table.read(), data_dir, sql.STANDARDIZED_ZONES)
+
+    grown = data_folder(zone_lookup=[*ZONES, (909, "Hills", "New", None)], **tables)
+    layers.lake_full_build(spark, grown, lake.root)
+    assert_matches_sql(table.read(), grown, sql.STANDARDIZED_ZONES)
+
+
 def test_corrections_merged_into_bronze_reach_silver_with_the_next_build(spark, data_folder, lake):
     data_dir = data_folder(
         trips=[trip(1)],
